@@ -1,6 +1,8 @@
 """Building small tables, and comparing results with DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -102,6 +104,12 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return in_order(zip(*[column.to_pylist() for column in columns]))
 
 
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 def in_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
