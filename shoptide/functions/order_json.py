@@ -10,20 +10,42 @@ _STRICT = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 _WHITE_SPACE = " \t\r\n"
-_FIELD_WITH_NUMBER = (
-    r'("(?:orderId|price)"\s*+:\s*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)'
-)
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_FIELD_WITH_NUMBER = rf'("(?:orderId|price)"\s*+:\s*+)({_NUMBER})'
+_AS_PUBLISHED = rf'\A\{{"orderId":"[^"\\\x00-\x1f]*+","provinceId":{_NUMBER},"price":{_NUMBER}\}}\z'
 
 
 def order_fields(message: Column) -> Column:
-    """Parse a message into the text of its three fields, and ``unparsed``, which is set for broken JSON.
+    """Give the text of a message's three fields, and ``unparsed``: the message if it is not one JSON object.
 
-    Numbers are quoted beforehand, because the parser would otherwise pass them through a double.
+    Nearly all messages have exactly the form that ``order_json`` writes. Those are cut apart directly,
+    which is several times faster than the JSON parser that the others go through.
     """
-    return F.from_json(F.regexp_replace(message, _FIELD_WITH_NUMBER, '$1"$2"'), _FIELDS, _STRICT)
+    cut_apart = F.struct(
+        F.substring_index(F.substring_index(message, '"', 4), '"', -1).alias("orderId"),
+        F.substring_index(F.substring_index(message, ":", -2), ",", 1).alias("provinceId"),
+        F.substring_index(F.substring_index(message, ":", -1), "}", 1).alias("price"),
+        F.lit(None).alias("unparsed"),
+    )
+    # The parser would pass a bare number through a double, so numbers are quoted first.
+    parsed = F.from_json(F.regexp_replace(message, _FIELD_WITH_NUMBER, '$1"$2"'), _FIELDS, _STRICT)
+    no_fields = [F.lit(None).alias(name) for name in ("orderId", "provinceId", "price")]
+    return (
+        F.when(message.rlike(_AS_PUBLISHED), cut_apart)
+        .when(_is_single_object(message), parsed)
+        .otherwise(F.struct(*no_fields, message.alias("unparsed")))
+    )
 
 
-def is_single_object(message: Column) -> Column:
+def order_json(order_id: Column, province_id: Column, price: Column) -> Column:
+    """Write an order with all three fields. A price in cents is written with one or two decimals."""
+    identity = F.struct(order_id.alias("orderId"), province_id.alias("provinceId"))
+    opening = F.rtrim(F.to_json(identity, {"ignoreNullFields": "false"}), F.lit("}"))
+    price_text = F.coalesce(F.regexp_replace(price.cast("string"), r"0\z", ""), F.lit("null"))
+    return F.concat(opening, F.lit(',"price":'), price_text, F.lit("}"))
+
+
+def _is_single_object(message: Column) -> Column:
     """Tell whether a message that begins with valid JSON is one object and nothing more.
 
     The parser stops at the end of the first value. With one closing brace that end is plain to see;
@@ -33,11 +55,3 @@ def is_single_object(message: Column) -> Column:
     unclosed = F.substr(body, F.lit(1), F.length(body) - 1)
     ends_at_last_brace = ~unclosed.contains("}") | F.json_object_keys(unclosed).isNull()
     return body.startswith("{") & body.endswith("}") & ends_at_last_brace
-
-
-def order_json(order_id: Column, province_id: Column, price: Column) -> Column:
-    """Write an order with all three fields. A price in cents is written with one or two decimals."""
-    identity = F.struct(order_id.alias("orderId"), province_id.alias("provinceId"))
-    opening = F.rtrim(F.to_json(identity, {"ignoreNullFields": "false"}), F.lit("}"))
-    price_text = F.coalesce(F.regexp_replace(price.cast("string"), r"0\z", ""), F.lit("null"))
-    return F.concat(opening, F.lit(',"price":'), price_text, F.lit("}"))

@@ -20,6 +20,8 @@ BatchMapper = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 DIMENSIONS = 64
 
 _DIRECTIONS_PER_CODE = 3
+_BLOCKS_PER_TASK = 48
+_MAX_TASKS = 20_000
 
 
 def learn_vectors(visits: DataFrame, steps: int = 4) -> DataFrame:
@@ -50,8 +52,10 @@ def nearest_products(vectors: DataFrame, count: int = 10, orderings: int = 12, b
     stored = materialize(vectors.select("product_id", "vector"))
     coded = stored.mapInArrow(_encoder(orderings), "product_id bigint, vector array<float>, ordering int, code int")
     order = ["ordering", "code", "product_id"]
+    # A partition's end cuts a block short, so partitions are sized by their work and not by a setting.
+    partitions = 1 + stored.count() * orderings // (block_rows * _BLOCKS_PER_TASK)
     found = (
-        coded.repartitionByRange(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), *order)
+        coded.repartitionByRange(min(partitions, _MAX_TASKS), *order)
         .sortWithinPartitions(*order)
         .mapInArrow(_block_searcher(count, block_rows), "product_id bigint, ids array<bigint>, cosines array<double>")
     )

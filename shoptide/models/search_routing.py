@@ -7,6 +7,7 @@ votes, so it grows with the vocabulary across the cluster instead of as one matr
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.operators.ranking import heaviest
 from shoptide.operators.skew import lookup_join
 from shoptide.sinks.tables import write_table
 from shoptide.workspace import materialize
@@ -24,7 +25,7 @@ def train(examples: DataFrame, model_path: str) -> DataFrame:
     category and for any other with a share of 2% or more; smaller shares are noise from stray clicks.
     """
     counts = examples.select(F.explode(_terms()).alias("term"), "next_category_id").groupBy("term", "next_category_id").count()
-    terms = counts.groupBy("term").agg(F.sum("count").alias("total"), _best("next_category_id", "count").alias("best"))
+    terms = counts.groupBy("term").agg(F.sum("count").alias("total"), heaviest("next_category_id", "count").alias("best"))
     share = F.col("count") / (F.col("total") + 1)
     is_fallback = F.col("term") == _ANY_SEARCH
     votes = (
@@ -47,7 +48,7 @@ def route(searches: DataFrame, votes: DataFrame) -> DataFrame:
         .groupBy("keyword", "category_id")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("keyword")
-        .agg(_best("category_id", "votes").alias("predicted_category_id"))
+        .agg(heaviest("category_id", "votes").alias("predicted_category_id"))
     )
     return lookup_join(searches, materialize(routes), ["keyword"], "left")
 
@@ -59,7 +60,3 @@ def accuracy(routed: DataFrame) -> float | None:
 
 def _terms() -> Column:
     return F.array_union(F.split("keyword", r"[\s\p{Z}\p{P}|=]+"), F.array("keyword", F.lit(_ANY_SEARCH)))
-
-
-def _best(category: str, weight: str) -> Column:
-    return F.min(F.struct(-F.col(weight), category))[category]

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from shoptide.operators.skew import HotKeys, fixed_width_bytes, lookup_join
 from shoptide.workspace import materialize
 
-_RANK_STEPS_PER_PASS = 10
+_RANK_STEPS_PER_PASS = 6
+_PASSES_REMEMBERED = 4
 _FIRST_HOPS_PER_PASS = 4
 _MAX_HOPS_PER_PASS = 16
 
@@ -30,26 +31,40 @@ class Links:
         return self._hubs.join(self.table, at_source).groupBy(F.col("target").alias("node"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, max_passes: int = 60) -> DataFrame:
+def pagerank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, max_passes: int = 100
+) -> DataFrame:
     """Give each ``node`` its weighted PageRank ``score``. A node without edges shares its score with all.
 
     ``edges`` has ``source``, ``target`` and ``weight``, and no loops. Every node must occur as a source,
     with a null target if it has no edges.
 
     The scores are the solution of ``x = 1 + damping * Pᵀx``, scaled to add up to 1, which takes care of
-    dead ends without a global sum in every step. Each pass makes several steps and then extrapolates from
-    them (reduced rank extrapolation; Sidi, 2008), which about halves the number of shuffles.
+    dead ends without a global sum in every step. A pass makes several steps, and the next one starts from
+    the best mix of the last few results (Anderson acceleration), which halves the number of shuffles. The
+    loop ends when a pass changes no score by more than ``tolerance`` of its value.
     """
     links = Links(_transition_shares(materialize(edges)))
-    state = links.table.where(F.col("source") == F.col("target")).select(F.col("source").alias("node"), F.lit(1.0))
-    latest = f"x{_RANK_STEPS_PER_PASS}"
-    for _ in range(max_passes):
-        iterates = materialize(_power_steps(links, state.toDF("node", "x0"), damping))
-        total, residual, gram = _convergence_figures(iterates)
-        if total is None or residual <= tolerance:
-            return iterates.select("node", (F.col(latest) / (total or 1.0)).alias("score"))
-        weights = _extrapolation_weights(gram)
-        state = iterates.select("node", sum(F.col(f"x{step}") * weight for step, weight in enumerate(weights, 1)))
+    step = (1 + damping * F.sum(F.col("share") * F.col("x"))).alias("x")
+    remembered = [
+        F.slice(F.array_prepend(name, newest), 1, _PASSES_REMEMBERED).alias(name)
+        for name, newest in (("results", F.col("result")), ("changes", F.col("result") - F.col("x")))
+    ]
+    nodes = links.table.where("source = target")
+    state = nodes.selectExpr("source AS node", "1d AS x", "array() AS results", "array() AS changes")
+
+    for passes in range(1, max_passes + 1):
+        reached = state.select("node", "x")
+        for _ in range(_RANK_STEPS_PER_PASS):
+            reached = links.send(reached).agg(step)
+        compared = state.hint("shuffle_hash").join(reached.toDF("node", "result"), "node")
+        history = materialize(compared.select("node", *remembered))
+
+        total, largest_change, gram = _convergence_figures(history, min(passes, _PASSES_REMEMBERED))
+        if total is None or largest_change <= tolerance:
+            return history.select("node", (F.col("results")[0] / (total or 1.0)).alias("score"))
+        mix = sum(F.col("results")[age] * weight for age, weight in enumerate(_mixing_weights(gram)))
+        state = history.withColumn("x", mix)
     raise RuntimeError(f"PageRank did not converge to {tolerance} in {max_passes} passes")
 
 
@@ -109,35 +124,21 @@ def _transition_shares(edges: DataFrame) -> DataFrame:
     return shares.union(outflow.select("source", F.col("source").alias("target"), F.lit(0.0)))
 
 
-def _power_steps(links: Links, state: DataFrame, damping: float) -> DataFrame:
-    """Add the iterates ``x1``, ``x2``... to ``x0``. A node's earlier ones travel along its own loop."""
-    on_loop = F.col("source") == F.col("target")
-    history = []
-    for step in range(_RANK_STEPS_PER_PASS):
-        current = F.col(f"x{step}")
-        history.append(F.max(F.when(on_loop, current)).alias(f"x{step}"))
-        following = 1 + damping * F.sum(F.col("share") * current)
-        state = links.send(state).agg(*history, following.alias(f"x{step + 1}"))
-    return state
-
-
-def _convergence_figures(iterates: DataFrame) -> tuple[float | None, float | None, np.ndarray]:
-    """Give the last iterate's sum and largest relative change, and the inner products of all changes."""
-    steps = _RANK_STEPS_PER_PASS
-    scale = f"greatest(x{steps}, 1d)"
-    changes = [f"(x{step + 1} - x{step})" for step in range(steps)]
-    rows, columns = np.triu_indices(steps)
-    total, residual, *products = iterates.selectExpr(
-        f"sum(x{steps})",
-        f"max(abs({changes[-1]}) / {scale})",
-        *[f"sum({changes[row]} * {changes[column]} / {scale})" for row, column in zip(rows, columns)],
+def _convergence_figures(history: DataFrame, depth: int) -> tuple[float | None, float | None, np.ndarray]:
+    """Give the newest result's sum and largest relative change, and the inner products of all changes."""
+    scale = "greatest(results[0], 1d)"
+    rows, columns = np.triu_indices(depth)
+    total, largest_change, *products = history.selectExpr(
+        "sum(results[0])",
+        f"max(abs(changes[0]) / {scale})",
+        *[f"sum(changes[{row}] * changes[{column}] / {scale})" for row, column in zip(rows, columns)],
     ).first()
-    gram = np.zeros((steps, steps))
+    gram = np.zeros((depth, depth))
     gram[rows, columns] = gram[columns, rows] = np.array(products, dtype=float)
-    return total, residual, gram
+    return total, largest_change, gram
 
 
-def _extrapolation_weights(gram: np.ndarray) -> list[float]:
+def _mixing_weights(gram: np.ndarray) -> list[float]:
     """Find the weights, adding up to 1, under which the changes cancel out best."""
     norms = np.sqrt(np.diag(gram))
     correlations = gram / np.outer(norms, norms) + 1e-12 * np.eye(len(gram))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.numbers import TURNOVER, parse_integer, parse_price
-from shoptide.functions.order_json import is_single_object, order_fields, order_json
+from shoptide.functions.order_json import order_fields, order_json
 from shoptide.functions.text import is_empty
 from shoptide.sources.schemas import ORDERS, require_layout
 
@@ -26,16 +26,16 @@ def decode(messages: DataFrame, strict: bool = False) -> DataFrame:
     message = F.col("msg_value")
     province_id = parse_integer(F.coalesce("provinceId", F.lit("0")), "int")
     price = parse_price(F.coalesce("price", F.lit("0")))
-    well_formed = F.col("unparsed").isNull() & is_single_object(message)
-    values = F.struct(well_formed.alias("well_formed"), province_id.alias("province_id"), price.alias("price"))
+    numbers = F.struct(province_id.alias("province_id"), price.alias("price"))
 
     # Filters can't be pushed into a generator, so each message is parsed once whatever follows.
-    parsed = messages.select("*", F.inline(F.array(order_fields(message))))
-    typed = parsed.select(*messages.columns, F.col("orderId").alias("order_id"), F.inline(F.array(values)))
+    typed = messages.select("*", F.inline(F.array(order_fields(message)))).select(
+        *messages.columns, "unparsed", F.col("orderId").alias("order_id"), F.inline(F.array(numbers))
+    )
 
     status = (
         F.when(is_empty(message), "empty")
-        .when(~F.col("well_formed"), "malformed")
+        .when(F.col("unparsed").isNotNull(), "malformed")
         .when(F.col("province_id").isNull() | F.col("price").isNull(), "bad_field")
         .otherwise("ok")
     )

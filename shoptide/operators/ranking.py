@@ -10,6 +10,12 @@ from shoptide.workspace import materialize
 Order = Sequence[Column | str]
 
 
+def heaviest(item: str, *weights: str) -> Column:
+    """Aggregate to the non-null ``item`` with the largest weights, in their order. The smallest wins a tie."""
+    placing = F.struct(*[-F.col(weight) for weight in weights], item)
+    return F.min(F.when(F.col(item).isNotNull(), placing))[item]
+
+
 def top_overall(rows: DataFrame, order: Order, length: int, rank: str) -> DataFrame:
     """Keep the first ``length`` rows, numbered from 1. Only those rows reach the numbering."""
     return rows.orderBy(*order).limit(length).select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")

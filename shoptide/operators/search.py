@@ -3,42 +3,40 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.operators.timeline import as_of_join
-from shoptide.operators.visits import clicks, in_sessions, keyword
-
-
-def searches(visits: DataFrame) -> DataFrame:
-    """Give ``session_id``, ``second`` and ``keyword`` of every search."""
-    typed = visits.where(F.col("search_keyword") != "").withColumn("keyword", keyword())
-    return in_sessions(typed.where(F.col("keyword").isNotNull())).select("session_id", "second", "keyword")
+from shoptide.operators.ranking import heaviest
+from shoptide.operators.timeline import with_closest
+from shoptide.operators.visits import clicked, in_sessions, keyword
 
 
 def attribute_clicks(visits: DataFrame) -> DataFrame:
     """Credit each click to its session's latest earlier search, and report per keyword."""
-    all_searches = searches(visits)
-    marks = all_searches.groupBy("session_id", "second").agg(F.min("keyword").alias("keyword"))
-    session_clicks = in_sessions(clicks(visits)).groupBy("session_id", "second", "category_id").count()
-    credits = (
-        as_of_join(session_clicks, marks, "session_id", "keyword")
+    events = with_closest(_searches_and_clicks(visits), "session_id", "keyword", "credited")
+    category, rows = F.col("category_id"), F.col("count")
+    as_search = F.struct("keyword", F.lit(None).alias("category_id"))
+    as_click = F.struct(F.when(category.isNotNull(), F.col("credited")).alias("keyword"), category)
+    return (
+        events.select(F.inline(F.array(as_search, as_click)), rows)
         .where(F.col("keyword").isNotNull())
         .groupBy("keyword", "category_id")
-        .agg(F.sum("count").alias("clicks"))
+        .agg(F.sum(rows).alias("count"))
         .groupBy("keyword")
         .agg(
-            F.sum("clicks").alias("click_count"),
-            F.min(F.struct(-F.col("clicks"), "category_id"))["category_id"].alias("top_category_id"),
+            F.sum(F.when(category.isNull(), rows)).alias("search_count"),
+            F.zeroifnull(F.sum(F.when(category.isNotNull(), rows))).alias("click_count"),
+            heaviest("category_id", "count").alias("top_category_id"),
         )
     )
-    demand = all_searches.groupBy("keyword").agg(F.count("*").alias("search_count"))
-    return demand.join(credits, "keyword", "left").fillna(0, ["click_count"])
 
 
 def searches_with_next_click(visits: DataFrame) -> DataFrame:
     """Give each distinct search the ``next_category_id`` that its session clicks. Others drop out."""
-    marks = (
-        in_sessions(clicks(visits))
-        .groupBy("session_id", "second")
-        .agg(F.min("category_id").alias("next_category_id"))
-    )
-    followed = as_of_join(searches(visits).distinct(), marks, "session_id", "next_category_id", later=True)
-    return followed.where(F.col("next_category_id").isNotNull())
+    events = _searches_and_clicks(visits)
+    followed = with_closest(events, "session_id", "category_id", "next_category_id", later=True)
+    return followed.select("session_id", "second", "keyword", "next_category_id").dropna().distinct()
+
+
+def _searches_and_clicks(visits: DataFrame) -> DataFrame:
+    """Count the rows per session, second, ``keyword`` and clicked ``category_id`` that have either."""
+    relevant = visits.where((F.col("search_keyword") != "") | (F.col("click_category_id") != 0))
+    what = [keyword().alias("keyword"), clicked().alias("category_id")]
+    return in_sessions(relevant).groupBy("session_id", "second", *what).count()

@@ -1,11 +1,9 @@
 """Looking at the rows before or after a row in time, without putting a whole key into one task.
 
-A key's timeline is cut into short spans that are sorted independently. One value per span is then
-handed to the neighbouring spans, so the result equals that of a single window over the key.
+A key's timeline is cut into short spans that are sorted independently. Only what lies at the edges of the
+spans meets afterwards, and the result equals that of a single window over the key.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -17,20 +15,44 @@ _REACHES_PER_SPAN = 8
 
 
 def with_next(steps: DataFrame, key: str, value: str, alias: str) -> DataFrame:
-    """Add the ``value`` of the key's next row by ``second``, then ``value``. The rows must be distinct."""
-    return _with_nearest(steps, key, ["second", value], value, alias, later=True)
+    """Add the ``value`` of the key's next row by ``second``, then ``value``, or null for its last row.
+
+    The rows must be distinct in these three columns, and ``value`` never null.
+    """
+    in_span = Window.partitionBy(key, "_span").orderBy("second", value)
+    linked = _with_span(steps).withColumns(
+        {alias: F.lead(value).over(in_span), "_opens_span": F.row_number().over(in_span) == 1}
+    )
+    closes_span = F.col(alias).isNull()
+    across_spans = F.lead(value).over(Window.partitionBy(key).orderBy("second", value))
+    edges = linked.where(F.col("_opens_span") | closes_span).withColumn("_across", across_spans)
+
+    inner_rows = linked.where(~closes_span).select(*steps.columns, alias)
+    return inner_rows.union(edges.where(closes_span).select(*steps.columns, "_across"))
 
 
-def as_of_join(rows: DataFrame, marks: DataFrame, key: str, value: str, *, later: bool = False) -> DataFrame:
-    """Add to each row the ``value`` of its key's closest mark at a strictly earlier (or later) ``second``.
+def with_closest(rows: DataFrame, key: str, value: str, alias: str, *, later: bool = False) -> DataFrame:
+    """Add the key's ``value`` at the closest strictly earlier (or later) ``second`` that has one.
 
-    ``marks`` has at most one row per key and second. A row with no such mark gets null.
+    This is an as-of join of the rows to themselves. Of several values in that second the smallest is taken.
     """
-    # Within one second, marks lie behind the rows as seen from the direction in which they look.
-    marks = marks.select(key, "second", F.col(value).alias("_mark"), F.lit(-1 if later else 1).alias("_side"))
-    timeline = rows.withColumn("_side", F.lit(0)).unionByName(marks, allowMissingColumns=True)
-    matched = _with_nearest(timeline, key, ["second", "_side"], "_mark", value, later=later)
-    return matched.where(F.col("_side") == 0).select(*rows.columns, value)
+    direction, remoteness = (F.desc, F.col("second")) if later else (F.asc, -F.col("second"))
+    closest = F.min(F.when(F.col(value).isNotNull(), F.struct(remoteness, value)))
+
+    def strictly_beyond(column: str, *partition: str) -> WindowSpec:
+        window = Window.partitionBy(*partition).orderBy(direction(column))
+        return window.rangeBetween(Window.unboundedPreceding, -1)
+
+    spanned = _with_span(rows)
+    from_other_spans = (
+        spanned.groupBy(key, "_span")
+        .agg(closest.alias("_edge"))
+        .select(key, "_span", F.min("_edge").over(strictly_beyond("_span", key))[value].alias("_outside"))
+        .where(F.col("_outside").isNotNull())
+    )
+    in_own_span = closest.over(strictly_beyond("second", key, "_span"))[value]
+    joined = spanned.join(from_other_spans, [key, "_span"], "left")
+    return joined.select(*rows.columns, F.coalesce(in_own_span, "_outside").alias(alias))
 
 
 def with_trailing_sum(rows: DataFrame, key: str, time: str, value: str, reach: int, alias: str) -> DataFrame:
@@ -45,27 +67,13 @@ def with_trailing_sum(rows: DataFrame, key: str, time: str, value: str, reach: i
     in_order = Window.partitionBy(key, "_span").orderBy(time)
     up_to_now = F.sum(value).over(in_order)
     out_of_reach = F.sum(value).over(in_order.rangeBetween(Window.unboundedPreceding, -reach - 1))
-    summed = rows.withColumn("_span", F.explode(spans)).withColumn(alias, up_to_now - F.zeroifnull(out_of_reach))
-    return summed.where(F.col("_span") == own_span).drop("_span")
-
-
-def _with_nearest(
-    rows: DataFrame, key: str, order: Sequence[str], value: str, alias: str, *, later: bool
-) -> DataFrame:
-    """Add the closest non-null ``value`` among the key's rows before (or after) each row in ``order``."""
-    direction, outermost = (F.desc, F.min) if later else (F.asc, F.max)
-
-    def passed(partition: Sequence[str], columns: Sequence[str]) -> WindowSpec:
-        window = Window.partitionBy(*partition).orderBy(*map(direction, columns))
-        return window.rowsBetween(Window.unboundedPreceding, -1)
-
-    spanned = rows.withColumn("_span", floor_to(F.col("second"), SPAN_SECONDS))
-    placed_value = F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("_value")))
-    edges = spanned.groupBy(key, "_span").agg(outermost(placed_value)["_value"].alias("_edge"))
-    handed_over = edges.select(
-        key, "_span", F.last("_edge", ignorenulls=True).over(passed([key], ["_span"])).alias("_handed")
-    ).where(F.col("_handed").isNotNull())
-
-    within_span = F.last(value, ignorenulls=True).over(passed([key, "_span"], order))
-    joined = spanned.join(handed_over, [key, "_span"], "left")
-    return joined.select(*rows.columns, F.coalesce(within_span, "_handed").alias(alias))
+    return (
+        rows.withColumn("_span", F.explode(spans))
+        .withColumn(alias, up_to_now - F.zeroifnull(out_of_reach))
+        .where(F.col("_span") == own_span)
+        .drop("_span")
+    )
+
+
+def _with_span(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_span", floor_to(F.col("second"), SPAN_SECONDS))

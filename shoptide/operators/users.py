@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptide.operators.ranking import heaviest
 from shoptide.operators.touches import COUNTS, count_touches
 from shoptide.operators.visits import dated, of_known_users, session_or_null
 
@@ -24,12 +25,10 @@ def activity_profiles(visits: DataFrame, users: DataFrame) -> DataFrame:
         .unionByName(presence, allowMissingColumns=True)
         .unionByName(listings, allowMissingColumns=True)
     )
-    popularity = F.struct(*[-F.col(count) for count in COUNTS], "category_id")
-    favourite = F.min(F.when(F.col("category_id").isNotNull(), popularity))["category_id"]
     return stacked.groupBy("user_id").agg(
         (F.count("registered") > 0).alias("registered"),
         *[F.zeroifnull(F.sum(count)).alias(count) for count in ("action_count", "session_count", *COUNTS)],
-        favourite.alias("top_category_id"),
+        heaviest("category_id", *COUNTS).alias("top_category_id"),
     )
 
 

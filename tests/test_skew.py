@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shoptide.operators.ranking import number_rows
 from shoptide.operators.skew import HotKeys, flag_first, lookup_join
-from shoptide.operators.timeline import SPAN_SECONDS, as_of_join, with_next, with_trailing_sum
+from shoptide.operators.timeline import SPAN_SECONDS, with_closest, with_next, with_trailing_sum
 from shoptide.session import session_settings
 from tests.support import plan_of, rows_of
 
@@ -84,16 +84,16 @@ def test_next_value_equals_lead_over_the_whole_key(timeline):
 
 
 @pytest.mark.parametrize("later", [False, True])
-def test_as_of_join_finds_the_closest_strictly_other_time(timeline, later):
-    marks = timeline.where("value = 0").select("key", "second", F.col("second").alias("mark"))
-    mark_rows = rows_of(marks)
+def test_closest_value_comes_from_a_strictly_other_time(timeline, later):
+    sparse = timeline.withColumn("value", F.when(F.hash("*") % 4 == 0, F.col("second") * 10 + F.col("value")))
+    rows, sign = rows_of(sparse), 1 if later else -1
 
     def closest(key, second):
-        times = [time for owner, time, _ in mark_rows if owner == key and (time > second if later else time < second)]
-        return (min if later else max)(times, default=None)
+        others = [(sign * (time - second), value) for owner, time, value in rows if owner == key]
+        return min((other for other in others if other[0] > 0 and other[1] is not None), default=(0, None))[1]
 
-    expected = [(key, second, value, closest(key, second)) for key, second, value in rows_of(timeline)]
-    assert rows_of(as_of_join(timeline, marks, "key", "mark", later=later)) == expected
+    expected = [(key, second, value, closest(key, second)) for key, second, value in rows]
+    assert rows_of(with_closest(sparse, "key", "value", "closest", later=later)) == expected
 
 
 def test_trailing_sum_equals_a_sliding_frame(timeline):
