@@ -167,7 +167,7 @@ def last_seen(spark: SparkSession, args: Namespace) -> None:
 
 def _settings(args: Namespace) -> StreamSettings:
     interval = None if args.catch_up or args.input_ends else args.interval
-    return StreamSettings(args.checkpoint, interval, args.state_partitions, args.input_ends)
+    return StreamSettings(args.checkpoint, interval, args.state_partitions, input_ends=args.input_ends)
 
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -10,7 +10,6 @@ from shoptide.functions.text import split_pieces
 
 MINUTE = 60
 HOUR = 3600
-DAY = 86400
 MICROS_PER_SECOND = 1_000_000
 
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"

@@ -42,13 +42,19 @@ def report_top_categories(
     actions = actions_of_cohort(in_date_range(visits, first_date, last_date), users, ages)
     print_rows(actions, f"Actions of ages {ages.youngest} to {ages.oldest} from {first_date} to {last_date}")
 
-    counts = materialize(pieces(actions, strict=strict).groupBy("category_id").agg(*counts_by_kind()))
+    counts = materialize(pieces(actions, strict=strict).groupBy("category_id", "bad_piece").agg(*counts_by_kind()))
     is_category = F.col("category_id").isNotNull()
-    for bad in counts.where(~is_category).take(1):
-        print(f"Skipped pieces that are no ids: {bad.order_count} in orders, {bad.pay_count} in payments")
+    _print_bad_pieces(counts.where(~is_category))
 
-    leaders = with_record(leading(counts.where(is_category), length))
+    leaders = with_record(leading(counts.where(is_category).drop("bad_piece"), length))
     print(f"Top {length} categories")
     for leader in sorted(leaders.collect()):
         print(leader.record)
     return leaders
+
+
+def _print_bad_pieces(counts: DataFrame, examples: int = 5) -> None:
+    with_total = counts.rollup("bad_piece").agg(F.sum(F.col("order_count") + F.col("pay_count")).alias("times"))
+    commonest = dict(with_total.orderBy(F.desc("times"), "bad_piece").take(examples + 1))
+    total = commonest.pop(None, 0)
+    print(f"Skipped {total} list pieces that are no ids" + (f", most often {commonest}" if commonest else ""))

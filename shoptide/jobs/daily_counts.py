@@ -37,7 +37,7 @@ class DailyCounts:
         if not self._applied.contains(load):
             self._staged.write_part(load, self._merged(arrivals, load_no))
             self._publish(load)
-            self._staged.discard_own_parts_before(load)
+            self._staged.discard_own_parts()
 
     def _merged(self, arrivals: DataFrame, load_no: int) -> DataFrame:
         added = materialize(dated(count_touches(arrivals, "visit_date"))).withColumn("last_load", F.lit(load_no))

@@ -59,15 +59,15 @@ def nearest_products(vectors: DataFrame, count: int = 10, orderings: int = 12, b
         .sortWithinPartitions(*order)
         .mapInArrow(_block_searcher(count, block_rows), "product_id bigint, ids array<bigint>, cosines array<double>")
     )
-    merged = found.groupBy("product_id").agg(
-        F.flatten(F.collect_list(F.arrays_zip("cosines", "ids"))).alias("matches")
-    )
-    best = F.slice(F.array_distinct(F.sort_array("matches", asc=False)), 1, count)
-    return merged.select("product_id", F.posexplode(best).alias("place", "match")).select(
-        "product_id",
-        (F.col("place") + 1).alias("similarity_rank"),
-        F.col("match.ids").alias("similar_product_id"),
-        F.col("match.cosines").alias("similarity"),
+    matches = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("cosines", "ids"))), asc=False)
+    merged = found.groupBy("product_id").agg(matches.alias("matches"))
+    best = F.posexplode(F.slice(F.array_distinct("ids"), 1, count)).alias("place", "similar_product_id")
+    similarity = F.get("cosines", F.array_position("ids", F.col("similar_product_id")).cast("int") - 1)
+    return (
+        merged.select("product_id", "matches.ids", "matches.cosines")
+        .select("*", best)
+        .withColumns({"similarity_rank": F.col("place") + 1, "similarity": similarity})
+        .select("product_id", "similarity_rank", "similar_product_id", "similarity")
     )
 
 

@@ -24,8 +24,10 @@ def train(examples: DataFrame, model_path: str) -> DataFrame:
     A vote is the category's share of the term's examples, shrunk for rare terms. A term votes for its best
     category and for any other with a share of 2% or more; smaller shares are noise from stray clicks.
     """
-    counts = examples.select(F.explode(_terms()).alias("term"), "next_category_id").groupBy("term", "next_category_id").count()
-    terms = counts.groupBy("term").agg(F.sum("count").alias("total"), heaviest("next_category_id", "count").alias("best"))
+    counts = examples.withColumn("term", F.explode(_terms())).groupBy("term", "next_category_id").count()
+    terms = counts.groupBy("term").agg(
+        F.sum("count").alias("total"), heaviest("next_category_id", "count").alias("best")
+    )
     share = F.col("count") / (F.col("total") + 1)
     is_fallback = F.col("term") == _ANY_SEARCH
     votes = (

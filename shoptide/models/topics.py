@@ -1,58 +1,110 @@
-"""The topics of text messages, by latent Dirichlet allocation over their word counts."""
+"""The topics of text messages, as a mixture of unigrams fitted by expectation-maximisation.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+Messages are too short to hold several topics, so each is given one (Nigam et al., 2000). On such texts
+that finds far more coherent topics than MLlib's LDA. A pass reads all messages in parallel and shuffles
+only sums per word and topic; the model is bounded by the size of the vocabulary.
+"""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.workspace import materialize
 
+# Gives the message and the vocabulary place of each known word in a batch, and each message's topic shares.
+Reader = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
 _TERM = r"[\p{L}\p{M}\p{N}]+"
-_VOCABULARY_SIZE = 20_000
+_VOCABULARY_SIZE = 50_000
 _MIN_MESSAGES = 3
 # A word in more messages than this tells no topics apart. Small collections are exempt.
 _COMMON_SHARE = 0.05
 _NEVER_COMMON_UP_TO = 20
-_UPDATES = 30
-_MESSAGES_PER_UPDATE = 3_000
+# The part of any message that is taken to be everyday talk rather than about its topic.
+_BACKGROUND_SHARE = 0.5
+# A longer message counts with all its words, but weighs no more in all than one of this length.
+_FULL_WEIGHT_WORDS = 20
 
 
-def assign_topics(messages: DataFrame, topics: int = 12, leading_words: int = 10, seed: int = 0) -> DataFrame:
-    """Give every message its main ``topic``, that topic's ``topic_share`` of it, and its ``topic_words``.
+def assign_topics(
+    messages: DataFrame, topics: int = 12, leading_words: int = 10, passes: int = 10, seed: int = 0
+) -> DataFrame:
+    """Give every message its likeliest ``topic``, the ``topic_probability`` and the ``topic_words``.
 
     All three are null for a message without any telling word.
     """
     terms = F.regexp_extract_all(F.lower(F.coalesce("msg_value", F.lit(""))), F.lit(_TERM), 0)
-    texts = messages.select("msg_id", terms.alias("terms"))
-    message_count = messages.count()
-    vocabulary = _vocabulary(texts, message_count)
-    if not vocabulary:
-        return _describe(texts.withColumn("mixture", F.lit(None).cast("array<double>")), [""])
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    counted = materialize(counter.transform(texts).drop("terms"))
-    # Together the updates draw at least as many messages as there are.
-    share_per_update = min(1.0, max(_MESSAGES_PER_UPDATE / message_count, 1 / _UPDATES))
-    model = LDA(
-        k=topics, maxIter=_UPDATES, subsamplingRate=share_per_update, learningOffset=1.0, seed=seed
-    ).fit(counted)
-
-    descriptions = sorted(model.describeTopics(leading_words).collect())
-    topic_words = [" ".join(vocabulary[index] for index in topic.termIndices) for topic in descriptions]
-    return _describe(model.transform(counted).withColumn("mixture", vector_to_array("topicDistribution")), topic_words)
-
-
-def _vocabulary(texts: DataFrame, message_count: int) -> list[str]:
-    """Choose the most widespread words that aren't common to all topics."""
-    most_messages = max(_COMMON_SHARE * message_count, _NEVER_COMMON_UP_TO)
+    texts = materialize(messages.select("msg_id", terms.alias("terms")))
+    vocabulary, background = _vocabulary(texts)
+
+    masses = background * np.random.default_rng(seed).uniform(0.8, 1.2, (len(vocabulary), topics))
+    for _ in range(passes):
+        masses = _expected_counts(texts, _reader(vocabulary, _word_chances(masses, background)), masses.shape)
+
+    chances = _word_chances(masses, background)
+    most_telling = np.argsort(-chances * np.log(chances / background), axis=0, kind="stable")[:leading_words]
+    topic_words = [" ".join(vocabulary[place] for place in places) for places in most_telling.T]
+    assigned = _likeliest_topics(texts, _reader(vocabulary, chances))
+    return assigned.withColumn("topic_words", F.get(F.lit(topic_words), "topic"))
+
+
+def _vocabulary(texts: DataFrame) -> tuple[list[str], np.ndarray]:
+    """Choose the most widespread words that aren't common to all topics, with a column of their shares."""
+    most_messages = max(_COMMON_SHARE * texts.count(), _NEVER_COMMON_UP_TO)
     spread = texts.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
     telling = spread.where(F.col("count").between(_MIN_MESSAGES, most_messages))
-    return [row.term for row in telling.orderBy(F.desc("count"), "term").take(_VOCABULARY_SIZE)]
+    chosen = telling.orderBy(F.desc("count"), "term").take(_VOCABULARY_SIZE)
+    counts = np.array([count for _, count in chosen], dtype=float).reshape(-1, 1)
+    return [term for term, _ in chosen], counts / counts.sum()
+
+
+def _word_chances(masses: np.ndarray, background: np.ndarray) -> np.ndarray:
+    own = masses + 1e-9 * background
+    return _BACKGROUND_SHARE * background + (1 - _BACKGROUND_SHARE) * own / own.sum(axis=0)
+
+
+def _reader(vocabulary: list[str], chances: np.ndarray) -> Reader:
+    known_terms, log_chances = pa.array(vocabulary, pa.string()), np.log(chances)
+
+    def read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        places = pc.index_in(batch["terms"].flatten(), known_terms)
+        rows = pc.list_parent_indices(batch["terms"]).filter(places.is_valid()).to_numpy()
+        words = places.drop_null().to_numpy()
+        scores = np.column_stack([np.bincount(rows, topic[words], batch.num_rows) for topic in log_chances.T])
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+        return rows, words, odds / odds.sum(axis=1, keepdims=True)
+
+    return read
+
+
+def _expected_counts(texts: DataFrame, read: Reader, shape: tuple[int, int]) -> np.ndarray:
+    """Share out every word of every message among the topics, and add the shares up per word and topic."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for rows, words, shares in map(read, batches):
+            weights = np.minimum(1, _FULL_WEIGHT_WORDS / np.bincount(rows)[rows])
+            sums += np.column_stack([np.bincount(words, topic[rows] * weights, shape[0]) for topic in shares.T])
+        cells = np.flatnonzero(sums)
+        yield pa.record_batch({"cell": cells, "mass": sums.flat[cells]})
+
+    totals = texts.mapInArrow(count, "cell bigint, mass double").groupBy("cell").sum("mass").toArrow()
+    masses = np.zeros(shape)
+    masses.flat[totals[0].to_numpy()] = totals[1].to_numpy()
+    return masses
+
 
+def _likeliest_topics(texts: DataFrame, read: Reader) -> DataFrame:
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, _, shares = read(batch)
+            wordless = np.bincount(rows, minlength=batch.num_rows) == 0
+            topic = pa.array(shares.argmax(axis=1), pa.int32(), mask=wordless)
+            probability = pa.array(shares.max(axis=1), mask=wordless)
+            yield pa.record_batch({"msg_id": batch["msg_id"], "topic": topic, "topic_probability": probability})
 
-def _describe(mixtures: DataFrame, topic_words: list[str]) -> DataFrame:
-    share = F.nullif(F.array_max("mixture"), F.lit(0.0))
-    topic = (F.array_position("mixture", share) - 1).cast("int")
-    main = mixtures.select("msg_id", topic.alias("topic"), share.alias("topic_share"))
-    return main.withColumn("topic_words", F.get(F.lit(topic_words), "topic"))
+    return texts.mapInArrow(choose, "msg_id bigint, topic int, topic_probability double")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 _SALT = "_salt"
 _HASH_BUCKETS = 65_536
@@ -77,15 +77,19 @@ def lookup_join(
 
 
 def measure_bytes(rows: DataFrame) -> int:
-    """Add up the room that rows take: a word for the row and for each value, plus variable-length content."""
-    row_bytes = F.lit(fixed_width_bytes(1, len(rows.columns)))
+    return rows.select(row_bytes(rows)).agg(F.sum("row_bytes")).first()[0] or 0
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """Give the room that each row takes: a word for the row and for each value, plus variable-length content."""
+    size = F.lit(fixed_width_bytes(1, len(rows.columns))).cast("bigint")
     for column in rows.schema:
         if isinstance(column.dataType, (StringType, BinaryType)):
-            row_bytes += F.zeroifnull(F.octet_length(column.name))
-        elif isinstance(column.dataType, ArrayType):
-            content = F.octet_length(F.col(column.name).cast("string"))
-            row_bytes += F.zeroifnull(F.array_size(column.name) * _WORD_BYTES + content)
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+            size += F.zeroifnull(F.octet_length(column.name))
+        elif isinstance(column.dataType, (ArrayType, MapType, StructType)):
+            # No nested value takes more words than its JSON has characters.
+            size += F.zeroifnull(F.octet_length(F.to_json(column.name))).cast("bigint") * _WORD_BYTES
+    return size.alias("row_bytes")
 
 
 def fixed_width_bytes(row_count: int, column_count: int) -> int:

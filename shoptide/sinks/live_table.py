@@ -1,6 +1,8 @@
 """A keyed Parquet table that a stream keeps up to date."""
 
+import re
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,16 +10,27 @@ from pyspark.sql.types import StructType
 
 from shoptide.workspace import PartFolder
 
-_FULL = "full"
-_CHANGES = "changes"
-_PART_NO = "part_no"
+_WRITE_NO = "write_no"
+_PART_NAME = re.compile(r"writes-(\d+)-(\d+)")
+
+
+class _Part(NamedTuple):
+    """The outcome of a run of consecutive writes."""
+
+    first: int
+    last: int
+
+    @property
+    def name(self) -> str:
+        return f"writes-{self.first:010d}-{self.last:010d}"
 
 
 class LiveTable:
-    """Upserts on plain Parquet, at a cost per batch that follows the batch and not the table.
+    """Upserts on plain Parquet, for a single writer, without rewriting the table in every batch.
 
-    Every write adds a numbered part. Readers combine the newest full part with the changes after it, and
-    ignore a part whose write failed. After ``max_changes`` parts a write folds them into a new full one.
+    Every write adds a part, and readers combine the parts that were written in full. Every ``fan_in``-th
+    write absorbs the parts since the last such write, every ``fan_in``-th of those does so in turn, and so
+    on; both the number of parts and the rewrites of a row grow only with the logarithm of the batches.
     Rows carry absolute values, so writing a batch twice leaves the table the same.
 
     By default a key's newest row wins. ``combine`` sets another rule: it reduces rows to one per key, and
@@ -31,62 +44,63 @@ class LiveTable:
         schema: str,
         key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame] | None = None,
-        max_changes: int = 24,
+        fan_in: int = 8,
     ) -> None:
         self._spark = spark
         self._folder = PartFolder(spark, path)
-        self._stored_schema = f"{schema}, {_PART_NO} bigint"
+        self._stored_schema = f"{schema}, {_WRITE_NO} bigint"
         self._columns = StructType.fromDDL(schema).names
         self._key = list(key)
         self._combine = combine or self._newest_per_key
-        self._max_changes = max_changes
+        self._fan_in = fan_in
 
     def read(self) -> DataFrame:
         parts = self._current_parts()
-        stored = self._read_parts(parts)
+        stored = self._read_parts(self._spark, parts)
         return (self._combine(stored) if len(parts) > 1 else stored).select(*self._columns)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content. The content before stays on disk for readers still at work."""
-        superseded = self._current_parts()
-        part_no = self._next_part_no()
-        self._write(self._numbered(rows, part_no), part_no, _FULL)
-        if superseded:
-            self._folder.discard_own_parts_before(superseded[0])
+        """Make ``rows`` the whole content."""
+        parts = self._current_parts()
+        self._write(rows, _Part(1, _next_write_no(parts)), parts)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or overwrite by key. ``rows`` hold each key at most once."""
         parts = self._current_parts()
-        part_no = self._next_part_no()
-        changes = self._numbered(rows, part_no)
-        if len(parts) > self._max_changes:
-            self.replace(self._combine(self._read_parts(parts, rows.sparkSession).unionByName(changes)))
-        else:
-            self._write(changes, part_no, _CHANGES)
+        write_no, reach = _next_write_no(parts), 1
+        while write_no % (reach * self._fan_in) == 0:
+            reach *= self._fan_in
+        absorbed = [part for part in parts if part.first > write_no - reach]
+        if absorbed:
+            stored = self._read_parts(rows.sparkSession, absorbed)
+            rows = self._combine(stored.unionByName(self._numbered(rows, write_no)))
+        self._write(rows, _Part(absorbed[0].first if absorbed else write_no, write_no), parts)
 
     def _newest_per_key(self, stored: DataFrame) -> DataFrame:
-        values = [F.max_by(name, _PART_NO).alias(name) for name in self._columns if name not in self._key]
+        values = [F.max_by(name, _WRITE_NO).alias(name) for name in self._columns if name not in self._key]
         return stored.groupBy(*self._key).agg(*values)
 
-    def _current_parts(self) -> list[str]:
-        parts = []
-        for name in reversed(self._folder.names()):
-            if self._folder.is_complete(name):
-                parts.insert(0, name)
-                if name.endswith(_FULL):
-                    break
-        return parts
+    def _current_parts(self) -> list[_Part]:
+        """List, oldest first, the complete parts that no later one has absorbed."""
+        matches = filter(None, map(_PART_NAME.fullmatch, self._folder.names()))
+        stored = [_Part(int(match[1]), int(match[2])) for match in matches]
+        current: list[_Part] = []
+        for part in sorted(stored, key=lambda part: -part.last):
+            if (not current or part.last < current[0].first) and self._folder.is_complete(part.name):
+                current.insert(0, part)
+        return current
+
+    def _read_parts(self, spark: SparkSession, parts: list[_Part]) -> DataFrame:
+        return spark.read.schema(self._stored_schema).parquet(*[self._folder.child(part.name) for part in parts])
 
-    def _next_part_no(self) -> int:
-        names = [name for name in self._folder.names() if name.endswith((_FULL, _CHANGES))]
-        return int(names[-1].split("-")[0]) + 1 if names else 0
+    def _numbered(self, rows: DataFrame, write_no: int) -> DataFrame:
+        return rows.select(*self._columns, F.lit(write_no).cast("bigint").alias(_WRITE_NO))
 
-    def _read_parts(self, parts: list[str], spark: SparkSession | None = None) -> DataFrame:
-        reader = (spark or self._spark).read.schema(self._stored_schema)
-        return reader.parquet(*[self._folder.child(name) for name in parts])
+    def _write(self, rows: DataFrame, part: _Part, previous: list[_Part]) -> None:
+        self._folder.write_part(part.name, self._numbered(rows, part.last))
+        # The content before this write stays for one more batch, for readers who are still at work on it.
+        self._folder.discard_own_parts(keep=[kept.name for kept in (*previous, part)])
 
-    def _numbered(self, rows: DataFrame, part_no: int) -> DataFrame:
-        return rows.select(*self._columns, F.lit(part_no).cast("bigint").alias(_PART_NO))
 
-    def _write(self, rows: DataFrame, part_no: int, kind: str) -> None:
-        self._folder.write_part(f"{part_no:012d}-{kind}", rows)
+def _next_write_no(parts: list[_Part]) -> int:
+    return parts[-1].last + 1 if parts else 1

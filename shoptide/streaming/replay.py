@@ -2,11 +2,13 @@
 
 import math
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.operators.skew import row_bytes
 from shoptide.operators.visits import arrivals_between
 from shoptide.session import LOCAL_DISK_STREAM_SETTINGS, session_settings
 from shoptide.sources.topics import folder_stream
@@ -15,7 +17,8 @@ from shoptide.workspace import Folder
 
 DEFAULT_BATCHES = 3
 
-_ROWS_PER_STATE_PARTITION = 60_000
+_INPUT_BYTES_PER_STATE_PARTITION = 8 * 2**20
+_MAX_INPUT_BYTES_FOR_HEAP_STATE = 64 * 2**20
 _MIN_STATE_PARTITIONS = 2
 
 
@@ -28,18 +31,22 @@ class Replay:
 
     def __init__(self, tables: Mapping[str, DataFrame], folder: str, batches: int = DEFAULT_BATCHES) -> None:
         self._tables = tables
-        arrivals = reduce(DataFrame.union, [table.select("received_at") for table in tables.values()])
+        arrivals = reduce(DataFrame.union, [table.select("received_at", row_bytes(table)) for table in tables.values()])
         self._spark = arrivals.sparkSession
         self._folder = Folder(self._spark, folder)
 
         shares = [batch / batches for batch in range(batches)]
         quantiles = F.percentile_approx(F.unix_micros("received_at"), shares, accuracy=100)
-        row_count, starts = arrivals.agg(F.count("*"), quantiles).first()
+        size, starts = arrivals.agg(F.zeroifnull(F.sum("row_bytes")), quantiles).first()
         self._cuts = sorted(set(starts or []))[1:]
 
-        # Adaptive execution doesn't resize stateful stages, so small inputs get fewer stores from the start.
-        wanted = max(math.ceil(row_count / _ROWS_PER_STATE_PARTITION), _MIN_STATE_PARTITIONS)
-        self._state_partitions = min(wanted, int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+        # Adaptive execution doesn't resize stateful stages, so the state is sized by the input beforehand.
+        partitions = max(math.ceil(size / _INPUT_BYTES_PER_STATE_PARTITION), _MIN_STATE_PARTITIONS)
+        self._settings = StreamSettings(
+            self._folder.child("checkpoint"),
+            state_partitions=min(partitions, int(self._spark.conf.get("spark.sql.shuffle.partitions"))),
+            state_on_heap=size <= _MAX_INPUT_BYTES_FOR_HEAP_STATE,
+        )
 
     def inbox(self, name: str) -> str:
         return self._folder.child(f"inbox/{name}")
@@ -61,13 +68,12 @@ class Replay:
             arrivals_between(rows, since, until).write.mode("append").parquet(self.inbox(name))
 
         is_last = until is None
-        settings = StreamSettings(self._folder.child("checkpoint"), None, self._state_partitions, is_last)
         # Until the last period, the next one's batch can close finished windows; that saves a batch each time.
         tuning = {"spark.sql.streaming.noDataMicroBatches.enabled": str(is_last)}
         if self._folder.is_on_local_disk():
             tuning |= LOCAL_DISK_STREAM_SETTINGS
         with session_settings(self._spark, tuning):
-            start(settings).wait()
+            start(replace(self._settings, input_ends=is_last)).wait()
 
 
 def replay(table: DataFrame, folder: str, start: Callable[..., StreamJob], *arguments: object) -> None:

@@ -6,7 +6,6 @@ from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptide.functions.times import instant
@@ -34,12 +33,15 @@ class StreamSettings:
         interval_seconds: Time between batches. With ``None`` the job works off what has arrived and stops.
         state_partitions: Number of state stores, fixed at the first start. The default is the session's
             number of shuffle partitions.
+        state_on_heap: Keep even the state that grows with traffic on the executors' heaps, and not in
+            RocksDB. That is faster, but only safe for a small, finite input.
         input_ends: No more input will ever follow, so all open windows and sessions are closed.
     """
 
     checkpoint: str
     interval_seconds: float | None = None
     state_partitions: int | None = None
+    state_on_heap: bool = False
     input_ends: bool = False
 
     def __post_init__(self) -> None:
@@ -86,7 +88,7 @@ class CarryOver:
     def leave(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store ``rows`` for the next batch and return them as stored."""
         self._folder.write_part(self._part(batch_id), rows)
-        self._folder.discard_own_parts_before(self._part(max(batch_id - 1, 0)))
+        self._folder.discard_own_parts(keep=[self._part(batch_id - 1), self._part(batch_id)])
         return self._read(rows.sparkSession, batch_id)
 
     def _read(self, spark: SparkSession, batch_id: int) -> DataFrame:
@@ -107,7 +109,7 @@ def start_batches(
 ) -> StreamingQuery:
     """Start a query that gives each batch and its id to ``handle``, which may see a batch twice.
 
-    With ``large_state``, state lives in RocksDB rather than on the executors' heaps.
+    ``large_state`` marks state that grows with traffic, which is kept in RocksDB.
     """
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
     return _start(stream.sparkSession, writer, settings, name, large_state)
@@ -153,7 +155,7 @@ def _start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{settings.interval_seconds} seconds")
-    state = dict(_STATE_ON_DISK) if large_state else {}
+    state = dict(_STATE_ON_DISK) if large_state and not settings.state_on_heap else {}
     if settings.state_partitions:
         state["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
     # A query copies the session's settings as it starts, so they only need to hold for that moment.

@@ -1,12 +1,14 @@
 """Live turnover per province from a stream of order messages."""
 
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.numbers import TURNOVER
+from shoptide.functions.times import format_time
 from shoptide.operators import orders, turnover
 from shoptide.sinks.hash_store import HashStore
 from shoptide.sinks.live_table import LiveTable
@@ -16,6 +18,12 @@ Publisher = Callable[[DataFrame], None]
 
 TOTALS_SCHEMA = f"province_id int, order_count bigint, turnover {TURNOVER}"
 
+# Per province: the kept orders that have an id, all orders that arrived, and those that have no id.
+_LEDGER_SCHEMA = (
+    f"province_id int, identified bigint, identified_turnover {TURNOVER}, "
+    f"arrived bigint, anonymous bigint, anonymous_turnover {TURNOVER}"
+)
+
 
 def totals_table(spark: SparkSession, path: str) -> LiveTable:
     return LiveTable(spark, path, TOTALS_SCHEMA, key=["province_id"])
@@ -31,9 +39,11 @@ def deduplicated_totals_table(spark: SparkSession, path: str) -> LiveTable:
 
 def print_report(totals: DataFrame) -> None:
     """Print the time of the batch and one ``province--->amount`` line per province."""
-    print(f"Turnover at {datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S}")
-    for row in totals.select(turnover.report_line()).toLocalIterator(prefetchPartitions=True):
-        print(row.report_line)
+    report = totals.select(format_time(F.col("batch_time")), turnover.report_line())
+    for batch_time, lines in groupby(report.toLocalIterator(prefetchPartitions=True), key=itemgetter(0)):
+        print(f"Turnover at {batch_time}")
+        for _, line in lines:
+            print(line)
 
 
 def hash_publisher(store: HashStore, hash_key: str = turnover.TURNOVER_HASH) -> Publisher:
@@ -48,7 +58,7 @@ def start_running_turnover(
     quarantine: str | None = None,
     strict: bool = False,
 ) -> StreamJob:
-    """Keep all-time totals, and hand those of all provinces to every publisher after each batch.
+    """Keep all-time totals, and after each batch hand all of them, with the ``batch_time``, to every publisher.
 
     Messages that are no orders land in the ``quarantine`` folder if there is one. With ``strict`` they
     fail the batch instead.
@@ -65,7 +75,7 @@ def start_running_turnover(
     if not publishers:
         raise ValueError("running turnover needs at least one publisher")
     decoded = orders.decode(messages, strict)
-    running = turnover.by_province(orders.accepted(decoded))
+    running = turnover.by_province(orders.accepted(decoded)).withColumn("batch_time", F.current_timestamp())
     queries = [start_batches(running, settings, "totals", publish, "complete")]
     if quarantine and not strict:
         queries.append(start_appending(orders.rejected(decoded), settings, "quarantine", quarantine))
@@ -123,12 +133,6 @@ def start_deduplicated_turnover(messages: DataFrame, settings: StreamSettings, o
     return StreamJob(start_batches(seen, settings, "order_ids", book, "update", large_state=True))
 
 
-_LEDGER_SCHEMA = (
-    f"province_id int, identified bigint, identified_turnover {TURNOVER}, "
-    f"arrived bigint, anonymous bigint, anonymous_turnover {TURNOVER}"
-)
-
-
 def _ledger_entries(changes: DataFrame) -> DataFrame:
     """Turn a new id into one more identified order, and a changed province into its all-time figures."""
     is_province = F.col("province_id").isNotNull()

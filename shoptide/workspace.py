@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,8 +82,8 @@ class PartFolder(Folder):
     def is_complete(self, name: str) -> bool:
         return self.contains(f"{name}/_SUCCESS")
 
-    def discard_own_parts_before(self, name: str) -> None:
-        """Remove the parts that sort before ``name``, but only those that this very object made."""
-        for part in [made for made in self._made_here if made < name]:
-            self._file_system.delete(self._hadoop_path(self.child(part)), True)
-            self._made_here.remove(part)
+    def discard_own_parts(self, keep: Iterable[str] = ()) -> None:
+        """Remove the parts that this very object made, except ``keep``. What it found there always stays."""
+        for name in self._made_here - set(keep):
+            self._file_system.delete(self._hadoop_path(self.child(name)), True)
+            self._made_here.remove(name)

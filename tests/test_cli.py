@@ -46,7 +46,8 @@ def test_published_orders_reach_the_turnover_hash(spark, small_tables, tmp_path)
         assert run(f"publish-orders --orders {book} {topic}") == 0
         assert run(f"running-turnover {topic} --start earliest {outputs} --state-partitions 2 --catch-up") == 0
 
-    statement = "SELECT coalesce(province_id, 0)::VARCHAR, 2 * sum(coalesce(price, 0))::DOUBLE FROM order_events GROUP BY 1"
+    statement = """
+        SELECT coalesce(province_id, 0)::VARCHAR, 2 * sum(coalesce(price, 0))::DOUBLE FROM order_events GROUP BY 1"""
     stored = rows_of(folder_hash_store(spark, f"{tmp_path}/store").read())
     totals = {field: float(value.replace(",", "")) for _, field, value in stored}
     assert totals == pytest.approx(dict(database(small_tables).sql(statement).fetchall()))

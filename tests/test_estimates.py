@@ -1,6 +1,5 @@
 """Estimates and samples against exact figures."""
 
-import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
 

@@ -50,7 +50,7 @@ def test_category_report_ranks_and_prints(spark, shop, capsys):
     assert leaders[0][5] == "categoryid=8|clickCount=2|orderCount=2|payCount=0"
     printed = capsys.readouterr().out
     assert printed.splitlines()[-6:] == [row[5] for row in leaders]
-    assert "2 in orders, 0 in payments" in printed and "session_id" in printed
+    assert "Skipped 2 list pieces that are no ids, most often {'': 1, 'x': 1}" in printed and "session_id" in printed
 
 
 def test_strict_category_report_fails_on_a_bad_piece_in_its_range_only(spark, shop):

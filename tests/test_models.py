@@ -110,8 +110,8 @@ def test_recommendations_are_new_and_beat_popularity(spark, large_tables, capsys
 
 
 def test_a_small_catalogue_is_recommended_in_full(spark):
-    visits = frame(spark, "user_visits", [visit(user=1, order="1,2,0"), visit(user=2, click=1), visit(user=None, click=9)])
-    recommended = Recommender(user_interests(visits)).by_affinity()
+    rows = [visit(user=1, order="1,2,0"), visit(user=2, click=1), visit(user=None, click=9)]
+    recommended = Recommender(user_interests(frame(spark, "user_visits", rows))).by_affinity()
     assert rows_of(recommended) == [(2, 1, 0), (2, 2, 2)]
 
 
@@ -125,7 +125,8 @@ def test_segments_are_settled_exact_and_independent_of_layout(spark, medium_tabl
     vectors = pd.crosstab(clicks.user_id, clicks.click_category_id, normalize="index")
     centres = vectors.groupby(members.segment).mean()
     distances = np.linalg.norm(vectors.values[:, None] - centres.values, axis=2)
-    assert np.allclose(members.distance, np.linalg.norm(vectors - centres.loc[members.segment].values, axis=1), atol=1e-4)
+    to_own_centre = np.linalg.norm(vectors - centres.loc[members.segment].values, axis=1)
+    assert np.allclose(members.distance, to_own_centre, atol=1e-4)
     assert np.mean(members.distance <= distances.min(axis=1) + 1e-4) >= 0.99
     assert (members.distance**2).sum() <= 0.93 * ((vectors - vectors.mean()) ** 2).values.sum()
     assert dict(rows_of(segmentation.centres.select("segment", "size"))) == members.segment.value_counts().to_dict()
@@ -171,7 +172,8 @@ def test_planted_topics_are_recovered(spark):
     chance = random.Random(5)
     # Made-up messages: a word that all share, and eight from the vocabulary of one of three subjects.
     texts = ["The " + " ".join(f"s{n % 3}w{chance.randrange(120)}," for _ in range(8)) for n in range(900)]
-    messages = frame(spark, "text_messages", [message(n, 0, text) for n, text in enumerate([*texts, None, "", "the ?"])])
+    texts += [None, "", "the ?"]
+    messages = frame(spark, "text_messages", [message(n, 0, text) for n, text in enumerate(texts)])
     *assigned, no_text, empty, common = rows_of(assign_topics(messages, topics=3))
     assert {row[1:] for row in (no_text, empty, common)} == {(None, None, None)}
     assert np.mean([words.count(f"s{n % 3}w") >= 9 for n, _, _, words in assigned]) >= 0.95

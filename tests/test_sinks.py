@@ -19,24 +19,25 @@ def entries(spark, **values):
 
 
 def open_table(spark, folder):
-    return LiveTable(spark, str(folder), "hash_field string, hash_value string", ["hash_field"], max_changes=2)
+    return LiveTable(spark, str(folder), "hash_field string, hash_value string", ["hash_field"], fan_in=2)
 
 
 def test_newest_row_wins_across_folding_and_old_parts_go(spark, tmp_path):
     table = open_table(spark, tmp_path)
     assert rows_of(table.read()) == []
     table.upsert(entries(spark, kept="old", cleared="old"))
-    for n in range(8):
+    for n in range(9):
         table.upsert(entries(spark, counter=str(n), cleared=None))
-    assert rows_of(open_table(spark, tmp_path).read()) == [("cleared", None), ("counter", "7"), ("kept", "old")]
-    assert len(list(tmp_path.iterdir())) <= 6
+        assert rows_of(open_table(spark, tmp_path).read()) == [("cleared", None), ("counter", str(n)), ("kept", "old")]
+    assert len(list(tmp_path.iterdir())) == 3
 
 
 def test_a_failed_write_is_never_read(spark, tmp_path):
     table = open_table(spark, tmp_path)
     table.replace(entries(spark, a="1"))
+    failure = F.raise_error("disk full").cast("string")
     with pytest.raises(PySparkException):
-        table.replace(entries(spark, a="2").repartition(1).withColumn("hash_value", F.raise_error("disk full").cast("string")))
+        table.replace(entries(spark, a="2").repartition(1).withColumn("hash_value", failure))
     table.upsert(entries(spark, b="3"))
     assert rows_of(table.read()) == [("a", "1"), ("b", "3")]
 
@@ -63,7 +64,9 @@ def test_redis_fields_are_set_in_bounded_requests_and_connections_closed(spark,
 
         def pipeline(self, transaction):
             fields = []
-            return SimpleNamespace(hset=lambda *field: fields.append(field), execute=lambda: self.requests.append(fields))
+            return SimpleNamespace(
+                hset=lambda *field: fields.append(field), execute=lambda: self.requests.append(fields)
+            )
 
     values = {field: field.upper() for field in "abcde"}
     RedisHashStore(RecordingClient, fields_per_request=2).upsert(entries(spark, **values))

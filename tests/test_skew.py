@@ -18,7 +18,8 @@ def skewed(spark):
     """Key 7 has half of the rows, all exact copies, and the null key has another tenth."""
     is_hot = F.col("id") % 2 == 0
     key = F.when(is_hot, 7).when(F.col("id") % 10 != 1, F.col("id") % 1000)
-    return spark.range(ROWS, numPartitions=8).select(key.alias("key"), F.when(is_hot, 0).otherwise(F.col("id")).alias("n"))
+    number = F.when(is_hot, 0).otherwise(F.col("id"))
+    return spark.range(ROWS, numPartitions=8).select(key.alias("key"), number.alias("n"))
 
 
 @pytest.fixture
@@ -35,7 +36,8 @@ def timeline(spark):
         return F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(choices))
 
     second = (pick(1, 40) - 20) * SPAN_SECONDS + pick(2, 3) - 1
-    return spark.range(600).select(pick(3, 6).alias("key"), second.alias("second"), pick(4, 4).alias("value")).distinct()
+    rows = spark.range(600).select(pick(3, 6).alias("key"), second.alias("second"), pick(4, 4).alias("value"))
+    return rows.distinct()
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
