@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.operators.categories import leading, with_record
-from shoptide.operators.cohorts import AgeRange, actions_of_cohort
-from shoptide.operators.touches import counts_by_kind, pieces
+from shoptide.operators.cohorts import AgeRange, cohort, count_by_traits
+from shoptide.operators.touches import pieces
 from shoptide.operators.visits import in_date_range
 from shoptide.sinks.console import print_rows
-from shoptide.sources.schemas import USERS, VISITS
+from shoptide.sources.schemas import USERS, VISITS, InputError
 from shoptide.sources.tables import open_table
 from shoptide.workspace import materialize
 
 _VISIT_COLUMNS = ("visit_date", "user_id", "click_category_id", "order_category_ids", "pay_category_ids")
 _USER_COLUMNS = ("user_id", "age")
+_MEMBERS_IN_PREVIEW = 10_000
 
 
 def preview_table(spark: SparkSession, visits_table: str, row_count: int = 20) -> DataFrame:
@@ -39,12 +40,12 @@ def report_top_categories(
     """
     visits = open_table(spark, visits_table, {name: VISITS[name] for name in _VISIT_COLUMNS})
     users = open_table(spark, users_table, {name: USERS[name] for name in _USER_COLUMNS})
-    actions = actions_of_cohort(in_date_range(visits, first_date, last_date), users, ages)
-    print_rows(actions, f"Actions of ages {ages.youngest} to {ages.oldest} from {first_date} to {last_date}")
+    visits, members = in_date_range(visits, first_date, last_date), cohort(users, ages)
+    _preview(visits, members, f"Actions of ages {ages.youngest} to {ages.oldest} from {first_date} to {last_date}")
 
-    counts = materialize(pieces(actions, strict=strict).groupBy("category_id", "bad_piece").agg(*counts_by_kind()))
+    counts = materialize(count_by_traits(pieces(visits, "user_id").drop("list_position"), members))
     is_category = F.col("category_id").isNotNull()
-    _print_bad_pieces(counts.where(~is_category))
+    _report_bad_pieces(counts.where(~is_category), strict)
 
     leaders = with_record(leading(counts.where(is_category).drop("bad_piece"), length))
     print(f"Top {length} categories")
@@ -53,8 +54,18 @@ def report_top_categories(
     return leaders
 
 
-def _print_bad_pieces(counts: DataFrame, examples: int = 5) -> None:
+def _preview(visits: DataFrame, members: DataFrame, title: str) -> None:
+    """Print ten actions of the cohort. Looking among some members only, the scan needs no shuffle and stops early."""
+    some_members = members.select("user_id").limit(_MEMBERS_IN_PREVIEW)
+    print_rows(visits.join(F.broadcast(some_members), "user_id").select(*visits.columns), title)
+
+
+def _report_bad_pieces(counts: DataFrame, strict: bool, examples: int = 5) -> None:
     with_total = counts.rollup("bad_piece").agg(F.sum(F.col("order_count") + F.col("pay_count")).alias("times"))
     commonest = dict(with_total.orderBy(F.desc("times"), "bad_piece").take(examples + 1))
-    total = commonest.pop(None, 0)
-    print(f"Skipped {total} list pieces that are no ids" + (f", most often {commonest}" if commonest else ""))
+    if commonest:
+        total = commonest.pop(None)
+        finding = f"{total} list pieces that are no ids, most often {commonest}"
+        if strict:
+            raise InputError(f"the cohort's visits have {finding}")
+        print(f"Skipped {finding}")

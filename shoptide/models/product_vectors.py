@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.functions.evaluation import once
 from shoptide.operators.graphs import Links
 from shoptide.operators.navigation import product_moves
 from shoptide.workspace import materialize
@@ -73,7 +74,7 @@ def nearest_products(vectors: DataFrame, count: int = 10, orderings: int = 12, b
 
 def _to_unit_length(vectors: DataFrame) -> DataFrame:
     length = F.sqrt(F.aggregate("vector", F.lit(1e-24), lambda total, value: total + value * value))
-    measured = vectors.select("node", "vector", F.explode(F.array(length)).alias("length"))
+    measured = vectors.select("node", "vector", once(length).alias("length"))
     scaled = F.transform("vector", lambda value: (value / F.col("length")).cast("float"))
     return measured.select("node", scaled.alias("vector"))
 

@@ -16,7 +16,7 @@ def link_accounts(visits: DataFrame) -> DataFrame:
     Each user of a session is tied to its smallest user only. That connects the same people as tying them
     all to each other would, with one edge per user.
     """
-    logins = of_known_users(visits).select("session_id", "user_id")
+    logins = materialize(of_known_users(visits).select("session_id", "user_id").distinct())
     shared_sessions = materialize(
         logins.where(is_populated(F.col("session_id")))
         .groupBy("session_id")

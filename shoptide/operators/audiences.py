@@ -6,7 +6,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.operators.skew import lookup_join, measure_bytes
+from shoptide.functions.evaluation import once
+from shoptide.operators.skew import lookup_join, measure_bytes, spread
 from shoptide.operators.touches import touches
 from shoptide.operators.visits import clicks, dated, of_known_users, session_or_null
 from shoptide.workspace import materialize
@@ -73,14 +74,14 @@ def similar_categories(visits: DataFrame, min_overlap: float = 0.15) -> DataFram
     )
     sketches = audiences.select("category_id", "sketch")
     sketch_bytes = measure_bytes(sketches)
-    pairs = _proposed_pairs(audiences, min_overlap)
+    pairs = materialize(spread(_proposed_pairs(audiences, min_overlap), "category_a", "category_b"))
     for side in "ab":
         key = f"category_{side}"
         pairs = lookup_join(pairs, sketches.toDF(key, f"sketch_{side}"), [key], lookup_bytes=sketch_bytes)
 
     in_both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     in_either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _THETA_BITS + 1))
-    overlap = F.explode(F.array(F.least(in_both / in_either, F.lit(1.0)))).alias("overlap_estimate")
+    overlap = once(F.least(in_both / in_either, F.lit(1.0))).alias("overlap_estimate")
     return pairs.select("category_a", "category_b", overlap).where(F.col("overlap_estimate") >= min_overlap)
 
 

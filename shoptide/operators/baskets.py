@@ -4,13 +4,15 @@ import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.operators.skew import lookup_join, measure_bytes
 from shoptide.operators.visits import list_ids
 from shoptide.workspace import materialize
 
+_GIANT_FAMILY = 1000
+
 
 def support_threshold(total: int, min_count: int, min_share: float) -> int:
     """Give the smallest count that reaches both minimums, free of floating-point error."""
@@ -76,20 +78,51 @@ def _frequent_sets(baskets: DataFrame, min_count: int, max_size: int) -> list[Da
         frequent = materialize(counts.where(F.col("basket_count") >= min_count))
         levels.append(frequent)
         if size < max_size:
-            found = _extend(lookup_join(found, frequent.select("members"), ["members"], "left_semi"), size)
+            survivors = lookup_join(found, frequent.select("members"), ["members"], "left_semi")
+            found = _extend(_families(survivors, size), min_count)
     return levels
 
 
-def _extend(found: DataFrame, size: int) -> DataFrame:
-    """Combine a basket's frequent sets that differ only in their last member into sets one larger."""
-    families = materialize(
+def _families(found: DataFrame, size: int) -> DataFrame:
+    """Gather a basket's frequent sets that differ only in their last member: a ``stem`` and its ``endings``."""
+    return materialize(
         found.groupBy("basket_no", "weight", F.slice("members", 1, size - 1).alias("stem"))
         .agg(F.sort_array(F.collect_list(F.col("members")[size - 1])).alias("endings"))
         .where(F.size("endings") > 1)
     )
+
+
+def _extend(families: DataFrame, min_count: int) -> DataFrame:
+    """Give each basket's sets of a stem and two of its endings, leaving out none that could be frequent."""
+    is_giant = F.size("endings") > _GIANT_FAMILY
     later_endings = F.slice("endings", F.col("place") + 2, F.size("endings"))
-    return (
-        families.select("*", F.posexplode("endings").alias("place", "ending"))
+    grown = (
+        families.where(~is_giant)
+        .select("*", F.posexplode("endings").alias("place", "ending"))
         .select("basket_no", "weight", "stem", "ending", F.explode(later_endings).alias("added"))
-        .select("basket_no", "weight", F.concat("stem", F.array("ending", "added")).alias("members"))
     )
+    if not families.where(is_giant).isEmpty():
+        grown = _with_giants(grown, families.where(is_giant), min_count)
+    return grown.select("basket_no", "weight", F.concat("stem", F.array("ending", "added")).alias("members"))
+
+
+def _with_giants(grown: DataFrame, giants: DataFrame, min_count: int) -> DataFrame:
+    """Add the sets of giant baskets without enumerating them.
+
+    An ending's largest baskets, as long as they are fewer than ``min_count``, can't make a set frequent by
+    themselves. So they only confirm the sets that other baskets have put forward.
+    """
+    largest_first = Window.partitionBy("stem", "ending").orderBy(F.desc("length"), "basket_no")
+    endings = materialize(
+        giants.select("*", F.size("endings").alias("length"), F.explode("endings").alias("ending"))
+        .withColumn("only_confirms", F.sum("weight").over(largest_first) < min_count)
+        .drop("endings")
+    )
+    contents = endings.select("basket_no", "stem", F.col("ending").alias("added"))
+    recurring = lookup_join(endings.where(~F.col("only_confirms")), contents, ["basket_no", "stem"])
+    put_forward = grown.union(recurring.where(F.col("ending") < F.col("added")).select(*grown.columns))
+
+    candidates = put_forward.select("stem", "ending", "added").distinct()
+    to_confirm = lookup_join(candidates, endings.where("only_confirms"), ["stem", "ending"])
+    confirmed = to_confirm.join(contents, ["basket_no", "stem", "added"], "left_semi")
+    return put_forward.union(confirmed.select(*grown.columns))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.packed import CATEGORY_FIELDS, pack
 from shoptide.functions.text import is_populated, populated_or_null
-from shoptide.operators.cohorts import AgeRange, with_user_traits
+from shoptide.operators.cohorts import AgeRange, count_by_traits
 from shoptide.operators.ranking import number_rows, top_overall, top_per_group
 from shoptide.operators.skew import fixed_width_bytes, lookup_join
 from shoptide.operators.touches import count_touches, popularity_order, summed_counts, touches
@@ -34,13 +34,15 @@ def count_listed(visits: DataFrame, list_column: str, count: str) -> DataFrame:
 
 
 def leading_by_age_band(visits: DataFrame, users: DataFrame, ages: AgeRange, length: int = 10) -> DataFrame:
-    counts = count_touches(with_user_traits(visits, users, ages.band().alias("age_band")), "age_band")
+    """Rank the categories of the users under, in and over an age range, and of those of unknown age."""
+    counts = count_by_traits(touches(visits, "user_id"), users, ages.band().alias("age_band"))
     return top_per_group(counts, ["age_band"], popularity_order(), length, "category_rank")
 
 
 def leading_products_by_city(visits: DataFrame, users: DataFrame, length: int = 10) -> DataFrame:
-    located = with_user_traits(visits, users.where(is_populated(F.col("city"))), "city")
-    counts = count_touches(located, "city", item="product")
+    """Rank the products of each city. Users without a city are left out."""
+    located = users.where(is_populated(F.col("city")))
+    counts = count_by_traits(touches(visits, "user_id", item="product"), located, "city")
     return top_per_group(counts, ["city"], popularity_order("product"), length, "product_rank")
 
 
@@ -64,7 +66,7 @@ def rolling_leaders(visits: DataFrame, days: int = 4, length: int = 10) -> DataF
 def cube_by_city_and_sex(visits: DataFrame, users: DataFrame) -> DataFrame:
     """Count per category and every combination of city and sex. Subtotals come from the finest counts."""
     traits = [F.coalesce(populated_or_null(F.col(name)), F.lit("unknown")).alias(name) for name in ("city", "sex")]
-    finest = count_touches(with_user_traits(visits, users, *traits), "city", "sex")
+    finest = count_by_traits(touches(visits, "user_id"), users, *traits)
     levels = [["category_id", *level] for level in (["city", "sex"], ["city"], ["sex"], [])]
     return finest.groupingSets(levels, "category_id", "city", "sex").agg(*summed_counts())
 

@@ -8,7 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.operators.skew import lookup_join
+from shoptide.operators.skew import HotKeys, fits_broadcast, lookup_join
+from shoptide.operators.touches import counts_by_kind, summed_counts
+from shoptide.operators.visits import of_known_users
+from shoptide.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -40,14 +43,24 @@ def cohort(users: DataFrame, ages: AgeRange) -> DataFrame:
     return users.where(ages.includes_user())
 
 
-def with_user_traits(visits: DataFrame, users: DataFrame, *traits: Column | str) -> DataFrame:
-    """Give each visit once per listing of its user, with the chosen columns of that listing."""
-    return lookup_join(visits, users.select("user_id", *traits), ["user_id"])
-
-
 def actions_of_cohort(visits: DataFrame, users: DataFrame, ages: AgeRange) -> DataFrame:
     """Give each visit, unchanged, once per listing of its user within the ages."""
-    return with_user_traits(visits, cohort(users, ages)).select(*visits.columns)
+    return lookup_join(visits, cohort(users, ages).select("user_id"), ["user_id"]).select(*visits.columns)
+
+
+def count_by_traits(user_touches: DataFrame, users: DataFrame, *traits: Column | str) -> DataFrame:
+    """Count the touches of the listed users, by their traits and by the touches' own further columns.
+
+    ``user_touches`` has ``user_id``, ``kind`` and the columns to count by. If the users are too many to
+    broadcast, touches are counted per user first, so that only those counts go through the join.
+    """
+    listings = users.select("user_id", *traits)
+    items = [name for name in user_touches.columns if name not in ("user_id", "kind")]
+    group = [*listings.columns[1:], *items]
+    if fits_broadcast(listings):
+        return user_touches.join(F.broadcast(listings), "user_id").groupBy(*group).agg(*counts_by_kind())
+    per_user = materialize(of_known_users(user_touches).groupBy("user_id", *items).agg(*counts_by_kind()))
+    return HotKeys.find(per_user, ["user_id"]).join(per_user, listings).groupBy(*group).agg(*summed_counts())
 
 
 def audit_cohort_join(visits: DataFrame, users: DataFrame, ages: AgeRange) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.functions.evaluation import fields_once
 from shoptide.functions.numbers import TURNOVER, parse_integer, parse_price
 from shoptide.functions.order_json import order_fields, order_json
 from shoptide.functions.text import is_empty
@@ -27,10 +28,8 @@ def decode(messages: DataFrame, strict: bool = False) -> DataFrame:
     province_id = parse_integer(F.coalesce("provinceId", F.lit("0")), "int")
     price = parse_price(F.coalesce("price", F.lit("0")))
     numbers = F.struct(province_id.alias("province_id"), price.alias("price"))
-
-    # Filters can't be pushed into a generator, so each message is parsed once whatever follows.
-    typed = messages.select("*", F.inline(F.array(order_fields(message)))).select(
-        *messages.columns, "unparsed", F.col("orderId").alias("order_id"), F.inline(F.array(numbers))
+    typed = messages.select("*", fields_once(order_fields(message))).select(
+        *messages.columns, "unparsed", F.col("orderId").alias("order_id"), fields_once(numbers)
     )
 
     status = (

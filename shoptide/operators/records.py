@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.functions.evaluation import fields_once
 from shoptide.functions.numbers import parse_integer
 from shoptide.functions.packed import CATEGORY_FIELDS, DELIMITER, field_value, has_field, with_field
 from shoptide.operators.touches import summed_counts
@@ -18,8 +19,7 @@ def unpack(
     ``fields`` maps each field's name to the name of its column.
     """
     texts = [field_value(F.col("record"), name, delimiter).alias(column) for name, column in fields.items()]
-    # Coming out of a generator, each field is searched for once, however often it is used afterwards.
-    extracted = records.select("*", F.inline(F.array(F.struct(*texts))))
+    extracted = records.select("*", fields_once(F.struct(*texts)))
     return extracted.withColumns({column: parse_integer(F.col(column)) for column in fields.values()})
 
 

@@ -9,6 +9,7 @@ from shoptide.functions.times import HOUR, MINUTE, floor_to, format_hour, format
 from shoptide.operators.cohorts import AgeRange, cohort
 from shoptide.operators.skew import lookup_join
 from shoptide.operators.visits import clicked, has_list_id, in_sessions, of_known_users, session_or_null, timed
+from shoptide.workspace import materialize
 
 # Where the bands of the length report start. Each ends just below the next, and the last is open.
 LENGTH_BANDS = {"seconds": (0, 10, 30, 60, 180, 600, 1800), "steps": (1, 2, 4, 7, 10, 30, 60)}
@@ -39,12 +40,13 @@ def summarize(visits: DataFrame) -> DataFrame:
 def length_distribution(visits: DataFrame, users: DataFrame, ages: AgeRange) -> DataFrame:
     """Count the sessions that involve anyone of the cohort, per band of duration and of steps."""
     members = cohort(users, ages).select("user_id", F.lit(True).alias("in_cohort")).distinct()
-    actions = in_sessions(lookup_join(visits, members, ["user_id"], "left"))
+    logins = materialize(in_sessions(visits).groupBy("session_id", "user_id").agg(*_extent()))
     lengths = (
-        actions.groupBy("session_id")
+        lookup_join(logins, members, ["user_id"], "left")
+        .groupBy("session_id")
         .agg(
-            (F.max("second") - F.min("second")).alias("seconds"),
-            F.count("*").alias("steps"),
+            (F.max("last") - F.min("first")).alias("seconds"),
+            F.sum("actions").alias("steps"),
             F.bool_or("in_cohort").alias("in_cohort"),
         )
         .where("in_cohort")
@@ -112,11 +114,8 @@ def visits_by_gap(visits: DataFrame, max_pause: int = 30 * MINUTE) -> DataFrame:
     window over a user sees at most one row per slot, however active the user is.
     """
     slot = floor_to(F.col("second"), max_pause).alias("slot")
-    parts = (
-        timed(of_known_users(visits))
-        .groupBy("user_id", slot, session_or_null().alias("session_id"))
-        .agg(F.min("second").alias("first"), F.max("second").alias("last"), F.count("*").alias("actions"))
-    )
+    session = session_or_null().alias("session_id")
+    parts = materialize(timed(of_known_users(visits)).groupBy("user_id", slot, session).agg(*_extent()))
     in_order = Window.partitionBy("user_id").orderBy("slot")
     opens_visit = F.col("first") - F.lag("last").over(in_order) > max_pause
     slots = (
@@ -137,5 +136,9 @@ def visits_by_gap(visits: DataFrame, max_pause: int = 30 * MINUTE) -> DataFrame:
     )
 
 
+def _extent() -> list[Column]:
+    return [F.min("second").alias("first"), F.max("second").alias("last"), F.count("*").alias("actions")]
+
+
 def _band_start(value: Column, starts: tuple[int, ...]) -> Column:
     return F.coalesce(*[F.when(value >= start, start) for start in reversed(starts)])

@@ -1,14 +1,15 @@
 """Joins and windows that hold up when one key has a large share of all rows."""
 
 import math
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from shoptide.session import broadcast_limit, shuffle_partitions
+
 _SALT = "_salt"
 _HASH_BUCKETS = 65_536
 _MAX_HOT_BUCKETS = 256
@@ -35,8 +36,7 @@ class HotKeys:
         with_total = sizes.rollup("bucket").agg(F.sum("count").alias("size"))
         largest = dict(with_total.orderBy(F.desc("size"), "bucket").take(_MAX_HOT_BUCKETS + 1))
         total = largest.pop(None, 0) or 0
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        fair_splits = min(tasks * _SPLITS_PER_TASK, _HASH_BUCKETS // _SPLITS_PER_TASK)
+        fair_splits = min(shuffle_partitions(rows.sparkSession) * _SPLITS_PER_TASK, _HASH_BUCKETS // _SPLITS_PER_TASK)
         split_rows = max(total / fair_splits, _MIN_ROWS_PER_SPLIT)
         hot = {bucket: math.ceil(size / split_rows) for bucket, size in largest.items() if size > split_rows}
         return cls(key_types, hot)
@@ -70,12 +70,17 @@ def lookup_join(
     The lookup is measured, unless the caller knows a bound on its size, and is broadcast only if it fits
     ``spark.sql.autoBroadcastJoinThreshold``. A larger one is shuffled, with the hot keys salted.
     """
-    size = measure_bytes(lookup) if lookup_bytes is None else lookup_bytes
-    if size <= _broadcast_limit(rows.sparkSession):
+    if fits_broadcast(lookup, lookup_bytes):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return HotKeys.find(rows, keys).join(rows, lookup, how)
 
 
+def fits_broadcast(rows: DataFrame, known_bytes: int | None = None) -> bool:
+    """Hold the size of ``rows``, measured unless a bound is known, against the session's broadcast limit."""
+    limit = broadcast_limit(rows.sparkSession)
+    return limit >= 0 and (measure_bytes(rows) if known_bytes is None else known_bytes) <= limit
+
+
 def measure_bytes(rows: DataFrame) -> int:
     return rows.select(row_bytes(rows)).agg(F.sum("row_bytes")).first()[0] or 0
 
@@ -97,6 +102,11 @@ def fixed_width_bytes(row_count: int, column_count: int) -> int:
     return row_count * (column_count + 1) * _WORD_BYTES
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are small but much work each. Adaptive execution would pack them by their bytes."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def flag_first(rows: DataFrame, keys: Sequence[str], order: str, flag: str) -> DataFrame:
     """Add a boolean that is true for exactly one row per key: one with the smallest ``order``.
 
@@ -117,9 +127,3 @@ def flag_first(rows: DataFrame, keys: Sequence[str], order: str, flag: str) -> D
 def _bucket(key_types: Mapping[str, str]) -> Column:
     keys = [F.col(name).try_cast(data_type) for name, data_type in key_types.items()]
     return F.pmod(F.xxhash64(*keys), F.lit(_HASH_BUCKETS)).cast("int")
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.numbers import PRICE, TURNOVER, format_amount
 from shoptide.functions.times import HOUR, MINUTE, floor_to, format_hour, format_second, interval_start
+from shoptide.operators.skew import spread
 from shoptide.workspace import materialize
 
 # The hash that dashboards read turnover from, and the separator in a report line.
@@ -92,7 +93,7 @@ def running_report(orders: DataFrame) -> DataFrame:
 
     so_far = Window.partitionBy("province_id", "hour").orderBy("second")
     lines = (
-        _opening_balances(takings)
+        spread(_opening_balances(takings), "province_id", "hour")
         .join(ticks, "hour")
         .join(takings, ["province_id", "hour", "second"], "left")
         .withColumn("taken", F.sum("turnover").over(so_far))

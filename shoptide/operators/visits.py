@@ -5,6 +5,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.functions.evaluation import once
 from shoptide.functions.text import is_populated, populated_or_null
 from shoptide.functions.times import parse_date, parse_time
 
@@ -63,15 +64,14 @@ def of_known_users(visits: DataFrame) -> DataFrame:
 
 def dated(rows: DataFrame) -> DataFrame:
     """Keep the rows with a real ``visit_date``, and make it a date."""
-    typed = rows.withColumn("visit_date", parse_date(F.col("visit_date")))
+    typed = rows.withColumn("visit_date", once(parse_date(F.col("visit_date"))))
     return typed.where(F.col("visit_date").isNotNull())
 
 
 def timed(visits: DataFrame) -> DataFrame:
     """Keep the rows with a real ``action_time``, and add it as ``second`` since the epoch."""
     second = F.unix_seconds(parse_time(F.col("action_time")))
-    # Coming out of a generator, the time is parsed once rather than again in every filter on it.
-    return visits.withColumn("second", F.explode(F.array(second))).where(F.col("second").isNotNull())
+    return visits.withColumn("second", once(second)).where(F.col("second").isNotNull())
 
 
 def in_sessions(visits: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from shoptide.functions.times import instant
 from shoptide.jobs.category_report import report_top_categories
 from shoptide.jobs.daily_counts import DailyCounts
 from shoptide.operators import categories
-from shoptide.operators.cohorts import AgeRange, actions_of_cohort
+from shoptide.operators.cohorts import AgeRange, cohort, count_by_traits
 from shoptide.operators.touches import count_touches, touches
 from shoptide.operators.visits import arrivals_between, clicks, in_date_range
 from shoptide.plans import sql_terms as sql
@@ -36,7 +36,7 @@ def category_metrics(
 ) -> DataFrame:
     """Count clicks, orders and payments of every category that the age cohort touched in a date range."""
     visits = in_date_range(load_table(spark, data_dir, "user_visits"), first_date, last_date)
-    return count_touches(actions_of_cohort(visits, load_table(spark, data_dir, "user_info"), AgeRange()))
+    return count_by_traits(touches(visits, "user_id"), cohort(load_table(spark, data_dir, "user_info"), AgeRange()))
 
 
 CATEGORY_METRICS_SQL = f"""

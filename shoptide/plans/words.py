@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptide.operators.words import count_words, tokenize, tokenize_with_positions, without
 from shoptide.plans import sql_terms as sql
-from shoptide.sources.tables import load_as_stored, load_table
+from shoptide.sources.tables import across_all_cores, load_as_stored, load_table
 
 
 def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,8 @@ DROP_STOP_TOKENS_SQL = f"SELECT * FROM ({TOKENIZE_LINES_SQL}) WHERE word NOT IN
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of all stored documents, by the same rule as the streaming counts."""
-    return count_words(tokenize(load_as_stored(spark, data_dir, "documents"), "text"))
+    documents = across_all_cores(load_as_stored(spark, data_dir, "documents").select("text"))
+    return count_words(tokenize(documents, "text"))
 
 
 WORD_COUNT_SQL = f"""

@@ -54,7 +54,7 @@ TABLES: Mapping[str, Layout] = {
 
 
 class InputError(ValueError):
-    """An input table is missing or doesn't have the expected layout."""
+    """An input table is missing, has another layout, or holds values that a strict job refuses."""
 
 
 def ddl(layout: Layout) -> str:

@@ -104,7 +104,7 @@ def text_file_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """Stream lines from a TCP socket. A socket can't be read twice, so lines are lost in a restart."""
+    """Stream lines from a TCP socket. A socket can't be read twice, so a job on one can't resume."""
     lines = spark.readStream.format("socket").options(host=host, port=port, includeTimestamp=True).load()
     return lines.select(F.col("timestamp").alias("received_at"), F.col("value").alias("line_text"))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.times import format_hour
 from shoptide.operators.categories import leading
-from shoptide.operators.cohorts import AgeRange, actions_of_cohort
+from shoptide.operators.cohorts import AgeRange, cohort, count_by_traits
 from shoptide.operators.touches import counts_by_kind, summed_counts, touches
 from shoptide.sinks.live_table import LiveTable
 from shoptide.streaming.punctuality import Punctuality
@@ -38,7 +38,7 @@ def start_leading_categories(
     running = CarryOver(visits.sparkSession, settings, "category_counts", _COUNTS_SCHEMA)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        added = actions_of_cohort(batch, users, ages).groupBy("category_id").agg(*counts_by_kind())
+        added = count_by_traits(batch, cohort(users, ages))
         counts = running.added_to(added, batch_id).groupBy("category_id").agg(*summed_counts())
         output.replace(leading(running.leave(counts, batch_id), length))
 

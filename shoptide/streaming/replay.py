@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptide.operators.skew import row_bytes
 from shoptide.operators.visits import arrivals_between
-from shoptide.session import LOCAL_DISK_STREAM_SETTINGS, session_settings
+from shoptide.session import LOCAL_DISK_STREAM_SETTINGS, session_settings, shuffle_partitions
 from shoptide.sources.topics import folder_stream
 from shoptide.streaming.runtime import StreamJob, StreamSettings
 from shoptide.workspace import Folder
@@ -44,7 +44,7 @@ class Replay:
         partitions = max(math.ceil(size / _INPUT_BYTES_PER_STATE_PARTITION), _MIN_STATE_PARTITIONS)
         self._settings = StreamSettings(
             self._folder.child("checkpoint"),
-            state_partitions=min(partitions, int(self._spark.conf.get("spark.sql.shuffle.partitions"))),
+            state_partitions=min(partitions, shuffle_partitions(self._spark)),
             state_on_heap=size <= _MAX_INPUT_BYTES_FOR_HEAP_STATE,
         )
 

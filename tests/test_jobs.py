@@ -13,6 +13,7 @@ from shoptide.jobs.category_report import preview_table, report_top_categories
 from shoptide.jobs.visit_load import load_visits
 from shoptide.operators.cleaning import compare_times
 from shoptide.operators.records import unpack
+from shoptide.operators.touches import pieces
 from shoptide.sources.schemas import VISITS, InputError
 from tests.support import frame, rows_of, visit
 
@@ -54,11 +55,17 @@ def test_category_report_ranks_and_prints(spark, shop, capsys):
 
 
 def test_strict_category_report_fails_on_a_bad_piece_in_its_range_only(spark, shop):
-    with pytest.raises(PySparkException, match="is not an id"):
+    with pytest.raises(InputError, match="2 list pieces that are no ids"):
         report_top_categories(spark, *shop, strict=True)
     assert report_top_categories(spark, *shop[:3], "2017-10-16", length=2, strict=True).count() == 2
 
 
+def test_strict_explosion_fails_on_a_bad_piece_even_if_only_counted(spark):
+    with pytest.raises(PySparkException, match="is not an id: ' 2'"):
+        pieces(frame(spark, "user_visits", [visit(pay="1, 2")]), strict=True).count()
+    assert pieces(frame(spark, "user_visits", [visit(click=3, pay="1,2,,")]), strict=True).count() == 3
+
+
 def test_preview_checks_the_table(spark, shop):
     assert preview_table(spark, "shop_visits", 3).count() == 3
     with pytest.raises(InputError, match="table nowhere is not in the catalog"):

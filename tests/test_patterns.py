@@ -4,6 +4,9 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+from pyspark.sql import functions as F
+
 from shoptide.operators.baskets import bundles, pair_rules, support_threshold
 from shoptide.operators.click_paths import frequent_paths
 from tests.support import frame, rows_of, visit
@@ -15,7 +18,9 @@ def test_thresholds_are_exact():
     assert support_threshold(0, 3, 0.001) == 3
 
 
-def test_bundles_equal_enumeration(spark):
+@pytest.mark.parametrize("giant_from", [1000, 3])
+def test_bundles_equal_enumeration(spark, monkeypatch, giant_from):
+    monkeypatch.setattr("shoptide.operators.baskets._GIANT_FAMILY", giant_from)
     chance = random.Random(2)
     baskets = [chance.choices(range(-2, 12), k=chance.randint(1, 8)) for _ in range(80)]
     counts = Counter(
@@ -29,10 +34,11 @@ def test_bundles_equal_enumeration(spark):
     assert dict(rows_of(found)) == {members: count for members, count in counts.items() if count >= 4}
 
 
-def test_a_giant_basket_counts_without_being_paired_out(spark):
-    giant = ",".join(map(str, range(100_000)))
-    visits = frame(spark, "user_visits", [visit(order=giant), visit(order="99999,1"), visit(order="1,99999")])
-    assert rows_of(pair_rules(visits)) == [(1, 99_999, 3, 1.0, 1.0, 1.0)]
+def test_a_giant_basket_of_frequent_categories_counts_without_being_paired_out(spark):
+    giant = spark.range(1).select(F.lit(",".join(map(str, range(60_000)))).alias("order_category_ids"))
+    neighbours = spark.range(0, 60_000, 2).select(F.concat_ws(",", "id", F.col("id") + 1))
+    rules = pair_rules(giant.union(neighbours).union(neighbours)).select("category_a", "category_b", "basket_count")
+    assert rows_of(rules) == [(category, category + 1, 3) for category in range(0, 60_000, 2)]
 
 
 def test_paths_equal_enumeration(spark):
