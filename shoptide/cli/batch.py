@@ -15,6 +15,7 @@ from shoptide.cli.options import (
     optional,
     required,
     switch,
+    utc_time,
 )
 from shoptide.functions.packed import DELIMITER
 from shoptide.functions.times import instant
@@ -106,8 +107,8 @@ def load_orders(spark: SparkSession, args: Namespace) -> None:
     VISITS_TABLE,
     OUTPUT,
     required("--load-no", "number of this load; one that was applied before is skipped", type=int),
-    required("--since", "first arrival time of the load, yyyy-MM-dd HH:mm:ss in UTC"),
-    required("--until", "first arrival time after the load"),
+    required("--since", "first arrival time of the load, yyyy-MM-dd HH:mm:ss in UTC", type=utc_time),
+    required("--until", "first arrival time after the load", type=utc_time),
 )
 def merge_daily_counts(spark: SparkSession, args: Namespace) -> None:
     """Merge a load of new arrivals into the daily category counts."""

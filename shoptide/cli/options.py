@@ -2,7 +2,7 @@
 
 import argparse
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 from typing import Any
 from urllib.parse import parse_qsl, urlsplit
 
@@ -55,6 +55,10 @@ def iso_date(text: str) -> str:
     return date.fromisoformat(text).isoformat()
 
 
+def utc_time(text: str) -> str:
+    return datetime.strptime(text, "%Y-%m-%d %H:%M:%S").isoformat(sep=" ")
+
+
 def topic_at(address: str) -> Topic:
     """Read ``kafka://host:port[,host:port]/topic[?option=value]``, or else the path of a folder."""
     parts = urlsplit(address)

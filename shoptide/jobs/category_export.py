@@ -8,7 +8,8 @@ from shoptide.functions.times import instant
 from shoptide.operators.categories import with_record
 from shoptide.operators.touches import count_touches
 from shoptide.operators.visits import arrivals_between
-from shoptide.sinks.tables import read_table, replace_partition
+from shoptide.sinks.tables import replace_partition
+from shoptide.sources.tables import read_table
 
 
 def export_counts(visits: DataFrame, path: str, run_date: str | None = None) -> None:

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.folders import Folder, PartFolder
 from shoptide.operators.touches import count_touches, summed_counts
 from shoptide.operators.visits import dated
-from shoptide.sinks.tables import read_table, replace_partitions
-from shoptide.workspace import Folder, PartFolder, materialize
+from shoptide.sinks.tables import replace_partitions
+from shoptide.sources.tables import read_table
+from shoptide.workspace import materialize
 
 _SCHEMA = "visit_date date, category_id bigint, click_count bigint, order_count bigint, pay_count bigint, last_load int"
 

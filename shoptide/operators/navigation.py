@@ -24,7 +24,10 @@ def product_moves(visits: DataFrame) -> DataFrame:
 
 
 def transition_rates(visits: DataFrame) -> DataFrame:
-    """Give each hop's count and its share of all steps on the page that it leaves."""
+    """Give each hop's count and its share of all steps on the page that it leaves.
+
+    The window sees counted hops, so at most one row per page however busy the page is.
+    """
     steps_on_page = F.sum("weight").over(Window.partitionBy("source"))
     rates = page_moves(visits).select(
         F.col("source").alias("from_page"),

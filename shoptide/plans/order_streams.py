@@ -7,8 +7,8 @@ from shoptide.functions.times import instant
 from shoptide.operators.turnover import TURNOVER_HASH
 from shoptide.plans import sql_terms as sql
 from shoptide.sinks.hash_store import folder_hash_store
-from shoptide.sinks.tables import read_table, replace_partition
-from shoptide.sources.tables import load_table
+from shoptide.sinks.tables import replace_partition
+from shoptide.sources.tables import load_table, read_table
 from shoptide.sources.topics import FolderTopic
 from shoptide.streaming import turnover
 from shoptide.streaming.archive import read_archive, start_archive

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptide.workspace import PartFolder
+from shoptide.folders import PartFolder
 
 _WRITE_NO = "write_no"
 _PART_NAME = re.compile(r"writes-(\d+)-(\d+)")

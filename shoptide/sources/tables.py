@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from shoptide.folders import Folder
 from shoptide.sources.schemas import TABLES, InputError, Layout, ddl, require_layout
 from shoptide.workspace import unique_name
 
@@ -17,6 +19,13 @@ def load_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(_path(data_dir, name))
 
 
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a job's Parquet output in the order of its schema. One that hasn't been written yet is empty."""
+    columns = StructType.fromDDL(schema)
+    paths = [path] if Folder(spark, path).exists() else []
+    return spark.read.schema(columns).parquet(*paths).select(*columns.names)
+
+
 def register_table(spark: SparkSession, data_dir: str, name: str) -> str:
     """Enter a Parquet table in the catalog for the length of the session, and return its name there."""
     catalog_name = unique_name(name)

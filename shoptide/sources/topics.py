@@ -7,8 +7,9 @@ from typing import Literal, Protocol, get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.folders import Folder, PartFolder
 from shoptide.sources.schemas import MESSAGES, Layout, ddl
-from shoptide.workspace import Folder, PartFolder
+from shoptide.sources.tables import read_table
 
 StartPosition = Literal["latest", "earliest"]
 
@@ -75,8 +76,7 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Read all messages that the topic holds."""
-        Folder(spark, self.path).create()
-        return spark.read.schema(ddl(MESSAGES)).parquet(self.path)
+        return read_table(spark, self.path, ddl(MESSAGES))
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def kafka_messages(records: DataFrame) -> DataFrame:
 
 
 def folder_stream(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder."""
+    """Stream the Parquet files that arrive in a folder, which is created if nothing has arrived yet."""
     Folder(spark, path).create()
     return spark.readStream.schema(ddl(layout)).parquet(path)
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import format_hour
-from shoptide.sinks.tables import read_table
 from shoptide.sources.schemas import MESSAGES, ddl
+from shoptide.sources.tables import read_table
 from shoptide.sources.topics import StartPosition, Topic
 from shoptide.streaming.runtime import StreamJob, StreamSettings, start_appending
 

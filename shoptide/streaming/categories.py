@@ -60,7 +60,5 @@ def start_hourly_counts(
         .agg(*counts_by_kind())
         .withColumn("date_hour", format_hour(F.col("window.start")))
     )
-    return StreamJob(
-        start_batches(counts, settings, "hourly_counts", lambda rows, _: output.upsert(rows), "update"),
-        start_appending(punctuality.mistimed(visits), settings, "mistimed", mistimed_output),
-    )
+    job = StreamJob(start_batches(counts, settings, "hourly_counts", lambda rows, _: output.upsert(rows), "update"))
+    return job.alongside(start_appending, punctuality.mistimed(visits), settings, "mistimed", mistimed_output)

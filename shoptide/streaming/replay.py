@@ -8,15 +8,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.folders import Folder
 from shoptide.operators.skew import row_bytes
 from shoptide.operators.visits import arrivals_between
 from shoptide.session import LOCAL_DISK_STREAM_SETTINGS, session_settings, shuffle_partitions
 from shoptide.sources.topics import folder_stream
 from shoptide.streaming.runtime import StreamJob, StreamSettings
-from shoptide.workspace import Folder
-
-DEFAULT_BATCHES = 3
 
+_MIN_PERIODS = 3
+_MAX_PERIODS = 120
+_PERIOD_BYTES_PER_STATE_PARTITION = 256 * 2**20
 _INPUT_BYTES_PER_STATE_PARTITION = 8 * 2**20
 _MAX_INPUT_BYTES_FOR_HEAP_STATE = 64 * 2**20
 _MIN_STATE_PARTITIONS = 2
@@ -29,24 +30,25 @@ class Replay:
     any file system, and every period after the first resumes from the checkpoint.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame], folder: str, batches: int = DEFAULT_BATCHES) -> None:
+    def __init__(self, tables: Mapping[str, DataFrame], folder: str) -> None:
         self._tables = tables
         arrivals = reduce(DataFrame.union, [table.select("received_at", row_bytes(table)) for table in tables.values()])
         self._spark = arrivals.sparkSession
         self._folder = Folder(self._spark, folder)
 
-        shares = [batch / batches for batch in range(batches)]
-        quantiles = F.percentile_approx(F.unix_micros("received_at"), shares, accuracy=100)
-        size, starts = arrivals.agg(F.zeroifnull(F.sum("row_bytes")), quantiles).first()
-        self._cuts = sorted(set(starts or []))[1:]
+        shares = F.expr(f"array({', '.join(f'{step / _MAX_PERIODS}d' for step in range(_MAX_PERIODS))})")
+        quantiles = F.percentile_approx(F.unix_micros("received_at"), shares, accuracy=4 * _MAX_PERIODS)
+        size, arrival_quantiles = arrivals.agg(F.zeroifnull(F.sum("row_bytes")), quantiles).first()
 
         # Adaptive execution doesn't resize stateful stages, so the state is sized by the input beforehand.
-        partitions = max(math.ceil(size / _INPUT_BYTES_PER_STATE_PARTITION), _MIN_STATE_PARTITIONS)
+        wanted = max(math.ceil(size / _INPUT_BYTES_PER_STATE_PARTITION), _MIN_STATE_PARTITIONS)
+        partitions = min(wanted, shuffle_partitions(self._spark))
         self._settings = StreamSettings(
             self._folder.child("checkpoint"),
-            state_partitions=min(partitions, shuffle_partitions(self._spark)),
+            state_partitions=partitions,
             state_on_heap=size <= _MAX_INPUT_BYTES_FOR_HEAP_STATE,
         )
+        self._cuts = _period_cuts(arrival_quantiles, size / partitions) if size else []
 
     def inbox(self, name: str) -> str:
         return self._folder.child(f"inbox/{name}")
@@ -55,7 +57,7 @@ class Replay:
         return folder_stream(self._spark, self.inbox(name), dict(self._tables[name].dtypes))
 
     def run(self, start: Callable[[StreamSettings], StreamJob]) -> None:
-        """Run the job over everything, in periods with about equal numbers of rows."""
+        """Run the job over everything, in three or more periods with about equal numbers of rows."""
         bounds = [None, *[F.timestamp_micros(F.lit(cut)) for cut in self._cuts], None]
         for since, until in zip(bounds, bounds[1:]):
             self.run_period(start, since, until)
@@ -80,3 +82,11 @@ def replay(table: DataFrame, folder: str, start: Callable[..., StreamJob], *argu
     """Run ``start(stream, settings, *arguments)``, a job with a single input, over a whole table."""
     backfill = Replay({"input": table}, folder)
     backfill.run(lambda settings: start(backfill.stream("input"), settings, *arguments))
+
+
+def _period_cuts(arrival_quantiles: list[int], bytes_per_partition: float) -> list[int]:
+    """Pick the arrival times at which periods begin. Large inputs get more, which bounds the open state."""
+    wanted = math.ceil(bytes_per_partition / _PERIOD_BYTES_PER_STATE_PARTITION)
+    periods = min(max(wanted, _MIN_PERIODS), _MAX_PERIODS)
+    starts = {arrival_quantiles[period * _MAX_PERIODS // periods] for period in range(periods)}
+    return sorted(starts)[1:]

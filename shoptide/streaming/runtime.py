@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shoptide.folders import PartFolder
 from shoptide.functions.times import instant
 from shoptide.session import session_settings
 from shoptide.sources.topics import folder_stream
-from shoptide.workspace import PartFolder
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,8 +31,8 @@ class StreamSettings:
         checkpoint: Shared folder for read positions and state. The job resumes from it; a new one starts
             from nothing. A job's output folders belong to its checkpoint.
         interval_seconds: Time between batches. With ``None`` the job works off what has arrived and stops.
-        state_partitions: Number of state stores, fixed at the first start. The default is the session's
-            number of shuffle partitions.
+        state_partitions: Number of state stores, fixed at the first start. Most jobs default to the
+            session's number of shuffle partitions.
         state_on_heap: Keep even the state that grows with traffic on the executors' heaps, and not in
             RocksDB. That is faster, but only safe for a small, finite input.
         input_ends: No more input will ever follow, so all open windows and sessions are closed.
@@ -55,6 +55,14 @@ class StreamJob:
     def __init__(self, *queries: StreamingQuery) -> None:
         self.queries = queries
 
+    def alongside(self, start: Callable[..., StreamingQuery], *arguments: object) -> "StreamJob":
+        """Return the job with one more query. If that one can't start, the others are stopped."""
+        try:
+            return StreamJob(*self.queries, start(*arguments))
+        except Exception:
+            self.stop()
+            raise
+
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""
         with ThreadPoolExecutor(len(self.queries)) as pool:

@@ -11,15 +11,9 @@ from shoptide.operators.touches import touches
 from shoptide.operators.visits import clicked
 from shoptide.session import session_settings
 from shoptide.sinks.live_table import LiveTable
-from shoptide.sinks.tables import read_table
+from shoptide.sources.tables import read_table
 from shoptide.streaming.punctuality import Punctuality
-from shoptide.streaming.runtime import (
-    StreamJob,
-    StreamSettings,
-    start_appending,
-    start_batches,
-    with_closing_watermark,
-)
+from shoptide.streaming.runtime import StreamJob, StreamSettings, start_appending, start_batches, with_closing_watermark
 
 _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 _SLOT_SECONDS = 10 * MINUTE

@@ -1,6 +1,7 @@
 """Live turnover per province from a stream of order messages."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from itertools import groupby
 from operator import itemgetter
 
@@ -18,6 +19,9 @@ Publisher = Callable[[DataFrame], None]
 
 TOTALS_SCHEMA = f"province_id int, order_count bigint, turnover {TURNOVER}"
 
+# Orders are summed before the shuffle, so a few dozen provinces need few state stores at any traffic.
+_PROVINCE_STATE_PARTITIONS = 4
+
 # Per province: the kept orders that have an id, all orders that arrived, and those that have no id.
 _LEDGER_SCHEMA = (
     f"province_id int, identified bigint, identified_turnover {TURNOVER}, "
@@ -76,10 +80,11 @@ def start_running_turnover(
         raise ValueError("running turnover needs at least one publisher")
     decoded = orders.decode(messages, strict)
     running = turnover.by_province(orders.accepted(decoded)).withColumn("batch_time", F.current_timestamp())
-    queries = [start_batches(running, settings, "totals", publish, "complete")]
+    settings = replace(settings, state_partitions=settings.state_partitions or _PROVINCE_STATE_PARTITIONS)
+    job = StreamJob(start_batches(running, settings, "totals", publish, "complete"))
     if quarantine and not strict:
-        queries.append(start_appending(orders.rejected(decoded), settings, "quarantine", quarantine))
-    return StreamJob(*queries)
+        return job.alongside(start_appending, orders.rejected(decoded), settings, "quarantine", quarantine)
+    return job
 
 
 def start_sliding_turnover(

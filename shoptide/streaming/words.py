@@ -11,14 +11,9 @@ from shoptide.operators.ranking import top_overall, top_per_group
 from shoptide.operators.words import count_words, tokenize, without
 from shoptide.sinks.console import print_rows
 from shoptide.sinks.live_table import LiveTable
-from shoptide.sinks.tables import read_table, replace_partition
-from shoptide.streaming.runtime import (
-    CarryOver,
-    StreamJob,
-    StreamSettings,
-    start_batches,
-    with_closing_watermark,
-)
+from shoptide.sinks.tables import replace_partition
+from shoptide.sources.tables import read_table
+from shoptide.streaming.runtime import CarryOver, StreamJob, StreamSettings, start_batches, with_closing_watermark
 
 _COUNTS_SCHEMA = "word string, word_count bigint"
 _INTERVAL_COUNTS_SCHEMA = f"batch_start timestamp, {_COUNTS_SCHEMA}"

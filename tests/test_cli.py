@@ -1,17 +1,65 @@
+import shlex
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 
 from shoptide.cli import main
 from shoptide.cli.options import store_at, topic_at
 from shoptide.plans.categories import TOP_CATEGORIES_SQL
 from shoptide.sinks.hash_store import RedisHashStore, folder_hash_store
-from shoptide.sources.tables import register_table
+from shoptide.sources.schemas import TABLES
+from shoptide.sources.tables import load_table, register_table
 from shoptide.sources.topics import FolderTopic, KafkaTopic
-from shoptide.streaming.words import running_counts_table
+from shoptide.streaming.words import read_interval_counts, running_counts_table
 from tests.support import database, rows_of
 
+BATCH_COMMANDS = [
+    "report pack_fields --data {data} --output {out}",
+    "cohort-actions --first-date 2017-10-15 --last-date 2017-10-15 --ages 30 35 --output {out}",
+    "load-visits --raw {data}/user_visits.parquet --table cli_clean --quarantine cli_refused --folder {out}",
+    "load-orders --output {out} --quarantine {out}_refused",
+    "merge-daily-counts --load-no 1 --since '2017-10-15 00:00:00' --until '2017-10-15 12:00:00' --output {out}",
+    "export-counts --run-date 2017-10-19 --output {out}",
+    "set-field --field payCount --value 0 --output {out}",
+]
+STREAM_COMMANDS = {
+    "sliding-turnover --topic {inbox} --start earliest": "order_messages",
+    "deduplicated-turnover --topic {inbox} --start earliest": "order_messages",
+    "archive --topics {inbox} --start earliest": "order_messages",
+    "running-words --topic {inbox} --start earliest": "text_messages",
+    "trending-words --topic {inbox} --start earliest": "text_messages",
+    "heavy-words --topic {inbox} --start earliest": "text_messages",
+    "live-top-categories --visits {inbox}": "user_visits",
+    "hourly-counts --visits {inbox} --mistimed {inbox}_mistimed": "user_visits",
+    "close-sessions --visits {inbox}": "user_visits",
+    "conversions --visits {inbox}": "user_visits",
+    "unpaid-orders --visits {inbox}": "user_visits",
+    "flood-watch --visits {inbox}": "user_visits",
+    "last-seen --visits {inbox}": "user_visits",
+}
+
+
+@pytest.fixture(scope="module")
+def catalog(spark, small_tables):
+    """Put the tables into the catalog under the names that the commands default to."""
+    for name in TABLES:
+        load_table(spark, small_tables, name).createTempView(name)
+    yield
+    for name in TABLES:
+        spark.catalog.dropTempView(name)
+
+
+def command_name(command: str) -> str:
+    return command.split()[0]
+
+
+def rows_under(folder) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet"))
+
 
 def run(command: str) -> int:
-    return main(command.split())
+    return main(shlex.split(command))
 
 
 def test_addresses_choose_the_connector(spark):
@@ -61,3 +109,27 @@ def test_words_of_text_files_are_counted_without_the_stop_list(spark, tmp_path):
     folders = f"--lines {tmp_path}/lines --output {tmp_path}/counts --checkpoint {tmp_path}/checkpoint"
     assert run(f"filtered-words {folders} --stop-tokens the b --state-partitions 2 --catch-up") == 0
     assert rows_of(running_counts_table(spark, f"{tmp_path}/counts").read()) == [("!", 1), ("a", 3)]
+
+
+def test_words_of_a_text_file_fall_into_one_interval(spark, tmp_path):
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "first.txt").write_text("a b\na\n")
+    folders = f"--lines {tmp_path}/lines --output {tmp_path}/counts --checkpoint {tmp_path}/checkpoint"
+    assert run(f"interval-words {folders} --catch-up") == 0
+    assert rows_of(read_interval_counts(spark, f"{tmp_path}/counts").drop("batch_start")) == [("a", 2), ("b", 1)]
+
+
+@pytest.mark.parametrize("command", BATCH_COMMANDS, ids=command_name)
+def test_batch_command_writes_its_output(catalog, small_tables, tmp_path, command):
+    assert run(command.format(data=small_tables, out=tmp_path / "out")) == 0
+    assert rows_under(tmp_path / "out") > 0
+
+
+@pytest.mark.parametrize("command", STREAM_COMMANDS, ids=command_name)
+def test_stream_command_writes_its_output(catalog, small_tables, tmp_path, command):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    shutil.copyfile(f"{small_tables}/{STREAM_COMMANDS[command]}.parquet", inbox / "first.parquet")
+    options = f"--output {tmp_path}/out --checkpoint {tmp_path}/checkpoint --state-partitions 1 --input-ends"
+    assert run(f"{command.format(inbox=inbox)} {options}") == 0
+    assert rows_under(tmp_path / "out") > 0
