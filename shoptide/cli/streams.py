@@ -24,7 +24,7 @@ from shoptide.operators.cohorts import AgeRange
 from shoptide.sources.schemas import USERS, VISITS
 from shoptide.sources.tables import open_table
 from shoptide.sources.topics import folder_stream
-from shoptide.streaming import categories, sessions, turnover, users, words
+from shoptide.streaming import categories, deduplication, sessions, turnover, users, words
 from shoptide.streaming.archive import start_archive
 from shoptide.streaming.runtime import StreamSettings
 
@@ -72,8 +72,8 @@ def sliding_turnover(spark: SparkSession, args: Namespace) -> None:
 @commands.declare(TOPIC, START, OUTPUT, *pacing(1))
 def deduplicated_turnover(spark: SparkSession, args: Namespace) -> None:
     """Keep all-time turnover per province that counts each order once."""
-    output = turnover.deduplicated_totals_table(spark, args.output)
-    turnover.start_deduplicated_turnover(_messages(spark, args), _settings(args), output).wait()
+    output = deduplication.deduplicated_totals_table(spark, args.output)
+    deduplication.start_deduplicated_turnover(_messages(spark, args), _settings(args), output).wait()
 
 
 @commands.declare(

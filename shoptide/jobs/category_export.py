@@ -23,4 +23,5 @@ def export_counts(visits: DataFrame, path: str, run_date: str | None = None) ->
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Read the exports of all run dates."""
     return read_table(spark, path, "run_date string, category_id bigint, record string")

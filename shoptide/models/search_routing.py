@@ -56,6 +56,7 @@ def route(searches: DataFrame, votes: DataFrame) -> DataFrame:
 
 
 def accuracy(routed: DataFrame) -> float | None:
+    """Give the share of searches that were routed to the category clicked next."""
     is_right = F.col("predicted_category_id").eqNullSafe(F.col("next_category_id"))
     return routed.agg(F.avg(is_right.cast("double"))).first()[0]
 

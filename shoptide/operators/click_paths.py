@@ -48,7 +48,10 @@ def _hops(spans: DataFrame) -> DataFrame:
 
 
 def _double_hops(hops: DataFrame, session_clicks: DataFrame) -> DataFrame:
-    """Give each session's sequences ``a>b>c``, from the earliest time at which it completes ``a>b``."""
+    """Give each session's sequences ``a>b>c``, from the earliest time at which it completes ``a>b``.
+
+    A join key holds at most one hop per frequent category and one click per second, however busy the session.
+    """
     by_first_click = F.col("b_first") > F.col("a_first")
     at_once = hops.where(by_first_click).select("session_id", "a", "b", F.col("b_first").alias("completed"))
     on_return = (

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.operators.skew import HotKeys, fits_broadcast, lookup_join
-from shoptide.operators.touches import counts_by_kind, summed_counts
+from shoptide.operators.touches import COUNTS, KINDS, counts_by_kind
 from shoptide.operators.visits import of_known_users
 from shoptide.workspace import materialize
 
@@ -40,6 +40,7 @@ class AgeRange:
 
 
 def cohort(users: DataFrame, ages: AgeRange) -> DataFrame:
+    """Keep the listings whose age is known and in the range."""
     return users.where(ages.includes_user())
 
 
@@ -51,16 +52,21 @@ def actions_of_cohort(visits: DataFrame, users: DataFrame, ages: AgeRange) -> Da
 def count_by_traits(user_touches: DataFrame, users: DataFrame, *traits: Column | str) -> DataFrame:
     """Count the touches of the listed users, by their traits and by the touches' own further columns.
 
-    ``user_touches`` has ``user_id``, ``kind`` and the columns to count by. If the users are too many to
-    broadcast, touches are counted per user first, so that only those counts go through the join.
+    ``user_touches`` has ``user_id``, ``kind`` and the columns to count by. Equal listings become one weight,
+    so the join multiplies no rows for them. If the users are too many to broadcast, touches are counted per
+    user first, and only those counts are shuffled.
     """
     listings = users.select("user_id", *traits)
+    weights = materialize(listings.groupBy(*listings.columns).agg(F.count("*").alias("weight")))
     items = [name for name in user_touches.columns if name not in ("user_id", "kind")]
-    group = [*listings.columns[1:], *items]
-    if fits_broadcast(listings):
-        return user_touches.join(F.broadcast(listings), "user_id").groupBy(*group).agg(*counts_by_kind())
-    per_user = materialize(of_known_users(user_touches).groupBy("user_id", *items).agg(*counts_by_kind()))
-    return HotKeys.find(per_user, ["user_id"]).join(per_user, listings).groupBy(*group).agg(*summed_counts())
+    if fits_broadcast(weights):
+        ones = {count: (F.col("kind") == kind).cast("bigint") for kind, count in zip(KINDS, COUNTS)}
+        weighted = user_touches.withColumns(ones).join(F.broadcast(weights), "user_id")
+    else:
+        per_user = materialize(of_known_users(user_touches).groupBy("user_id", *items).agg(*counts_by_kind()))
+        weighted = HotKeys.find(per_user, ["user_id"]).join(per_user, weights)
+    totals = [F.sum(F.col(count) * F.col("weight")).alias(count) for count in COUNTS]
+    return weighted.groupBy(*listings.columns[1:], *items).agg(*totals)
 
 
 def audit_cohort_join(visits: DataFrame, users: DataFrame, ages: AgeRange) -> DataFrame:

@@ -56,6 +56,7 @@ def rejected(decoded: DataFrame) -> DataFrame:
 
 
 def orders_in(messages: DataFrame, strict: bool = False) -> DataFrame:
+    """Decode messages and keep those that are orders."""
     return accepted(decode(messages, strict))
 
 

@@ -14,7 +14,7 @@ from shoptide.workspace import materialize
 # Where the bands of the length report start. Each ends just below the next, and the last is open.
 LENGTH_BANDS = {"seconds": (0, 10, 30, 60, 180, 600, 1800), "steps": (1, 2, 4, 7, 10, 30, 60)}
 
-_LOT_BITS = 8
+_LOT_BITS = 12
 
 
 def summarize(visits: DataFrame) -> DataFrame:

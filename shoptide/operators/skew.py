@@ -35,15 +35,17 @@ class HotKeys:
         sizes = rows.groupBy(_bucket(key_types).alias("bucket")).count()
         with_total = sizes.rollup("bucket").agg(F.sum("count").alias("size"))
         largest = dict(with_total.orderBy(F.desc("size"), "bucket").take(_MAX_HOT_BUCKETS + 1))
-        total = largest.pop(None, 0) or 0
+        total = largest.pop(None, 0)
         fair_splits = min(shuffle_partitions(rows.sparkSession) * _SPLITS_PER_TASK, _HASH_BUCKETS // _SPLITS_PER_TASK)
         split_rows = max(total / fair_splits, _MIN_ROWS_PER_SPLIT)
         hot = {bucket: math.ceil(size / split_rows) for bucket, size in largest.items() if size > split_rows}
         return cls(key_types, hot)
 
     def salt(self) -> Column:
-        """Deal a hot key's rows out by the task that holds them: that parts exact copies too, and a
-        retried task deals the same way."""
+        """Deal a hot key's rows out by the task that holds them.
+
+        Unlike a hash of the row, that parts exact copies; unlike a random number, it repeats in a retry.
+        """
         return F.pmod(F.spark_partition_id(), self._split_count())
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
@@ -82,6 +84,7 @@ def fits_broadcast(rows: DataFrame, known_bytes: int | None = None) -> bool:
 
 
 def measure_bytes(rows: DataFrame) -> int:
+    """Run a job that adds up the room that the rows take."""
     return rows.select(row_bytes(rows)).agg(F.sum("row_bytes")).first()[0] or 0
 
 

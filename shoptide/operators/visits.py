@@ -26,6 +26,7 @@ def list_ids(column: str) -> Column:
 
 
 def has_list_id(column: str) -> Column:
+    """Tell whether a comma-separated list holds any id."""
     return F.array_max(_list_numbers(column)).isNotNull()
 
 
@@ -35,6 +36,7 @@ def keyword() -> Column:
 
 
 def session_or_null() -> Column:
+    """Give the ``session_id``, or null if it is blank."""
     return populated_or_null(F.col("session_id"))
 
 
@@ -59,6 +61,7 @@ def clicks(visits: DataFrame, item: Item = "category") -> DataFrame:
 
 
 def of_known_users(visits: DataFrame) -> DataFrame:
+    """Keep the rows that have a ``user_id``, registered or not."""
     return visits.where(F.col("user_id").isNotNull())
 
 

@@ -25,4 +25,5 @@ def without(tokens: DataFrame, stop_tokens: Sequence[str] = STOP_TOKENS) -> Data
 
 
 def count_words(tokens: DataFrame, *group: Column | str) -> DataFrame:
+    """Count the occurrences of each word, per group if any is given."""
     return tokens.groupBy(*group, "word").agg(F.count("*").alias("word_count"))

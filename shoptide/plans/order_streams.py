@@ -10,7 +10,7 @@ from shoptide.sinks.hash_store import folder_hash_store
 from shoptide.sinks.tables import replace_partition
 from shoptide.sources.tables import load_table, read_table
 from shoptide.sources.topics import FolderTopic
-from shoptide.streaming import turnover
+from shoptide.streaming import deduplication, turnover
 from shoptide.streaming.archive import read_archive, start_archive
 from shoptide.streaming.replay import Replay, replay
 from shoptide.streaming.runtime import StreamJob, StreamSettings
@@ -95,8 +95,8 @@ STREAM_SLIDING_TURNOVER_SQL = f"""
 def stream_dedup_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep turnover per province that counts each order once, although the topic delivers some again."""
     folder = run_folder(spark, "deduplicated_turnover")
-    table = turnover.deduplicated_totals_table(spark, f"{folder}/totals")
-    replay(_order_values(spark, data_dir), folder, turnover.start_deduplicated_turnover, table)
+    table = deduplication.deduplicated_totals_table(spark, f"{folder}/totals")
+    replay(_order_values(spark, data_dir), folder, deduplication.start_deduplicated_turnover, table)
     return table.read()
 
 

@@ -29,4 +29,5 @@ def start_archive(
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Read the messages of all finished batches."""
     return read_table(spark, path, f"topic string, date_hour string, {ddl(MESSAGES)}")

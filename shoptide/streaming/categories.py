@@ -15,10 +15,12 @@ _COUNTS_SCHEMA = "category_id bigint, click_count bigint, order_count bigint, pa
 
 
 def leaders_table(spark: SparkSession, path: str) -> LiveTable:
+    """Open the table of the currently leading categories."""
     return LiveTable(spark, path, f"category_rank int, {_COUNTS_SCHEMA}", key=["category_id"])
 
 
 def hourly_counts_table(spark: SparkSession, path: str) -> LiveTable:
+    """Open the table of counts per hour and category."""
     return LiveTable(spark, path, f"date_hour string, {_COUNTS_SCHEMA}", key=["date_hour", "category_id"])
 
 

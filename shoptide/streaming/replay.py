@@ -16,7 +16,7 @@ from shoptide.sources.topics import folder_stream
 from shoptide.streaming.runtime import StreamJob, StreamSettings
 
 _MIN_PERIODS = 3
-_MAX_PERIODS = 120
+_MAX_PERIODS = 30
 _PERIOD_BYTES_PER_STATE_PARTITION = 256 * 2**20
 _INPUT_BYTES_PER_STATE_PARTITION = 8 * 2**20
 _MAX_INPUT_BYTES_FOR_HEAP_STATE = 64 * 2**20
@@ -36,7 +36,7 @@ class Replay:
         self._spark = arrivals.sparkSession
         self._folder = Folder(self._spark, folder)
 
-        shares = F.expr(f"array({', '.join(f'{step / _MAX_PERIODS}d' for step in range(_MAX_PERIODS))})")
+        shares = [period / _MAX_PERIODS for period in range(_MAX_PERIODS)]
         quantiles = F.percentile_approx(F.unix_micros("received_at"), shares, accuracy=4 * _MAX_PERIODS)
         size, arrival_quantiles = arrivals.agg(F.zeroifnull(F.sum("row_bytes")), quantiles).first()
 
@@ -51,9 +51,11 @@ class Replay:
         self._cuts = _period_cuts(arrival_quantiles, size / partitions) if size else []
 
     def inbox(self, name: str) -> str:
+        """Name the folder that a table is delivered to."""
         return self._folder.child(f"inbox/{name}")
 
     def stream(self, name: str) -> DataFrame:
+        """Stream what is delivered of a table."""
         return folder_stream(self._spark, self.inbox(name), dict(self._tables[name].dtypes))
 
     def run(self, start: Callable[[StreamSettings], StreamJob]) -> None:

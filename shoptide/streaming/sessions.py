@@ -20,15 +20,18 @@ _SLOT_SECONDS = 10 * MINUTE
 
 
 def read_stretches(spark: SparkSession, path: str) -> DataFrame:
+    """Read the stretches that have been closed so far."""
     schema = "session_id string, start_time string, end_time string, action_count bigint, click_count bigint"
     return read_table(spark, path, schema)
 
 
 def read_unpaid_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """Read the alerts that have been raised so far."""
     return read_table(spark, path, "session_id string, category_id bigint, order_time string, due_time string")
 
 
 def conversions_table(spark: SparkSession, path: str) -> LiveTable:
+    """Open the table of clicks paired with their orders."""
     schema = "session_id string, category_id bigint, click_time string, order_time string, wait_seconds bigint"
     return LiveTable(spark, path, schema, key=["session_id", "category_id", "click_time", "order_time"])
 

@@ -13,7 +13,7 @@ from shoptide.functions.times import format_time
 from shoptide.operators import orders, turnover
 from shoptide.sinks.hash_store import HashStore
 from shoptide.sinks.live_table import LiveTable
-from shoptide.streaming.runtime import CarryOver, StreamJob, StreamSettings, start_appending, start_batches
+from shoptide.streaming.runtime import StreamJob, StreamSettings, start_appending, start_batches
 
 Publisher = Callable[[DataFrame], None]
 
@@ -22,25 +22,17 @@ TOTALS_SCHEMA = f"province_id int, order_count bigint, turnover {TURNOVER}"
 # Orders are summed before the shuffle, so a few dozen provinces need few state stores at any traffic.
 _PROVINCE_STATE_PARTITIONS = 4
 
-# Per province: the kept orders that have an id, all orders that arrived, and those that have no id.
-_LEDGER_SCHEMA = (
-    f"province_id int, identified bigint, identified_turnover {TURNOVER}, "
-    f"arrived bigint, anonymous bigint, anonymous_turnover {TURNOVER}"
-)
-
 
 def totals_table(spark: SparkSession, path: str) -> LiveTable:
+    """Open the table of each province's all-time totals."""
     return LiveTable(spark, path, TOTALS_SCHEMA, key=["province_id"])
 
 
 def window_totals_table(spark: SparkSession, path: str) -> LiveTable:
+    """Open the table of totals per window and province."""
     return LiveTable(spark, path, f"window_start timestamp, {TOTALS_SCHEMA}", key=["window_start", "province_id"])
 
 
-def deduplicated_totals_table(spark: SparkSession, path: str) -> LiveTable:
-    return LiveTable(spark, path, f"{TOTALS_SCHEMA}, dropped_count bigint", key=["province_id"])
-
-
 def print_report(totals: DataFrame) -> None:
     """Print the time of the batch and one ``province--->amount`` line per province."""
     report = totals.select(format_time(F.col("batch_time")), turnover.report_line())
@@ -100,61 +92,3 @@ def start_sliding_turnover(
     arriving = orders.orders_in(messages).withWatermark("received_at", f"{disorder_seconds} seconds")
     totals = turnover.by_province(arriving, window).withColumn("window_start", F.col("window.start"))
     return StreamJob(start_batches(totals, settings, "windows", lambda rows, _: output.upsert(rows), "update"))
-
-
-def start_deduplicated_turnover(messages: DataFrame, settings: StreamSettings, output: LiveTable) -> StreamJob:
-    """Keep all-time totals that count only the first order under each id, however late a repeat comes.
-
-    Ids are remembered through an aggregation rather than ``dropDuplicates``: it settles which of a batch's
-    copies is the first, and combines the copies of one id before the shuffle. An id is new if the first
-    and the last batch that saw it are the same. Copies must arrive in order, as they do on a topic that
-    is keyed by order id.
-    """
-    has_id = F.col("order_id").isNotNull()
-    arriving = orders.orders_in(messages).withColumns(
-        {"order_id": F.nullif("order_id", F.lit("")), "batch_time": F.current_timestamp()}
-    )
-    arrival = F.struct("received_at", "msg_id", F.col("province_id").alias("province"), "price")
-    seen = (
-        arriving.withColumns({"arrival": arrival, "anonymous_price": F.when(~has_id, F.col("price"))})
-        .groupingSets([["order_id"], ["province_id"]], "order_id", "province_id")
-        .agg(
-            F.min("arrival").alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            F.count("*").alias("arrived"),
-            F.count("anonymous_price").alias("anonymous"),
-            F.sum("anonymous_price").alias("anonymous_turnover"),
-        )
-    )
-    ledger = CarryOver(messages.sparkSession, settings, "ledger", _LEDGER_SCHEMA)
-
-    def book(changes: DataFrame, batch_id: int) -> None:
-        balances = ledger.leave(_balance(ledger.added_to(_ledger_entries(changes), batch_id)), batch_id)
-        kept = F.col("identified") + F.col("anonymous")
-        total = F.zeroifnull("identified_turnover") + F.zeroifnull("anonymous_turnover")
-        figures = {"order_count": kept, "turnover": total.cast(TURNOVER), "dropped_count": F.col("arrived") - kept}
-        output.replace(balances.withColumns(figures))
-
-    return StreamJob(start_batches(seen, settings, "order_ids", book, "update", large_state=True))
-
-
-def _ledger_entries(changes: DataFrame) -> DataFrame:
-    """Turn a new id into one more identified order, and a changed province into its all-time figures."""
-    is_province = F.col("province_id").isNotNull()
-    is_new_order = F.col("order_id").isNotNull() & F.col("is_new")
-    return changes.where(is_province | is_new_order).select(
-        F.col("first.province").alias("province_id"),
-        is_new_order.cast("bigint").alias("identified"),
-        F.when(is_new_order, F.col("first.price")).alias("identified_turnover"),
-        *[F.when(is_province, F.col(name)).alias(name) for name in ("arrived", "anonymous", "anonymous_turnover")],
-    )
-
-
-def _balance(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("province_id").agg(
-        F.sum("identified").alias("identified"),
-        F.sum("identified_turnover").cast(TURNOVER).alias("identified_turnover"),
-        F.max("arrived").alias("arrived"),
-        F.max("anonymous").alias("anonymous"),
-        F.max_by("anonymous_turnover", "arrived").alias("anonymous_turnover"),
-    )

@@ -14,11 +14,13 @@ _RECENCY = ("action_time", "received_at", "session_id", "page_id")
 
 
 def last_seen_table(spark: SparkSession, path: str) -> LiveTable:
+    """Open the table of each user's latest action, in which an older one never replaces a newer."""
     schema = "user_id bigint, action_time string, received_at timestamp, session_id string, page_id bigint"
     return LiveTable(spark, path, schema, key=["user_id"], combine=_latest_actions)
 
 
 def block_list_table(spark: SparkSession, path: str) -> LiveTable:
+    """Open the table of flagged users, which keeps each one's earliest flag and highest peak."""
     schema = "user_id bigint, flagged_at timestamp, peak_clicks bigint"
     return LiveTable(spark, path, schema, key=["user_id"], combine=_first_flags)
 

@@ -22,10 +22,12 @@ _COUNTERS_PER_REPORTED_WORD = 4
 
 
 def running_counts_table(spark: SparkSession, path: str) -> LiveTable:
+    """Open the table of each word's all-time count."""
     return LiveTable(spark, path, _COUNTS_SCHEMA, key=["word"])
 
 
 def heavy_words_table(spark: SparkSession, path: str) -> LiveTable:
+    """Open the table of the frequent words, with their estimated counts."""
     return LiveTable(spark, path, "word string, count_estimate bigint, total_words bigint", key=["word"])
 
 
@@ -36,6 +38,7 @@ def read_interval_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_trends(spark: SparkSession, path: str) -> DataFrame:
+    """Read the lists of all finished windows."""
     return read_table(spark, path, _TRENDS_SCHEMA)
 
 

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shoptide.plans import categories, orders, visit_log
+from shoptide.plans import categories, orders, users, visit_log
 from shoptide.plans.catalog import reports
 from shoptide.session import session_settings
 from shoptide.sources.tables import across_all_cores, load_as_stored
@@ -35,10 +35,15 @@ def test_shuffles_are_few_and_no_python_runs(spark, small_tables, name):
 def test_category_counts_scan_the_log_once_and_only_what_they_need(spark, small_tables):
     plan = plan_of(categories.category_metrics(spark, small_tables), "formatted")
     assert plan.count("user_visits.parquet") == 1
-    assert "GreaterThanOrEqual(visit_date,2017-10-15)" in plan and "LessThanOrEqual(age,40)" in plan
+    assert "GreaterThanOrEqual(visit_date,2017-10-15)" in plan and "LessThanOrEqual(visit_date,2017-10-18)" in plan
     assert "session_id" not in plan and "search_keyword" not in plan
 
 
+def test_the_age_filter_reaches_the_files(spark, small_tables):
+    plan = plan_of(users.users_in_age_range(spark, small_tables), "formatted")
+    assert "GreaterThanOrEqual(age,20)" in plan and "LessThanOrEqual(age,40)" in plan
+
+
 def test_a_message_is_parsed_once(spark, small_tables):
     assert plan_of(orders.turnover_hourly_rollup(spark, small_tables)).count("from_json(") == 1
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shoptide.operators.cohorts import count_by_traits
 from shoptide.operators.ranking import number_rows
 from shoptide.operators.skew import HotKeys, flag_first, lookup_join
 from shoptide.operators.timeline import SPAN_SECONDS, with_closest, with_next, with_trailing_sum
@@ -60,6 +61,15 @@ def test_a_lookup_is_broadcast_only_up_to_the_limit(spark, skewed, lookup):
         assert "_salt" in plan_of(lookup_join(skewed, wordy, ["key"]))
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_user_who_is_hot_on_both_sides_is_weighted_and_not_multiplied(spark, broadcast_limit):
+    user_touches = spark.range(300_000).selectExpr("1L AS user_id", "'click' AS kind", "5L AS category_id")
+    listings = spark.range(300_000).selectExpr("1L AS user_id", "id % 3 = 0 AS trait")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        counts = rows_of(count_by_traits(user_touches, listings, "trait"))
+    assert counts == [(False, 5, 60_000_000_000, 0, 0), (True, 5, 30_000_000_000, 0, 0)]
+
+
 def test_even_and_empty_tables_have_no_hot_keys(spark):
     assert not HotKeys.find(spark.range(ROWS), ["id"]).splits
     assert not HotKeys.find(spark.range(0), ["id"]).splits

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from shoptide.sinks.hash_store import folder_hash_store
 from shoptide.sources.schemas import TABLES
 from shoptide.sources.topics import FolderTopic, folder_stream, kafka_messages
-from shoptide.streaming import categories, sessions, turnover, users, words
+from shoptide.streaming import categories, deduplication, sessions, turnover, users, words
 from shoptide.streaming.archive import read_archive, start_archive
 from shoptide.streaming.runtime import CarryOver, StreamSettings
 from tests.support import arrow_table, clock, frame, message, moment, order_message, rows_of, visit
@@ -104,11 +104,11 @@ def test_a_failing_query_stops_its_siblings(tmp_path, orders):
 
 
 def test_repeated_orders_are_recognised_across_restarts(spark, tmp_path, orders):
-    table = turnover.deduplicated_totals_table(spark, f"{tmp_path}/totals")
+    table = deduplication.deduplicated_totals_table(spark, f"{tmp_path}/totals")
     first = [order_message(9, 0, "a", 2, "5"), order_message(8, 0, "a", 1, "7"), order_message(7, 0, "", 1, "1")]
-    orders.run(first, turnover.start_deduplicated_turnover, table)
+    orders.run(first, deduplication.start_deduplicated_turnover, table)
     later = [order_message(1, 10**6, "a", 1, "100"), order_message(2, 10**6, "", 1, "-3")]
-    orders.run(later, turnover.start_deduplicated_turnover, table)
+    orders.run(later, deduplication.start_deduplicated_turnover, table)
     assert rows_of(table.read()) == [(1, 3, Decimal(5), 1), (2, 0, Decimal(0), 1)]
 
 
