@@ -43,10 +43,11 @@ class DailyCounts:
 
     def _merged(self, arrivals: DataFrame, load_no: int) -> DataFrame:
         added = materialize(dated(count_touches(arrivals, "visit_date"))).withColumn("last_load", F.lit(load_no))
-        dates = [row.visit_date for row in added.select("visit_date").distinct().collect()]
+        date_text = F.col("visit_date").cast("string")
+        touched_dates = [row[0] for row in added.select(date_text).distinct().collect()]
         return (
             self.read()
-            .where(F.col("visit_date").isin(dates))
+            .where(date_text.isin(touched_dates))
             .unionByName(added)
             .groupBy("visit_date", "category_id")
             .agg(*summed_counts(), F.max("last_load").alias("last_load"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.numbers import PRICE, TURNOVER, format_amount
 from shoptide.functions.times import HOUR, MINUTE, floor_to, format_hour, format_second, interval_start
+from shoptide.operators.ranking import number_rows
 from shoptide.operators.skew import spread
 from shoptide.workspace import materialize
 
@@ -117,17 +118,17 @@ def price_quantiles(orders: DataFrame, percents: Sequence[int] = (50, 90, 99)) -
 
 
 def _opening_balances(takings: DataFrame) -> DataFrame:
-    """Give each province's total before every hour from its first on; null in that first hour."""
-    last_hour = takings.agg(F.max("hour")).scalar()
-    in_order = Window.partitionBy("province_id").orderBy("hour")
-    hourly = takings.groupBy("province_id", "hour").agg(F.sum("turnover").alias("turnover"))
+    """Give each province's total before every hour with any order, from its own first on; null in that one."""
+    hours = number_rows(takings.select("hour").distinct(), ["hour"], "hour_no")
+    in_order = Window.partitionBy("province_id").orderBy("hour_no")
+    hourly = takings.groupBy("province_id", "hour").agg(F.sum("turnover").alias("turnover")).join(hours, "hour")
     balances = hourly.select(
         "province_id",
-        F.col("hour").alias("active_hour"),
+        F.col("hour_no").alias("active"),
+        (F.lead("hour_no", default=hours.count() + 1).over(in_order) - 1).alias("last_idle"),
         F.sum("turnover").over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
         F.sum("turnover").over(in_order).alias("after"),
-        (F.lead("hour").over(in_order) - HOUR).alias("last_idle_hour"),
-    ).withColumn("last_idle_hour", F.coalesce("last_idle_hour", last_hour))
-    hours = balances.withColumn("hour", F.explode(F.sequence("active_hour", "last_idle_hour", F.lit(HOUR))))
-    opening = F.when(F.col("hour") == F.col("active_hour"), F.col("before")).otherwise(F.col("after"))
-    return hours.select("province_id", "hour", opening.alias("opening"))
+    )
+    carried = balances.withColumn("hour_no", F.explode(F.sequence("active", "last_idle"))).join(hours, "hour_no")
+    opening = F.when(F.col("hour_no") == F.col("active"), F.col("before")).otherwise(F.col("after"))
+    return carried.select("province_id", "hour", opening.alias("opening"))

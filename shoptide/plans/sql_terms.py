@@ -89,9 +89,11 @@ ON_TIME_IN_SESSIONS = f"(SELECT * FROM {ON_TIME} WHERE {SESSION} IS NOT NULL)"
 COHORT_VISITS = f"(SELECT user_visits.* FROM user_visits JOIN user_info USING (user_id) WHERE {IN_COHORT})"
 REPORT_VISITS = f"(SELECT * FROM {COHORT_VISITS} WHERE {IN_REPORT_RANGE})"
 
+# DuckDB reads a bare JSON number as a double, so the price is quoted to keep all its digits.
+_PRICE_QUOTED = r"""regexp_replace(msg_value, '("price"\s*:\s*)([-0-9][-+0-9.eE]*)', '\1"\2"', 'g')"""
 DECODED = f"""(
     WITH parsed AS (
-        SELECT *, CASE WHEN json_valid(msg_value) THEN msg_value::JSON END AS body FROM order_messages
+        SELECT *, CASE WHEN json_valid(msg_value) THEN {_PRICE_QUOTED}::JSON END AS body FROM order_messages
     ), typed AS (
         SELECT *, json_extract_string(body, '$.orderId') AS order_id,
                coalesce(json_extract_string(body, '$.provinceId'), '0') AS province_text,

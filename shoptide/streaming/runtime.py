@@ -6,10 +6,10 @@ from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptide.folders import PartFolder
-from shoptide.functions.times import instant
 from shoptide.session import session_settings
 from shoptide.sources.topics import folder_stream
 
@@ -19,7 +19,8 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_END_OF_TIME = "9000-01-01"
+# Seconds since the epoch, later than any time with a four-digit year.
+_END_OF_TIME = 10**12
 _STARTING = threading.Lock()
 
 
@@ -149,7 +150,7 @@ def with_closing_watermark(
     """
     spark, control_folder = events.sparkSession, f"{settings.checkpoint}/end_of_input"
     if settings.input_ends:
-        signal = spark.range(1, numPartitions=1).select(instant(_END_OF_TIME).alias(time_column))
+        signal = spark.range(1, numPartitions=1).select(F.timestamp_seconds(F.lit(_END_OF_TIME)).alias(time_column))
         signal.write.mode("append").parquet(control_folder)
     signals = folder_stream(spark, control_folder, {time_column: "timestamp"})
     timeline = events.unionByName(signals, allowMissingColumns=True)

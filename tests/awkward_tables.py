@@ -15,7 +15,10 @@ BAD_TIMES = [
     *["2017-10-16 9:5:1", "2017-10-16T09:00:00", "2017-10-16 09:00:00\n", "2017-10-16 ::", "2017-10-16 :30"],
     *["2017-02-30 00:00:00", "2017-10-16 24:00:00", "2017-10-16 23:59:60", "0000-01-01 00:00:00"],
 ]
-FAR_TIMES = ["1969-12-31 23:59:59", "1970-01-01 00:00:00", "2017-03-12 02:30:00", "2031-01-01 08:00:00"]
+FAR_TIMES = [
+    *["0001-01-01 00:00:00", "1582-10-10 00:00:00", "1969-12-31 23:59:59", "1970-01-01 00:00:00"],
+    *["2017-03-12 02:30:00", "2031-01-01 08:00:00", "9999-12-31 23:59:59"],
+]
 DATES = [None, "", "2017-10-14", "2017-10-15", "2017-10-15 ", "2017-10-18", "2017-10-19", "2017-10-24", "2017-02-30"]
 KEYWORDS = [*[None] * 12, "", " ", "null", " NULL ", "Tea", " tea ", "green  tea", "ÄPFEL", "茶", "😀", "～"]
 PAUSES = [0, 0, 0, 1, 1, 2, 5, 9, 10, 30, 119, 120, 600, 899, 900, 1799, 1800, 1801]
@@ -84,6 +87,7 @@ def _visits(chance: random.Random) -> list[dict]:
                 row["visit_date"] = chance.choice(DATES)
             rows.append(row)
     rows += [chance.choice(rows) | {"action_time": text} for text in BAD_TIMES + FAR_TIMES]
+    rows += [chance.choice(rows) | {"visit_date": text[:10], "click_category_id": 2**63 - 1} for text in FAR_TIMES]
     rows += [dict(row) for row in chance.sample(rows, 20)]
     rows += [row | {"received_at": moment(300_000)} for row in chance.sample(rows, 10)]
     rows += [visit(0, "burst", 30, click=1, delay=delay, page_id=99) for delay in [0] * 5 + [120] * 5]
@@ -124,4 +128,5 @@ def _order_messages(chance: random.Random) -> list[dict]:
         )
         for _ in range(120)
     ]
+    orders.append(order_message(ids.pop(), 10**11, "far ahead", 0, "9999999999999999.99"))
     return orders + [message(ids.pop(), second(), value) for value in OTHER_MESSAGES * 2]
