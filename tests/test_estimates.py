@@ -73,6 +73,12 @@ def test_strong_overlaps_are_found_and_weak_ones_are_not(spark, data_root, scale
     assert all(overlaps[pair] >= 0.1 and abs(overlaps[pair] - value) <= 0.05 for pair, value in found.items())
 
 
+def test_overlaps_ignore_repeats_guests_and_non_clicks(spark):
+    clickers = {-1: [1, 1, 1, 2], 2**40: [1, 2, 3, 4], 5: [None, 9], 6: [None], 0: [1, 2], 7: [1, *range(20, 40)]}
+    rows = [visit(user=user, click=category) for category, users in clickers.items() for user in users]
+    assert rows_of(audiences.similar_categories(frame(spark, "user_visits", rows))) == [(-1, 2**40, 0.5)]
+
+
 def test_price_quantiles_have_nearly_the_right_rank(spark, large_tables):
     statement = f"SELECT province_id, list(price ORDER BY price) FROM {sql.SENT_ORDERS} GROUP BY 1"
     prices = dict(exact(large_tables, statement))

@@ -68,6 +68,7 @@ def test_strict_explosion_fails_on_a_bad_piece_even_if_only_counted(spark):
 
 def test_preview_checks_the_table(spark, shop):
     assert preview_table(spark, "shop_visits", 3).count() == 3
+    assert rows_of(preview_table(spark, "shop_visits")) == rows_of(spark.table("shop_visits"))
     with pytest.raises(InputError, match="table nowhere is not in the catalog"):
         preview_table(spark, "nowhere")
     spark.table("shop_visits").withColumn("user_id", F.lit("1")).drop("page_id").createOrReplaceTempView("altered")

@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 
 from shoptide.models import search_routing
 from shoptide.models.age_cohort import infer_membership
+from shoptide.models.click_forecast import forecast_clicks
 from shoptide.models.product_vectors import learn_vectors, nearest_products
 from shoptide.models.recommendations import Recommender, user_interests
 from shoptide.models.segments import segment_users
@@ -133,6 +134,27 @@ def test_segments_are_settled_exact_and_independent_of_layout(spark, medium_tabl
     assert [row[:3] for row in rows_of(segment_users(visits.repartition(3)).members)] == [row[:3] for row in rows]
 
 
+def test_users_with_one_taste_share_a_segment_however_much_they_click(spark):
+    tastes = {1: [5], 2: [5] * 40, 3: [-1, 0, None], 4: [-1, -1], None: [5, -1], 6: [0]}
+    rows = [visit(user=user, click=category) for user, categories in tastes.items() for category in categories]
+    members = rows_of(segment_users(frame(spark, "user_visits", rows)).members)
+    assert members == [(1, 1, 2, 0.0), (2, 40, 2, 0.0), (3, 1, 1, 0.0), (4, 2, 1, 0.0)]
+
+
+def test_the_forecast_follows_the_daily_peak_and_is_blind_to_what_it_forecasts(spark):
+    noon, day = 12 * 3600, 86_400
+    past = [visit(noon - day, click=1)] * 48 + [visit(-2 * day, click=2), visit(-1, click=3, action_time="late")]
+    future = [visit(0, click=1)] * 500 + [visit(0, click=4), visit(day, click=1)]
+    without, with_future = (
+        rows_of(forecast_clicks(frame(spark, "user_visits", rows), "2017-10-15", "2017-10-16", days=1))
+        for rows in (past, past + future)
+    )
+    assert [(row[0], row[2]) for row in with_future] == [(1, 500)] + [(1, 0)] * 23
+    guesses = [row[3] for row in with_future]
+    assert guesses == [row[3] for row in without]
+    assert np.argmax(guesses) == 12 and sum(guesses) == pytest.approx(48)
+
+
 def test_forecast_beats_the_mean(spark, large_tables):
     statement = f"""
         SELECT click_category_id, date_trunc('hour', ts), count(*) FROM {sql.TIMED}

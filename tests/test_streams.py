@@ -11,7 +11,8 @@ from shoptide.sources.schemas import TABLES
 from shoptide.sources.topics import FolderTopic, folder_stream, kafka_messages
 from shoptide.streaming import categories, deduplication, sessions, turnover, users, words
 from shoptide.streaming.archive import read_archive, start_archive
-from shoptide.streaming.runtime import CarryOver, StreamSettings
+from shoptide.streaming.replay import replay
+from shoptide.streaming.runtime import CarryOver, StreamJob, StreamSettings, start_batches
 from tests.support import arrow_table, clock, frame, message, moment, order_message, rows_of, visit
 
 
@@ -251,3 +252,19 @@ def test_an_older_action_never_replaces_a_newer_one(spark, tmp_path, visits):
     visits.run([visit(50, "older", delay=10**6, page_id=3)], users.start_last_seen, table)
     visits.run([], users.start_last_seen, table, checkpoint="all again")
     assert rows_of(table.read().drop("received_at")) == [(1, clock(100), None, None)]
+
+
+def test_a_replay_delivers_every_row_once_in_order_and_never_parts_an_instant(spark, tmp_path):
+    seconds = [n // 7 for n in range(90)]
+    table = frame(spark, "text_messages", [message(n, second, "") for n, second in enumerate(reversed(seconds))])
+    batches = []
+
+    def start(stream, settings):
+        def record(batch, _batch_id):
+            batches.append([time.second for (time,) in rows_of(batch.select("received_at"))])
+
+        return StreamJob(start_batches(stream, settings, "record", record))
+
+    replay(table, str(tmp_path), start)
+    assert len(batches) == 3 and sum(batches, []) == seconds
+    assert all(earlier[-1] < later[0] for earlier, later in zip(batches, batches[1:]))
