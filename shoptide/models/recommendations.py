@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.operators.ranking import number_rows, top_per_group
-from shoptide.operators.skew import lookup_join
+from shoptide.operators.skew import lookup_join, spread
 from shoptide.operators.touches import touches
 from shoptide.operators.visits import of_known_users, timed
 from shoptide.workspace import materialize
@@ -30,13 +30,14 @@ class Recommender:
     """Recommends to every user in ``history``, rows of ``user_interests``, categories that are new to them."""
 
     def __init__(self, history: DataFrame, length: int = 10) -> None:
-        self._history = history
+        # Offers outnumber the history twentyfold. Made where their user already is, they need no shuffle.
+        self._history = spread(history, "user_id")
         self._length = length
         audiences = history.groupBy("category_id").count()
         popularity = number_rows(audiences, [F.desc("count"), "category_id"], "place").drop("count")
 
         # However many of the most popular categories a user knows, this many leave a full list over.
-        reach = history.groupBy("user_id").agg((F.count("*") + length).alias("reach"))
+        reach = self._history.groupBy("user_id").agg((F.count("*") + length).alias("reach"))
         places = reach.select("user_id", F.explode(F.sequence(F.lit(1), "reach")).alias("place"))
         self._popular = lookup_join(places, popularity, ["place"]).withColumn("affinity", F.lit(0.0))
 
@@ -68,7 +69,6 @@ class Recommender:
         known = self._history.select("user_id", "category_id", F.lit(True).alias("known"))
         merged = (
             offers.unionByName(known, allowMissingColumns=True)
-            .repartition("user_id")
             .groupBy("user_id", "category_id")
             .agg(F.sum("affinity").alias("affinity"), F.min("place").alias("place"), F.count("known").alias("known"))
             .where(F.col("known") == 0)

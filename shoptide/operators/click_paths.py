@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptide.operators.baskets import support_threshold
 from shoptide.operators.skew import lookup_join
+from shoptide.operators.timeline import with_closest
 from shoptide.operators.visits import clicks, in_sessions
 from shoptide.workspace import materialize
 
@@ -48,21 +49,22 @@ def _hops(spans: DataFrame) -> DataFrame:
 
 
 def _double_hops(hops: DataFrame, session_clicks: DataFrame) -> DataFrame:
-    """Give each session's sequences ``a>b>c``, from the earliest time at which it completes ``a>b``.
-
-    A join key holds at most one hop per frequent category and one click per second, however busy the session.
-    """
+    """Give each session's sequences ``a>b>c``, from the earliest time at which it has ``completed`` ``a>b``."""
     by_first_click = F.col("b_first") > F.col("a_first")
     at_once = hops.where(by_first_click).select("session_id", "a", "b", F.col("b_first").alias("completed"))
-    on_return = (
-        hops.where(~by_first_click)
-        .join(session_clicks.toDF("session_id", "b", "second").distinct(), ["session_id", "b"])
-        .where(F.col("second") > F.col("a_first"))
-        .groupBy("session_id", "a", "b")
-        .agg(F.min("second").alias("completed"))
-    )
+    completed = at_once.union(_completed_on_return(hops.where(~by_first_click), session_clicks))
     onward = hops.select("session_id", "a", "b", "b_last").toDF("session_id", "b", "c", "c_last")
-    return at_once.union(on_return).join(onward, ["session_id", "b"]).where(F.col("completed") < F.col("c_last"))
+    return completed.join(onward, ["session_id", "b"]).where(F.col("completed") < F.col("c_last"))
+
+
+def _completed_on_return(hops: DataFrame, session_clicks: DataFrame) -> DataFrame:
+    """For sessions that had clicked ``b`` already, find the next click on it after their first on ``a``."""
+    key = ["session_id", "b"]
+    returns = lookup_join(session_clicks.toDF(*key, "second"), hops.select(*key).distinct(), key, "left_semi")
+    starts = hops.select(*key, F.col("a_first").alias("second"), "a")
+    timeline = starts.unionByName(returns.distinct().withColumn("click", F.col("second")), allowMissingColumns=True)
+    followed = with_closest(materialize(timeline), key, "click", "completed", later=True)
+    return followed.where(F.col("a").isNotNull()).select("session_id", "a", "b", "completed")
 
 
 def _as_paths(counts: DataFrame, *path: str) -> DataFrame:

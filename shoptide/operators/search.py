@@ -10,7 +10,7 @@ from shoptide.operators.visits import clicked, in_sessions, keyword
 
 def attribute_clicks(visits: DataFrame) -> DataFrame:
     """Credit each click to its session's latest earlier search, and report per keyword."""
-    events = with_closest(_searches_and_clicks(visits), "session_id", "keyword", "credited")
+    events = with_closest(_searches_and_clicks(visits), ["session_id"], "keyword", "credited")
     category, rows = F.col("category_id"), F.col("count")
     as_search = F.struct("keyword", F.lit(None).alias("category_id"))
     as_click = F.struct(F.when(category.isNotNull(), F.col("credited")).alias("keyword"), category)
@@ -31,7 +31,7 @@ def attribute_clicks(visits: DataFrame) -> DataFrame:
 def searches_with_next_click(visits: DataFrame) -> DataFrame:
     """Give each distinct search the ``next_category_id`` that its session clicks. Others drop out."""
     events = _searches_and_clicks(visits)
-    followed = with_closest(events, "session_id", "category_id", "next_category_id", later=True)
+    followed = with_closest(events, ["session_id"], "category_id", "next_category_id", later=True)
     return followed.select("session_id", "second", "keyword", "next_category_id").dropna().distinct()
 
 

@@ -4,6 +4,8 @@ A key's timeline is cut into short spans that are sorted independently. Only wha
 spans meets afterwards, and the result equals that of a single window over the key.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def with_next(steps: DataFrame, key: str, value: str, alias: str) -> DataFrame:
     return inner_rows.union(edges.where(closes_span).select(*steps.columns, "_across"))
 
 
-def with_closest(rows: DataFrame, key: str, value: str, alias: str, *, later: bool = False) -> DataFrame:
+def with_closest(rows: DataFrame, key: Sequence[str], value: str, alias: str, *, later: bool = False) -> DataFrame:
     """Add the key's ``value`` at the closest strictly earlier (or later) ``second`` that has one.
 
     This is an as-of join of the rows to themselves. Of several values in that second the smallest is taken.
@@ -45,13 +47,13 @@ def with_closest(rows: DataFrame, key: str, value: str, alias: str, *, later: bo
 
     spanned = _with_span(rows)
     from_other_spans = (
-        spanned.groupBy(key, "_span")
+        spanned.groupBy(*key, "_span")
         .agg(closest.alias("_edge"))
-        .select(key, "_span", F.min("_edge").over(strictly_beyond("_span", key))[value].alias("_outside"))
+        .select(*key, "_span", F.min("_edge").over(strictly_beyond("_span", *key))[value].alias("_outside"))
         .where(F.col("_outside").isNotNull())
     )
-    in_own_span = closest.over(strictly_beyond("second", key, "_span"))[value]
-    joined = spanned.join(from_other_spans, [key, "_span"], "left")
+    in_own_span = closest.over(strictly_beyond("second", *key, "_span"))[value]
+    joined = spanned.join(from_other_spans, [*key, "_span"], "left")
     return joined.select(*rows.columns, F.coalesce(in_own_span, "_outside").alias(alias))
 
 

@@ -105,7 +105,7 @@ def test_closest_value_comes_from_a_strictly_other_time(timeline, later):
         return min((other for other in others if other[0] > 0 and other[1] is not None), default=(0, None))[1]
 
     expected = [(key, second, value, closest(key, second)) for key, second, value in rows]
-    assert rows_of(with_closest(sparse, "key", "value", "closest", later=later)) == expected
+    assert rows_of(with_closest(sparse, ["key"], "value", "closest", later=later)) == expected
 
 
 def test_trailing_sum_equals_a_sliding_frame(timeline):
