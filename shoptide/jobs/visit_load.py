@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.times import utc_date
 from shoptide.operators.cleaning import with_load_status
-from shoptide.session import session_settings
 from shoptide.sources.schemas import VISITS, require_layout
 from shoptide.workspace import materialize
 
 
 def load_visits(raw: DataFrame, clean_table: str, quarantine_table: str, folder: str | None = None) -> DataFrame:
-    """Write the sound visits by ``visit_date`` and the others by ``status``, and count what was written.
+    """Write the sound visits by ``visit_date`` and the others by ``status``, and count what the tables hold.
 
-    A run replaces the partitions that it has rows for, so it takes the whole log and can be repeated. New
-    tables are created under ``folder``, or else in the warehouse.
+    A run takes the whole log and adds only the rows that the tables lack. So it can be repeated, also after a
+    failure or once the log has grown, and never removes anything. New tables are created under ``folder``, or
+    else in the warehouse.
     """
     checked = materialize(with_load_status(require_layout(raw, VISITS, "raw visit log")))
     is_loaded = F.col("status") == "loaded"
@@ -27,13 +27,13 @@ def load_visits(raw: DataFrame, clean_table: str, quarantine_table: str, folder:
 
 
 def _save(rows: DataFrame, table: str, partition_column: str, folder: str | None) -> DataFrame:
+    """Add the missing rows. Rebalancing gathers a partition into few files, and still splits a very large one."""
     spark = rows.sparkSession
-    # Rebalancing gathers each partition's rows into few files, and still splits a very large one.
-    rows = rows.hint("rebalance", partition_column)
     if spark.catalog.tableExists(table):
-        with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-            rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+        stored = spark.table(table)
+        rows.select(*stored.columns).exceptAll(stored).hint("rebalance", partition_column).write.insertInto(table)
     else:
         location = {"path": f"{folder}/{table}"} if folder else {}
-        rows.write.saveAsTable(table, format="parquet", partitionBy=partition_column, **location)
+        writer = rows.hint("rebalance", partition_column).write
+        writer.saveAsTable(table, format="parquet", partitionBy=partition_column, **location)
     return spark.table(table)

@@ -54,7 +54,7 @@ TABLES: Mapping[str, Layout] = {
 
 
 class InputError(ValueError):
-    """An input table is missing, has another layout, or holds values that a strict job refuses."""
+    """A job was given a table, a value or a folder that it can't work with."""
 
 
 def ddl(layout: Layout) -> str:

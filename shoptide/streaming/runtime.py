@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shoptide.folders import PartFolder
+from shoptide.folders import Folder, PartFolder
 from shoptide.session import session_settings
+from shoptide.sources.schemas import InputError
 from shoptide.sources.topics import folder_stream
 
 _STATE_ON_DISK = {
@@ -133,12 +134,19 @@ def start_appending(
     large_state: bool = False,
 ) -> StreamingQuery:
     """Start a query that lands every row exactly once in a Parquet folder."""
+    require_own_output(stream.sparkSession, settings, name, path)
     writer = stream.writeStream.format("parquet").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return _start(stream.sparkSession, writer, settings, name, large_state)
 
 
+def require_own_output(spark: SparkSession, settings: StreamSettings, name: str, path: str) -> None:
+    """Refuse a used folder for a new query that files rows by batch id, since its ids start from 0 again."""
+    if not Folder(spark, settings.checkpoint).contains(name) and Folder(spark, path).names():
+        raise InputError(f"{path} holds the output of another checkpoint; a new checkpoint needs a new folder")
+
+
 def with_closing_watermark(
     events: DataFrame, settings: StreamSettings, time_column: str, delay_seconds: int
 ) -> DataFrame:

@@ -13,7 +13,14 @@ from shoptide.sinks.console import print_rows
 from shoptide.sinks.live_table import LiveTable
 from shoptide.sinks.tables import replace_partition
 from shoptide.sources.tables import read_table
-from shoptide.streaming.runtime import CarryOver, StreamJob, StreamSettings, start_batches, with_closing_watermark
+from shoptide.streaming.runtime import (
+    CarryOver,
+    StreamJob,
+    StreamSettings,
+    require_own_output,
+    start_batches,
+    with_closing_watermark,
+)
 
 _COUNTS_SCHEMA = "word string, word_count bigint"
 _INTERVAL_COUNTS_SCHEMA = f"batch_start timestamp, {_COUNTS_SCHEMA}"
@@ -53,6 +60,7 @@ def start_interval_counts(
         written = replace_partition(count_words(batch, "batch_start"), output, "batch_id", batch_id)
         print_rows(written, f"Word counts of batch {batch_id}")
 
+    require_own_output(lines.sparkSession, settings, "interval_counts", output)
     return StreamJob(start_batches(tokens, settings, "interval_counts", append))
 
 
@@ -107,6 +115,7 @@ def start_trending_words(
         leaders = top_per_group(finished, ["window_start"], [gain.desc(), "word"], length, "word_rank")
         replace_partition(leaders, output, "batch_id", batch_id)
 
+    require_own_output(messages.sparkSession, settings, "trends", output)
     return StreamJob(start_batches(counts.where(gain > 0), settings, "trends", append, large_state=True))
 
 
@@ -135,7 +144,7 @@ def start_heavy_words(
 
 
 def _shrink(tallies: DataFrame, counters: int) -> DataFrame:
-    """Keep the total and the largest counts, each less the first count that didn't fit."""
+    """Keep the total and the largest counts, each less the first count that didn't fit. Only those are windowed."""
     merged = tallies.groupBy("word").agg(F.sum("word_count").alias("word_count"))
     largest = top_overall(merged, [F.desc("word_count"), "word"], counters + 2, "place")
     first_left_out = F.max(F.when(F.col("place") == counters + 2, F.col("word_count"))).over(Window.partitionBy())

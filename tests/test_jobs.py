@@ -90,6 +90,10 @@ def test_visit_load_keeps_every_row_once_and_can_be_repeated(spark, tmp_path):
         assert rows_of(refused.groupBy("status").count()) == [("bad_date", 1), ("bad_list", 1), ("repeat", 2)]
     assert files_in(tmp_path / "loaded_visits" / "visit_date=2017-10-17")
 
+    grown = raw.union(frame(spark, "user_visits", [visit(5), visit(delay=9)]))
+    counts = load_visits(grown, "loaded_visits", "refused_visits").groupBy("status").sum("row_count")
+    assert rows_of(counts) == [("bad_date", 1), ("bad_list", 1), ("loaded", 3), ("repeat", 3)]
+
 
 def test_a_load_counts_once_whenever_it_is_repeated_or_fails(spark, tmp_path, monkeypatch):
     table = daily_counts.DailyCounts(spark, str(tmp_path))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shoptide.sinks.hash_store import folder_hash_store
-from shoptide.sources.schemas import TABLES
+from shoptide.sources.schemas import TABLES, InputError
 from shoptide.sources.topics import FolderTopic, folder_stream, kafka_messages
 from shoptide.streaming import categories, deduplication, sessions, turnover, users, words
 from shoptide.streaming.archive import read_archive, start_archive
@@ -149,6 +149,13 @@ def test_an_interval_that_is_cut_by_a_batch_is_counted_whole(spark, tmp_path, ca
     assert capsys.readouterr().out.count("Word counts of batch") == 2
 
 
+def test_a_new_checkpoint_never_writes_over_the_batches_of_another(spark, tmp_path):
+    lines = Feed(spark, tmp_path, "text_lines")
+    lines.run([{"received_at": moment(0), "line_text": "a"}], words.start_interval_counts, f"{tmp_path}/out")
+    with pytest.raises(InputError, match="another checkpoint"):
+        lines.run([], words.start_interval_counts, f"{tmp_path}/out", checkpoint="another")
+
+
 def test_running_counts_follow_a_live_stream(spark, tmp_path, texts):
     table = words.running_counts_table(spark, f"{tmp_path}/counts")
     job = words.start_running_counts(texts.stream, texts.settings(interval_seconds=0.2), table, "msg_value", ["!"])
