@@ -1,7 +1,8 @@
 """Categories to recommend, from what other users discovered just before and after the same ones.
 
-Each discovery is related to its next few only, so learning stays linear in the log. Relating all of a
-user's categories to each other would be quadratic for heavy users.
+This is an item-based nearest-neighbour model. Categories count as related when a user discovers them close
+together, which keeps learning linear in the log even for heavy users. A user's categories vote for their nearest
+neighbours, and all other categories follow in order of popularity, so every list is full.
 """
 
 from pyspark.sql import DataFrame, Window
