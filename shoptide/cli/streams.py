@@ -1,6 +1,8 @@
 """Subcommands for the streaming jobs."""
 
 from argparse import Namespace
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +27,8 @@ from shoptide.sources.schemas import USERS, VISITS
 from shoptide.sources.tables import open_table
 from shoptide.sources.topics import folder_stream
 from shoptide.streaming import categories, deduplication, sessions, turnover, users, words
-from shoptide.streaming.archive import start_archive
-from shoptide.streaming.runtime import StreamSettings
+from shoptide.streaming.archive import start_archive, subscribe_all
+from shoptide.streaming.runtime import StreamJob, StreamSettings
 
 commands = Commands()
 
@@ -59,21 +61,21 @@ def running_turnover(spark: SparkSession, args: Namespace) -> None:
     publishers = [turnover.print_report, turnover.hash_publisher(store_at(spark, args.store))]
     quarantine = args.quarantine or f"{args.checkpoint}/quarantined_messages"
     messages = _messages(spark, args)
-    turnover.start_running_turnover(messages, _settings(args), publishers, quarantine, args.strict).wait()
+    _run(args, turnover.start_running_turnover, messages, publishers, quarantine, args.strict)
 
 
 @commands.declare(TOPIC, START, OUTPUT, *pacing(1))
 def sliding_turnover(spark: SparkSession, args: Namespace) -> None:
     """Keep turnover per province over five-second windows that slide by three seconds."""
     output = turnover.window_totals_table(spark, args.output)
-    turnover.start_sliding_turnover(_messages(spark, args), _settings(args), output).wait()
+    _run(args, turnover.start_sliding_turnover, _messages(spark, args), output)
 
 
 @commands.declare(TOPIC, START, OUTPUT, *pacing(1))
 def deduplicated_turnover(spark: SparkSession, args: Namespace) -> None:
     """Keep all-time turnover per province that counts each order once."""
     output = deduplication.deduplicated_totals_table(spark, args.output)
-    deduplication.start_deduplicated_turnover(_messages(spark, args), _settings(args), output).wait()
+    _run(args, deduplication.start_deduplicated_turnover, _messages(spark, args), output)
 
 
 @commands.declare(
@@ -81,40 +83,40 @@ def deduplicated_turnover(spark: SparkSession, args: Namespace) -> None:
 )
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Land every raw message of some topics exactly once in a table."""
-    start_archive(spark, args.topics, args.start, _settings(args), args.output).wait()
+    _run(args, start_archive, subscribe_all(spark, args.topics, args.start, args.checkpoint), args.output)
 
 
 @commands.declare(LINES, OUTPUT, *pacing(5))
 def interval_words(spark: SparkSession, args: Namespace) -> None:
     """Count the words of a line stream within each interval."""
-    words.start_interval_counts(lines_at(spark, args.lines), _settings(args), args.output, args.interval).wait()
+    _run(args, words.start_interval_counts, lines_at(spark, args.lines), args.output, args.interval)
 
 
 @commands.declare(TOPIC, START, OUTPUT, *pacing(1))
 def running_words(spark: SparkSession, args: Namespace) -> None:
     """Keep all-time word counts over a topic."""
     output = words.running_counts_table(spark, args.output)
-    words.start_running_counts(_messages(spark, args), _settings(args), output, "msg_value").wait()
+    _run(args, words.start_running_counts, _messages(spark, args), output, "msg_value")
 
 
 @commands.declare(LINES, OUTPUT, optional("--stop-tokens", "words to leave out", STOP_TOKENS, nargs="*"), *pacing(5))
 def filtered_words(spark: SparkSession, args: Namespace) -> None:
     """Keep all-time word counts over a line stream, without the words of a stop list."""
     lines, output = lines_at(spark, args.lines), words.running_counts_table(spark, args.output)
-    words.start_running_counts(lines, _settings(args), output, "line_text", args.stop_tokens).wait()
+    _run(args, words.start_running_counts, lines, output, "line_text", args.stop_tokens)
 
 
 @commands.declare(TOPIC, START, OUTPUT, *pacing(60))
 def trending_words(spark: SparkSession, args: Namespace) -> None:
     """List, every five minutes, the words of a topic whose use grew most."""
-    words.start_trending_words(_messages(spark, args), _settings(args), args.output).wait()
+    _run(args, words.start_trending_words, _messages(spark, args), args.output)
 
 
 @commands.declare(TOPIC, START, OUTPUT, *pacing(5))
 def heavy_words(spark: SparkSession, args: Namespace) -> None:
     """Track the most frequent words of a topic in state of a fixed size."""
     output = words.heavy_words_table(spark, args.output)
-    words.start_heavy_words(_messages(spark, args), _settings(args), output).wait()
+    _run(args, words.start_heavy_words, _messages(spark, args), output)
 
 
 @commands.declare(VISIT_FEED, USERS_TABLE, AGES, LENGTH, OUTPUT, *pacing(60))
@@ -122,52 +124,56 @@ def live_top_categories(spark: SparkSession, args: Namespace) -> None:
     """Keep an age cohort's leading categories up to date."""
     visits, output = _visits(spark, args), categories.leaders_table(spark, args.output)
     people, ages = open_table(spark, args.users, USERS), AgeRange(*args.ages)
-    categories.start_leading_categories(visits, _settings(args), output, people, ages, args.length).wait()
+    _run(args, categories.start_leading_categories, visits, output, people, ages, args.length)
 
 
 @commands.declare(VISIT_FEED, OUTPUT, required("--mistimed", "folder for visits that aren't on time"), *pacing(60))
 def hourly_counts(spark: SparkSession, args: Namespace) -> None:
     """Keep category counts per hour of action time."""
     output = categories.hourly_counts_table(spark, args.output)
-    categories.start_hourly_counts(_visits(spark, args), _settings(args), output, args.mistimed).wait()
+    _run(args, categories.start_hourly_counts, _visits(spark, args), output, args.mistimed)
 
 
 @commands.declare(VISIT_FEED, OUTPUT, *pacing(60))
 def close_sessions(spark: SparkSession, args: Namespace) -> None:
     """Summarise sessions once they have been silent for thirty minutes."""
-    sessions.start_closing_sessions(_visits(spark, args), _settings(args), args.output).wait()
+    _run(args, sessions.start_closing_sessions, _visits(spark, args), args.output)
 
 
 @commands.declare(VISIT_FEED, OUTPUT, *pacing(60))
 def conversions(spark: SparkSession, args: Namespace) -> None:
     """Pair clicks with the orders that follow them within thirty minutes."""
     output = sessions.conversions_table(spark, args.output)
-    sessions.start_conversions(_visits(spark, args), _settings(args), output).wait()
+    _run(args, sessions.start_conversions, _visits(spark, args), output)
 
 
 @commands.declare(VISIT_FEED, OUTPUT, *pacing(60))
 def unpaid_orders(spark: SparkSession, args: Namespace) -> None:
     """Raise alerts for orders that aren't paid within thirty minutes."""
-    sessions.start_unpaid_alerts(_visits(spark, args), _settings(args), args.output).wait()
+    _run(args, sessions.start_unpaid_alerts, _visits(spark, args), args.output)
 
 
 @commands.declare(VISIT_FEED, OUTPUT, *pacing(60))
 def flood_watch(spark: SparkSession, args: Namespace) -> None:
     """Keep a block list of users who click faster than a person would."""
     output = users.block_list_table(spark, args.output)
-    users.start_flood_watch(_visits(spark, args), _settings(args), output).wait()
+    _run(args, users.start_flood_watch, _visits(spark, args), output)
 
 
 @commands.declare(VISIT_FEED, OUTPUT, *pacing(60))
 def last_seen(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of each user's latest action."""
     output = users.last_seen_table(spark, args.output)
-    users.start_last_seen(_visits(spark, args), _settings(args), output).wait()
+    _run(args, users.start_last_seen, _visits(spark, args), output)
 
 
-def _settings(args: Namespace) -> StreamSettings:
+def _run(args: Namespace, start: Callable[..., StreamJob], stream: DataFrame, *arguments: object) -> None:
+    """Run a job. The end of input gets a run of its own, as a rate-limited source may need several batches first."""
     interval = None if args.catch_up or args.input_ends else args.interval
-    return StreamSettings(args.checkpoint, interval, args.state_partitions, input_ends=args.input_ends)
+    settings = StreamSettings(args.checkpoint, interval, args.state_partitions)
+    start(stream, settings, *arguments).wait()
+    if args.input_ends:
+        start(stream, replace(settings, input_ends=True), *arguments).wait()
 
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -11,7 +11,7 @@ from shoptide.sinks.tables import replace_partition
 from shoptide.sources.tables import load_table, read_table
 from shoptide.sources.topics import FolderTopic
 from shoptide.streaming import deduplication, turnover
-from shoptide.streaming.archive import read_archive, start_archive
+from shoptide.streaming.archive import read_archive, start_archive, subscribe_all
 from shoptide.streaming.replay import Replay, replay
 from shoptide.streaming.runtime import StreamJob, StreamSettings
 from shoptide.workspace import run_folder
@@ -118,7 +118,12 @@ def stream_message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {"orders": "order_messages", "texts": "text_messages"}
     backfill = Replay({topic: load_table(spark, data_dir, table) for topic, table in tables.items()}, folder)
     topics = [FolderTopic(topic, backfill.inbox(topic)) for topic in tables]
-    backfill.run(lambda settings: start_archive(spark, topics, "earliest", settings, f"{folder}/archive"))
+
+    def start(settings: StreamSettings) -> StreamJob:
+        messages = subscribe_all(spark, topics, "earliest", settings.checkpoint)
+        return start_archive(messages, settings, f"{folder}/archive")
+
+    backfill.run(start)
     archived = read_archive(spark, f"{folder}/archive")
     return archived.select("topic", "msg_id", "date_hour", "msg_key", "msg_value")
 

@@ -13,19 +13,22 @@ from shoptide.sources.topics import StartPosition, Topic
 from shoptide.streaming.runtime import StreamJob, StreamSettings, start_appending
 
 
-def start_archive(
-    spark: SparkSession, topics: Sequence[Topic], start: StartPosition, settings: StreamSettings, output: str
-) -> StreamJob:
-    """Land every message of the topics exactly once, partitioned by ``topic`` and ``date_hour``.
+def subscribe_all(spark: SparkSession, topics: Sequence[Topic], start: StartPosition, checkpoint: str) -> DataFrame:
+    """Stream the messages of several topics, each with its ``topic``.
 
     The checkpoint tracks topics by their place in name order, so another set of topics needs a new one.
     """
     streams = [
-        topic.subscribe(spark, start, settings.checkpoint).withColumn("topic", F.lit(topic.name))
+        topic.subscribe(spark, start, checkpoint).withColumn("topic", F.lit(topic.name))
         for topic in sorted(topics, key=lambda topic: topic.name)
     ]
-    messages = reduce(DataFrame.union, streams).withColumn("date_hour", format_hour(F.col("received_at")))
-    return StreamJob(start_appending(messages, settings, "archive", output, "topic", "date_hour"))
+    return reduce(DataFrame.union, streams)
+
+
+def start_archive(messages: DataFrame, settings: StreamSettings, output: str) -> StreamJob:
+    """Land every message exactly once, partitioned by ``topic`` and ``date_hour``."""
+    filed = messages.withColumn("date_hour", format_hour(F.col("received_at")))
+    return StreamJob(start_appending(filed, settings, "archive", output, "topic", "date_hour"))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

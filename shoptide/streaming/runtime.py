@@ -37,7 +37,7 @@ class StreamSettings:
             session's number of shuffle partitions.
         state_on_heap: Keep even the state that grows with traffic on the executors' heaps, and not in
             RocksDB. That is faster, but only safe for a small, finite input.
-        input_ends: No more input will ever follow, so all open windows and sessions are closed.
+        input_ends: No input will ever follow the next batch, so all open windows and sessions are closed after it.
     """
 
     checkpoint: str

@@ -10,7 +10,7 @@ from shoptide.sinks.hash_store import folder_hash_store
 from shoptide.sources.schemas import TABLES, InputError
 from shoptide.sources.topics import FolderTopic, folder_stream, kafka_messages
 from shoptide.streaming import categories, deduplication, sessions, turnover, users, words
-from shoptide.streaming.archive import read_archive, start_archive
+from shoptide.streaming.archive import read_archive, start_archive, subscribe_all
 from shoptide.streaming.replay import replay
 from shoptide.streaming.runtime import CarryOver, StreamJob, StreamSettings, start_batches
 from tests.support import arrow_table, clock, frame, message, moment, order_message, rows_of, visit
@@ -123,7 +123,8 @@ def test_finished_windows_leave_the_state(spark, tmp_path, orders):
 
 def test_latest_skips_what_was_there_at_the_first_start_only(spark, tmp_path, texts):
     def archive(_stream, settings):
-        return start_archive(spark, [FolderTopic("texts", str(texts.inbox))], "latest", settings, f"{tmp_path}/out")
+        messages = subscribe_all(spark, [FolderTopic("texts", str(texts.inbox))], "latest", settings.checkpoint)
+        return start_archive(messages, settings, f"{tmp_path}/out")
 
     for msg_id in (1, 2, 3):
         texts.run([message(msg_id, 0, "")], archive)
