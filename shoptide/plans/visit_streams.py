@@ -50,15 +50,15 @@ def stream_session_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_SESSION_CLOSE_SQL = f"""
     WITH paused AS (
-        SELECT *, date_diff('second', lag(ts) OVER (PARTITION BY session_id ORDER BY ts), ts) AS pause
-        FROM {sql.ON_TIME_IN_SESSIONS}
+        SELECT session_id, ts, date_diff('second', lag(ts) OVER (PARTITION BY session_id ORDER BY ts), ts) AS pause
+        FROM {sql.ON_TIME_IN_SESSIONS} GROUP BY session_id, ts
     ), numbered AS (
         SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY session_id ORDER BY ts) AS stretch
         FROM paused
     )
     SELECT session_id, min(action_time) AS start_time, max(action_time) AS end_time,
            count(*) AS action_count, count(*) FILTER (click_category_id <> 0) AS click_count
-    FROM numbered GROUP BY session_id, stretch"""
+    FROM {sql.ON_TIME_IN_SESSIONS} JOIN numbered USING (session_id, ts) GROUP BY session_id, stretch"""
 
 
 def stream_click_to_order(spark: SparkSession, data_dir: str) -> DataFrame:
