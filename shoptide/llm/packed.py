@@ -1,0 +1,219 @@
+"""Grouped sums and lookups for rows of a few small integers, which travel through the shuffle in packets.
+
+As a Spark row, a pair of word ids takes several times the room of the two words themselves. Here rows are written
+as variable-length integers, and all that one block of text has for one part of a table go in one binary value.
+Spark still does the partitioning, sorting and storing. A block names each key once, so no key is ever hot.
+
+A DataFrame of *blocks* has a number, ``block``, and whatever its user needs. A *table* is a DataFrame of blocks
+whose ``rows`` are those of one hash part of the keys.
+"""
+
+import itertools
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import Any
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shoptide.llm.texts import combine, mix, slices
+from shoptide.session import shuffle_partitions
+
+TABLE_SCHEMA = "block bigint, rows binary"
+_PACKET_SCHEMA = "receiver bigint, sender bigint, size bigint, rows binary"
+_REQUEST_BYTES_AT_ONCE = 4 << 20
+_VARINT_LIMITS = np.array([1 << 7 * length for length in range(1, 10)], np.uint64)
+
+Block = dict[str, Any]
+Columns = Sequence[np.ndarray]
+
+
+@dataclass(frozen=True)
+class Shape:
+    """A table's number of integer key columns, the 64-bit types of its value columns, and its number of parts."""
+
+    keys: int
+    values: tuple[type, ...]
+    parts: int
+
+    def unpack(self, rows: bytes) -> tuple[Columns, Columns]:
+        columns = unpack(rows, (np.int64,) * self.keys + self.values)
+        return columns[: self.keys], columns[self.keys :]
+
+
+def pack(*columns: np.ndarray) -> bytes:
+    return _varints(columns)[0].tobytes()
+
+
+def unpack(rows: bytes, types: Sequence[type] = (np.int64,)) -> Columns:
+    data = np.frombuffer(rows, np.uint8)
+    places = np.append(0, np.flatnonzero(data < 0x80) + 1)[:-1]
+    digits = data[places]
+    numbers, unfinished = (digits & 0x7F).astype(np.uint64), np.flatnonzero(digits >= 0x80)
+    for digit in range(1, len(_VARINT_LIMITS) + 1):
+        digits = data[places[unfinished] + digit]
+        numbers[unfinished] |= (digits & 0x7F).astype(np.uint64) << np.uint64(7 * digit)
+        unfinished = unfinished[digits >= 0x80]
+    return [numbers[index :: len(types)].copy().view(kind) for index, kind in enumerate(types)]
+
+
+def map_blocks(
+    blocks: DataFrame, compute: Callable[[Block], dict[str, Any]], schema: str, answers: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """Turn each block into rows, which ``compute`` gives as columns by name.
+
+    With results of ``ask``, each block first meets its share of them, which ``compute`` finds under ``answers``.
+    """
+    if not answers:
+        return blocks.mapInArrow(lambda batches: (pa.record_batch(compute(block)) for block in _each(batches)), schema)
+    topics = range(len(answers))
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, arrivals in _by_receiver(batches):
+            mail = pa.Table.from_batches(arrivals)
+            shares = [_joined(mail["answer"].filter(pc.equal(mail["topic"], topic)).chunks) for topic in topics]
+            yield pa.record_batch(compute(mail[:1].to_pylist()[0] | {"answers": shares}))
+
+    united = blocks.withColumn("receiver", F.col("block"))
+    for topic, answer in zip(topics, answers):
+        packets = answer.select("receiver", "sender", F.lit(topic).alias("topic"), F.col("rows").alias("answer"))
+        united = united.unionByName(packets, allowMissingColumns=True)
+    return _deliver(united).mapInArrow(meet, schema)
+
+
+def sum_by_key(
+    blocks: DataFrame,
+    entries: Callable[[Block], tuple[Columns, Columns]],
+    shape: Shape,
+    finish: Callable[[int, Columns, Columns], Columns] = lambda part, keys, sums: [*keys, *sums],
+    answers: Sequence[DataFrame] = (),
+) -> DataFrame:
+    """Make a table of the sums of the values that the blocks' ``entries`` have for each key.
+
+    ``finish`` turns a part's keys and sums into its stored columns. ``answers`` are as for ``map_blocks``.
+    """
+
+    def send(block: Block) -> dict[str, Any]:
+        keys, values = entries(block)
+        route = _Route(keys, shape.parts)
+        return route.packets(block["block"], [*route.keys, *route.sums(values)])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, arrivals in _by_receiver(batches):
+            keys, values = shape.unpack(_joined(batch["rows"] for batch in arrivals))
+            route = _Route(keys, 1)
+            yield pa.record_batch({"block": [part], "rows": [pack(*finish(part, route.keys, route.sums(values)))]})
+
+    return _deliver(map_blocks(blocks, send, _PACKET_SCHEMA, answers)).mapInArrow(add_up, TABLE_SCHEMA)
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A question that each block puts to a table: the values of the keys that ``keys_of`` finds in the block."""
+
+    keys_of: Callable[[Block], Columns]
+    shape: Shape
+
+    def requests(self, block: Block) -> dict[str, Any]:
+        route = _Route(self.keys_of(block), self.shape.parts)
+        return route.packets(block["block"], route.keys)
+
+    def answers(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Hold one part of the table at a time, which arrives first and without a sender, and stream the requests."""
+        for part, arrivals in _by_receiver(batches):
+            first = next(arrivals)
+            stored = first["sender"].null_count
+            keys, values = self.shape.unpack(_joined([first["rows"][:stored]]))
+            index, values = pd.Index(combine(*keys)), [np.append(column, 0) for column in values]
+            for batch in itertools.chain([first[stored:]], arrivals):
+                for stretch in slices(batch["rows"], _REQUEST_BYTES_AT_ONCE):
+                    asked = batch[stretch]
+                    places = index.get_indexer(combine(*unpack(_joined([asked["rows"]]), [np.int64] * len(keys))))
+                    found = [column[places] for column in values]
+                    yield pa.record_batch(_packets(asked["sender"].to_numpy(), part, asked["size"].to_numpy(), found))
+
+    def values(self, block: Block, answer: bytes) -> Columns:
+        """Line a block's answer up with its keys. A key that the table lacks has zeros."""
+        route = _Route(self.keys_of(block), self.shape.parts)
+        return [column[route.places] for column in unpack(answer, self.shape.values)]
+
+
+def ask(blocks: DataFrame, table: DataFrame, lookup: Lookup) -> DataFrame:
+    """Get a table's answer to each block, for ``map_blocks``. The blocks must be stored, as both read them."""
+    parts = table.select(F.col("block").alias("receiver"), "rows")
+    requests = map_blocks(blocks, lookup.requests, _PACKET_SCHEMA)
+    return _deliver(requests.unionByName(parts, allowMissingColumns=True)).mapInArrow(lookup.answers, _PACKET_SCHEMA)
+
+
+class _Route:
+    """The distinct rows of some key columns, ordered by the part that holds them, and each row's place among them."""
+
+    def __init__(self, keys: Columns, part_count: int) -> None:
+        codes, hashes = pd.factorize(combine(*keys))
+        parts = (mix(hashes) % np.uint64(part_count)).astype(np.min_scalar_type(part_count))
+        order = np.argsort(parts, kind="stable")
+        ranks, examples = np.empty_like(order), np.empty_like(order)
+        ranks[order] = np.arange(len(order))
+        self.places = ranks[codes]
+        examples[self.places] = np.arange(len(codes))
+        self.keys = [column[examples] for column in keys]
+        self._part_sizes = np.bincount(parts)
+
+    def sums(self, values: Columns) -> Columns:
+        return [np.bincount(self.places, column).astype(column.dtype) for column in values]
+
+    def packets(self, sender: int, columns: Columns) -> dict[str, Any]:
+        parts = np.flatnonzero(self._part_sizes)
+        return _packets(parts, sender, self._part_sizes[parts], columns)
+
+
+def _packets(receivers: np.ndarray, sender: int, sizes: np.ndarray, columns: Columns) -> dict[str, Any]:
+    """Give each receiver its number of consecutive rows. There is no Python work per packet, however many they are."""
+    data, row_starts = _varints(columns)
+    edges = row_starts[np.append(0, np.cumsum(sizes))].astype(np.int32)
+    rows = pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(edges), pa.py_buffer(data)])
+    return {"receiver": receivers, "sender": np.full(len(sizes), sender), "size": sizes, "rows": rows}
+
+
+def _varints(columns: Columns) -> tuple[np.ndarray, np.ndarray]:
+    """Write rows as LEB128 numbers. Give the bytes, and where each row starts, followed by the end."""
+    numbers = np.column_stack([column.view(np.uint64) for column in columns]).ravel()
+    lengths = np.ones(len(numbers), np.uint8)
+    for limit in _VARINT_LIMITS[_VARINT_LIMITS <= numbers.max(initial=0)]:
+        lengths += numbers >= limit
+    starts = np.append(0, np.cumsum(lengths, dtype=np.int64))
+    data, places = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(numbers):
+        more = numbers >= 0x80
+        data[places] = numbers.astype(np.uint8) & 0x7F | more.view(np.uint8) << 7
+        unfinished = np.flatnonzero(more)
+        numbers, places = numbers[unfinished] >> np.uint64(7), places[unfinished] + 1
+    return data, starts[:: len(columns)]
+
+
+def _deliver(packets: DataFrame) -> DataFrame:
+    """Deal the receivers out to the tasks in turn, and sort each one's packets by sender, null first."""
+    tasks = shuffle_partitions(packets.sparkSession)
+    dealt = packets.repartitionById(tasks, F.pmod("receiver", F.lit(tasks)).cast("int"))
+    return dealt.sortWithinPartitions("receiver", "sender")
+
+
+def _by_receiver(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts, sizes = np.unique(batch["receiver"].to_numpy(), return_index=True, return_counts=True)
+            yield from map(batch.slice, firsts, sizes)
+
+    return itertools.groupby(pieces(), lambda piece: piece["receiver"][0].as_py())
+
+
+def _each(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _joined(columns: Iterable[pa.Array]) -> bytes:
+    return b"".join(value for column in columns for value in column.to_numpy(zero_copy_only=False))
