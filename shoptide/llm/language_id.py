@@ -133,7 +133,8 @@ def _features(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash the words, or their n-grams with a space at either end, and give the word that each hash belongs to."""
     if length == _WHOLE_WORD:
         return np.arange(len(words)), Texts(words).whole().hashes().view(np.int64)
-    owners, _, hashes = Texts(surround(words, " ", " ")).characters().window_hashes(length)
+    border = " " if length > 1 else ""
+    owners, _, hashes = Texts(surround(words, border, border)).characters().window_hashes(length)
     return owners, hashes.view(np.int64)
 
 
