@@ -10,7 +10,7 @@ from shoptide.llm.fuzzy_lexicon import Term
 
 _STEM_MARK = "…"
 _SHORTEST_STEM, _LONGEST_STEM, _LONGEST_WORD = 4, 8, 40
-_MIN_PRECISION = 0.75
+_MIN_PRECISION = 0.5
 # The lengths from which a term may be misspelled by one character, and by two.
 _EDIT_LENGTHS = (4, 9)
 
@@ -32,7 +32,7 @@ def induce_terms(examples: DataFrame, max_terms: int) -> list[Term]:
     toxic, clean, both = F.col("toxic"), F.col("clean"), F.col("toxic") + F.col("clean")
     evidence = toxic * F.log(toxic / both / toxic_share) + F.zeroifnull(clean * F.log(clean / both / (1 - toxic_share)))
     counted = uses.groupBy("term").agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean"))
-    promising = counted.withColumn("evidence", evidence).where(toxic >= _MIN_PRECISION * both)
+    promising = counted.withColumn("evidence", evidence).where(toxic > max(_MIN_PRECISION, toxic_share) * both)
     order = [F.desc("evidence"), F.col("term").endswith(_STEM_MARK), F.length("term").desc(), "term"]
     candidates = promising.where(F.col("evidence") >= by_chance / 2).orderBy(*order).take(max_terms)
     found_in = uses.where(F.col("label") & F.col("term").isin([row.term for row in candidates]))
@@ -42,8 +42,9 @@ def induce_terms(examples: DataFrame, max_terms: int) -> list[Term]:
     explained: set[int] = set()
     for row in candidates:
         text, is_stem = row.term.removesuffix(_STEM_MARK), row.term.endswith(_STEM_MARK)
-        fresh_evidence = row.evidence * len(set(holders[row.term]) - explained) / row.toxic
-        convincing = fresh_evidence >= by_chance / 2 or (not is_stem and row.evidence >= 1.25 * by_chance)
+        fresh = len(set(holders[row.term]) - explained)
+        explains_more = fresh > 1 and row.evidence * fresh / len(holders[row.term]) >= by_chance / 2
+        convincing = explains_more or (not is_stem and row.evidence >= 1.25 * by_chance)
         if convincing and not any(term.is_stem and text.startswith(term.text) for term in terms):
             terms.append(Term(text, is_stem, edit_allowance(text)))
             explained.update(holders[row.term])
@@ -57,8 +58,7 @@ def edit_allowance(text: str) -> int:
 def _words_and_stems(words: Column) -> Column:
     def stems(length: int) -> Column:
         long_enough = F.filter(words, lambda word: F.length(word) >= length)
-        marked = F.transform(long_enough, lambda word: F.concat(word.substr(1, length), F.lit(_STEM_MARK)))
-        return F.array_distinct(marked)
+        return F.transform(long_enough, lambda word: F.concat(word.substr(1, length), F.lit(_STEM_MARK)))
 
     whole = F.filter(words, lambda word: F.length(word) <= _LONGEST_WORD)
     return F.concat(whole, *map(stems, range(_SHORTEST_STEM, _LONGEST_STEM + 1)))

@@ -26,7 +26,8 @@ from shoptide.llm.toxic_lexicon import induce_terms
 THRESHOLD = 0.5
 CONTEXTS = ("plain", "addressed", "reported", "quoted")
 # What a hit counts in each context, against a plain one, unless the examples show otherwise.
-_CONTEXT_PRIORS = np.array([1.0, 1.5, 0.4, 0.2])
+_CONTEXT_PRIORS = np.array([1.0, 1.5, 0.25, 0.15])
+_INTERCEPT_PRIOR, _SLOPE_PRIOR = -4.0, 2.0
 _CONTEXT_WORDS = 4
 
 # Second-person words, and words that report or mention speech, in English, German, French and Spanish.
@@ -44,6 +45,8 @@ _DIGIT, _DISGUISE = byte_class(rb"[0-9]"), byte_class(rb"[*@$!]")
 # How often a term is expected to be misspelled, for each edit, and the weight below which a match is not looked for.
 _MISSPELLING_RATE = 0.2
 _NEGLIGIBLE_WEIGHT = 0.25
+# A text that is several times as long as this holds an innocent hit that many times as often.
+_ORDINARY_WORDS = 500
 _FINGERPRINTS = 4
 _HITS = "array<struct<word:string,term:bigint,edits:bigint,context:string>>"
 
@@ -54,8 +57,8 @@ class ToxicityModel:
 
     terms: tuple[Term, ...]
     weights: tuple[tuple[float, ...], ...]
-    slopes: tuple[float, ...] = tuple(_CONTEXT_PRIORS)
-    intercept: float = -3.0
+    slopes: tuple[float, ...] = tuple(_SLOPE_PRIOR * _CONTEXT_PRIORS)
+    intercept: float = _INTERCEPT_PRIOR
 
     def assess(self, texts: pa.Array) -> pa.Array:
         """Give each text's ``score``, its summed weights by context, ``evidence``, and its ``hits``."""
@@ -68,7 +71,8 @@ class ToxicityModel:
         spellings, owners = encoded.indices.to_numpy()[hits], np.searchsorted(words.bounds, hits, "right") - 1
         contexts = _contexts(lowered, words, encoded, hits, owners)
         evidence = np.zeros((len(texts), len(CONTEXTS)))
-        np.add.at(evidence, (owners, contexts), best_weight[spellings])
+        dilution = np.maximum(words.counts()[owners] / _ORDINARY_WORDS, 1)
+        np.add.at(evidence, (owners, contexts), np.log1p(np.expm1(best_weight[spellings]) / dilution))
         described = records(
             word=encoded.dictionary.take(spellings).cast(pa.string()),
             term=best_term[spellings],
@@ -76,7 +80,7 @@ class ToxicityModel:
             context=pa.array(CONTEXTS).take(contexts),
         )
         return records(
-            score=_logistic(self.intercept + (evidence * self.slopes).sum(axis=1)),
+            score=_logistic(self.intercept + (evidence * self.slopes).sum(axis=1)) * evidence.any(axis=1),
             evidence=nest(evidence.ravel(), np.arange(evidence.size) // len(CONTEXTS), len(texts)),
             hits=nest(described, owners, len(texts)),
         )
@@ -118,7 +122,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a ``score`` from 0 to 1, ``predicted`` (1 from a score of 0.5, else 0), and the ``hits`` behind it.
 
     A hit has the ``word`` in lower case, the number of its ``term`` in the model, its ``edits`` and its ``context``.
-    A text without hits, such as a null or empty one, gets the model's lowest score.
+    A text without hits, such as a null or empty one, scores 0.
     """
     result = _assessment(model)
     scored = with_fields(docs, result.dropFields("evidence"))
@@ -199,19 +203,18 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
 
 
 def _weigh_terms(examples: DataFrame, terms: list[Term]) -> ToxicityModel:
-    """Weigh each term and distance by the toxic examples expected to have it, over the clean ones that do.
+    """Weigh each term and distance by its expected uses in toxic examples, over its uses in clean ones.
 
     A term keeps its allowance of edits only as far as innocent words don't crowd it.
     """
     unweighed = ToxicityModel(tuple(terms), tuple((0.0,) * (term.max_edits + 1) for term in terms))
-    hits = _assessed(examples, unweighed).select("doc_id", "label", F.inline("hits"))
-    counted = hits.groupBy("term", "edits", "label").agg(F.count_distinct("doc_id"))
-    holders = {tuple(key): count for *key, count in counted.collect()}
+    hits = _assessed(examples, unweighed).select("label", F.inline("hits"))
+    uses = {tuple(key): count for *key, count in hits.groupBy("term", "edits", "label").count().collect()}
 
     weighed = {}
     for number, term in enumerate(terms):
-        expected = holders.get((number, 0, True), 0) * _MISSPELLING_RATE ** np.arange(term.max_edits + 1)
-        innocent = np.cumsum([holders.get((number, edits, False), 0) for edits in range(term.max_edits + 1)])
+        expected = uses.get((number, 0, True), 0) * _MISSPELLING_RATE ** np.arange(term.max_edits + 1)
+        innocent = np.cumsum([uses.get((number, edits, False), 0) for edits in range(term.max_edits + 1)])
         weights = np.log1p(expected / (innocent + 1))
         if useful := tuple(weights[weights >= _NEGLIGIBLE_WEIGHT].tolist()):
             weighed[replace(term, max_edits=len(useful) - 1)] = useful
@@ -219,19 +222,21 @@ def _weigh_terms(examples: DataFrame, terms: list[Term]) -> ToxicityModel:
 
 
 def _calibrate(model: ToxicityModel, evidence: np.ndarray, labels: np.ndarray) -> ToxicityModel:
-    """Fit the logistic curve by Newton's method, with a penalty that holds the slopes to the priors' proportions.
+    """Fit the logistic curve by Newton's method, with a penalty that holds it to the priors where examples are few.
 
-    Both classes weigh the same, so that a score of 0.5 means that the evidence is as likely in one as in the other.
+    Examples without a hit say nothing about how much evidence is enough, so they are left out.
     """
+    evidence, labels = evidence[evidence.any(axis=1)], labels[evidence.any(axis=1)]
     design = np.column_stack([np.ones(len(labels)), evidence @ _CONTEXT_PRIORS, evidence[:, 1:]])
-    importance = np.where(labels, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
-    penalty = np.diag([0.1, 1.0, *[10.0] * (len(CONTEXTS) - 1)])
-    fitted, step = np.zeros(design.shape[1]), np.ones(1)
+    prior = np.array([_INTERCEPT_PRIOR, _SLOPE_PRIOR, *[0.0] * (len(CONTEXTS) - 1)])
+    penalty = np.diag([0.5, 1.0, *[10.0] * (len(CONTEXTS) - 1)])
+    fitted, step = prior, np.ones(1)
     while np.abs(step).max() > 1e-8:
         scores = _logistic(design @ fitted)
-        curvature = design.T * (importance * scores * (1 - scores)) @ design + penalty
-        step = np.linalg.solve(curvature, design.T @ (importance * (labels - scores)) - penalty @ fitted)
-        fitted += step / max(np.abs(step).max(), 1)
+        curvature = design.T * (scores * (1 - scores)) @ design + penalty
+        gradient = design.T @ (labels - scores) - penalty @ (fitted - prior)
+        step = np.linalg.solve(curvature, gradient)
+        fitted = fitted + step / (1 + np.sqrt(gradient @ step))
     slopes = fitted[1] * _CONTEXT_PRIORS + np.append(0, fitted[2:])
     return replace(model, slopes=tuple(np.maximum(slopes, 0).tolist()), intercept=float(fitted[0]))
 
