@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.evaluation import once
-from shoptide.operators.skew import lookup_join, measure_bytes, spread
+from shoptide.operators.skew import lookup_join, materialize_measured, measure_bytes, spread, tiled_join
 from shoptide.operators.touches import touches
 from shoptide.operators.visits import clicks, dated, of_known_users, session_or_null
 from shoptide.workspace import materialize
@@ -86,19 +86,38 @@ def similar_categories(visits: DataFrame, min_overlap: float = 0.15) -> DataFram
 
 
 def _proposed_pairs(audiences: DataFrame, min_overlap: float) -> DataFrame:
-    """Pair the categories that share a band of their signatures and are close enough in size."""
-    bands = ", ".join(
-        f"xxhash64(signature[{first}], signature[{second}])"
-        for start in range(0, _HASH_GROUPS * _HASHES_PER_GROUP, _HASHES_PER_GROUP)
-        for first, second in combinations(range(start, start + _HASHES_PER_GROUP), 2)
+    """Pair the categories that share a band of their signatures and are close enough in size.
+
+    Categories with equal signatures, as when one visitor has clicked them all, go through the bands as one class.
+    """
+    size = F.theta_sketch_estimate("sketch")
+    classes, class_bytes = materialize_measured(
+        audiences.groupBy("signature").agg(
+            F.min("category_id").alias("class"), F.min(size).alias("least"), F.max(size).alias("most")
+        )
     )
-    sized = audiences.withColumn("size", F.theta_sketch_estimate("sketch"))
-    banded = sized.select(F.explode(F.expr(f"array({bands})")), "category_id", "size")
-    return (
-        banded.toDF("band", "category_a", "size_a")
-        .join(banded.toDF("band", "category_b", "size_b"), "band")
-        .where(F.col("category_a") < F.col("category_b"))
-        .where(F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * min_overlap)
-        .select("category_a", "category_b")
+    places = [
+        list(pair)
+        for start in range(0, _HASH_GROUPS * _HASHES_PER_GROUP, _HASHES_PER_GROUP)
+        for pair in combinations(range(start, start + _HASHES_PER_GROUP), 2)
+    ]
+    band = F.xxhash64(*[F.col("signature")[F.col("places")[end]] for end in range(2)])
+    each_band = F.explode(F.from_json(F.lit(str(places)), "array<array<int>>"))
+    banded = classes.withColumn("places", each_band).select(band, "class", "least", "most")
+    sides = [banded.toDF("band", f"class_{side}", f"least_{side}", f"most_{side}") for side in "ab"]
+    pairs = materialize(
+        tiled_join(*sides, ["band"], "class_a")
+        .where(F.col("class_a") <= F.col("class_b"))
+        .where(F.least("most_a", "most_b") >= F.greatest("least_a", "least_b") * min_overlap)
+        .select("class_a", "class_b")
         .distinct()
     )
+
+    classed = lookup_join(audiences.drop("sketch"), classes, ["signature"], lookup_bytes=class_bytes)
+    members = materialize(classed.select("class", "category_id"))
+    for side in "ab":
+        key, member = f"class_{side}", f"category_{side}"
+        pairs = tiled_join(members.toDF(key, member), pairs, [key], member)
+    ends = ("category_a", "category_b")
+    once_each = pairs.where((F.col("class_a") < F.col("class_b")) | (F.col("category_a") < F.col("category_b")))
+    return once_each.select(F.least(*ends), F.greatest(*ends)).toDF(*ends)

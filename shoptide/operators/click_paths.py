@@ -4,11 +4,11 @@ A session is never gathered click by click. It contains ``a>b`` if its first cli
 last on ``b``, and ``a>b>c`` if a click on ``b`` lies between its first on ``a`` and its last on ``c``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.operators.baskets import support_threshold
-from shoptide.operators.skew import lookup_join
+from shoptide.operators.skew import each_with_its_list, lookup_join, materialize_measured, tiled_join
 from shoptide.operators.timeline import with_closest
 from shoptide.operators.visits import clicks, in_sessions
 from shoptide.workspace import materialize
@@ -28,24 +28,27 @@ def frequent_paths(visits: DataFrame, min_sessions: int = 3, min_share: float =
         counts = occurrences.groupBy(*path).agg(F.count("*").alias("session_count"))
         return counts.where(F.col("session_count") >= threshold)
 
-    categories = materialize(frequent(spans, "category_id").select("category_id"))
-    hops = _hops(lookup_join(spans, categories, ["category_id"], "left_semi"))
-    pairs = materialize(frequent(hops, "a", "b"))
-    frequent_hops = materialize(lookup_join(hops, pairs.select("a", "b"), ["a", "b"], "left_semi"))
+    categories, size = materialize_measured(frequent(spans, "category_id").select("category_id"))
+    starts = _starts(lookup_join(spans, categories, ["category_id"], "left_semi", size))
+    pairs, size = materialize_measured(frequent(_hops(starts, F.col("spans")), "a", "b"))
+
+    followers = pairs.groupBy("a").agg(F.collect_list("b").alias("followers"))
+    often_next = F.filter("spans", lambda span: F.array_contains("followers", span["category_id"]))
+    frequent_hops = materialize(_hops(lookup_join(starts, followers, ["a"], lookup_bytes=size), often_next))
     triples = frequent(_double_hops(frequent_hops, session_clicks), "a", "b", "c")
     return _as_paths(pairs, "a", "b").union(_as_paths(triples, "a", "b", "c"))
 
 
-def _hops(spans: DataFrame) -> DataFrame:
-    """Give each session's sequences ``a>b``. Its list holds one entry per frequent category at most."""
-    lists = materialize(
-        spans.groupBy("session_id").agg(F.collect_list(F.struct("category_id", "first", "last")).alias("spans"))
-    )
-    return (
-        lists.select("*", F.inline("spans").alias("a", "a_first", "a_last"))
-        .select("session_id", "a", "a_first", F.inline("spans").alias("b", "b_first", "b_last"))
-        .where(F.col("a_first") < F.col("b_last"))
-    )
+def _starts(spans: DataFrame) -> DataFrame:
+    """Give each category ``a`` of a session the ``spans`` of all. A wide session is spread over several tasks."""
+    lists = spans.groupBy("session_id").agg(F.collect_list(F.struct("category_id", "first", "last")).alias("spans"))
+    return each_with_its_list(materialize(lists), "session_id", "spans", "a", "a_first", "a_last")
+
+
+def _hops(starts: DataFrame, ends: Column) -> DataFrame:
+    """Give each session's sequences ``a>b`` whose ``b`` is among the spans ``ends``."""
+    paired = starts.select("session_id", "a", "a_first", F.inline(ends).alias("b", "b_first", "b_last"))
+    return paired.where(F.col("a_first") < F.col("b_last"))
 
 
 def _double_hops(hops: DataFrame, session_clicks: DataFrame) -> DataFrame:
@@ -54,7 +57,7 @@ def _double_hops(hops: DataFrame, session_clicks: DataFrame) -> DataFrame:
     at_once = hops.where(by_first_click).select("session_id", "a", "b", F.col("b_first").alias("completed"))
     completed = at_once.union(_completed_on_return(hops.where(~by_first_click), session_clicks))
     onward = hops.select("session_id", "a", "b", "b_last").toDF("session_id", "b", "c", "c_last")
-    return completed.join(onward, ["session_id", "b"]).where(F.col("completed") < F.col("c_last"))
+    return tiled_join(onward, completed, ["session_id", "b"], "c").where(F.col("completed") < F.col("c_last"))
 
 
 def _completed_on_return(hops: DataFrame, session_clicks: DataFrame) -> DataFrame:

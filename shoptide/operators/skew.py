@@ -4,11 +4,12 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from shoptide.session import broadcast_limit, shuffle_partitions
+from shoptide.workspace import materialize
 
 _SALT = "_salt"
 _HASH_BUCKETS = 65_536
@@ -16,6 +17,7 @@ _MAX_HOT_BUCKETS = 256
 _MIN_ROWS_PER_SPLIT = 2_000
 _SPLITS_PER_TASK = 4
 _WORD_BYTES = 8
+_ROWS_PER_TILE = 128
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,14 @@ def fits_broadcast(rows: DataFrame, known_bytes: int | None = None) -> bool:
 
 def measure_bytes(rows: DataFrame) -> int:
     """Run a job that adds up the room that the rows take."""
-    return rows.select(row_bytes(rows)).agg(F.sum("row_bytes")).first()[0] or 0
+    return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
+
+
+def materialize_measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Store rows as ``materialize`` does, and add up the room that they take in the same job."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.sum(row_bytes(rows)).alias("bytes")))
+    return stored, observation.get["bytes"] or 0
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -97,7 +106,7 @@ def row_bytes(rows: DataFrame) -> Column:
         elif isinstance(column.dataType, (ArrayType, MapType, StructType)):
             # No nested value takes more words than its JSON has characters.
             size += F.zeroifnull(F.octet_length(F.to_json(column.name))).cast("bigint") * _WORD_BYTES
-    return size.alias("row_bytes")
+    return size
 
 
 def fixed_width_bytes(row_count: int, column_count: int) -> int:
@@ -110,6 +119,48 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregate by a key, in order to join the result to rows in which that key may be hot.
+
+    Adaptive execution splits a hot key only if both sides are shuffled for the join. A plain aggregate would stay
+    where it is, so the key is passed through an aggregate function too, which hides where its rows are.
+    """
+    return rows.groupBy(F.col(key).alias("_key")).agg(F.first(key).alias(key), *aggregates).drop("_key")
+
+
+def deal_into_tiles(
+    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], member: str, tile: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add a ``tile`` to two tables, so that a key has about a hundred ``dealt`` rows per tile at most.
+
+    Those go to a tile by their ``member``. Each of the key's ``copied`` rows goes to all its tiles.
+    """
+    sizes = dealt.groupBy(*keys).agg(F.ceil(F.count("*") / _ROWS_PER_TILE).alias("_tiles"))
+    crowds, crowd_bytes = materialize_measured(sizes.where(F.col("_tiles") > 1))
+    dealt, copied = (lookup_join(side, crowds, keys, "left", crowd_bytes) for side in (dealt, copied))
+    tiles = F.coalesce("_tiles", F.lit(1))
+    return (
+        dealt.withColumn(tile, F.pmod(F.xxhash64(member), tiles)).drop("_tiles"),
+        copied.withColumn(tile, F.explode(F.sequence(F.lit(0), tiles - 1))).drop("_tiles"),
+    )
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
+    """Join (inner) two tables that may both have many rows per key, spreading such a key over tasks by ``member``."""
+    dealt, copied = (spread(side, *keys, "_tile") for side in deal_into_tiles(left, right, keys, member, "_tile"))
+    return dealt.join(copied.hint("merge"), [*keys, "_tile"]).drop("_tile")
+
+
+def each_with_its_list(lists: DataFrame, key: str, items: str, *fields: str) -> DataFrame:
+    """Give a row for each struct in the arrays ``items``, with its fields named ``fields``, beside the whole array.
+
+    This is the first half of pairing a list's items. A long list is first dealt out to several tasks, in tiles.
+    """
+    tiled = lists.withColumn("_first", F.explode(F.sequence(F.lit(1), F.size(items), F.lit(_ROWS_PER_TILE))))
+    own_items = F.inline(F.slice(items, F.col("_first"), _ROWS_PER_TILE)).alias(*fields)
+    return spread(tiled, key, "_first").select(*lists.columns, own_items)
+
+
 def flag_first(rows: DataFrame, keys: Sequence[str], order: str, flag: str) -> DataFrame:
     """Add a boolean that is true for exactly one row per key: one with the smallest ``order``.
 

@@ -13,7 +13,7 @@ from shoptide.functions.times import MINUTE, floor_to
 
 SPAN_SECONDS = 15 * MINUTE
 
-_REACHES_PER_SPAN = 8
+_TICKS_PER_REACH = 120
 
 
 def with_next(steps: DataFrame, key: str, value: str, alias: str) -> DataFrame:
@@ -57,24 +57,31 @@ def with_closest(rows: DataFrame, key: Sequence[str], value: str, alias: str, *,
     return joined.select(*rows.columns, F.coalesce(in_own_span, "_outside").alias(alias))
 
 
+def with_running_sum(rows: DataFrame, key: Sequence[str], time: str, value: str, tick: int, alias: str) -> DataFrame:
+    """Add the sum of ``value`` over the key's rows up to each row's ``time``, ties included.
+
+    Rows are sorted only within one ``tick`` of time. Across ticks, the key's window sees one total for each.
+    """
+    ticked = rows.withColumn("_tick", floor_to(F.col(time), tick))
+    across_ticks = F.sum("_total").over(Window.partitionBy(*key).orderBy("_tick"))
+    totals = ticked.groupBy(*key, "_tick").agg(F.sum(value).alias("_total"))
+    openings = totals.select(*key, "_tick", (across_ticks - F.col("_total")).alias("_opening"))
+    within_tick = F.sum(value).over(Window.partitionBy(*key, "_tick").orderBy(time))
+    return ticked.join(openings, [*key, "_tick"]).select(*rows.columns, (F.col("_opening") + within_tick).alias(alias))
+
+
 def with_trailing_sum(rows: DataFrame, key: str, time: str, value: str, reach: int, alias: str) -> DataFrame:
     """Add the sum of ``value`` over the key's rows from ``reach`` before each row's ``time`` up to it.
 
-    Rows near the end of a span are lent to the next one. The sum is the difference of two running sums,
-    because Spark adds up a sliding frame anew for every row, which is quadratic for a busy key.
+    Each value enters a running sum at its time, and leaves it once it is out of reach. Spark would add up a sliding
+    frame anew for every row, which is quadratic for a busy key, and sort the whole key in one task.
     """
-    span = _REACHES_PER_SPAN * reach
-    own_span = floor_to(F.col(time), span)
-    spans = F.array_distinct(F.array(own_span, floor_to(F.col(time) + reach, span)))
-    in_order = Window.partitionBy(key, "_span").orderBy(time)
-    up_to_now = F.sum(value).over(in_order)
-    out_of_reach = F.sum(value).over(in_order.rangeBetween(Window.unboundedPreceding, -reach - 1))
-    return (
-        rows.withColumn("_span", F.explode(spans))
-        .withColumn(alias, up_to_now - F.zeroifnull(out_of_reach))
-        .where(F.col("_span") == own_span)
-        .drop("_span")
-    )
+    changes = F.stack(
+        F.lit(2), F.lit(True), time, value, F.lit(False), F.col(time) + reach + 1, -F.col(value)
+    ).alias("_enters", "_time", "_change")
+    tick = max(reach // _TICKS_PER_REACH, 1)
+    summed = with_running_sum(rows.select("*", changes), [key], "_time", "_change", tick, alias)
+    return summed.where("_enters").select(*rows.columns, alias)
 
 
 def _with_span(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Estimates and samples against exact figures."""
 
 from bisect import bisect_left, bisect_right
+from itertools import combinations
 from collections import Counter
 
 import pytest
@@ -79,6 +80,13 @@ def test_overlaps_ignore_repeats_guests_and_non_clicks(spark):
     assert rows_of(audiences.similar_categories(frame(spark, "user_visits", rows))) == [(-1, 2**40, 0.5)]
 
 
+def test_categories_that_share_one_audience_or_crowd_a_band_are_all_paired(spark):
+    equal = [visit(user=1, click=category) for category in range(1, 201)]
+    alike = [visit(user=user, click=category) for category in range(1001, 1301) for user in (2, 3, 4, 5, category)]
+    found = rows_of(audiences.similar_categories(frame(spark, "user_visits", equal + alike)))
+    assert [row[:2] for row in found] == [*combinations(range(1, 201), 2), *combinations(range(1001, 1301), 2)]
+
+
 def test_price_quantiles_have_nearly_the_right_rank(spark, large_tables):
     statement = f"SELECT province_id, list(price ORDER BY price) FROM {sql.SENT_ORDERS} GROUP BY 1"
     prices = dict(exact(large_tables, statement))

@@ -41,7 +41,9 @@ def test_a_giant_basket_of_frequent_categories_counts_without_being_paired_out(s
     assert rows_of(rules) == [(category, category + 1, 3) for category in range(0, 60_000, 2)]
 
 
-def test_paths_equal_enumeration(spark):
+@pytest.mark.parametrize("rows_per_tile", [128, 2])
+def test_paths_equal_enumeration(spark, monkeypatch, rows_per_tile):
+    monkeypatch.setattr("shoptide.operators.skew._ROWS_PER_TILE", rows_per_tile)
     chance = random.Random(3)
     sessions = [[(chance.randrange(6), chance.randint(1, 5)) for _ in range(chance.randint(1, 9))] for _ in range(40)]
     counts = Counter()

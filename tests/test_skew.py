@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shoptide.operators.cohorts import count_by_traits
 from shoptide.operators.ranking import number_rows
-from shoptide.operators.skew import HotKeys, flag_first, lookup_join
+from shoptide.operators.skew import HotKeys, each_with_its_list, flag_first, lookup_join, tiled_join
 from shoptide.operators.timeline import SPAN_SECONDS, with_closest, with_next, with_trailing_sum
 from shoptide.session import session_settings
 from tests.support import plan_of, rows_of
@@ -70,6 +70,28 @@ def test_a_user_who_is_hot_on_both_sides_is_weighted_and_not_multiplied(spark, b
     assert counts == [(False, 5, 60_000_000_000, 0, 0), (True, 5, 30_000_000_000, 0, 0)]
 
 
+def test_a_key_that_is_crowded_on_both_sides_is_joined_by_several_tasks(spark, no_broadcast):
+    left = spark.range(3000).selectExpr("if(id < 2000, 0, id) AS key", "id AS member")
+    right = spark.range(60).selectExpr("if(id < 50, 0, 2000 + id) AS key", "id AS other")
+    joined = rows_of(tiled_join(left, right, ["key"], "member").withColumn("task", F.spark_partition_id()))
+    assert [row[:3] for row in joined] == rows_of(left.join(right, "key"))
+    assert len({task for key, *_, task in joined if key == 0}) >= 4
+
+
+def test_a_long_list_is_paired_by_several_tasks(spark):
+    lists = spark.range(1).selectExpr("id", "transform(sequence(1, 2000), n -> struct(n)) AS items")
+    placed = rows_of(each_with_its_list(lists, "id", "items", "item").select("item", F.spark_partition_id()))
+    assert [item for item, _ in placed] == list(range(1, 2001)) and len({task for _, task in placed}) >= 4
+
+
+def test_a_minute_of_one_busy_key_is_summed_by_several_tasks(spark, no_broadcast):
+    flood = spark.range(6000).selectExpr("1 AS key", "id * 10000 AS micros", "1 AS clicks")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        loads = with_trailing_sum(flood, "key", "micros", "clicks", 120_000_000, "load")
+        placed = rows_of(loads.select("load", F.spark_partition_id()))
+    assert [load for load, _ in placed] == list(range(1, 6001)) and len({task for _, task in placed}) >= 4
+
+
 def test_even_and_empty_tables_have_no_hot_keys(spark):
     assert not HotKeys.find(spark.range(ROWS), ["id"]).splits
     assert not HotKeys.find(spark.range(0), ["id"]).splits
