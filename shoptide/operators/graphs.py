@@ -4,12 +4,15 @@ Each loop cuts its lineage in the shared checkpoint folder, so a lost executor c
 """
 
 import itertools
+import math
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shoptide.operators.skew import HotKeys, fixed_width_bytes, lookup_join
+from shoptide.operators.skew import HotKeys, fixed_width_bytes, lookup_join, materialize_measured
 from shoptide.workspace import materialize
 
 _RANK_STEPS_PER_PASS = 6
@@ -89,29 +92,29 @@ def hop_distances(edges: DataFrame, start: DataFrame) -> DataFrame:
         hops = min(hops_made, _MAX_HOPS_PER_PASS)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
     """Label each ``node`` of the undirected edges ``a``-``b`` with its ``component``.
 
-    In every pass each node merges into the neighbour with the lowest hash, and the edges between the
-    merged nodes remain. The graph shrinks by a constant share each time, whatever its diameter
-    (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    In every pass each task joins up its own share of the edges, each node merges into the one with the lowest hash
+    that any task found it connected to, and the edges between the merged nodes remain. The graph shrinks by at least
+    a constant share each time, whatever its diameter (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
     contractions = []
-    remaining = materialize(edges.where(F.col("a") != F.col("b")).distinct())
+    remaining = edges.where(F.col("a") != F.col("b")).select("a", "b")
     for seed in itertools.count():
-        edge_count = remaining.count()
-        if edge_count == 0:
+        remaining, size = materialize_measured(remaining)
+        tasks = max(math.ceil(size / fixed_width_bytes(edges_per_task, 2)), 1)
+        leaders = materialize(_lowest_reached(remaining.repartition(tasks), seed))
+        contractions.append((leaders, 2 * size))
+        if tasks == 1:
             break
-        leaders, size = materialize(_lowest_neighbours(remaining, seed)), fixed_width_bytes(2 * edge_count, 2)
-        contractions.append((leaders, size))
-        remaining = materialize(_contract(remaining, leaders, size))
+        remaining = _contract(remaining, leaders, 2 * size)
 
-    labels, labels_size = remaining.toDF("node", "component"), 0
+    labels, labels_size = contractions.pop()
     for leaders, size in reversed(contractions):
         traced = lookup_join(leaders, labels.toDF("leader", "component"), ["leader"], "left", labels_size)
-        labels = materialize(traced.select("node", F.coalesce("component", "leader").alias("component")))
-        labels_size = size
-    return labels
+        labels, labels_size = materialize(traced.select("node", F.coalesce("component", "leader"))), size
+    return labels.toDF("node", "component")
 
 
 def _transition_shares(edges: DataFrame) -> DataFrame:
@@ -146,11 +149,26 @@ def _mixing_weights(gram: np.ndarray) -> list[float]:
     return (weights / weights.sum()).tolist()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Give each ``node`` as its ``leader`` the one with the lowest hash among itself and its neighbours."""
-    a, b = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab"]
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("lower"))
-    return ends.groupBy("node").agg(F.min("lower")["id"].alias("leader"))
+def _lowest_reached(edges: DataFrame, seed: int) -> DataFrame:
+    """Give each ``node`` as its ``leader`` the one with the lowest hash that the edges of any one task lead to."""
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share = [np.stack(batch.columns) for batch in batches]
+        ends, hashes = np.hstack([np.zeros((4, 0), np.int64), *share]).reshape(2, -1)
+        nodes, firsts, numbers = np.unique(ends, return_index=True, return_inverse=True)
+        by_hash = np.argsort(hashes[firsts])
+        links, roots = np.argsort(by_hash)[numbers].reshape(2, -1), np.arange(len(nodes))
+        while links.size:
+            np.minimum.at(roots, links.max(axis=0), links.min(axis=0))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+            links = roots[links[:, roots[links[0]] != roots[links[1]]]]
+        leaders = by_hash[roots]
+        yield pa.record_batch({"node": nodes[by_hash], "hash": hashes[firsts][leaders], "leader": nodes[leaders]})
+
+    hashed = edges.selectExpr("bigint(a)", "bigint(b)", f"xxhash64({seed}, a)", f"xxhash64({seed}, b)")
+    reached = hashed.mapInArrow(join_up, "node bigint, hash bigint, leader bigint")
+    return reached.groupBy("node").agg(F.min_by("leader", "hash").alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame, leaders_bytes: int) -> DataFrame:

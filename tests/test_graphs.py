@@ -53,10 +53,11 @@ def test_hop_distances_along_a_long_chain_with_a_shortcut(spark):
     assert depths == {node: node if node < 6 else node - 3 for node in range(25)}
 
 
-def test_components_of_a_long_chain_a_star_and_pairs(spark):
+@pytest.mark.parametrize("edges_per_task", [10**6, 40])
+def test_components_of_a_long_chain_a_star_and_pairs(spark, edges_per_task):
     groups = [list(range(-50, 100)), list(range(1000, 4000)), [5000, 5001], [2**62, 2**62 + 1]]
     edges = list(zip(groups[0], groups[0][1:])) + [(node, 2500) for node in groups[1]] + groups[2:] * 2
     members = {}
-    for node, component in rows_of(graphs.connected_components(edge_table(spark, edges, "a", "b"))):
+    for node, component in rows_of(graphs.connected_components(edge_table(spark, edges, "a", "b"), edges_per_task)):
         members.setdefault(component, []).append(node)
     assert sorted(members.values()) == groups
