@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.operators.categories import leading, with_record
-from shoptide.operators.cohorts import AgeRange, cohort, count_by_traits
-from shoptide.operators.touches import pieces
+from shoptide.operators.cohorts import AgeRange, ListedUsers, cohort
+from shoptide.operators.touches import pieces, popularity_order
 from shoptide.operators.visits import in_date_range
 from shoptide.sinks.console import print_rows
 from shoptide.sources.schemas import USERS, VISITS, InputError
 from shoptide.sources.tables import open_table
-from shoptide.workspace import materialize
 
 _VISIT_COLUMNS = ("visit_date", "user_id", "click_category_id", "order_category_ids", "pay_category_ids")
 _USER_COLUMNS = ("user_id", "age")
-_MEMBERS_IN_PREVIEW = 10_000
+_PREVIEW_ROWS = 10
 
 
 def preview_table(spark: SparkSession, visits_table: str, row_count: int = 20) -> DataFrame:
@@ -40,32 +39,26 @@ def report_top_categories(
     """
     visits = open_table(spark, visits_table, {name: VISITS[name] for name in _VISIT_COLUMNS})
     users = open_table(spark, users_table, {name: USERS[name] for name in _USER_COLUMNS})
-    visits, members = in_date_range(visits, first_date, last_date), cohort(users, ages)
-    _preview(visits, members, f"Actions of ages {ages.youngest} to {ages.oldest} from {first_date} to {last_date}")
+    visits, members = in_date_range(visits, first_date, last_date), ListedUsers(cohort(users, ages))
+    title = f"Actions of ages {ages.youngest} to {ages.oldest} from {first_date} to {last_date}"
+    print_rows(members.some_actions(visits, _PREVIEW_ROWS), title, _PREVIEW_ROWS)
 
-    counts = materialize(count_by_traits(pieces(visits, "user_id").drop("list_position"), members))
+    # All bad pieces are counted under the null category, which is fetched together with the leaders.
+    counts = members.count_touches(pieces(visits, "user_id").select("user_id", "kind", "category_id"))
     is_category = F.col("category_id").isNotNull()
-    _report_bad_pieces(counts.where(~is_category), strict)
+    head = counts.orderBy(is_category, *popularity_order()).limit(length + 1)
+    rows = with_record(head).toArrow()
+    _report_bad_pieces(rows.to_pylist(), strict)
 
-    leaders = with_record(leading(counts.where(is_category).drop("bad_piece"), length))
     print(f"Top {length} categories")
-    for leader in sorted(leaders.collect()):
-        print(leader.record)
-    return leaders
+    for record in rows.drop_null()["record"][:length]:
+        print(record)
+    return with_record(leading(spark.createDataFrame(rows.select(head.columns)).where(is_category), length))
 
 
-def _preview(visits: DataFrame, members: DataFrame, title: str) -> None:
-    """Print ten actions of the cohort. Looking among some members only, the scan needs no shuffle and stops early."""
-    some_members = members.select("user_id").limit(_MEMBERS_IN_PREVIEW)
-    print_rows(visits.join(F.broadcast(some_members), "user_id").select(*visits.columns), title)
-
-
-def _report_bad_pieces(counts: DataFrame, strict: bool, examples: int = 5) -> None:
-    with_total = counts.rollup("bad_piece").agg(F.sum(F.col("order_count") + F.col("pay_count")).alias("times"))
-    commonest = dict(with_total.orderBy(F.desc("times"), "bad_piece").take(examples + 1))
-    if commonest:
-        total = commonest.pop(None)
-        finding = f"{total} list pieces that are no ids, most often {commonest}"
+def _report_bad_pieces(counts: list[dict], strict: bool) -> None:
+    if total := sum(row["order_count"] + row["pay_count"] for row in counts if row["category_id"] is None):
+        finding = f"{total} list pieces that are no ids; the report explode_id_list shows them"
         if strict:
             raise InputError(f"the cohort's visits have {finding}")
         print(f"Skipped {finding}")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.operators.skew import HotKeys, fits_broadcast, lookup_join
+from shoptide.operators.skew import HotKeys, fits_broadcast, lookup_join, materialize_measured
 from shoptide.operators.touches import COUNTS, KINDS, counts_by_kind
 from shoptide.operators.visits import of_known_users
 from shoptide.workspace import materialize
@@ -49,24 +49,46 @@ def actions_of_cohort(visits: DataFrame, users: DataFrame, ages: AgeRange) -> Da
     return lookup_join(visits, cohort(users, ages).select("user_id"), ["user_id"]).select(*visits.columns)
 
 
-def count_by_traits(user_touches: DataFrame, users: DataFrame, *traits: Column | str) -> DataFrame:
-    """Count the touches of the listed users, by their traits and by the touches' own further columns.
+class ListedUsers:
+    """Users with some of their traits, stored and measured once, to be joined any number of times.
 
-    ``user_touches`` has ``user_id``, ``kind`` and the columns to count by. Equal listings become one weight,
-    so the join multiplies no rows for them. If the users are too many to broadcast, touches are counted per
-    user first, and only those counts are shuffled.
+    Equal listings become one weight, so a join multiplies no rows for them.
     """
-    listings = users.select("user_id", *traits)
-    weights = materialize(listings.groupBy(*listings.columns).agg(F.count("*").alias("weight")))
-    items = [name for name in user_touches.columns if name not in ("user_id", "kind")]
-    if fits_broadcast(weights):
-        ones = {count: (F.col("kind") == kind).cast("bigint") for kind, count in zip(KINDS, COUNTS)}
-        weighted = user_touches.withColumns(ones).join(F.broadcast(weights), "user_id")
-    else:
-        per_user = materialize(of_known_users(user_touches).groupBy("user_id", *items).agg(*counts_by_kind()))
-        weighted = HotKeys.find(per_user, ["user_id"]).join(per_user, weights)
-    totals = [F.sum(F.col(count) * F.col("weight")).alias(count) for count in COUNTS]
-    return weighted.groupBy(*listings.columns[1:], *items).agg(*totals)
+
+    def __init__(self, users: DataFrame, *traits: Column | str) -> None:
+        listings = users.select("user_id", *traits)
+        self._traits = listings.columns[1:]
+        weighed = listings.groupBy(*listings.columns).agg(F.count("*").alias("weight"))
+        self._weights, size = materialize_measured(weighed)
+        self._fit_broadcast = fits_broadcast(self._weights, size)
+
+    def count_touches(self, user_touches: DataFrame) -> DataFrame:
+        """Count these users' touches, by their traits and by the touches' own further columns.
+
+        ``user_touches`` has ``user_id``, ``kind`` and the columns to count by. If the users are too many to
+        broadcast, touches are counted per user first, and only those counts are shuffled.
+        """
+        items = [name for name in user_touches.columns if name not in ("user_id", "kind")]
+        if self._fit_broadcast:
+            ones = {count: (F.col("kind") == kind).cast("bigint") for kind, count in zip(KINDS, COUNTS)}
+            weighted = user_touches.withColumns(ones).join(F.broadcast(self._weights), "user_id")
+        else:
+            per_user = materialize(of_known_users(user_touches).groupBy("user_id", *items).agg(*counts_by_kind()))
+            weighted = HotKeys.find(per_user, ["user_id"]).join(per_user, self._weights)
+        totals = [F.sum(F.col(count) * F.col("weight")).alias(count) for count in COUNTS]
+        return weighted.groupBy(*self._traits, *items).agg(*totals)
+
+    def some_actions(self, visits: DataFrame, count: int) -> DataFrame:
+        """Give ``count`` visits of these users, or all if they have no more. The visits are never shuffled whole."""
+        members = self._weights.select("user_id")
+        if not self._fit_broadcast:
+            members = visits.select("user_id").distinct().join(members, "user_id", "left_semi").limit(count)
+        return visits.join(F.broadcast(members), "user_id", "left_semi").select(*visits.columns).limit(count)
+
+
+def count_by_traits(user_touches: DataFrame, users: DataFrame, *traits: Column | str) -> DataFrame:
+    """Count the touches of the listed users once; see ``ListedUsers.count_touches``."""
+    return ListedUsers(users, *traits).count_touches(user_touches)
 
 
 def audit_cohort_join(visits: DataFrame, users: DataFrame, ages: AgeRange) -> DataFrame:
