@@ -1,37 +1,62 @@
 """Loading the raw visit log into a clean catalog table and a quarantine."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.functions.times import utc_date
-from shoptide.operators.cleaning import with_load_status
+from shoptide.functions.times import parse_date, utc_date
+from shoptide.operators.cleaning import mark_repeats, with_defect
+from shoptide.session import session_settings
 from shoptide.sources.schemas import VISITS, require_layout
 from shoptide.workspace import materialize
 
+_UNDATED = "undated"
+
 
 def load_visits(raw: DataFrame, clean_table: str, quarantine_table: str, folder: str | None = None) -> DataFrame:
-    """Write the sound visits by ``visit_date`` and the others by ``status``, and count what the tables hold.
+    """Write the sound visits to one table and the others, with their ``status``, to another. Count what both hold.
 
-    A run takes the whole log and adds only the rows that the tables lack. So it can be repeated, also after a
-    failure or once the log has grown, and never removes anything. New tables are created under ``folder``, or
-    else in the warehouse.
+    The clean table is partitioned by ``visit_date``, and the quarantine by ``log_date``, which is the same or
+    ``undated``. A run takes the whole log, and replaces the dates for which the tables together hold other rows than
+    the log. So it can be repeated, also after a failure or once the log has grown. New tables are created under
+    ``folder``, or else in the warehouse.
     """
-    checked = materialize(with_load_status(require_layout(raw, VISITS, "raw visit log")))
-    is_loaded = F.col("status") == "loaded"
-    clean = _save(checked.where(is_loaded).drop("status"), clean_table, "visit_date", folder)
-    quarantined = _save(checked.where(~is_loaded), quarantine_table, "status", folder)
+    spark = raw.sparkSession
+    visits = require_layout(raw, VISITS, "raw visit log")
+    if stored := [spark.table(name) for name in (clean_table, quarantine_table) if spark.catalog.tableExists(name)]:
+        visits = visits.where(_log_date().isin(_differing_dates(visits, stored)))
+
+    checked = with_defect(visits)
+    sound = materialize(mark_repeats(checked.where(F.col("status").isNull())))
+    refused = checked.where(F.col("status").isNotNull()).union(sound.where(F.col("status") == "repeat"))
+    clean = _save(sound.where(F.col("status") == "loaded").drop("status"), clean_table, "visit_date", folder)
+    quarantined = _save(refused.withColumn("log_date", _log_date()), quarantine_table, "log_date", folder)
 
-    written = clean.withColumn("status", F.lit("loaded")).unionByName(quarantined)
+    written = clean.withColumn("status", F.lit("loaded")).unionByName(quarantined.drop("log_date"))
     arrival_date = utc_date(F.col("received_at")).alias("arrival_date")
     return written.groupBy(arrival_date, "status").agg(F.count("*").alias("row_count"))
 
 
+def _log_date() -> Column:
+    return F.when(parse_date(F.col("visit_date")).isNotNull(), F.col("visit_date")).otherwise(_UNDATED)
+
+
+def _differing_dates(visits: DataFrame, stored: list[DataFrame]) -> list[str]:
+    """Compare the log with the tables by one sum of row hashes per date, which is all that is shuffled."""
+    row_hash = F.xxhash64(*VISITS, *map(F.isnull, VISITS)).cast("decimal(20,0)")
+    entries = visits.select(_log_date().alias("log_date"), row_hash.alias("hash"))
+    for table in stored:
+        entries = entries.union(table.select(_log_date(), -row_hash))
+    balances = entries.groupBy("log_date").agg(F.sum("hash").alias("balance"))
+    return [row.log_date for row in balances.where(F.col("balance") != 0).collect()]
+
+
 def _save(rows: DataFrame, table: str, partition_column: str, folder: str | None) -> DataFrame:
-    """Add the missing rows. Rebalancing gathers a partition into few files, and still splits a very large one."""
+    """Replace the partitions of the rows. Rebalancing gathers each into few files, and still splits a large one."""
     spark = rows.sparkSession
     if spark.catalog.tableExists(table):
-        stored = spark.table(table)
-        rows.select(*stored.columns).exceptAll(stored).hint("rebalance", partition_column).write.insertInto(table)
+        writer = rows.select(*spark.table(table).columns).hint("rebalance", partition_column).write
+        with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+            writer.insertInto(table, overwrite=True)
     else:
         location = {"path": f"{folder}/{table}"} if folder else {}
         writer = rows.hint("rebalance", partition_column).write

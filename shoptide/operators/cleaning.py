@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.functions.evaluation import once
 from shoptide.functions.text import NULL_TEXT, is_empty, is_populated, split_pieces, trim_commas
 from shoptide.functions.times import format_time, format_wall_clock, hour_label, parse_date, parse_time
 from shoptide.operators.skew import flag_first
@@ -67,24 +68,26 @@ def traffic_by_hour_label(visits: DataFrame) -> DataFrame:
     )
 
 
-def with_load_status(visits: DataFrame) -> DataFrame:
-    """Add to every raw visit its ``status``: the first defect that it has, else ``loaded`` or ``repeat``.
-
-    Of the sound rows that differ in nothing but ``received_at``, the first to arrive is loaded.
-    """
-    content = [name for name in VISITS if name != "received_at"]
+def with_defect(visits: DataFrame) -> DataFrame:
+    """Add to every raw visit the first defect that it has as its ``status``, which is null for a sound one."""
     order_list_is_bad, pay_list_is_bad = map(_has_bad_piece, CATEGORY_LISTS)
-    status = (
+    defect = (
         F.when(parse_date(F.col("visit_date")).isNull(), "bad_date")
         .when(parse_time(F.col("action_time")).isNull(), "bad_time")
         .when(~is_populated(F.col("session_id")), "no_session")
         .when(F.col("user_id").isNull(), "no_user")
         .when(order_list_is_bad | pay_list_is_bad, "bad_list")
-        .when(F.col("is_first"), "loaded")
-        .otherwise("repeat")
     )
-    flagged = flag_first(visits.select(*VISITS), content, "received_at", "is_first")
-    return flagged.select(*VISITS, status.alias("status"))
+    return visits.select(*VISITS, once(defect).alias("status"))
+
+
+def mark_repeats(visits: DataFrame) -> DataFrame:
+    """Of the rows that differ only in ``received_at``, give the first the ``status`` loaded and the others repeat."""
+    content = [name for name in VISITS if name != "received_at"]
+    # With the hash in front, the sort hardly ever has to compare the columns themselves.
+    hashed = visits.withColumn("content_hash", F.xxhash64(*content))
+    flagged = flag_first(hashed, ["content_hash", *content], "received_at", "is_first")
+    return flagged.select(*VISITS, F.when(F.col("is_first"), "loaded").otherwise("repeat").alias("status"))
 
 
 def _has_bad_piece(column: str) -> Column:

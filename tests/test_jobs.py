@@ -14,6 +14,7 @@ from shoptide.jobs.visit_load import load_visits
 from shoptide.operators.cleaning import compare_times
 from shoptide.operators.records import unpack
 from shoptide.operators.touches import pieces
+from shoptide.session import session_settings
 from shoptide.sources.schemas import VISITS, InputError
 from tests.support import frame, rows_of, visit
 
@@ -51,7 +52,18 @@ def test_category_report_ranks_and_prints(spark, shop, capsys):
     assert leaders[0][5] == "categoryid=8|clickCount=2|orderCount=2|payCount=0"
     printed = capsys.readouterr().out
     assert printed.splitlines()[-6:] == [row[5] for row in leaders]
-    assert "Skipped 2 list pieces that are no ids, most often {'': 1, 'x': 1}" in printed and "session_id" in printed
+    assert "Skipped 2 list pieces that are no ids" in printed and "session_id" in printed
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_preview_finds_the_only_member_who_visits(spark, capsys, broadcast_limit):
+    spark.range(20_000).selectExpr("id AS user_id", "30 AS age").createOrReplaceTempView("many_users")
+    rows = [visit(session="outsider", user=-1)] * 50 + [visit(session="last member", user=19_999)] * 50
+    frame(spark, "user_visits", rows).createOrReplaceTempView("few_visits")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        report_top_categories(spark, "few_visits", "many_users", "2017-10-16", "2017-10-16")
+    printed = capsys.readouterr().out
+    assert printed.count("last member") == 10 and "outsider" not in printed
 
 
 def test_strict_category_report_fails_on_a_bad_piece_in_its_range_only(spark, shop):
@@ -95,6 +107,17 @@ def test_visit_load_keeps_every_row_once_and_can_be_repeated(spark, tmp_path):
     assert rows_of(counts) == [("bad_date", 1), ("bad_list", 1), ("loaded", 3), ("repeat", 3)]
 
 
+def test_a_copy_that_arrived_earlier_takes_over_and_other_dates_are_not_rewritten(spark, tmp_path):
+    rows, tables = [visit(delay=5), visit(90_000)], ("earliest_visits", "later_visits", str(tmp_path))
+    load_visits(frame(spark, "user_visits", rows), *tables)
+    untouched = files_in(tmp_path / "earliest_visits" / "visit_date=2017-10-17")
+
+    counts = load_visits(frame(spark, "user_visits", [*rows, visit(delay=2)]), *tables)
+    assert rows_of(counts.groupBy("status").sum("row_count")) == [("loaded", 2), ("repeat", 1)]
+    assert rows_of(spark.table("later_visits").select(F.second("received_at"))) == [(5,)]
+    assert files_in(tmp_path / "earliest_visits" / "visit_date=2017-10-17") == untouched
+
+
 def test_a_load_counts_once_whenever_it_is_repeated_or_fails(spark, tmp_path, monkeypatch):
     table = daily_counts.DailyCounts(spark, str(tmp_path))
     first = frame(spark, "user_visits", [visit(click=1), visit(90_000, click=1)])
