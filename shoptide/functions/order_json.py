@@ -11,7 +11,11 @@ _STRICT = {
 }
 _WHITE_SPACE = " \t\r\n"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_FIELD_WITH_NUMBER = rf'("(?:orderId|price)"\s*+:\s*+)({_NUMBER})'
+# JSON may write any letter of a name as a Unicode escape.
+_EXACT_FIELDS = "|".join(
+    "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name) for name in ("orderId", "price")
+)
+_FIELD_WITH_NUMBER = rf'("(?:{_EXACT_FIELDS})"\s*+:\s*+)({_NUMBER})'
 _AS_PUBLISHED = rf'\A\{{"orderId":"[^"\\\x00-\x1f]*+","provinceId":{_NUMBER},"price":{_NUMBER}\}}\z'
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.numbers import PRICE, TURNOVER, format_amount
 from shoptide.functions.times import HOUR, MINUTE, floor_to, format_hour, format_second, interval_start
-from shoptide.operators.ranking import number_rows
 from shoptide.operators.skew import spread
 from shoptide.workspace import materialize
 
@@ -85,20 +84,24 @@ def spikes(orders: DataFrame, baseline_minutes: int = 30, factor: int = 3, min_o
 def running_report(orders: DataFrame) -> DataFrame:
     """Give, for every second with an order, the running total of every province seen so far.
 
-    Totals are first carried from hour to hour. Each hour of each province then unfolds by itself from its
-    opening balance, so no task sees more than 3,600 rows of one province at a time.
+    Totals are first carried from hour to hour. Each hour of each province is then one row, with its opening
+    balance and lists of at most 3,600 seconds, which unfolds only after the last shuffle.
     """
-    takings = by_province(orders, F.unix_seconds("received_at").alias("second"))
-    takings = materialize(takings.withColumn("hour", floor_to(F.col("second"), HOUR)).drop("order_count"))
-    ticks = takings.select("hour", "second").distinct()
+    hourly = materialize(
+        by_province(orders, F.unix_seconds("received_at").alias("second"))
+        .groupBy("province_id", floor_to(F.col("second"), HOUR).alias("hour"))
+        .agg(F.sum("turnover").alias("turnover"), F.collect_list(F.struct("second", "turnover")).alias("takings"))
+    )
+    seconds = hourly.select("hour", F.explode("takings.second").alias("second"))
+    ticks = seconds.groupBy("hour").agg(F.collect_set("second").alias("ticks"))
+    hours = _opening_balances(hourly).join(ticks, "hour").join(hourly.drop("turnover"), ["province_id", "hour"], "left")
 
     so_far = Window.partitionBy("province_id", "hour").orderBy("second")
     lines = (
-        spread(_opening_balances(takings), "province_id", "hour")
-        .join(ticks, "hour")
-        .join(takings, ["province_id", "hour", "second"], "left")
+        spread(hours, "province_id", "hour")
+        .select("province_id", "hour", "opening", _with_marks("takings", "ticks", "second"))
         .withColumn("taken", F.sum("turnover").over(so_far))
-        .where(F.coalesce("opening", "taken").isNotNull())
+        .where(F.col("turnover").isNull() & F.coalesce("opening", "taken").isNotNull())
         .withColumn("turnover", F.zeroifnull("opening") + F.zeroifnull("taken"))
     )
     return lines.select(format_second(F.col("second") + 1).alias("batch_time"), "province_id", report_line())
@@ -117,18 +120,21 @@ def price_quantiles(orders: DataFrame, percents: Sequence[int] = (50, 90, 99)) -
     return sketches.select("*", rows).select("province_id", "percent", "order_count", price.alias("price"))
 
 
-def _opening_balances(takings: DataFrame) -> DataFrame:
+def _opening_balances(hourly: DataFrame) -> DataFrame:
     """Give each province's total before every hour with any order, from its own first on; null in that one."""
-    hours = number_rows(takings.select("hour").distinct(), ["hour"], "hour_no")
-    in_order = Window.partitionBy("province_id").orderBy("hour_no")
-    hourly = takings.groupBy("province_id", "hour").agg(F.sum("turnover").alias("turnover")).join(hours, "hour")
-    balances = hourly.select(
-        "province_id",
-        F.col("hour_no").alias("active"),
-        (F.lead("hour_no", default=hours.count() + 1).over(in_order) - 1).alias("last_idle"),
-        F.sum("turnover").over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
-        F.sum("turnover").over(in_order).alias("after"),
+    before = Window.partitionBy("province_id").orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        hourly.groupBy("province_id")
+        .agg(F.min("hour").alias("first_hour"), F.collect_list(F.struct("hour", "turnover")).alias("takings"))
+        .withColumn("all_hours", hourly.agg(F.collect_set("hour")).scalar())
+        .select("province_id", "first_hour", _with_marks("takings", "all_hours", "hour"))
+        .withColumn("opening", F.sum("turnover").over(before))
+        .where(F.col("turnover").isNull() & (F.col("hour") >= F.col("first_hour")))
+        .select("province_id", "hour", "opening")
     )
-    carried = balances.withColumn("hour_no", F.explode(F.sequence("active", "last_idle"))).join(hours, "hour_no")
-    opening = F.when(F.col("hour_no") == F.col("active"), F.col("before")).otherwise(F.col("after"))
-    return carried.select("province_id", "hour", opening.alias("opening"))
+
+
+def _with_marks(takings: str, times: str, time: str) -> Column:
+    """Unfold a list of ``time`` and ``turnover``, plus a row without turnover for each of the ``times`` to report."""
+    marks = F.transform(times, lambda moment: F.struct(moment.alias(time), F.lit(None).alias("turnover")))
+    return F.inline(F.concat(F.coalesce(takings, F.array()), marks))

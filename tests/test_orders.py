@@ -18,6 +18,7 @@ ORDERS = {
     '{"orderId":1.50,"price":1234567890123456.785}': ("1.50", 0, "1234567890123456.79"),
     '{"orderId":"\\"price\\":1}","price":-2e-2}': ('"price":1}', 0, "-0.02"),
     '{"coupon":{"price":5,"tags":["}"]},"price":3,"unparsed":"x"}': (None, 0, "3.00"),
+    '{"\\u006FrderId":1.50,"pric\\u0065":1234567890123456.78}': ("1.50", 0, "1234567890123456.78"),
     '{"provinceId":-2147483648}': (None, -(2**31), "0.00"),
 }
 REJECTS = {
