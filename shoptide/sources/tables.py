@@ -1,7 +1,6 @@
 """Batch inputs, by path or by catalog name."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptide.folders import Folder
@@ -40,16 +39,5 @@ def open_table(spark: SparkSession, name: str, layout: Layout) -> DataFrame:
     return require_layout(spark.table(name), layout, f"table {name}")
 
 
-def across_all_cores(table: DataFrame) -> DataFrame:
-    """Shuffle a table if its row groups are so large that most of its splits, and so most cores, get no rows.
-
-    A table of one split isn't worth it, and one of more splits than cores doesn't need it.
-    """
-    cores, splits = table.sparkSession.sparkContext.defaultParallelism, table.rdd.getNumPartitions()
-    if 1 < splits <= cores and 2 * table.select(F.spark_partition_id()).distinct().count() <= splits:
-        return table.repartition(cores)
-    return table
-
-
 def _path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

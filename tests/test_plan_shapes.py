@@ -1,13 +1,10 @@
 """Properties of the physical plans that matter on a large cluster."""
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from shoptide.plans import categories, orders, users, visit_log
 from shoptide.plans.catalog import reports
 from shoptide.session import session_settings
-from shoptide.sources.tables import across_all_cores, load_as_stored
 from tests.support import plan_of
 
 SHUFFLES = {
@@ -57,9 +54,10 @@ def test_the_click_filter_reaches_the_files(spark, small_tables):
     assert "Not(EqualTo(click_category_id,0))" in plan_of(visit_log.click_actions(spark, small_tables), "formatted")
 
 
-@pytest.mark.parametrize(("rows_per_group", "is_shuffled"), [(40_000, True), (1000, False)])
-def test_only_a_table_with_oversized_row_groups_is_redistributed(spark, tmp_path, rows_per_group, is_shuffled):
-    pq.write_table(pa.table({"id": range(40_000)}), tmp_path / "ids.parquet", row_group_size=rows_per_group)
-    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1000"}):
-        table = across_all_cores(load_as_stored(spark, str(tmp_path), "ids"))
-    assert ("Exchange" in plan_of(table)) == is_shuffled
+def test_word_count_never_shuffles_whole_texts(spark, large_tables):
+    assert plan_of(reports()["word_count"](spark, large_tables)).count("- Exchange ") == 1
+
+
+def test_the_bands_of_category_signatures_compile(spark, small_tables):
+    with session_settings(spark, {"spark.sql.codegen.fallback": "false"}):
+        assert reports()["approx_similar_categories"](spark, small_tables).collect()
