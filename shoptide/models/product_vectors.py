@@ -4,16 +4,20 @@ The vectors are a table, built by joins. MLlib's Word2Vec holds all of them in o
 them, which stops working as the catalogue grows.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.evaluation import once
 from shoptide.operators.graphs import Links
 from shoptide.operators.navigation import product_moves
+from shoptide.operators.ranking import number_rows
+from shoptide.operators.skew import HotKeys, deal_into_tiles, spread
 from shoptide.workspace import materialize
 
 BatchMapper = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -21,8 +25,9 @@ BatchMapper = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 DIMENSIONS = 64
 
 _DIRECTIONS_PER_CODE = 3
-_BLOCKS_PER_TASK = 48
-_MAX_TASKS = 20_000
+_GRID = 2.0**20
+# A distance is a cosine with its sign turned, so that matches sort from the best, and by id in a tie.
+_MATCHES = "array<struct<distance:double,id:bigint>>"
 
 
 def learn_vectors(visits: DataFrame, steps: int = 4) -> DataFrame:
@@ -37,48 +42,77 @@ def learn_vectors(visits: DataFrame, steps: int = 4) -> DataFrame:
 
     signs = f"transform(sequence(0, {DIMENSIONS - 1}), bit -> getbit(xxhash64(source), bit) - 0.5d) as vector"
     vectors = _to_unit_length(links.table.where("source = target").selectExpr("source as node", signs))
-    sums = ", ".join(f"sum(weight * vector[{dimension}])" for dimension in range(DIMENSIONS))
+    sums = ", ".join(f"sum(weight * double(vector[{dimension}]))" for dimension in range(DIMENSIONS))
     for _ in range(steps):
         vectors = _to_unit_length(links.send(vectors).agg(F.expr(f"array({sums})").alias("vector")))
     return vectors.withColumnRenamed("node", "product_id")
 
 
-def nearest_products(vectors: DataFrame, count: int = 10, orderings: int = 12, block_rows: int = 1024) -> DataFrame:
-    """List each product's ``count`` nearest products by cosine ``similarity``, approximately.
+def nearest_products(
+    vectors: DataFrame, count: int = 10, orderings: int = 12, block_rows: int = 1024, settled_share: float = 0.99
+) -> DataFrame:
+    """List each product's ``count`` nearest products by cosine ``similarity``. The smaller id wins a tie.
 
-    Products are sorted several times, each time by their closest few of a new set of random directions,
-    and compared within blocks of neighbours in that order. So the work per product is fixed, even where
-    many vectors are alike. More orderings or larger blocks miss fewer true neighbours.
+    Products are sorted several times, each time by their closest few of a new set of random directions, and compared
+    within blocks of that order. That only starts the lists. They are then refined by comparing each product's
+    neighbours with one another (NN-descent; Dong, Charikar and Li, 2011), until a pass leaves ``settled_share`` of
+    their entries in place. A larger catalogue takes more passes. Nothing depends on how the rows are laid out.
     """
-    stored = materialize(vectors.select("product_id", "vector"))
-    coded = stored.mapInArrow(_encoder(orderings), "product_id bigint, vector array<float>, ordering int, code int")
-    order = ["ordering", "code", "product_id"]
-    # A partition's end cuts a block short, so partitions are sized by their work and not by a setting.
-    partitions = 1 + stored.count() * orderings // (block_rows * _BLOCKS_PER_TASK)
-    found = (
-        coded.repartitionByRange(min(partitions, _MAX_TASKS), *order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(_block_searcher(count, block_rows), "product_id bigint, ids array<bigint>, cosines array<double>")
-    )
-    matches = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("cosines", "ids"))), asc=False)
-    merged = found.groupBy("product_id").agg(matches.alias("matches"))
-    best = F.posexplode(F.slice(F.array_distinct("ids"), 1, count)).alias("place", "similar_product_id")
-    similarity = F.get("cosines", F.array_position("ids", F.col("similar_product_id")).cast("int") - 1)
-    return (
-        merged.select("product_id", "matches.ids", "matches.cosines")
-        .select("*", best)
-        .withColumns({"similarity_rank": F.col("place") + 1, "similarity": similarity})
-        .select("product_id", "similarity_rank", "similar_product_id", "similarity")
-    )
+    stored, length = materialize(vectors.select("product_id", "vector")), count + math.ceil(count / 2)
+    empty_lists = stored.withColumn("matches", F.array().cast(_MATCHES))
+    lists = _improve(empty_lists, _sorted_blocks(stored, orderings, block_rows), length)
+
+    is_new = ~F.array_contains("earlier_ids", F.col("similar_product_id"))
+    while True:
+        lists = _improve(lists, materialize(_neighbourhoods(lists)), length)
+        best = F.posexplode(F.slice("matches", 1, count)).alias("place", "match")
+        ranked = lists.select("*", best).withColumn("similar_product_id", F.col("match.id"))
+        if ranked.agg(F.zeroifnull(F.avg(is_new.cast("double")))).first()[0] <= 1 - settled_share:
+            similarity = F.greatest(F.least(-F.col("match.distance"), F.lit(1.0)), F.lit(-1.0)).alias("similarity")
+            rank = (F.col("place") + 1).alias("similarity_rank")
+            return ranked.select("product_id", rank, "similar_product_id", similarity)
 
 
 def _to_unit_length(vectors: DataFrame) -> DataFrame:
+    """Scale vectors, and round them to a grid on which sums and dot products are exact in any order of adding."""
     length = F.sqrt(F.aggregate("vector", F.lit(1e-24), lambda total, value: total + value * value))
     measured = vectors.select("node", "vector", once(length).alias("length"))
-    scaled = F.transform("vector", lambda value: (value / F.col("length")).cast("float"))
+    scaled = F.transform("vector", lambda value: (F.rint(value / F.col("length") * _GRID) / _GRID).cast("float"))
     return measured.select("node", scaled.alias("vector"))
 
 
+def _sorted_blocks(vectors: DataFrame, orderings: int, block_rows: int) -> DataFrame:
+    """Put each product in one ``group`` per ordering, by its exact place in that order."""
+    coded = materialize(vectors.mapInArrow(_encoder(orderings), "ordering int, code int, product_id bigint"))
+    products = max(vectors.count(), 1)
+    group = F.floor((F.col("place") - 0.5) / products * max(products // block_rows, 1))
+    return number_rows(coded, coded.columns, "place").select(group.alias("group"), "product_id")
+
+
+def _neighbourhoods(lists: DataFrame) -> DataFrame:
+    """Put each product in a ``group`` with those that it lists and those that list it. A hub gets several groups."""
+    links = lists.select("product_id", F.explode("matches.id").alias("listed"))
+    own = lists.select("product_id", F.explode(F.array_append("matches.id", F.col("product_id"))))
+    listing, listed = deal_into_tiles(links, own.toDF("listed", "product_id"), ["listed"], "product_id", "tile")
+    return listing.unionByName(listed).select(F.xxhash64("listed", "tile").alias("group"), "product_id").distinct()
+
+
+def _improve(lists: DataFrame, groups: DataFrame, length: int) -> DataFrame:
+    """Compare the products of each group. Store the lists with their best ``matches`` and their ``earlier_ids``."""
+    bar = F.coalesce(F.get("matches", length - 1)["distance"], F.lit(math.inf)).alias("bar")
+    profiles = lists.select("product_id", "vector", F.col("matches.id").alias("known"), bar)
+    members = spread(HotKeys.find(groups, ["product_id"]).join(groups, profiles), "group")
+    offers = members.sortWithinPartitions("group", "product_id").mapInArrow(
+        _group_searcher(length), f"product_id bigint, matches {_MATCHES}"
+    )
+    offered = offers.groupBy("product_id").agg(F.flatten(F.collect_list("matches")).alias("offered"))
+    pool = once(F.sort_array(F.concat("matches", F.coalesce("offered", F.array())))).alias("pool")
+    distinct = F.filter("pool", lambda match, place: ~F.get("pool", place - 1)["id"].eqNullSafe(match["id"]))
+    pooled = lists.join(offered, "product_id", "left").select("*", pool)
+    merged = {"earlier_ids": F.col("matches.id"), "matches": F.slice(distinct, 1, length)}
+    return materialize(pooled.withColumns(merged).select("product_id", "vector", *merged))
+
+
 def _encoder(orderings: int) -> BatchMapper:
     """Make a mapper that repeats each product once per ordering, with its sort code in that ordering."""
 
@@ -86,43 +120,50 @@ def _encoder(orderings: int) -> BatchMapper:
         for batch in batches:
             matrix = batch["vector"].flatten().to_numpy().reshape(batch.num_rows, -1)
             for ordering in range(orderings):
-                directions = np.random.default_rng(ordering).normal(size=(matrix.shape[1], DIMENSIONS))
-                closeness = matrix @ np.hstack([directions, -directions]).astype(np.float32)
+                directions = np.rint(np.random.default_rng(ordering).normal(0, 1000, (matrix.shape[1], DIMENSIONS)))
+                closeness = matrix @ np.hstack([directions, -directions])
                 code = np.zeros(batch.num_rows, dtype=np.int32)
                 for _ in range(_DIRECTIONS_PER_CODE):
                     closest = closeness.argmax(axis=1).astype(np.int32)
                     closeness[np.arange(batch.num_rows), closest] = -np.inf
                     code = code * closeness.shape[1] + closest
-                numbered = batch.append_column("ordering", pa.array(np.full_like(code, ordering)))
-                yield numbered.append_column("code", pa.array(code))
+                columns = [np.full_like(code, ordering), code, batch["product_id"]]
+                yield pa.record_batch(columns, names=["ordering", "code", "product_id"])
 
     return encode
 
 
-def _block_searcher(count: int, block_rows: int) -> BatchMapper:
-    """Make a mapper that gives each row of a sorted partition its best matches within its block."""
-
-    def search_block(block: pa.Table) -> pa.RecordBatch:
-        ids, rows = np.unique(block["product_id"].to_numpy(), return_index=True)
-        matrix = block["vector"].combine_chunks().flatten().to_numpy().reshape(block.num_rows, -1)[rows]
-        cosines = matrix @ matrix.T
-        np.fill_diagonal(cosines, -np.inf)
-        kept = min(count, len(ids) - 1)
-        best = np.argpartition(-cosines, kept, axis=1)[:, :kept]
-        # Computed again pair by pair, a match has the very same value in every block that finds it.
-        exact = (matrix[:, None, :].astype(np.float64) * matrix[best]).sum(axis=2).clip(-1, 1)
-        offsets = pa.array(np.arange(len(ids) + 1, dtype=np.int32) * kept)
-        matches = [pa.ListArray.from_arrays(offsets, values.ravel()) for values in (ids[best], exact)]
-        return pa.record_batch([pa.array(ids), *matches], names=["product_id", "ids", "cosines"])
+def _group_searcher(length: int) -> BatchMapper:
+    """Make a mapper that gives each row those of its best matches in its group that are new and beat its ``bar``."""
+
+    def search_groups(rows: pa.RecordBatch) -> pa.RecordBatch:
+        ids = rows["product_id"].to_numpy()
+        matrix = rows["vector"].flatten().to_numpy().reshape(len(ids), -1).astype(np.float64)
+        distances, found = np.full((len(ids), length), np.inf), np.zeros((len(ids), length), np.int64)
+        _, firsts, sizes = np.unique(rows["group"].to_numpy(), return_index=True, return_counts=True)
+        for first, size in zip(firsts, sizes):
+            group, kept = slice(first, first + size), min(length, size - 1)
+            apart = -matrix[group] @ matrix[group].T
+            np.fill_diagonal(apart, np.inf)
+            best = np.argpartition(apart + np.arange(size) / size / _GRID**2, kept, axis=1)[:, :kept]
+            distances[group, :kept], found[group, :kept] = np.take_along_axis(apart, best, axis=1), ids[group][best]
+
+        useful = distances < rows["bar"].to_numpy()[:, None]
+        owners, known = pc.list_parent_indices(rows["known"]).to_numpy(), rows["known"].flatten().to_numpy()
+        repeats, places = np.nonzero(found[owners] == known[:, None])
+        useful[owners[repeats], places] = False
+        entries = pa.StructArray.from_arrays([distances[useful], found[useful]], ["distance", "id"])
+        matches = pa.ListArray.from_arrays(np.append(0, np.cumsum(useful.sum(axis=1))).astype(np.int32), entries)
+        return pa.record_batch({"product_id": ids, "matches": matches}).filter(useful.any(axis=1))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = None
+        unfinished: list[pa.RecordBatch] = []
         for batch in batches:
-            pending = pa.Table.from_batches([*(pending.to_batches() if pending else []), batch])
-            while pending.num_rows >= 2 * block_rows:
-                yield search_block(pending.slice(0, block_rows))
-                pending = pending.slice(block_rows)
-        if pending:
-            yield search_block(pending)
+            rows = pa.concat_batches([*unfinished, batch])
+            groups = rows["group"].to_numpy()
+            if finished := np.searchsorted(groups, groups[-1]):
+                yield search_groups(rows[:finished])
+            unfinished = [rows[finished:]]
+        yield from map(search_groups, unfinished)
 
     return search

@@ -1,22 +1,19 @@
-"""Categories to recommend, from what other users discovered just before and after the same ones.
+"""Categories to recommend, from what other users discovered before and after the same ones.
 
-This is an item-based nearest-neighbour model. Categories count as related when a user discovers them close
-together, which keeps learning linear in the log even for heavy users. A user's categories vote for their nearest
-neighbours, and all other categories follow in order of popularity, so every list is full.
+This is an item-based model. Any two categories of one user are related, the more so the fewer others the user
+discovered between them. A user's categories vote for all that they are related to, and the rest follow in order of
+popularity, so every list is full. The work for a user depends on their distinct categories, not on their actions.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.operators.ranking import number_rows, top_per_group
-from shoptide.operators.skew import lookup_join, spread
+from shoptide.operators.skew import each_with_its_list, fixed_width_bytes, lookup_join, spread
 from shoptide.operators.touches import touches
 from shoptide.operators.visits import of_known_users, timed
 from shoptide.workspace import materialize
 
-_DISCOVERIES_APART = 4
-_RELATED_PER_CATEGORY = 20
-
 
 def user_interests(visits: DataFrame) -> DataFrame:
     """Give the ``first`` second at which each user touched each category."""
@@ -31,7 +28,7 @@ class Recommender:
     """Recommends to every user in ``history``, rows of ``user_interests``, categories that are new to them."""
 
     def __init__(self, history: DataFrame, length: int = 10) -> None:
-        # Offers outnumber the history twentyfold. Made where their user already is, they need no shuffle.
+        # Offers far outnumber the history. Made where their user already is, they need no shuffle.
         self._history = spread(history, "user_id")
         self._length = length
         audiences = history.groupBy("category_id").count()
@@ -49,22 +46,29 @@ class Recommender:
     def by_affinity(self) -> DataFrame:
         """Recommend the categories most related to the user's own, filled up with popular ones."""
         known = self._history.select("user_id", F.col("category_id").alias("known_id"))
-        related = lookup_join(known, materialize(self._related_categories()), ["known_id"]).drop("known_id")
+        offers = F.collect_list(F.struct("category_id", "affinity")).alias("offers")
+        gathered = self._affinities().groupBy("known_id").agg(offers)
+        lists = materialize(gathered.select("known_id", "offers.category_id", "offers.affinity"))
+        offer_count, list_count = lists.agg(F.zeroifnull(F.sum(F.size("affinity"))), F.count("*")).first()
+        size = fixed_width_bytes(offer_count, 1) + fixed_width_bytes(list_count, 8)
+        joined = lookup_join(known, lists, ["known_id"], lookup_bytes=size)
+        related = joined.select("user_id", F.inline(F.arrays_zip("category_id", "affinity")))
         return self._best_new(self._popular.unionByName(related, allowMissingColumns=True))
 
-    def _related_categories(self) -> DataFrame:
-        following = Window.partitionBy("user_id").orderBy("first", "category_id").rowsBetween(1, _DISCOVERIES_APART)
-        both_ways = F.stack(F.lit(2), "category_id", "other_id", "other_id", "category_id")
-        counts = (
-            self._history.withColumn("others", F.collect_list("category_id").over(following))
-            .select("category_id", F.explode("others").alias("other_id"))
-            .select(both_ways.alias("known_id", "category_id"))
+    def _affinities(self) -> DataFrame:
+        """Give the share of each ``known_id``'s ties that goes to each other category."""
+        discoveries = F.sort_array(F.collect_list(F.struct("first", "category_id")))
+        numbered = F.transform(discoveries, lambda found, turn: F.struct(found["category_id"], turn)).alias("found")
+        lists = self._history.groupBy("user_id").agg(numbered)
+        ties = (
+            each_with_its_list(lists, "user_id", "found", "known_id", "known_turn")
+            .select("known_id", "known_turn", F.inline("found").alias("category_id", "turn"))
+            .where(F.col("turn") != F.col("known_turn"))
             .groupBy("known_id", "category_id")
-            .count()
+            .agg(F.sum(F.pow(F.col("turn") - F.col("known_turn"), -2)).alias("tie"))
         )
-        shares = counts.withColumn("affinity", F.col("count") / F.sum("count").over(Window.partitionBy("known_id")))
-        closest = top_per_group(shares, ["known_id"], [F.desc("count"), "category_id"], _RELATED_PER_CATEGORY, "rank")
-        return closest.select("known_id", "category_id", "affinity")
+        affinity = F.col("tie") / F.sum("tie").over(Window.partitionBy("known_id"))
+        return ties.select("known_id", "category_id", affinity.alias("affinity"))
 
     def _best_new(self, offers: DataFrame) -> DataFrame:
         known = self._history.select("user_id", "category_id", F.lit(True).alias("known"))

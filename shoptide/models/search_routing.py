@@ -4,55 +4,42 @@ Every term of a search votes for the categories that it led to before. The model
 votes, so it grows with the vocabulary across the cluster instead of as one matrix of terms by categories.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.operators.ranking import heaviest
-from shoptide.operators.skew import lookup_join
+from shoptide.operators.skew import lookup_join, materialize_measured
 from shoptide.sinks.tables import write_table
-from shoptide.workspace import materialize
 
-# Every search has the empty term. It votes faintly for the commonest category, which decides unseen texts.
+# Every example has the empty term, so its votes tell the commonest category, which unseen texts go to.
 _ANY_SEARCH = ""
-_FAINT_VOTE = 1e-6
-_MIN_SHARE = 0.02
 
 
 def train(examples: DataFrame, model_path: str) -> DataFrame:
     """Learn from ``keyword`` and ``next_category_id``, save the votes, and return them as read back.
 
-    A vote is the category's share of the term's examples, shrunk for rare terms. A term votes for its best
-    category and for any other with a share of 2% or more; smaller shares are noise from stray clicks.
+    A term votes for every category that it ever led to, with that category's share of its examples, shrunk for
+    rare terms.
     """
-    counts = examples.withColumn("term", F.explode(_terms())).groupBy("term", "next_category_id").count()
-    terms = counts.groupBy("term").agg(
-        F.sum("count").alias("total"), heaviest("next_category_id", "count").alias("best")
-    )
-    share = F.col("count") / (F.col("total") + 1)
-    is_fallback = F.col("term") == _ANY_SEARCH
-    votes = (
-        counts.join(terms, "term")
-        .where((F.col("next_category_id") == F.col("best")) | ((share >= _MIN_SHARE) & ~is_fallback))
-        .select(
-            "term",
-            F.col("next_category_id").alias("category_id"),
-            F.when(is_fallback, _FAINT_VOTE).otherwise(share).alias("vote"),
-        )
-    )
-    return write_table(votes, model_path)
+    uses = examples.withColumn("term", F.explode(F.array_append(_terms(), _ANY_SEARCH)))
+    counts = uses.groupBy("term", F.col("next_category_id").alias("category_id")).count()
+    vote = F.col("count") / (F.sum("count").over(Window.partitionBy("term")) + 1)
+    return write_table(counts.select("term", "category_id", vote.alias("vote")), model_path)
 
 
 def route(searches: DataFrame, votes: DataFrame) -> DataFrame:
     """Add ``predicted_category_id`` to searches. Each different ``keyword`` is scored once."""
     terms = searches.select("keyword").distinct().withColumn("term", F.explode(_terms()))
-    routes = (
+    routes, size = materialize_measured(
         lookup_join(terms, votes, ["term"])
         .groupBy("keyword", "category_id")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("keyword")
         .agg(heaviest("category_id", "votes").alias("predicted_category_id"))
     )
-    return lookup_join(searches, materialize(routes), ["keyword"], "left")
+    commonest = votes.where(F.col("term") == _ANY_SEARCH).agg(heaviest("category_id", "vote")).scalar()
+    routed = lookup_join(searches, routes, ["keyword"], "left", size)
+    return routed.withColumn("predicted_category_id", F.coalesce("predicted_category_id", commonest))
 
 
 def accuracy(routed: DataFrame) -> float | None:
@@ -62,4 +49,5 @@ def accuracy(routed: DataFrame) -> float | None:
 
 
 def _terms() -> Column:
-    return F.array_union(F.split("keyword", r"[\s\p{Z}\p{P}|=]+"), F.array("keyword", F.lit(_ANY_SEARCH)))
+    """Give the words of a search, and the search as a whole."""
+    return F.array_remove(F.array_union(F.split("keyword", r"[\s\p{Z}\p{P}|=]+"), F.array("keyword")), _ANY_SEARCH)

@@ -45,6 +45,8 @@ def segment_users(
         settled = placed.agg(F.avg((F.col("segment") == F.col("nearest")).cast("double"))).first()[0]
         if settled is None or settled >= settled_share:
             break
+    else:
+        raise RuntimeError(f"the segments did not settle in {max_passes} passes")
     distance = F.sqrt(F.greatest(F.col("squared_distances")[F.col("segment")], F.lit(0.0)))
     return Segmentation(placed.select("user_id", "click_count", "segment", distance.alias("distance")), centres)
 

@@ -1,110 +1,154 @@
 """The topics of text messages, as a mixture of unigrams fitted by expectation-maximisation.
 
-Messages are too short to hold several topics, so each is given one (Nigam et al., 2000). On such texts
-that finds far more coherent topics than MLlib's LDA. A pass reads all messages in parallel and shuffles
-only sums per word and topic; the model is bounded by the size of the vocabulary.
+Messages are too short to hold several topics, so each is given one (Nigam et al., 2000). On such texts that finds
+far more coherent topics than MLlib's LDA. The model is a table with a row of weights for every word, however rare or
+common, and is only ever joined to the words of the messages.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.functions.evaluation import once
+from shoptide.operators.graphs import Links
+from shoptide.operators.ranking import top_per_group
 from shoptide.workspace import materialize
 
-# Gives the message and the vocabulary place of each known word in a batch, and each message's topic shares.
-Reader = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
-
 _TERM = r"[\p{L}\p{M}\p{N}]+"
-_VOCABULARY_SIZE = 50_000
-_MIN_MESSAGES = 3
-# A word in more messages than this tells no topics apart. Small collections are exempt.
-_COMMON_SHARE = 0.05
-_NEVER_COMMON_UP_TO = 20
-# The part of any message that is taken to be everyday talk rather than about its topic.
-_BACKGROUND_SHARE = 0.5
-# A longer message counts with all its words, but weighs no more in all than one of this length.
-_FULL_WEIGHT_WORDS = 20
+# The first guess is made from this many of the most widespread words. The fit then uses all words.
+_STARTING_WORDS = 768
+_MESSAGES_AT_ONCE = 2048
+# Every word is taken to be used as often again in everyday talk, and this many times more.
+_EVERYDAY_USES = 5
 
 
 def assign_topics(
-    messages: DataFrame, topics: int = 12, leading_words: int = 10, passes: int = 10, seed: int = 0
+    messages: DataFrame, topics: int = 12, leading_words: int = 10, settled_share: float = 0.99, max_passes: int = 200
 ) -> DataFrame:
     """Give every message its likeliest ``topic``, the ``topic_probability`` and the ``topic_words``.
 
-    All three are null for a message without any telling word.
+    All three are null only for a message without a word. The fit ends when a pass leaves ``settled_share`` of the
+    messages with the topic that they had.
     """
-    terms = F.regexp_extract_all(F.lower(F.coalesce("msg_value", F.lit(""))), F.lit(_TERM), 0)
+    terms = F.regexp_extract_all(F.lower("msg_value"), F.lit(_TERM), 0)
     texts = materialize(messages.select("msg_id", terms.alias("terms")))
-    vocabulary, background = _vocabulary(texts)
-
-    masses = background * np.random.default_rng(seed).uniform(0.8, 1.2, (len(vocabulary), topics))
-    for _ in range(passes):
-        masses = _expected_counts(texts, _reader(vocabulary, _word_chances(masses, background)), masses.shape)
-
-    chances = _word_chances(masses, background)
-    most_telling = np.argsort(-chances * np.log(chances / background), axis=0, kind="stable")[:leading_words]
-    topic_words = [" ".join(vocabulary[place] for place in places) for places in most_telling.T]
-    assigned = _likeliest_topics(texts, _reader(vocabulary, chances))
-    return assigned.withColumn("topic_words", F.get(F.lit(topic_words), "topic"))
-
+    uses = texts.select("msg_id", F.explode("terms").alias("term")).groupBy("msg_id", "term").count()
+    to_words = Links(uses.toDF("source", "target", "count"))
+    to_messages = Links(to_words.table.toDF("target", "source", "count"))
+
+    model, placed = _first_guess(texts, to_words.table, topics), None
+    for _ in range(max_passes):
+        before, placed = placed, materialize(_place_messages(to_messages, model, topics))
+        sizes = placed.agg(_weighted_sums("length", "shares", topics)).first()[0]
+        model = _weigh_words(to_words, placed, sizes)
+        if before is not None and _unchanged_share(before, placed) >= settled_share:
+            break
+    else:
+        raise RuntimeError(f"the topics did not settle in {max_passes} passes")
+
+    found = placed.select(F.col("node").alias("msg_id"), "topic", F.array_max("shares").alias("topic_probability"))
+    topic_words = F.get(F.lit(_leading_words(model, topics, leading_words)), "topic")
+    return texts.select("msg_id").join(found, "msg_id", "left").withColumn("topic_words", topic_words)
+
+
+def _weighted_sums(weight: str, array: str, length: int) -> Column:
+    return F.expr(f"array({', '.join(f'zeroifnull(sum({weight} * {array}[{n}]))' for n in range(length))})")
+
+
+def _place_messages(to_messages: Links, model: DataFrame, topics: int) -> DataFrame:
+    """Give each message, as a ``node``, its ``length``, its ``shares`` in the topics and its likeliest ``topic``."""
+    scored = to_messages.send(model.select("node", "weights")).agg(
+        F.sum("count").alias("length"), _weighted_sums("count", "weights", topics).alias("scores")
+    )
+    odds = once(F.transform("scores", lambda score: F.exp(score - F.array_max("scores")))).alias("odds")
+    total = once(F.aggregate("odds", F.lit(0.0), lambda so_far, value: so_far + value)).alias("total")
+    return scored.select("*", odds).select("*", total).select(
+        "node",
+        "length",
+        F.transform("odds", lambda value: value / F.col("total")).alias("shares"),
+        (F.array_position("odds", 1.0) - 1).cast("int").alias("topic"),
+    )
+
+
+def _weigh_words(to_words: Links, placed: DataFrame, sizes: list[float]) -> DataFrame:
+    """Give each word, as a ``node``, its ``masses`` in the topics and the logarithms of its lifts, ``weights``.
+
+    A word that all topics use alike has weights near 0 however common it is, and so has a very rare one.
+    """
+    summed = to_words.send(placed.select("node", "shares")).agg(
+        F.sum("count").alias("uses"), _weighted_sums("count", "shares", len(sizes)).alias("masses")
+    )
+    topic_shares = F.lit([(size + 1) / (sum(sizes) + len(sizes)) for size in sizes])
+    everyday = F.col("uses") + _EVERYDAY_USES
+    overall = F.col("uses") + everyday
+    weights = F.zip_with("masses", topic_shares, lambda mass, share: F.log((mass / share + everyday) / overall))
+    return summed.withColumn("weights", weights)
 
-def _vocabulary(texts: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Choose the most widespread words that aren't common to all topics, with a column of their shares."""
-    most_messages = max(_COMMON_SHARE * texts.count(), _NEVER_COMMON_UP_TO)
-    spread = texts.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    telling = spread.where(F.col("count").between(_MIN_MESSAGES, most_messages))
-    chosen = telling.orderBy(F.desc("count"), "term").take(_VOCABULARY_SIZE)
-    counts = np.array([count for _, count in chosen], dtype=float).reshape(-1, 1)
-    return [term for term, _ in chosen], counts / counts.sum()
 
+def _unchanged_share(before: DataFrame, after: DataFrame) -> float:
+    compared = after.join(before.select("node", F.col("topic").alias("earlier")), "node")
+    return compared.agg(F.coalesce(F.avg((F.col("topic") == F.col("earlier")).cast("double")), F.lit(1.0))).first()[0]
 
-def _word_chances(masses: np.ndarray, background: np.ndarray) -> np.ndarray:
-    own = masses + 1e-9 * background
-    return _BACKGROUND_SHARE * background + (1 - _BACKGROUND_SHARE) * own / own.sum(axis=0)
 
+def _leading_words(model: DataFrame, topics: int, length: int) -> list[str]:
+    entries = model.select("node", F.posexplode(F.zip_with("masses", "weights", lambda mass, weight: mass * weight)))
+    leaders = sorted(top_per_group(entries, ["pos"], [F.desc("col"), "node"], length, "place").collect())
+    return [" ".join(row.node for row in leaders if row.pos == topic) for topic in range(topics)]
 
-def _reader(vocabulary: list[str], chances: np.ndarray) -> Reader:
-    known_terms, log_chances = pa.array(vocabulary, pa.string()), np.log(chances)
 
-    def read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        places = pc.index_in(batch["terms"].flatten(), known_terms)
-        rows = pc.list_parent_indices(batch["terms"]).filter(places.is_valid()).to_numpy()
-        words = places.drop_null().to_numpy()
-        scores = np.column_stack([np.bincount(rows, topic[words], batch.num_rows) for topic in log_chances.T])
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return rows, words, odds / odds.sum(axis=1, keepdims=True)
+def _first_guess(texts: DataFrame, uses: DataFrame, topics: int) -> DataFrame:
+    """Give starting ``weights`` to every word: by spectral clustering for the most widespread, and 0 for the rest.
 
-    return read
+    A random start often ends with two subjects under one topic and another split in two.
+    """
+    spread = uses.groupBy(F.col("target").alias("node")).count()
+    words = spread.orderBy(F.desc("count"), "node").limit(_STARTING_WORDS).toArrow()["node"].combine_chunks()
+    weights = pa.array(_spectral_clusters(_cooccurrences(texts, words), topics).tolist(), pa.list_(pa.float64()))
+    guessed = texts.sparkSession.createDataFrame(pa.table({"node": words, "weights": weights}))
+    filled = F.coalesce("weights", F.lit([0.0] * topics))
+    return spread.join(F.broadcast(guessed), "node", "left").withColumn("weights", filled)
 
 
-def _expected_counts(texts: DataFrame, read: Reader, shape: tuple[int, int]) -> np.ndarray:
-    """Share out every word of every message among the topics, and add the shares up per word and topic."""
+def _cooccurrences(texts: DataFrame, words: pa.Array) -> np.ndarray:
+    """Add up how often two of the words share a message, over the number of these words in it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
-        for rows, words, shares in map(read, batches):
-            weights = np.minimum(1, _FULL_WEIGHT_WORDS / np.bincount(rows)[rows])
-            sums += np.column_stack([np.bincount(words, topic[rows] * weights, shape[0]) for topic in shares.T])
-        cells = np.flatnonzero(sums)
+        sums = np.zeros((len(words), len(words)))
+        for batch in batches:
+            for first in range(0, len(batch), _MESSAGES_AT_ONCE):
+                terms = batch["terms"][first : first + _MESSAGES_AT_ONCE]
+                places = pc.index_in(terms.flatten(), words)
+                holds = np.zeros((len(terms), len(words)), np.float32)
+                holds[pc.list_parent_indices(terms).filter(places.is_valid()), places.drop_null()] = 1
+                sums += holds.T @ (holds / np.maximum(holds.sum(axis=1, keepdims=True), 1))
+        cells = np.flatnonzero(np.triu(sums, 1))
         yield pa.record_batch({"cell": cells, "mass": sums.flat[cells]})
 
-    totals = texts.mapInArrow(count, "cell bigint, mass double").groupBy("cell").sum("mass").toArrow()
-    masses = np.zeros(shape)
-    masses.flat[totals[0].to_numpy()] = totals[1].to_numpy()
-    return masses
+    totals = texts.select("terms").mapInArrow(count, "cell bigint, mass double").groupBy("cell").sum("mass").toArrow()
+    upper = np.zeros((len(words), len(words)))
+    upper.flat[totals[0].to_numpy()] = totals[1].to_numpy()
+    return upper + upper.T
 
 
-def _likeliest_topics(texts: DataFrame, read: Reader) -> DataFrame:
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, _, shares = read(batch)
-            wordless = np.bincount(rows, minlength=batch.num_rows) == 0
-            topic = pa.array(shares.argmax(axis=1), pa.int32(), mask=wordless)
-            probability = pa.array(shares.max(axis=1), mask=wordless)
-            yield pa.record_batch({"msg_id": batch["msg_id"], "topic": topic, "topic_probability": probability})
+def _spectral_clusters(ties: np.ndarray, clusters: int) -> np.ndarray:
+    """Give each word its shares in the clusters, without any randomness (Damle, Minden and Ying, 2019).
 
-    return texts.mapInArrow(choose, "msg_id bigint, topic int, topic_probability double")
+    The leading eigenvectors are turned so that their axes point at the words that lie furthest from each other.
+    """
+    shares = np.zeros((len(ties), clusters))
+    if ties.any():
+        scale = (ties.sum(axis=0) + ties.sum() / len(ties)) ** -0.5
+        points = np.linalg.eigh(ties * np.outer(scale, scale))[1][:, -clusters:]
+        anchors, rest = [], points
+        for _ in range(points.shape[1]):
+            anchors.append(np.argmax((rest**2).sum(axis=1)))
+            direction = rest[anchors[-1]] / np.linalg.norm(rest[anchors[-1]])
+            rest = rest - np.outer(rest @ direction, direction)
+        left, _, right = np.linalg.svd(points[anchors].T)
+        closeness = (points @ left @ right).clip(0) ** 2
+        shares[:, : len(anchors)] = closeness / (closeness.sum(axis=1, keepdims=True) + 1e-12)
+    return shares

@@ -19,6 +19,7 @@ from shoptide.models.topics import assign_topics
 from shoptide.plans import predictions
 from shoptide.plans import sql_terms as sql
 from shoptide.plans.periods import FIRST_LOG_DATE, SPLIT_DATE
+from shoptide.session import session_settings
 from shoptide.sources.tables import load_table
 from shoptide.workspace import materialize
 from tests.support import database, frame, message, rows_of, visit
@@ -90,6 +91,19 @@ def test_unseen_searches_go_by_their_words_or_else_to_the_commonest_category(spa
     assert rows_of(search_routing.route(searches, votes)) == [("?", 2), ("kettle", 2), ("tea, cheap", 1)]
 
 
+def test_a_term_keeps_its_rarest_votes(spark, tmp_path):
+    examples = spark.range(199).selectExpr("'tea' AS keyword", "if(id = 0, 2, 1) AS next_category_id")
+    assert ("tea", 2, 0.005) in rows_of(search_routing.train(examples, f"{tmp_path}/model"))
+
+
+def test_categories_far_apart_in_a_history_are_still_related(spark):
+    explorer = [visit(step, user=1, click=100 - step) for step in range(30)]
+    crowd = [visit(user=user, click=500) for user in (3, 4, 5)]
+    history = user_interests(frame(spark, "user_visits", [*explorer, *crowd, visit(user=2, click=100)]))
+    recommended = rows_of(Recommender(history, length=30).by_affinity().where("user_id = 2"))
+    assert [category for *_, category in recommended] == [*range(99, 70, -1), 500]
+
+
 def test_recommendations_are_new_and_beat_popularity(spark, large_tables, capsys):
     statement = f"""
         SELECT user_id, category_id, min(ts) < '{SPLIT_DATE}' AS known FROM {sql.touches(sql.TIMED)}
@@ -141,6 +155,11 @@ def test_users_with_one_taste_share_a_segment_however_much_they_click(spark):
     assert members == [(1, 1, 2, 0.0), (2, 40, 2, 0.0), (3, 1, 1, 0.0), (4, 2, 1, 0.0)]
 
 
+def test_segments_that_do_not_settle_are_an_error(spark):
+    with pytest.raises(RuntimeError, match="did not settle in 1 passes"):
+        segment_users(frame(spark, "user_visits", [visit(click=1)]), settled_share=1.1, max_passes=1)
+
+
 def test_the_forecast_follows_the_daily_peak_and_is_blind_to_what_it_forecasts(spark):
     noon, day = 12 * 3600, 86_400
     past = [visit(noon - day, click=1)] * 48 + [visit(-2 * day, click=2), visit(-1, click=3, action_time="late")]
@@ -179,23 +198,39 @@ def test_products_of_one_aisle_are_neighbours_and_few_true_ones_are_missed(spark
         for session in range(800)
         for step in range(8)
     ]
-    vectors = materialize(learn_vectors(frame(spark, "user_visits", [*rows, visit(0, "alone", click_product_id=7)])))
+    rows.append(visit(0, "alone", click_product_id=7))
+    vectors = materialize(learn_vectors(frame(spark, "user_visits", rows)))
     ids, matrix = map(np.array, zip(*rows_of(vectors)))
     cosines = matrix @ matrix.T - 3 * np.eye(len(ids))
     true_pairs = {(ids[row], ids[other]) for row in range(len(ids)) for other in np.argsort(-cosines[row])[:10]}
 
-    found = rows_of(nearest_products(vectors, block_rows=64))
+    found = rows_of(nearest_products(vectors, orderings=2, block_rows=32))
     assert [row[:2] for row in found] == [(product, rank) for product in ids for rank in range(1, 11)]
-    assert np.mean([(product, other) in true_pairs for product, _, other, _ in found]) >= 0.95
+    assert np.mean([(product, other) in true_pairs for product, _, other, _ in found]) >= 0.99
     assert np.mean([product // 100 == other // 100 for product, _, other, _ in found]) >= 0.95
 
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        laid_out_anew = learn_vectors(frame(spark, "user_visits", rows[::-1]).repartition(5))
+        assert rows_of(nearest_products(laid_out_anew, orderings=2, block_rows=32)) == found
+
+
+def test_recall_of_similar_products_holds_on_the_largest_catalogue(spark, large_tables):
+    vectors = materialize(learn_vectors(load_table(spark, large_tables, "user_visits")))
+    ids, matrix = map(np.array, zip(*rows_of(vectors)))
+    sampled = np.flatnonzero(ids % 40 == 0)
+    tenth_best = dict(zip(ids[sampled], np.partition(matrix[sampled] @ matrix.T, -11, axis=1)[:, -11].clip(max=1)))
+    found = rows_of(nearest_products(vectors).where("product_id % 40 = 0"))
+    assert len(found) == 10 * len(sampled)
+    assert np.mean([similarity >= tenth_best[product] for product, _, _, similarity in found]) >= 0.97
+
 
-def test_planted_topics_are_recovered(spark):
+@pytest.mark.parametrize(("count", "vocabulary"), [(90, 25), (900, 25), (900, 400)])
+def test_planted_topics_are_recovered_and_every_message_with_a_word_gets_one(spark, count, vocabulary):
     chance = random.Random(5)
     # Made-up messages: a word that all share, and eight from the vocabulary of one of three subjects.
-    texts = ["The " + " ".join(f"s{n % 3}w{chance.randrange(120)}," for _ in range(8)) for n in range(900)]
-    texts += [None, "", "the ?"]
+    texts = ["The " + " ".join(f"s{n % 3}w{chance.randrange(vocabulary)}," for _ in range(8)) for n in range(count)]
+    texts += [None, "?", "the ?", "unheard"]
     messages = frame(spark, "text_messages", [message(n, 0, text) for n, text in enumerate(texts)])
-    *assigned, no_text, empty, common = rows_of(assign_topics(messages, topics=3))
-    assert {row[1:] for row in (no_text, empty, common)} == {(None, None, None)}
+    *assigned, no_text, no_word, common, rare = rows_of(assign_topics(messages, topics=3))
+    assert no_text[1:] == no_word[1:] == (None, None, None) and None not in common + rare
     assert np.mean([words.count(f"s{n % 3}w") >= 9 for n, _, _, words in assigned]) >= 0.95
