@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from shoptide.functions.text import split_pieces
 
 DELIMITER = "|"
+# The delimiter with any spaces around it, as a regular expression.
+PADDED_BAR = " *[|] *"
 
 # Field names of a category report line, in order, with the columns that they hold.
 CATEGORY_FIELDS = {

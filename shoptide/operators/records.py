@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.functions.evaluation import fields_once
+from shoptide.functions.evaluation import fields_once, once
 from shoptide.functions.numbers import parse_integer
 from shoptide.functions.packed import CATEGORY_FIELDS, DELIMITER, field_value, has_field, with_field
 from shoptide.operators.touches import summed_counts
@@ -34,6 +34,36 @@ def set_field(records: DataFrame, name: str, value: Column | str, delimiter: str
     ).drop("record")
 
 
+def field_inventory(records: DataFrame, delimiter_pattern: str) -> DataFrame:
+    """Count for each field name its segments, the records with any, those with a value, and those with an integer.
+
+    Records are split at a regular expression. As in ``unpack``, a name's first well-formed value in a record counts.
+    That is settled within the row, so only the counts are shuffled.
+    """
+
+    def described(segment: Column, place: Column) -> Column:
+        value = F.nullif(F.regexp_extract(segment, r"\A[^=]*+=([^=]++)=*+\z", 1), F.lit(""))
+        name = F.substring_index(segment, "=", 1).alias("name")
+        return F.struct(name, value.isNull().alias("lacks_value"), place.alias("place"), value.alias("value"))
+
+    def judged(segment: Column, place: Column) -> Column:
+        wins = ~F.get("segments", place - 1)["name"].eqNullSafe(segment["name"])
+        return F.struct(segment["name"], wins, F.when(wins, segment["value"]))
+
+    segments = F.sort_array(F.transform(F.array_remove(F.split("record", delimiter_pattern), ""), described))
+    return (
+        records.select(once(segments).alias("segments"))
+        .select(F.inline(F.transform("segments", judged)).alias("field_name", "wins", "value"))
+        .groupBy("field_name")
+        .agg(
+            F.count("*").alias("segment_count"),
+            F.count_if("wins").alias("record_count"),
+            F.count("value").alias("value_count"),
+            F.count(parse_integer(F.col("value"))).alias("integer_count"),
+        )
+    )
+
+
 def is_complete_report() -> Column:
     """Tell whether an unpacked category record has all four numbers."""
     return ~F.array_contains(F.array(*[F.col(column).isNull() for column in CATEGORY_FIELDS.values()]), True)

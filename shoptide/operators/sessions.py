@@ -5,9 +5,11 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptide.functions.times import HOUR, MINUTE, floor_to, format_hour, format_second
+from shoptide.functions.text import is_populated
+from shoptide.functions.times import HOUR, MINUTE, floor_to, format_hour, format_second, parse_time
 from shoptide.operators.cohorts import AgeRange, cohort
-from shoptide.operators.skew import lookup_join
+from shoptide.operators.skew import lookup_join, materialize_measured
+from shoptide.operators.timeline import with_closest, with_running_sum
 from shoptide.operators.visits import clicked, has_list_id, in_sessions, of_known_users, session_or_null, timed
 from shoptide.workspace import materialize
 
@@ -136,6 +138,60 @@ def visits_by_gap(visits: DataFrame, max_pause: int = 30 * MINUTE) -> DataFrame:
     )
 
 
+def concurrency_by_minute(visits: DataFrame, timeout: int = 30 * MINUTE) -> DataFrame:
+    """Give each minute with open sessions its highest number of them and their sum over its sixty seconds.
+
+    A session is open for ``timeout`` seconds from each of its actions. Actions are reduced to slots of that length,
+    slots to the seconds at which a session opens and closes, and those to one change per second for the whole shop.
+    Only the seconds soon after a change are ever listed, however far apart the actions lie.
+    """
+    slots = in_sessions(visits).groupBy("session_id", floor_to(F.col("second"), timeout)).agg(*_extent())
+    taken_over_at = F.lead("first").over(Window.partitionBy("session_id").orderBy("first"))
+    stays = slots.select("first", F.least(F.col("last") + timeout, taken_over_at).alias("end"))
+    edges = stays.select(F.stack(F.lit(2), "first", F.lit(1), "end", F.lit(-1)).alias("second", "change"))
+    changes = edges.groupBy("second").agg(F.sum("change").alias("change"))
+
+    # No stay is as long as two timeouts, so an open second is never further than that from a change.
+    minute = floor_to(F.col("second"), MINUTE)
+    minutes = materialize(changes.groupBy(minute.alias("minute")).agg(F.collect_list(F.struct("*")).alias("changes")))
+    in_reach = F.explode(F.sequence("minute", F.col("minute") + 2 * timeout + MINUTE, F.lit(MINUTE))).alias("minute")
+    each_second = F.explode(F.sequence("minute", F.col("minute") + MINUTE - 1)).alias("second")
+    readings = minutes.select(in_reach).distinct().select(each_second, F.lit(0), F.lit(True))
+    timeline = readings.union(minutes.select(F.inline("changes"), F.lit(False))).toDF("second", "change", "read")
+    return (
+        with_running_sum(timeline, [], "second", "change", HOUR, "load")
+        .where(F.col("read") & (F.col("load") > 0))
+        .groupBy(F.timestamp_seconds(minute).alias("minute_start"))
+        .agg(F.max("load").alias("peak_sessions"), F.sum("load").alias("session_seconds"))
+    )
+
+
+def with_resolved_users(visits: DataFrame) -> DataFrame:
+    """Add ``resolved_user_id``, and as ``resolution`` where it came from, so that guest actions find their user.
+
+    A row's own user is ``logged``. Any other row takes the user that its session last had at or before its time
+    (``earlier``), or else the session's first (``later``). Of several users in one second the smallest counts. A row
+    without session, readable time or any user in its session stays a ``guest``.
+
+    Only the rows without a user are shuffled whole. Sessions are searched on one narrow row per second.
+    """
+    moments = materialize(in_sessions(visits).groupBy("session_id", "second").agg(F.min("user_id").alias("known")))
+    logins = moments.where(F.col("known").isNotNull()).groupBy("session_id")
+    firsts, size = materialize_measured(logins.agg(F.min_by("known", "second").alias("later")))
+    with_a_user = lookup_join(moments, firsts, ["session_id"], lookup_bytes=size)
+    traced = with_closest(with_a_user, ["session_id"], "known", "last")
+    answers = traced.select("session_id", "second", F.coalesce("known", "last").alias("earlier"), "later")
+
+    guests = visits.where(F.col("user_id").isNull())
+    has_place = is_populated(F.col("session_id")) & parse_time(F.col("action_time")).isNotNull()
+    placed = lookup_join(in_sessions(guests), materialize(answers), ["session_id", "second"], "left")
+    how = F.when(F.col("earlier").isNotNull(), "earlier").when(F.col("later").isNotNull(), "later").otherwise("guest")
+    others = visits.where(F.col("user_id").isNotNull() | ~has_place)
+    return placed.select(
+        *visits.columns, F.coalesce("earlier", "later").alias("resolved_user_id"), how.alias("resolution")
+    ).union(others.select("*", "user_id", F.when(F.col("user_id").isNotNull(), "logged").otherwise("guest")))
+
+
 def _extent() -> list[Column]:
     return [F.min("second").alias("first"), F.max("second").alias("last"), F.count("*").alias("actions")]
 

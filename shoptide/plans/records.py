@@ -4,11 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptide.functions.packed import CATEGORY_FIELDS, DELIMITER
+from shoptide.functions.packed import CATEGORY_FIELDS, DELIMITER, PADDED_BAR
 from shoptide.jobs.archive_ranking import rank_archive
 from shoptide.jobs.category_export import export_counts, read_exports
 from shoptide.operators.categories import with_record
-from shoptide.operators.records import set_field, unpack
+from shoptide.operators.records import field_inventory, set_field, unpack
 from shoptide.operators.touches import count_touches
 from shoptide.plans import sql_terms as sql
 from shoptide.sinks.tables import write_table
@@ -44,6 +44,25 @@ STAMP_RUN_DATE_SQL = f"""
     SELECT run_date, category_id, {sql.RECORD} AS record FROM {sql.category_counts("covered", "run_date")}"""
 
 
+def packed_field_inventory(spark: SparkSession, data_dir: str, delimiter_pattern: str = PADDED_BAR) -> DataFrame:
+    """Discover which fields the archived records hold, and how often each has a usable value."""
+    return field_inventory(load_table(spark, data_dir, "packed_records"), delimiter_pattern)
+
+
+PACKED_FIELD_INVENTORY_SQL = f"""
+    WITH segments AS (
+        SELECT record_id, unnest(pieces) AS segment, generate_subscripts(pieces, 1) AS place
+        FROM (SELECT record_id, regexp_split_to_array(record, '{PADDED_BAR}') AS pieces FROM packed_records)
+    ), fields AS (
+        SELECT split_part(segment, '=', 1) AS field_name, count(*) AS segments,
+               first(split_part(segment, '=', 2) ORDER BY place) FILTER (len({sql.pieces("segment", "=")}) = 2) AS value
+        FROM segments WHERE segment <> '' GROUP BY record_id, field_name
+    )
+    SELECT field_name, sum(segments)::BIGINT AS segment_count, count(*) AS record_count,
+           count(value) AS value_count, count({sql.integer("value")}) AS integer_count
+    FROM fields GROUP BY field_name"""
+
+
 def extract_packed_fields(
     spark: SparkSession, data_dir: str, fields: Mapping[str, str] = CATEGORY_FIELDS, delimiter: str = DELIMITER
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptide.jobs.guest_stitching import write_stitched_log
 from shoptide.operators import sessions
 from shoptide.operators.cohorts import AgeRange
 from shoptide.operators.search import attribute_clicks
@@ -79,6 +80,45 @@ SESSIONIZE_BY_GAP_SQL = f"""
     FROM numbered GROUP BY ALL"""
 
 
+def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show minute by minute how many sessions were open at once, to size the shop for its peak load."""
+    return sessions.concurrency_by_minute(load_table(spark, data_dir, "user_visits"))
+
+
+CONCURRENT_SESSIONS_SQL = f"""
+    WITH stays AS (
+        SELECT second, least(second + 1800, lead(second) OVER (PARTITION BY session_id ORDER BY second)) AS stop
+        FROM (SELECT DISTINCT session_id, epoch(ts)::BIGINT AS second FROM {sql.IN_SESSIONS})
+    ), loads AS (
+        SELECT moment, count(*) AS sessions FROM (SELECT unnest(range(second, stop)) AS moment FROM stays) GROUP BY ALL
+    )
+    SELECT date_trunc('minute', make_timestamp(moment * 1000000)) AS minute_start,
+           max(sessions) AS peak_sessions, sum(sessions)::BIGINT AS session_seconds
+    FROM loads GROUP BY ALL"""
+
+
+def stitch_guest_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the actions that were logged without a user the user of their session, and store the completed log."""
+    stitched = write_stitched_log(load_table(spark, data_dir, "user_visits"), run_folder(spark, "stitched_visits"))
+    columns = ("session_id", "action_time", "logged_user_id AS user_id", "user_id AS resolved_user_id", "resolution")
+    return stitched.selectExpr(*columns)
+
+
+STITCH_GUEST_ACTIONS_SQL = f"""
+    WITH logins AS (
+        SELECT session_id, ts, min(user_id) AS known FROM {sql.IN_SESSIONS} WHERE user_id IS NOT NULL GROUP BY ALL
+    ), answers AS (
+        SELECT m.session_id, m.action_time, e.known AS earlier, l.known AS later
+        FROM (SELECT DISTINCT session_id, action_time, ts FROM {sql.IN_SESSIONS}) m
+        ASOF LEFT JOIN logins e ON m.session_id = e.session_id AND m.ts >= e.ts
+        ASOF LEFT JOIN logins l ON m.session_id = l.session_id AND m.ts < l.ts
+    )
+    SELECT session_id, action_time, user_id, coalesce(user_id, earlier, later) AS resolved_user_id,
+           CASE WHEN user_id IS NOT NULL THEN 'logged' WHEN earlier IS NOT NULL THEN 'earlier'
+                WHEN later IS NOT NULL THEN 'later' ELSE 'guest' END AS resolution
+    FROM user_visits LEFT JOIN answers USING (session_id, action_time)"""
+
+
 def search_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each click to the search before it, and report per keyword how much it led to and where."""
     return attribute_clicks(load_table(spark, data_dir, "user_visits"))

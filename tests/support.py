@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptide.session import LOCAL_DISK_STREAM_SETTINGS, build_session
 from shoptide.sources.schemas import TABLES, VISITS
@@ -133,10 +134,12 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """Compare names, types and rows."""
+    """Compare names, types and rows. Times are compared as numbers, since some lie beyond Python's calendar."""
     with database(data_dir) as connection:
         expected = connection.sql(statement)
         types = [str(data_type).lower() for data_type in expected.types]
         layout = [(name, SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
         assert result.dtypes == layout, f"got {result.dtypes}, expected {layout}"
-        assert_same_rows(rows_of(result), expected.fetchall())
+        times = {name: F.unix_micros(name) for name, kind in layout if kind == "timestamp"}
+        columns = [f'epoch_us("{name}")' if name in times else f'"{name}"' for name in expected.columns]
+        assert_same_rows(rows_of(result.withColumns(times)), expected.select(", ".join(columns)).fetchall())
