@@ -17,14 +17,15 @@ from shoptide.cli.options import (
     switch,
     utc_time,
 )
-from shoptide.functions.packed import DELIMITER
+from shoptide.functions.packed import DELIMITER, PADDED_BAR
 from shoptide.functions.times import instant
-from shoptide.jobs import category_export, category_report, order_load, visit_load
+from shoptide.jobs import category_export, category_report, guest_stitching, order_load, visit_load
 from shoptide.jobs.daily_counts import DailyCounts
 from shoptide.operators import orders, records
 from shoptide.operators.cohorts import AgeRange, actions_of_cohort
 from shoptide.operators.visits import arrivals_between, in_date_range
 from shoptide.plans.catalog import reports
+from shoptide.sinks import live_table
 from shoptide.sinks.console import print_rows
 from shoptide.sinks.tables import write_table
 from shoptide.sources.schemas import MESSAGES, ORDERS, PACKED_RECORDS, USERS, VISITS
@@ -33,6 +34,7 @@ from shoptide.sources.tables import open_table
 commands = Commands()
 
 VISITS_TABLE = optional("--visits", "catalog table of the visit log", "user_visits")
+RECORDS_TABLE = optional("--records", "catalog table of the packed records", "packed_records")
 FIRST_DATE = required("--first-date", "first date to cover, yyyy-MM-dd", type=iso_date)
 LAST_DATE = required("--last-date", "last date to cover, yyyy-MM-dd", type=iso_date)
 
@@ -124,7 +126,7 @@ def export_counts(spark: SparkSession, args: Namespace) -> None:
 
 
 @commands.declare(
-    optional("--records", "catalog table of the packed records", "packed_records"),
+    RECORDS_TABLE,
     required("--field", "name of the field to set"),
     required("--value", "its new value"),
     optional("--delimiter", "text between fields", DELIMITER),
@@ -136,6 +138,26 @@ def set_field(spark: SparkSession, args: Namespace) -> None:
     write_table(records.set_field(archive, args.field, args.value, args.delimiter), args.output)
 
 
+@commands.declare(RECORDS_TABLE, optional("--delimiter", "regular expression between fields", PADDED_BAR), OUTPUT)
+def list_fields(spark: SparkSession, args: Namespace) -> None:
+    """Count the fields that an archive of packed records holds."""
+    archive = open_table(spark, args.records, PACKED_RECORDS)
+    write_table(records.field_inventory(archive, args.delimiter), args.output)
+
+
+@commands.declare(VISITS_TABLE, OUTPUT)
+def stitch_guests(spark: SparkSession, args: Namespace) -> None:
+    """Write the visit log with the users of their sessions filled in for guests."""
+    guest_stitching.write_stitched_log(open_table(spark, args.visits, VISITS), args.output)
+
+
+@commands.declare(required("--table", "folder of a table that a stream updates in place"))
+def superseded_parts(spark: SparkSession, args: Namespace) -> None:
+    """List the parts of a live table that can be deleted, one path per line."""
+    for path in live_table.superseded_parts(spark, args.table):
+        print(path)
+
+
 @commands.declare(optional("--orders", "catalog table of the orders", "order_events"), TOPIC)
 def publish_orders(spark: SparkSession, args: Namespace) -> None:
     """Publish a table of orders to a topic as keyed JSON messages."""

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptide.operators.cohorts import AgeRange
 from shoptide.sinks.hash_store import HashStore, RedisHashStore, folder_hash_store
-from shoptide.sources.topics import FolderTopic, KafkaTopic, Topic, socket_lines, text_file_lines
+from shoptide.sources.schemas import VISITS
+from shoptide.sources.topics import FolderTopic, KafkaTopic, Topic, folder_stream, socket_lines, text_file_lines
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 Option = tuple[str, dict[str, Any]]
@@ -60,20 +61,26 @@ def utc_time(text: str) -> str:
 
 
 def topic_at(address: str) -> Topic:
-    """Read ``kafka://host:port[,host:port]/topic[?option=value]``, or else the path of a folder."""
+    """Read ``kafka://host:port[,host:port]/topic[?option=value]``, or else ``folder[?option=value]``."""
     parts = urlsplit(address)
     name = parts.path.rstrip("/").rpartition("/")[2]
     if parts.scheme == "kafka":
         return KafkaTopic(name, parts.netloc, dict(parse_qsl(parts.query)))
-    return FolderTopic(name, address)
+    return FolderTopic(name, address.partition("?")[0], **_numbers(parts.query))
 
 
 def lines_at(spark: SparkSession, address: str) -> DataFrame:
-    """Stream from ``socket://host:port``, or else from a folder of text files."""
+    """Stream from ``socket://host:port``, or else from the text files in ``folder[?files_per_batch=n]``."""
     parts = urlsplit(address)
     if parts.scheme == "socket":
         return socket_lines(spark, parts.hostname, parts.port)
-    return text_file_lines(spark, address)
+    return text_file_lines(spark, address.partition("?")[0], **_numbers(parts.query))
+
+
+def visits_at(spark: SparkSession, address: str) -> DataFrame:
+    """Stream visits from the Parquet files in ``folder[?files_per_batch=n]``."""
+    path, _, options = address.partition("?")
+    return folder_stream(spark, path, VISITS, **_numbers(options))
 
 
 def store_at(spark: SparkSession, address: str) -> HashStore:
@@ -83,6 +90,10 @@ def store_at(spark: SparkSession, address: str) -> HashStore:
     return folder_hash_store(spark, address)
 
 
+def _numbers(options: str) -> dict[str, int]:
+    return {name: int(value) for name, value in parse_qsl(options)}
+
+
 TOPIC = required("--topic", "kafka://host:port/name, or a folder", type=topic_at)
 USERS_TABLE = optional("--users", "catalog table of the users", "user_info")
 AGES = optional(

@@ -20,14 +20,14 @@ from shoptide.cli.options import (
     store_at,
     switch,
     topic_at,
+    visits_at,
 )
 from shoptide.functions.text import STOP_TOKENS
 from shoptide.operators.cohorts import AgeRange
-from shoptide.sources.schemas import USERS, VISITS
+from shoptide.sources.schemas import USERS
 from shoptide.sources.tables import open_table
-from shoptide.sources.topics import folder_stream
 from shoptide.streaming import categories, deduplication, sessions, turnover, users, words
-from shoptide.streaming.archive import start_archive, subscribe_all
+from shoptide.streaming.archive import start_archive, start_line_archive, subscribe_all
 from shoptide.streaming.runtime import StreamJob, StreamSettings
 
 commands = Commands()
@@ -86,6 +86,12 @@ def archive(spark: SparkSession, args: Namespace) -> None:
     _run(args, start_archive, subscribe_all(spark, args.topics, args.start, args.checkpoint), args.output)
 
 
+@commands.declare(LINES, OUTPUT, *pacing(5))
+def archive_lines(spark: SparkSession, args: Namespace) -> None:
+    """Land every line of a line stream exactly once in a table."""
+    _run(args, start_line_archive, lines_at(spark, args.lines), args.output)
+
+
 @commands.declare(LINES, OUTPUT, *pacing(5))
 def interval_words(spark: SparkSession, args: Namespace) -> None:
     """Count the words of a line stream within each interval."""
@@ -181,4 +187,4 @@ def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _visits(spark: SparkSession, args: Namespace) -> DataFrame:
-    return folder_stream(spark, args.visits, VISITS)
+    return visits_at(spark, args.visits)

@@ -33,6 +33,20 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._hadoop_path(self.path))
 
+    def data_files(self) -> list[str]:
+        """List the entries that Spark's readers would read, in name order."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
+    def take_in(self, path: str, name: str, modified_millis: int | None = None) -> None:
+        """Move a finished file of the same file system here, if need be with another modification time."""
+        source = self._hadoop_path(path)
+        if modified_millis is not None:
+            self._file_system.setTimes(source, modified_millis, -1)
+            if self._file_system.getFileStatus(source).getModificationTime() != modified_millis:
+                raise OSError(f"the file system of {path} can't set modification times")
+        if not self._file_system.rename(source, self._hadoop_path(self.child(name))):
+            raise OSError(f"could not move {path} to {self.child(name)}")
+
 
 class PartFolder(Folder):
     """A folder of Parquet parts, each of which counts only once it has been written in full."""

@@ -1,5 +1,7 @@
 """The streaming order jobs, replayed over the retained messages."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptide.functions.numbers import format_amount
@@ -41,14 +43,12 @@ def stream_turnover_resume(spark: SparkSession, data_dir: str, restart_time: str
     """Stop the turnover job and start it again from its checkpoint, recording the totals after each run."""
     folder = run_folder(spark, "turnover_resume")
     table = turnover.totals_table(spark, f"{folder}/totals")
-    backfill = Replay({"orders": _order_values(spark, data_dir)}, folder)
+    backfill = Replay({"orders": _order_values(spark, data_dir)}, folder, cuts=[instant(restart_time)])
 
     def start(settings: StreamSettings) -> StreamJob:
         return turnover.start_running_turnover(backfill.stream("orders"), settings, [table.replace])
 
-    restart = instant(restart_time)
-    for run_no, (since, until) in enumerate([(None, restart), (restart, None)], start=1):
-        backfill.run_period(start, since, until)
+    for run_no in backfill.run_by_period(start):
         replace_partition(table.read(), f"{folder}/runs", "run_no", run_no)
     return read_table(spark, f"{folder}/runs", f"run_no int, {turnover.TOTALS_SCHEMA}")
 
@@ -59,6 +59,19 @@ STREAM_TURNOVER_RESUME_SQL = f"""
     UNION ALL SELECT 2, province_id, {sql.TOTALS} FROM {sql.SENT_ORDERS} GROUP BY province_id"""
 
 
+def stream_paced_catch_up(spark: SparkSession, data_dir: str, messages_per_batch: int = 10_000) -> DataFrame:
+    """Work off a backlog of orders in batches of limited size, publishing turnover and noting what each one took."""
+    folder = run_folder(spark, "paced_catch_up")
+    topic = FolderTopic("orders", f"{folder}/orders", messages_per_batch, math.ceil(messages_per_batch / 4))
+    topic.restore(load_table(spark, data_dir, "order_messages"))
+
+    settings, journal = StreamSettings(f"{folder}/checkpoint"), f"{folder}/journal"
+    publishers = [turnover.hash_publisher(folder_hash_store(spark, f"{folder}/hashes"))]
+    backlog = topic.subscribe(spark, "earliest", settings.checkpoint)
+    turnover.start_running_turnover(backlog, settings, publishers, journal=journal).wait()
+    return turnover.read_journal(spark, journal)
+
+
 def turnover_hash_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish running totals into hashes that already hold data, overwriting and adding but never deleting."""
     folder = run_folder(spark, "turnover_hash")

@@ -1,4 +1,4 @@
-"""The streaming word counts, replayed over the retained lines and messages."""
+"""The streaming text jobs, replayed over the retained lines and messages."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,6 +6,7 @@ from shoptide.functions.text import STOP_TOKENS
 from shoptide.plans import sql_terms as sql
 from shoptide.sources.tables import load_table
 from shoptide.streaming import words
+from shoptide.streaming.archive import read_line_archive, start_line_archive
 from shoptide.streaming.replay import replay
 from shoptide.workspace import run_folder
 
@@ -81,5 +82,16 @@ def stream_approx_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def stream_line_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read plain text files as they arrive, and land every line of them exactly once in a table."""
+    folder = run_folder(spark, "line_archive")
+    replay(load_table(spark, data_dir, "text_lines"), folder, start_line_archive, f"{folder}/archive", as_text=True)
+    return read_line_archive(spark, f"{folder}/archive").select("line_text")
+
+
+STREAM_LINE_ARCHIVE_SQL = r"""
+    SELECT unnest(regexp_split_to_array(line_text || chr(10), '\r\n|\r|\n')[:-2]) AS line_text FROM text_lines"""
+
+
 def _message_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "text_messages").select("received_at", "msg_value")

@@ -46,6 +46,7 @@ class LiveTable:
         combine: Callable[[DataFrame], DataFrame] | None = None,
         fan_in: int = 8,
     ) -> None:
+        self.path = path
         self._spark = spark
         self._folder = PartFolder(spark, path)
         self._stored_schema = f"{schema}, {_WRITE_NO} bigint"
@@ -55,18 +56,18 @@ class LiveTable:
         self._fan_in = fan_in
 
     def read(self) -> DataFrame:
-        parts = self._current_parts()
+        parts = _current_parts(self._folder)
         stored = self._read_parts(self._spark, parts)
         return (self._combine(stored) if len(parts) > 1 else stored).select(*self._columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
-        parts = self._current_parts()
+        parts = _current_parts(self._folder)
         self._write(rows, _Part(1, _next_write_no(parts)), parts)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or overwrite by key. ``rows`` hold each key at most once."""
-        parts = self._current_parts()
+        parts = _current_parts(self._folder)
         write_no, reach = _next_write_no(parts), 1
         while write_no % (reach * self._fan_in) == 0:
             reach *= self._fan_in
@@ -80,16 +81,6 @@ class LiveTable:
         values = [F.max_by(name, _WRITE_NO).alias(name) for name in self._columns if name not in self._key]
         return stored.groupBy(*self._key).agg(*values)
 
-    def _current_parts(self) -> list[_Part]:
-        """List, oldest first, the complete parts that no later one has absorbed."""
-        matches = filter(None, map(_PART_NAME.fullmatch, self._folder.names()))
-        stored = [_Part(int(match[1]), int(match[2])) for match in matches]
-        current: list[_Part] = []
-        for part in sorted(stored, key=lambda part: -part.last):
-            if (not current or part.last < current[0].first) and self._folder.is_complete(part.name):
-                current.insert(0, part)
-        return current
-
     def _read_parts(self, spark: SparkSession, parts: list[_Part]) -> DataFrame:
         return spark.read.schema(self._stored_schema).parquet(*[self._folder.child(part.name) for part in parts])
 
@@ -102,5 +93,31 @@ class LiveTable:
         self._folder.discard_own_parts(keep=[kept.name for kept in (*previous, part)])
 
 
+def superseded_parts(spark: SparkSession, path: str) -> list[str]:
+    """List the parts of a live table that later ones have absorbed, and that no new reader will open.
+
+    A writer removes only what it wrote itself, so each restart leaves a few. They are safe to delete once the
+    readers that are at work now have finished.
+    """
+    folder = PartFolder(spark, path)
+    current = _current_parts(folder)
+    older = [part for part in _stored_parts(folder) if part.last < _next_write_no(current)]
+    return [folder.child(part.name) for part in older if part not in current]
+
+
+def _stored_parts(folder: PartFolder) -> list[_Part]:
+    matches = filter(None, map(_PART_NAME.fullmatch, folder.names()))
+    return [_Part(int(match[1]), int(match[2])) for match in matches]
+
+
+def _current_parts(folder: PartFolder) -> list[_Part]:
+    """List, oldest first, the complete parts that no later one has absorbed."""
+    current: list[_Part] = []
+    for part in sorted(_stored_parts(folder), key=lambda part: -part.last):
+        if (not current or part.last < current[0].first) and folder.is_complete(part.name):
+            current.insert(0, part)
+    return current
+
+
 def _next_write_no(parts: list[_Part]) -> int:
     return parts[-1].last + 1 if parts else 1

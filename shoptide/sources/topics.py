@@ -1,14 +1,17 @@
 """Streaming inputs. Every topic yields the message layout, so a job doesn't care which kind it reads."""
 
+import re
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol, get_args
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shoptide.folders import Folder, PartFolder
-from shoptide.sources.schemas import MESSAGES, Layout, ddl
+from shoptide.sources.schemas import MESSAGES, InputError, Layout, ddl
 from shoptide.sources.tables import read_table
 
 StartPosition = Literal["latest", "earliest"]
@@ -51,13 +54,24 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder of Parquet files in the message layout that serves as a topic."""
+    """A folder of Parquet files in the message layout that serves as a topic.
+
+    Its writers put at most ``segment_messages`` in a file. A batch then takes whole files, oldest first, and as many
+    as can't exceed ``max_messages_per_batch``. The other files wait for later batches; none is skipped.
+    """
 
     name: str
     path: str
+    max_messages_per_batch: int | None = None
+    segment_messages: int = 1_000_000
+
+    def __post_init__(self) -> None:
+        if self.max_messages_per_batch is not None and self.max_messages_per_batch < self.segment_messages:
+            raise ValueError(f"a batch must have room for one segment of {self.segment_messages} messages")
 
     def subscribe(self, spark: SparkSession, start: StartPosition, checkpoint: str) -> DataFrame:
-        messages = folder_stream(spark, self.path, MESSAGES)
+        files_per_batch = self.max_messages_per_batch and self.max_messages_per_batch // self.segment_messages
+        messages = folder_stream(spark, self.path, MESSAGES, files_per_batch)
         if _checked(start) == "earliest":
             return messages
         written_at = F.unix_micros("_metadata.file_modification_time")
@@ -72,12 +86,30 @@ class FolderTopic:
         last_id = self.read(messages.sparkSession).agg(F.max("msg_id")).first()[0] or 0
         message_id = F.monotonically_increasing_id() + (last_id + 1)
         stamped = messages.withColumns({"msg_id": message_id, "received_at": F.current_timestamp()})
-        stamped.select(*MESSAGES).write.mode("append").parquet(self.path)
+        self._segments(stamped).mode("append").parquet(self.path)
+
+    def restore(self, retained: DataFrame) -> None:
+        """Fill a new topic with retained messages, unchanged, so that batches take them in order of arrival.
+
+        Spark orders files by modification time alone, so the file system must allow setting that.
+        """
+        spark = retained.sparkSession
+        folder, staged = Folder(spark, self.path), Folder(spark, f"{self.path}/_restoring")
+        if folder.names():
+            raise InputError(f"{self.path} is in use; messages can only be restored to a new topic")
+        self._segments(retained.orderBy("received_at", "msg_id")).parquet(staged.path)
+        segments = sorted(staged.data_files(), key=lambda name: [int(number) for number in re.findall("[0-9]+", name)])
+        first_millis = time.time_ns() // 1_000_000 - len(segments)
+        for turn, name in enumerate(segments):
+            folder.take_in(staged.child(name), name, first_millis + turn)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Read all messages that the topic holds."""
         return read_table(spark, self.path, ddl(MESSAGES))
 
+    def _segments(self, messages: DataFrame) -> DataFrameWriter:
+        return messages.select(*MESSAGES).write.option("maxRecordsPerFile", self.segment_messages)
+
 
 def kafka_messages(records: DataFrame) -> DataFrame:
     """Turn the connector's rows into messages. Partition and offset together make the id."""
@@ -90,15 +122,20 @@ def kafka_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def folder_stream(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, which is created if nothing has arrived yet."""
-    Folder(spark, path).create()
-    return spark.readStream.schema(ddl(layout)).parquet(path)
+def folder_stream(spark: SparkSession, path: str, layout: Layout, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files that arrive in a folder, which is created if nothing has arrived yet.
+
+    A batch takes the oldest ``files_per_batch`` of the new files, or all. The others wait for the next batches.
+    """
+    return _folder_reader(spark, path, files_per_batch).schema(ddl(layout)).parquet(path)
+
 
+def text_file_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the lines of the UTF-8 files that arrive in a folder, timed by their file and paced as ``folder_stream``.
 
-def text_file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Stream the lines of the text files that arrive in a folder, timed by their file."""
-    return spark.readStream.text(path).select(
+    A line ends at a line feed, a carriage return or both. A byte order mark that opens a file is not part of it.
+    """
+    return _folder_reader(spark, path, files_per_batch).text(path).select(
         F.col("_metadata.file_modification_time").alias("received_at"), F.col("value").alias("line_text")
     )
 
@@ -109,6 +146,11 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     return lines.select(F.col("timestamp").alias("received_at"), F.col("value").alias("line_text"))
 
 
+def _folder_reader(spark: SparkSession, path: str, files_per_batch: int | None) -> DataStreamReader:
+    Folder(spark, path).create()
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+
+
 def _checked(start: StartPosition) -> StartPosition:
     if start not in get_args(StartPosition):
         raise ValueError(f"start position must be 'latest' or 'earliest', not {start!r}")

@@ -1,4 +1,4 @@
-"""An archive of raw messages, for later replay."""
+"""Archives of raw messages and lines, for later replay."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -28,9 +28,19 @@ def subscribe_all(spark: SparkSession, topics: Sequence[Topic], start: StartPosi
 def start_archive(messages: DataFrame, settings: StreamSettings, output: str) -> StreamJob:
     """Land every message exactly once, partitioned by ``topic`` and ``date_hour``."""
     filed = messages.withColumn("date_hour", format_hour(F.col("received_at")))
-    return StreamJob(start_appending(filed, settings, "archive", output, "topic", "date_hour"))
+    return start_appending(filed, settings, "archive", output, "topic", "date_hour")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read the messages of all finished batches."""
     return read_table(spark, path, f"topic string, date_hour string, {ddl(MESSAGES)}")
+
+
+def start_line_archive(lines: DataFrame, settings: StreamSettings, output: str) -> StreamJob:
+    """Land every line of a line source exactly once, unchanged and with the time at which it was received."""
+    return start_appending(lines, settings, "line_archive", output)
+
+
+def read_line_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Read the lines of all finished batches."""
+    return read_table(spark, path, "received_at timestamp, line_text string")

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.functions.times import format_hour
+from shoptide.functions.times import HOUR, floor_to, format_hour
 from shoptide.operators.categories import leading
-from shoptide.operators.cohorts import AgeRange, cohort, count_by_traits
+from shoptide.operators.cohorts import AgeRange, ListedUsers, cohort
 from shoptide.operators.touches import counts_by_kind, summed_counts, touches
 from shoptide.sinks.live_table import LiveTable
+from shoptide.sinks.tables import replace_partition
 from shoptide.streaming.punctuality import Punctuality
-from shoptide.streaming.runtime import CarryOver, StreamJob, StreamSettings, start_appending, start_batches
+from shoptide.streaming.runtime import CarryOver, StreamJob, StreamSettings, cached, start_batches
 
 _COUNTS_SCHEMA = "category_id bigint, click_count bigint, order_count bigint, pay_count bigint"
 
@@ -34,17 +35,19 @@ def start_leading_categories(
 ) -> StreamJob:
     """Keep the cohort's all-time counts, and replace the published leaders after each batch.
 
-    The users are joined batch by batch, because a stream-static join would send all rows of a busy user
-    to one task once the user table is too large to broadcast.
+    The cohort is read, weighed and measured once per start, so users who join later count from the next start. It is
+    joined batch by batch, because a stream-static join would send all rows of a busy user to one task once the user
+    table is too large to broadcast.
     """
+    members = ListedUsers(cohort(users, ages))
     running = CarryOver(visits.sparkSession, settings, "category_counts", _COUNTS_SCHEMA)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        added = count_by_traits(batch, cohort(users, ages))
+        added = members.count_touches(batch)
         counts = running.added_to(added, batch_id).groupBy("category_id").agg(*summed_counts())
         output.replace(leading(running.leave(counts, batch_id), length))
 
-    return StreamJob(start_batches(touches(visits, "user_id"), settings, "leaders", publish))
+    return start_batches(touches(visits, "user_id"), settings, "leaders", publish, outputs=[output.path])
 
 
 def start_hourly_counts(
@@ -54,13 +57,30 @@ def start_hourly_counts(
     mistimed_output: str,
     punctuality: Punctuality = Punctuality(),
 ) -> StreamJob:
-    """Keep counts per hour of action time, forgetting finished hours. Rows not on time are set aside."""
-    counts = (
-        touches(punctuality.on_time(visits), "action_ts")
-        .withWatermark("action_ts", f"{punctuality.watermark_seconds} seconds")
-        .groupBy(F.window("action_ts", "1 hour"), "category_id")
-        .agg(*counts_by_kind())
-        .withColumn("date_hour", format_hour(F.col("window.start")))
-    )
-    job = StreamJob(start_batches(counts, settings, "hourly_counts", lambda rows, _: output.upsert(rows), "update"))
-    return job.alongside(start_appending, punctuality.mistimed(visits), settings, "mistimed", mistimed_output)
+    """Keep counts per hour of action time, and set aside the rows that aren't on time, from one reading of a batch.
+
+    An hour is finished, and forgotten, once no row that is on time can belong to it any more.
+    """
+    schema = f"hour bigint, {_COUNTS_SCHEMA}, newest bigint, batch_id bigint"
+    open_hours = CarryOver(visits.sparkSession, settings, "open_hours", schema)
+
+    def unfinished(counts: DataFrame, seen: DataFrame) -> DataFrame:
+        horizon = seen.agg(F.max("newest") - punctuality.watermark_seconds).scalar()
+        return counts.where(F.coalesce(F.col("hour") + HOUR > horizon, F.lit(True)))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        added = (
+            touches(punctuality.on_time(batch), "second")
+            .groupBy(floor_to(F.col("second"), HOUR).alias("hour"), "category_id")
+            .agg(*counts_by_kind(), F.max("second").alias("newest"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+        )
+        carried = open_hours.added_to(added.limit(0), batch_id)
+        merged = unfinished(added, seen=carried).unionByName(carried).groupBy("hour", "category_id")
+        latest = [F.max(name).alias(name) for name in ("newest", "batch_id")]
+        with cached(batch), cached(merged.agg(*summed_counts(), *latest)) as counts:
+            replace_partition(punctuality.mistimed(batch), mistimed_output, "batch_id", batch_id)
+            changed = counts.where(F.col("batch_id") == batch_id)
+            output.upsert(changed.withColumn("date_hour", format_hour(F.timestamp_seconds("hour"))))
+            open_hours.leave(unfinished(counts, seen=counts), batch_id)
+
+    return start_batches(visits, settings, "counts_by_hour", count, outputs=[output.path, mistimed_output])

@@ -37,7 +37,8 @@ def start_deduplicated_turnover(messages: DataFrame, settings: StreamSettings, o
         entries = ledger.added_to(_ledger_entries(changes), batch_id)
         output.replace(_totals(ledger.leave(_balances(entries), batch_id)))
 
-    return StreamJob(start_batches(_seen(orders_in(messages)), settings, "order_ids", book, "update", large_state=True))
+    seen = _seen(orders_in(messages))
+    return start_batches(seen, settings, "order_ids", book, "update", large_state=True, outputs=[output.path])
 
 
 def _seen(orders: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Backfills: running a streaming job over retained rows, in the order in which they once arrived."""
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -9,46 +9,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.folders import Folder
-from shoptide.operators.skew import row_bytes
-from shoptide.operators.visits import arrivals_between
 from shoptide.session import LOCAL_DISK_STREAM_SETTINGS, session_settings, shuffle_partitions
-from shoptide.sources.topics import folder_stream
+from shoptide.sources.topics import folder_stream, text_file_lines
 from shoptide.streaming.runtime import StreamJob, StreamSettings
 
 _MIN_PERIODS = 3
-_MAX_PERIODS = 30
-_PERIOD_BYTES_PER_STATE_PARTITION = 256 * 2**20
-_INPUT_BYTES_PER_STATE_PARTITION = 8 * 2**20
-_MAX_INPUT_BYTES_FOR_HEAP_STATE = 64 * 2**20
+_PERIOD_ROWS_PER_STATE_PARTITION = 2_000_000
+_INPUT_ROWS_PER_STATE_PARTITION = 60_000
 _MIN_STATE_PARTITIONS = 2
 
 
 class Replay:
     """Delivers tables with a ``received_at`` column to inbox folders, one period at a time.
 
-    The job is started once per period and stops when it has caught up. That keeps the periods in order on
-    any file system, and every period after the first resumes from the checkpoint.
+    The tables are written out by period in one pass, and a delivery only moves files. The job is started once per
+    period and stops when it has caught up. That keeps the periods in order on any file system, and every period
+    after the first resumes from the checkpoint.
+
+    Periods begin at the times ``cuts``. Without those there are three or more, with about equal numbers of rows,
+    as many as keep a batch to a fixed size per task. With ``as_text`` only ``line_text`` arrives, in plain text files.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame], folder: str) -> None:
-        self._tables = tables
-        arrivals = reduce(DataFrame.union, [table.select("received_at", row_bytes(table)) for table in tables.values()])
-        self._spark = arrivals.sparkSession
+    def __init__(
+        self, tables: Mapping[str, DataFrame], folder: str, cuts: Sequence[Column] = (), as_text: bool = False
+    ) -> None:
+        arrivals = reduce(DataFrame.union, [table.select("received_at") for table in tables.values()])
+        self._tables, self._as_text, self._spark = tables, as_text, arrivals.sparkSession
         self._folder = Folder(self._spark, folder)
 
-        shares = [period / _MAX_PERIODS for period in range(_MAX_PERIODS)]
-        quantiles = F.percentile_approx(F.unix_micros("received_at"), shares, accuracy=4 * _MAX_PERIODS)
-        size, arrival_quantiles = arrivals.agg(F.zeroifnull(F.sum("row_bytes")), quantiles).first()
-
         # Adaptive execution doesn't resize stateful stages, so the state is sized by the input beforehand.
-        wanted = max(math.ceil(size / _INPUT_BYTES_PER_STATE_PARTITION), _MIN_STATE_PARTITIONS)
+        row_count = arrivals.count()
+        wanted = max(math.ceil(row_count / _INPUT_ROWS_PER_STATE_PARTITION), _MIN_STATE_PARTITIONS)
         partitions = min(wanted, shuffle_partitions(self._spark))
-        self._settings = StreamSettings(
-            self._folder.child("checkpoint"),
-            state_partitions=partitions,
-            state_on_heap=size <= _MAX_INPUT_BYTES_FOR_HEAP_STATE,
-        )
-        self._cuts = _period_cuts(arrival_quantiles, size / partitions) if size else []
+        self._settings = StreamSettings(self._folder.child("checkpoint"), state_partitions=partitions)
+
+        periods = max(math.ceil(row_count / partitions / _PERIOD_ROWS_PER_STATE_PARTITION), _MIN_PERIODS)
+        cuts = cuts or _even_cuts(arrivals, periods)
+        self._period_count = len(cuts) + 1
+        for name, rows in tables.items():
+            dated = rows.select("line_text" if as_text else "*", _period(cuts).alias("period"))
+            writer = dated.hint("rebalance", "period").write.partitionBy("period")
+            writer.save(self._folder.child(f"staged/{name}"), "text" if as_text else "parquet")
 
     def inbox(self, name: str) -> str:
         """Name the folder that a table is delivered to."""
@@ -56,39 +57,56 @@ class Replay:
 
     def stream(self, name: str) -> DataFrame:
         """Stream what is delivered of a table."""
+        if self._as_text:
+            return text_file_lines(self._spark, self.inbox(name))
         return folder_stream(self._spark, self.inbox(name), dict(self._tables[name].dtypes))
 
     def run(self, start: Callable[[StreamSettings], StreamJob]) -> None:
-        """Run the job over everything, in three or more periods with about equal numbers of rows."""
-        bounds = [None, *[F.timestamp_micros(F.lit(cut)) for cut in self._cuts], None]
-        for since, until in zip(bounds, bounds[1:]):
-            self.run_period(start, since, until)
-
-    def run_period(
-        self, start: Callable[[StreamSettings], StreamJob], since: Column | None, until: Column | None
-    ) -> None:
-        """Deliver the rows from ``since`` to just before ``until``, and run the job. ``None`` is no bound."""
-        for name, rows in self._tables.items():
-            arrivals_between(rows, since, until).write.mode("append").parquet(self.inbox(name))
-
-        is_last = until is None
-        # Until the last period, the next one's batch can close finished windows; that saves a batch each time.
-        tuning = {"spark.sql.streaming.noDataMicroBatches.enabled": str(is_last)}
-        if self._folder.is_on_local_disk():
-            tuning |= LOCAL_DISK_STREAM_SETTINGS
-        with session_settings(self._spark, tuning):
-            start(replace(self._settings, input_ends=is_last)).wait()
-
-
-def replay(table: DataFrame, folder: str, start: Callable[..., StreamJob], *arguments: object) -> None:
+        """Run the job over all periods."""
+        for _ in self.run_by_period(start):
+            pass
+
+    def run_by_period(self, start: Callable[[StreamSettings], StreamJob]) -> Iterator[int]:
+        """Deliver a period and run the job, again and again. After each run, give its number, from 1."""
+        for period in range(self._period_count):
+            for name in self._tables:
+                self._deliver(name, period)
+            is_last = period == self._period_count - 1
+            # Until the last period, the next one's batch can close finished windows; that saves a batch each time.
+            tuning = {"spark.sql.streaming.noDataMicroBatches.enabled": str(is_last)}
+            if self._folder.is_on_local_disk():
+                tuning |= LOCAL_DISK_STREAM_SETTINGS
+            with session_settings(self._spark, tuning):
+                start(replace(self._settings, input_ends=is_last)).wait()
+            yield period + 1
+
+    def _deliver(self, name: str, period: int) -> None:
+        staged = Folder(self._spark, self._folder.child(f"staged/{name}/period={period}"))
+        inbox = Folder(self._spark, self.inbox(name))
+        inbox.create()
+        for file in staged.data_files():
+            inbox.take_in(staged.child(file), f"period-{period}-{file}")
+
+
+def replay(
+    table: DataFrame, folder: str, start: Callable[..., StreamJob], *arguments: object, as_text: bool = False
+) -> None:
     """Run ``start(stream, settings, *arguments)``, a job with a single input, over a whole table."""
-    backfill = Replay({"input": table}, folder)
+    backfill = Replay({"input": table}, folder, as_text=as_text)
     backfill.run(lambda settings: start(backfill.stream("input"), settings, *arguments))
 
 
-def _period_cuts(arrival_quantiles: list[int], bytes_per_partition: float) -> list[int]:
-    """Pick the arrival times at which periods begin. Large inputs get more, which bounds the open state."""
-    wanted = math.ceil(bytes_per_partition / _PERIOD_BYTES_PER_STATE_PARTITION)
-    periods = min(max(wanted, _MIN_PERIODS), _MAX_PERIODS)
-    starts = {arrival_quantiles[period * _MAX_PERIODS // periods] for period in range(periods)}
-    return sorted(starts)[1:]
+def _even_cuts(arrivals: DataFrame, periods: int) -> list[Column]:
+    """Pick the arrival times at which periods begin. Rows of one instant always share a period."""
+    shares = [period / periods for period in range(periods)]
+    starts = arrivals.agg(F.percentile_approx(F.unix_micros("received_at"), shares, 40 * periods)).first()[0]
+    return [F.timestamp_micros(F.lit(start)) for start in sorted(set(starts or ()))[1:]]
+
+
+def _period(cuts: Sequence[Column], first: int = 0) -> Column:
+    """Number a row's period by binary search among the cuts."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    later = _period(cuts[middle + 1 :], first + middle + 1)
+    return F.when(F.col("received_at") >= cuts[middle], later).otherwise(_period(cuts[:middle], first))

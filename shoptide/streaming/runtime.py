@@ -1,8 +1,8 @@
 """Starting, awaiting and ending streaming jobs."""
 
 import threading
-from collections.abc import Callable
-from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptide.folders import Folder, PartFolder
 from shoptide.session import session_settings
+from shoptide.sinks.live_table import LiveTable
 from shoptide.sources.schemas import InputError
 from shoptide.sources.topics import folder_stream
 
@@ -35,15 +36,12 @@ class StreamSettings:
         interval_seconds: Time between batches. With ``None`` the job works off what has arrived and stops.
         state_partitions: Number of state stores, fixed at the first start. Most jobs default to the
             session's number of shuffle partitions.
-        state_on_heap: Keep even the state that grows with traffic on the executors' heaps, and not in
-            RocksDB. That is faster, but only safe for a small, finite input.
         input_ends: No input will ever follow the next batch, so all open windows and sessions are closed after it.
     """
 
     checkpoint: str
     interval_seconds: float | None = None
     state_partitions: int | None = None
-    state_on_heap: bool = False
     input_ends: bool = False
 
     def __post_init__(self) -> None:
@@ -52,32 +50,20 @@ class StreamSettings:
 
 
 class StreamJob:
-    """The running queries of one job, which succeed or fail together."""
+    """A running job. It is one query, so that all its outputs come from a single reading of the input."""
 
-    def __init__(self, *queries: StreamingQuery) -> None:
-        self.queries = queries
+    def __init__(self, query: StreamingQuery) -> None:
+        self.query = query
 
-    def alongside(self, start: Callable[..., StreamingQuery], *arguments: object) -> "StreamJob":
-        """Return the job with one more query. If that one can't start, the others are stopped."""
+    def wait(self) -> None:
+        """Block until the job has ended, and raise its error if it failed. An interrupt stops the job."""
         try:
-            return StreamJob(*self.queries, start(*arguments))
-        except Exception:
+            self.query.awaitTermination()
+        finally:
             self.stop()
-            raise
-
-    def wait(self) -> None:
-        """Block until all queries have ended. If one fails, stop the others and raise its error."""
-        with ThreadPoolExecutor(len(self.queries)) as pool:
-            try:
-                endings = [pool.submit(query.awaitTermination) for query in self.queries]
-                for ending in wait(endings, return_when=FIRST_EXCEPTION).done:
-                    ending.result()
-            finally:
-                self.stop()
 
     def stop(self) -> None:
-        for query in self.queries:
-            query.stop()
+        self.query.stop()
 
 
 class CarryOver:
@@ -109,6 +95,15 @@ class CarryOver:
         return f"after-{batch_id:012d}"
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch once for all that is done with it in a block."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
 def start_batches(
     stream: DataFrame,
     settings: StreamSettings,
@@ -116,15 +111,30 @@ def start_batches(
     handle: Callable[[DataFrame, int], None],
     mode: str = "append",
     large_state: bool = False,
-) -> StreamingQuery:
+    outputs: Iterable[str] = (),
+) -> StreamJob:
     """Start a query that gives each batch and its id to ``handle``, which may see a batch twice.
 
-    ``large_state`` marks state that grows with traffic, which is kept in RocksDB.
+    ``large_state`` marks state that grows with traffic, which is kept in RocksDB. ``outputs`` are the folders that
+    ``handle`` writes, which a new checkpoint must find unused.
     """
+    for path in outputs:
+        _require_own_output(stream.sparkSession, settings, name, path)
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
     return _start(stream.sparkSession, writer, settings, name, large_state)
 
 
+def start_upserting(
+    aggregates: DataFrame, settings: StreamSettings, name: str, output: LiveTable, large_state: bool = False
+) -> StreamJob:
+    """Start a query that upserts into a table the aggregates that each batch has changed."""
+
+    def upsert(changed: DataFrame, _batch_id: int) -> None:
+        output.upsert(changed)
+
+    return start_batches(aggregates, settings, name, upsert, "update", large_state, [output.path])
+
+
 def start_appending(
     stream: DataFrame,
     settings: StreamSettings,
@@ -132,49 +142,51 @@ def start_appending(
     path: str,
     *partition_by: str,
     large_state: bool = False,
-) -> StreamingQuery:
+) -> StreamJob:
     """Start a query that lands every row exactly once in a Parquet folder."""
-    require_own_output(stream.sparkSession, settings, name, path)
+    _require_own_output(stream.sparkSession, settings, name, path)
     writer = stream.writeStream.format("parquet").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return _start(stream.sparkSession, writer, settings, name, large_state)
 
 
-def require_own_output(spark: SparkSession, settings: StreamSettings, name: str, path: str) -> None:
-    """Refuse a used folder for a new query that files rows by batch id, since its ids start from 0 again."""
-    if not Folder(spark, settings.checkpoint).contains(name) and Folder(spark, path).names():
-        raise InputError(f"{path} holds the output of another checkpoint; a new checkpoint needs a new folder")
-
+def with_end_signal(events: DataFrame, settings: StreamSettings, time_column: str) -> DataFrame:
+    """Add one row with a far-future time, and nulls otherwise, once ``settings`` say that the input ends.
 
-def with_closing_watermark(
-    events: DataFrame, settings: StreamSettings, time_column: str, delay_seconds: int
-) -> DataFrame:
-    """Set a watermark that also moves past all events once ``settings`` say that the input ends.
-
-    Spark moves a watermark only when it sees a later time. So the end is signalled through a control
-    folder in the checkpoint, as one row with a far-future time whose other columns are null. The window
-    of that row never closes, so it never shows in a result.
+    It comes through a control folder in the checkpoint. Its window never closes, so it never shows in a result.
     """
     spark, control_folder = events.sparkSession, f"{settings.checkpoint}/end_of_input"
     if settings.input_ends:
         signal = spark.range(1, numPartitions=1).select(F.timestamp_seconds(F.lit(_END_OF_TIME)).alias(time_column))
         signal.write.mode("append").parquet(control_folder)
     signals = folder_stream(spark, control_folder, {time_column: "timestamp"})
-    timeline = events.unionByName(signals, allowMissingColumns=True)
-    return timeline.withWatermark(time_column, f"{delay_seconds} seconds")
+    return events.unionByName(signals, allowMissingColumns=True)
+
+
+def with_closing_watermark(
+    events: DataFrame, settings: StreamSettings, time_column: str, delay_seconds: int
+) -> DataFrame:
+    """Set a watermark that also moves past all events when the input ends. Spark moves one only for a later time."""
+    return with_end_signal(events, settings, time_column).withWatermark(time_column, f"{delay_seconds} seconds")
+
+
+def _require_own_output(spark: SparkSession, settings: StreamSettings, name: str, path: str) -> None:
+    """Refuse a used folder for a new query, whose batch ids and totals start again and would mix with the old."""
+    if not Folder(spark, settings.checkpoint).contains(name) and Folder(spark, path).names():
+        raise InputError(f"{path} holds the output of another checkpoint; a new checkpoint needs a new folder")
 
 
 def _start(
     spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings, name: str, large_state: bool
-) -> StreamingQuery:
+) -> StreamJob:
     if settings.interval_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{settings.interval_seconds} seconds")
-    state = dict(_STATE_ON_DISK) if large_state and not settings.state_on_heap else {}
+    state = dict(_STATE_ON_DISK) if large_state else {}
     if settings.state_partitions:
         state["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
     # A query copies the session's settings as it starts, so they only need to hold for that moment.
     with _STARTING, session_settings(spark, state):
-        return writer.option("checkpointLocation", f"{settings.checkpoint}/{name}").start()
+        return StreamJob(writer.option("checkpointLocation", f"{settings.checkpoint}/{name}").start())

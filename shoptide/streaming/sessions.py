@@ -13,7 +13,13 @@ from shoptide.session import session_settings
 from shoptide.sinks.live_table import LiveTable
 from shoptide.sources.tables import read_table
 from shoptide.streaming.punctuality import Punctuality
-from shoptide.streaming.runtime import StreamJob, StreamSettings, start_appending, start_batches, with_closing_watermark
+from shoptide.streaming.runtime import (
+    StreamJob,
+    StreamSettings,
+    start_appending,
+    start_upserting,
+    with_closing_watermark,
+)
 
 _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 _SLOT_SECONDS = 10 * MINUTE
@@ -61,7 +67,7 @@ def start_closing_sessions(
         .drop("session_window")
     )
     with session_settings(visits.sparkSession, _MERGE_BEFORE_SHUFFLE):
-        return StreamJob(start_appending(stretches, settings, "stretches", output, large_state=True))
+        return start_appending(stretches, settings, "stretches", output, large_state=True)
 
 
 def start_conversions(
@@ -82,9 +88,7 @@ def start_conversions(
         format_second(F.col("order")).alias("order_time"),
         (F.col("order") - F.col("second")).alias("wait_seconds"),
     )
-    return StreamJob(
-        start_batches(pairs, settings, "conversions", lambda rows, _: output.upsert(rows), "update", large_state=True)
-    )
+    return start_upserting(pairs, settings, "conversions", output, large_state=True)
 
 
 def start_unpaid_alerts(
@@ -104,7 +108,7 @@ def start_unpaid_alerts(
         format_second(F.col("second")).alias("order_time"),
         format_second(F.col("second") + max_wait).alias("due_time"),
     )
-    return StreamJob(start_appending(alerts, settings, "unpaid", output, large_state=True))
+    return start_appending(alerts, settings, "unpaid", output, large_state=True)
 
 
 def _session_actions(visits: DataFrame, punctuality: Punctuality) -> DataFrame:

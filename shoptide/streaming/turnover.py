@@ -1,7 +1,7 @@
 """Live turnover per province from a stream of order messages."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from datetime import datetime, timezone
 from itertools import groupby
 from operator import itemgetter
 
@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 from shoptide.functions.numbers import TURNOVER
 from shoptide.functions.times import format_time
 from shoptide.operators import orders, turnover
+from shoptide.operators.skew import lookup_join
 from shoptide.sinks.hash_store import HashStore
 from shoptide.sinks.live_table import LiveTable
-from shoptide.streaming.runtime import StreamJob, StreamSettings, start_appending, start_batches
+from shoptide.sinks.tables import replace_partition
+from shoptide.sources.tables import read_table
+from shoptide.streaming.runtime import CarryOver, StreamJob, StreamSettings, cached, start_batches, start_upserting
 
 Publisher = Callable[[DataFrame], None]
 
 TOTALS_SCHEMA = f"province_id int, order_count bigint, turnover {TURNOVER}"
 
-# Orders are summed before the shuffle, so a few dozen provinces need few state stores at any traffic.
-_PROVINCE_STATE_PARTITIONS = 4
-
 
 def totals_table(spark: SparkSession, path: str) -> LiveTable:
     """Open the table of each province's all-time totals."""
@@ -47,36 +47,46 @@ def hash_publisher(store: HashStore, hash_key: str = turnover.TURNOVER_HASH) ->
     return lambda totals: store.upsert(turnover.hash_entries(totals, hash_key))
 
 
+def read_journal(spark: SparkSession, path: str) -> DataFrame:
+    """Read which batch took each message, from 1, and for an order its province's turnover after that batch."""
+    return read_table(spark, path, f"msg_id bigint, batch_no bigint, province_id int, turnover {TURNOVER}")
+
+
 def start_running_turnover(
     messages: DataFrame,
     settings: StreamSettings,
     publishers: Sequence[Publisher],
     quarantine: str | None = None,
     strict: bool = False,
+    journal: str | None = None,
 ) -> StreamJob:
     """Keep all-time totals, and after each batch hand all of them, with the ``batch_time``, to every publisher.
 
-    Messages that are no orders land in the ``quarantine`` folder if there is one. With ``strict`` they
-    fail the batch instead.
+    Messages that are no orders land in the ``quarantine`` folder if there is one. With ``strict`` they fail the
+    batch instead. A ``journal`` folder gets a row for every message; see ``read_journal``. Each message is read
+    and decoded once for all of these.
     """
-
-    def publish(totals: DataFrame, _batch_id: int) -> None:
-        totals.persist()
-        try:
-            for publisher in publishers:
-                publisher(totals)
-        finally:
-            totals.unpersist()
-
     if not publishers:
         raise ValueError("running turnover needs at least one publisher")
-    decoded = orders.decode(messages, strict)
-    running = turnover.by_province(orders.accepted(decoded)).withColumn("batch_time", F.current_timestamp())
-    settings = replace(settings, state_partitions=settings.state_partitions or _PROVINCE_STATE_PARTITIONS)
-    job = StreamJob(start_batches(running, settings, "totals", publish, "complete"))
-    if quarantine and not strict:
-        return job.alongside(start_appending, orders.rejected(decoded), settings, "quarantine", quarantine)
-    return job
+    running = CarryOver(messages.sparkSession, settings, "province_totals", TOTALS_SCHEMA)
+    sums = [F.sum("order_count").alias("order_count"), F.sum("turnover").cast(TURNOVER).alias("turnover")]
+
+    def book(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            added = orders.accepted(batch).selectExpr("province_id", "1L AS order_count", "price AS turnover")
+            totals = running.leave(running.added_to(added, batch_id).groupBy("province_id").agg(*sums), batch_id)
+            if quarantine:
+                replace_partition(orders.rejected(batch), quarantine, "batch_id", batch_id)
+            if journal:
+                entries = lookup_join(batch.select("msg_id", "province_id"), totals, ["province_id"], "left")
+                replace_partition(entries.drop("order_count"), journal, "batch_no", batch_id + 1)
+        stamped = totals.withColumn("batch_time", F.lit(datetime.now(timezone.utc)))
+        for publisher in publishers:
+            publisher(stamped)
+
+    raw_if_refused = F.when(F.col("status") != "ok", F.col("msg_value"))
+    decoded = orders.decode(messages, strict).withColumn("msg_value", raw_if_refused)
+    return start_batches(decoded, settings, "turnover", book, outputs=filter(None, [quarantine, journal]))
 
 
 def start_sliding_turnover(
@@ -91,4 +101,4 @@ def start_sliding_turnover(
     window = F.window("received_at", f"{window_seconds} seconds", f"{slide_seconds} seconds")
     arriving = orders.orders_in(messages).withWatermark("received_at", f"{disorder_seconds} seconds")
     totals = turnover.by_province(arriving, window).withColumn("window_start", F.col("window.start"))
-    return StreamJob(start_batches(totals, settings, "windows", lambda rows, _: output.upsert(rows), "update"))
+    return start_upserting(totals, settings, "windows", output)

@@ -8,7 +8,7 @@ from shoptide.operators.timeline import with_trailing_sum
 from shoptide.operators.visits import clicks, of_known_users
 from shoptide.sinks.live_table import LiveTable
 from shoptide.streaming.punctuality import Punctuality
-from shoptide.streaming.runtime import CarryOver, StreamJob, StreamSettings, start_batches
+from shoptide.streaming.runtime import CarryOver, StreamJob, StreamSettings, cached, start_batches
 
 _RECENCY = ("action_time", "received_at", "session_id", "page_id")
 
@@ -28,11 +28,12 @@ def block_list_table(spark: SparkSession, path: str) -> LiveTable:
 def start_last_seen(
     visits: DataFrame, settings: StreamSettings, output: LiveTable, punctuality: Punctuality = Punctuality()
 ) -> StreamJob:
-    """Keep each user's latest action. Late rows count however late; rows from the future don't."""
+    """Keep each user's latest action. Late rows count however late; rows from the future don't.
+
+    The table merges whatever it is given, so a new checkpoint may go on writing to a used one.
+    """
     actions = punctuality.not_early(of_known_users(visits)).select("user_id", *_RECENCY)
-    return StreamJob(
-        start_batches(actions, settings, "last_seen", lambda batch, _: output.upsert(_latest_actions(batch)))
-    )
+    return start_batches(actions, settings, "last_seen", lambda batch, _: output.upsert(_latest_actions(batch)))
 
 
 def start_flood_watch(
@@ -55,15 +56,15 @@ def start_flood_watch(
     )
 
     def examine(batch: DataFrame, batch_id: int) -> None:
-        known = recent.added_to(batch, batch_id)
-        loads = with_trailing_sum(_per_instant(known), "user_id", "micros", "clicks", window, "peak_clicks")
-        floods = loads.where(F.col("peak_clicks") > max_clicks)
-        output.upsert(_first_flags(floods.withColumn("flagged_at", F.timestamp_micros("micros"))))
+        with cached(_per_instant(recent.added_to(batch, batch_id))) as known:
+            loads = with_trailing_sum(known, "user_id", "micros", "clicks", window, "peak_clicks")
+            floods = loads.where(F.col("peak_clicks") > max_clicks)
+            output.upsert(_first_flags(floods.withColumn("flagged_at", F.timestamp_micros("micros"))))
 
-        newest = known.agg(F.max("micros")).scalar()
-        recent.leave(_per_instant(known.where(F.col("micros") >= newest - memory)), batch_id)
+            newest = known.agg(F.max("micros")).scalar()
+            recent.leave(known.where(F.col("micros") >= newest - memory), batch_id)
 
-    return StreamJob(start_batches(arriving, settings, "flood_watch", examine))
+    return start_batches(arriving, settings, "flood_watch", examine, outputs=[output.path])
 
 
 def _latest_actions(actions: DataFrame) -> DataFrame:

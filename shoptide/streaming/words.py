@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptide.functions.text import STOP_TOKENS
-from shoptide.functions.times import MINUTE, interval_start
+from shoptide.functions.times import MINUTE, floor_to, format_time
 from shoptide.operators.ranking import top_overall, top_per_group
 from shoptide.operators.words import count_words, tokenize, without
 from shoptide.sinks.console import print_rows
@@ -17,9 +17,10 @@ from shoptide.streaming.runtime import (
     CarryOver,
     StreamJob,
     StreamSettings,
-    require_own_output,
+    cached,
     start_batches,
     with_closing_watermark,
+    with_end_signal,
 )
 
 _COUNTS_SCHEMA = "word string, word_count bigint"
@@ -39,9 +40,8 @@ def heavy_words_table(spark: SparkSession, path: str) -> LiveTable:
 
 
 def read_interval_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Read the counts per interval, putting together any interval whose lines came in two batches."""
-    parts = read_table(spark, path, _INTERVAL_COUNTS_SCHEMA)
-    return parts.groupBy("batch_start", "word").agg(F.sum("word_count").alias("word_count"))
+    """Read the counts of all closed intervals."""
+    return read_table(spark, path, _INTERVAL_COUNTS_SCHEMA)
 
 
 def read_trends(spark: SparkSession, path: str) -> DataFrame:
@@ -52,16 +52,26 @@ def read_trends(spark: SparkSession, path: str) -> DataFrame:
 def start_interval_counts(
     lines: DataFrame, settings: StreamSettings, output: str, interval_seconds: int = 5
 ) -> StreamJob:
-    """Count the words of ``line_text`` within each interval of arrival time. The job keeps no state."""
-    batch_start = interval_start(F.col("received_at"), interval_seconds)
-    tokens = tokenize(lines.withColumn("batch_start", batch_start), "line_text", "batch_start")
+    """Count the words of ``line_text`` within each interval of arrival time, and print each one's ten commonest.
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        written = replace_partition(count_words(batch, "batch_start"), output, "batch_id", batch_id)
-        print_rows(written, f"Word counts of batch {batch_id}")
+    An interval is written once, when a line of a later one arrives or the input ends. Until then its lines wait in
+    the checkpoint, and nothing else is kept. A line that is older than the open interval counts in that one.
+    """
+    waiting = CarryOver(lines.sparkSession, settings, "open_interval", "start bigint, line_text string, waited boolean")
+    start = floor_to(F.unix_seconds("received_at"), interval_seconds).alias("start")
+    timed = with_end_signal(lines, settings, "received_at").select(start, "line_text", F.lit(False).alias("waited"))
+
+    def close_intervals(batch: DataFrame, batch_id: int) -> None:
+        with cached(waiting.added_to(batch, batch_id)) as known:
+            was_open, now_open = known.agg(F.max(F.when(F.col("waited"), F.col("start"))), F.max("start")).first()
+            placed = known.withColumn("start", F.greatest("start", F.lit(was_open)))
+            closed = placed.where(F.col("start") < now_open).withColumn("batch_start", F.timestamp_seconds("start"))
+            counts = count_words(tokenize(closed, "line_text", "batch_start"), "batch_start")
+            written = replace_partition(counts, output, "batch_id", batch_id)
+            waiting.leave(placed.where(F.col("start") == now_open).withColumn("waited", F.lit(True)), batch_id)
+        _print_intervals(written)
 
-    require_own_output(lines.sparkSession, settings, "interval_counts", output)
-    return StreamJob(start_batches(tokens, settings, "interval_counts", append))
+    return start_batches(timed, settings, "closed_intervals", close_intervals, outputs=[output])
 
 
 def start_running_counts(
@@ -74,15 +84,12 @@ def start_running_counts(
     """Keep all-time word counts. A batch writes only the words that it changed."""
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        changed.persist()
-        try:
+        with cached(changed):
             output.upsert(changed)
             print_rows(changed, f"Running word counts after batch {batch_id}")
-        finally:
-            changed.unpersist()
 
     counts = count_words(without(tokenize(texts, text_column), stop_tokens))
-    return StreamJob(start_batches(counts, settings, "running_counts", publish, "update", large_state=True))
+    return start_batches(counts, settings, "running_counts", publish, "update", large_state=True, outputs=[output.path])
 
 
 def start_trending_words(
@@ -115,8 +122,7 @@ def start_trending_words(
         leaders = top_per_group(finished, ["window_start"], [gain.desc(), "word"], length, "word_rank")
         replace_partition(leaders, output, "batch_id", batch_id)
 
-    require_own_output(messages.sparkSession, settings, "trends", output)
-    return StreamJob(start_batches(counts.where(gain > 0), settings, "trends", append, large_state=True))
+    return start_batches(counts.where(gain > 0), settings, "trends", append, large_state=True, outputs=[output])
 
 
 def start_heavy_words(
@@ -140,7 +146,16 @@ def start_heavy_words(
         highest_possible = F.col("count_estimate") + F.col("total_words") / (counters + 1)
         output.replace(estimates.dropna().where(highest_possible * one_in >= F.col("total_words")))
 
-    return StreamJob(start_batches(tokenize(messages, "msg_value"), settings, "heavy_words", merge))
+    return start_batches(tokenize(messages, "msg_value"), settings, "heavy_words", merge, outputs=[output.path])
+
+
+def _print_intervals(counts: DataFrame, length: int = 10) -> None:
+    """Print a line for each of a batch's intervals, with its commonest words."""
+    leaders = top_per_group(counts, ["batch_start"], [F.desc("word_count"), "word"], length, "place")
+    pair = F.struct("place", F.concat(F.lit("("), F.concat_ws(",", "word", "word_count"), F.lit(")")).alias("text"))
+    lists = leaders.groupBy("batch_start").agg(F.sort_array(F.collect_list(pair))["text"].alias("pairs"))
+    for start, pairs in sorted(lists.select(format_time(F.col("batch_start")), F.array_join("pairs", " ")).collect()):
+        print(f"Word counts from {start}: {pairs}")
 
 
 def _shrink(tallies: DataFrame, counters: int) -> DataFrame:

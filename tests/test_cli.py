@@ -11,6 +11,7 @@ from shoptide.sinks.hash_store import RedisHashStore, folder_hash_store
 from shoptide.sources.schemas import TABLES
 from shoptide.sources.tables import load_table, register_table
 from shoptide.sources.topics import FolderTopic, KafkaTopic
+from shoptide.streaming.archive import read_line_archive
 from shoptide.streaming.words import read_interval_counts, running_counts_table
 from tests.support import database, rows_of
 
@@ -22,6 +23,8 @@ BATCH_COMMANDS = [
     "merge-daily-counts --load-no 1 --since '2017-10-15 00:00:00' --until '2017-10-15 12:00:00' --output {out}",
     "export-counts --run-date 2017-10-19 --output {out}",
     "set-field --field payCount --value 0 --output {out}",
+    "list-fields --delimiter '[|;]' --output {out}",
+    "stitch-guests --output {out}",
 ]
 STREAM_COMMANDS = {
     "sliding-turnover --topic {inbox} --start earliest": "order_messages",
@@ -66,6 +69,7 @@ def test_addresses_choose_the_connector(spark):
     kafka = KafkaTopic("orders", "one:9092,two:9092", {"maxOffsetsPerTrigger": "10000"})
     assert topic_at("kafka://one:9092,two:9092/orders?maxOffsetsPerTrigger=10000") == kafka
     assert topic_at("hdfs:///topics/orders/") == FolderTopic("orders", "hdfs:///topics/orders/")
+    assert topic_at("/orders?max_messages_per_batch=9&segment_messages=3") == FolderTopic("orders", "/orders", 9, 3)
     assert isinstance(store_at(spark, "redis://cache:6379"), RedisHashStore)
 
 
@@ -115,10 +119,22 @@ def test_words_of_a_text_file_fall_into_one_interval(spark, tmp_path):
     (tmp_path / "lines").mkdir()
     (tmp_path / "lines" / "first.txt").write_text("a b\na\n")
     folders = f"--lines {tmp_path}/lines --output {tmp_path}/counts --checkpoint {tmp_path}/checkpoint"
-    assert run(f"interval-words {folders} --catch-up") == 0
+    assert run(f"interval-words {folders} --input-ends") == 0
     assert rows_of(read_interval_counts(spark, f"{tmp_path}/counts").drop("batch_start")) == [("a", 2), ("b", 1)]
 
 
+def test_paced_text_files_are_archived_line_by_line_across_a_restart(spark, tmp_path):
+    (tmp_path / "lines").mkdir()
+    folders = f"--lines {tmp_path}/lines?files_per_batch=1 --output {tmp_path}/out --checkpoint {tmp_path}/checkpoint"
+    for files in ({"1.txt": "a\r\n\nb\rc\n", "2.txt": "a\n"}, {"3.txt": ' "\\ \u2028\t\n'}):
+        for name, text in files.items():
+            (tmp_path / "lines" / name).write_bytes(text.encode())
+        assert run(f"archive-lines {folders} --catch-up") == 0
+    archived = rows_of(read_line_archive(spark, f"{tmp_path}/out").select("line_text"))
+    assert [line for (line,) in archived] == ["", ' "\\ \u2028\t', "a", "a", "b", "c"]
+    assert len(list((tmp_path / "checkpoint" / "line_archive" / "commits").glob("[0-9]"))) == 3
+
+
 @pytest.mark.parametrize("command", BATCH_COMMANDS, ids=command_name)
 def test_batch_command_writes_its_output(catalog, small_tables, tmp_path, command):
     assert run(command.format(data=small_tables, out=tmp_path / "out")) == 0

@@ -1,5 +1,6 @@
 import json
 import uuid
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptide.session import session_settings
 from shoptide.sinks.hash_store import RedisHashStore
-from shoptide.sinks.live_table import LiveTable
+from shoptide.sinks.live_table import LiveTable, superseded_parts
 from shoptide.workspace import run_folder, shared_folder
 from tests.support import frame, rows_of
 
@@ -51,6 +52,14 @@ def test_parts_from_an_earlier_run_are_never_removed(spark, tmp_path):
     assert inherited.exists() and rows_of(table.read()) == [("b", "3")]
 
 
+def test_superseded_parts_are_just_those_that_readers_do_not_open(spark, tmp_path):
+    for value in "123":
+        open_table(spark, tmp_path).upsert(entries(spark, a=value))
+    opened = {Path(file).parent.name for file in open_table(spark, tmp_path).read().inputFiles()}
+    superseded = {Path(part).name for part in superseded_parts(spark, str(tmp_path))}
+    assert superseded and superseded == {part.name for part in tmp_path.iterdir()} - opened
+
+
 def test_redis_fields_are_set_in_bounded_requests_and_connections_closed(spark, tmp_path):
     class RecordingClient:
         """Stands in for a Redis client, and writes its requests to a file when it is closed."""

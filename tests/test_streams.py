@@ -8,11 +8,12 @@ from pyspark.errors import StreamingQueryException
 
 from shoptide.sinks.hash_store import folder_hash_store
 from shoptide.sources.schemas import TABLES, InputError
+from shoptide.sources.tables import load_as_stored
 from shoptide.sources.topics import FolderTopic, folder_stream, kafka_messages
 from shoptide.streaming import categories, deduplication, sessions, turnover, users, words
 from shoptide.streaming.archive import read_archive, start_archive, subscribe_all
 from shoptide.streaming.replay import replay
-from shoptide.streaming.runtime import CarryOver, StreamJob, StreamSettings, start_batches
+from shoptide.streaming.runtime import CarryOver, StreamSettings, start_batches
 from tests.support import arrow_table, clock, frame, message, moment, order_message, rows_of, visit
 
 
@@ -31,12 +32,12 @@ class Feed:
         return StreamSettings(str(self.folder / checkpoint), state_partitions=2, **changes)
 
     def run(self, rows, start, *arguments, **changes):
-        """Deliver rows, let the job catch up, and return the progress of its first query's batches."""
+        """Deliver rows, let the job catch up, and return the progress of its batches."""
         if rows:
             self.deliver(rows)
         job = start(self.stream, self.settings(**changes), *arguments)
         job.wait()
-        return job.queries[0].recentProgress
+        return job.query.recentProgress
 
 
 @pytest.fixture
@@ -87,13 +88,14 @@ def test_turnover_survives_restarts_and_a_batch_that_fails_half_way(spark, tmp_p
 
 def test_messages_that_are_no_orders_are_quarantined_or_fail_the_batch(spark, tmp_path, orders):
     arguments = ([turnover.totals_table(spark, f"{tmp_path}/totals").replace], f"{tmp_path}/bad")
-    orders.run([order_message(1, 0, "a", 1, "1"), message(2, 0, "[]")], turnover.start_running_turnover, *arguments)
+    rows = [order_message(1, 0, "a", 1, "1"), message(2, 0, "[]")]
+    assert [batch.numInputRows for batch in orders.run(rows, turnover.start_running_turnover, *arguments)] == [2]
     assert rows_of(spark.read.parquet(f"{tmp_path}/bad").select("msg_value", "status")) == [("[]", "malformed")]
     with pytest.raises(StreamingQueryException, match="not an order"):
         orders.run([], turnover.start_running_turnover, *arguments, True, checkpoint="strict")
 
 
-def test_a_failing_query_stops_its_siblings(tmp_path, orders):
+def test_a_failing_publisher_ends_a_live_job(tmp_path, orders):
     def fail(_totals):
         raise OSError("dashboard is down")
 
@@ -101,7 +103,31 @@ def test_a_failing_query_stops_its_siblings(tmp_path, orders):
     job = turnover.start_running_turnover(orders.stream, orders.settings(interval_seconds=1), [fail], f"{tmp_path}/bad")
     with pytest.raises(StreamingQueryException):
         job.wait()
-    assert not any(query.isActive for query in job.queries)
+    assert not job.query.isActive
+
+
+def test_a_backlog_is_worked_off_in_order_at_its_pace_and_survives_a_stop(spark, tmp_path):
+    topic = FolderTopic("orders", f"{tmp_path}/orders", max_messages_per_batch=9, segment_messages=4)
+    backlog = [order_message(n, -n, "a", 1, "1") if n else message(0, 0, "no order") for n in range(30)]
+    topic.restore(frame(spark, "order_messages", backlog))
+    settings, published = StreamSettings(f"{tmp_path}/checkpoint"), []
+
+    def publish(totals):
+        published.append(totals.first().turnover)
+        if len(published) == 2:
+            raise OSError("outage")
+
+    def run():
+        messages = topic.subscribe(spark, "earliest", settings.checkpoint)
+        turnover.start_running_turnover(messages, settings, [publish], journal=f"{tmp_path}/journal").wait()
+
+    with pytest.raises(StreamingQueryException, match="outage"):
+        run()
+    run()
+    assert published == [8, 16, 16, 24, 29]
+    batches = {n: 1 + (29 - n) // 8 for n in range(1, 30)}
+    expected = [(0, 4, None, None), *[(n, batch, 1, min(8 * batch, 29)) for n, batch in batches.items()]]
+    assert rows_of(turnover.read_journal(spark, f"{tmp_path}/journal")) == expected
 
 
 def test_repeated_orders_are_recognised_across_restarts(spark, tmp_path, orders):
@@ -140,14 +166,25 @@ def test_kafka_records_become_messages_with_unique_ids(spark):
     assert rows_of(messages.drop("received_at")) == [(5, None, "é"), (2**48 + 5, None, "é")]
 
 
-def test_an_interval_that_is_cut_by_a_batch_is_counted_whole(spark, tmp_path, capsys):
+def test_an_interval_is_written_and_printed_once_when_it_closes(spark, tmp_path, capsys):
     lines = Feed(spark, tmp_path, "text_lines")
-    for seconds in ([0], [4.999, 5]):
+
+    def stored_after(*seconds, **changes):
         rows = [{"received_at": moment(second), "line_text": "a a"} for second in seconds]
-        assert not lines.run(rows, words.start_interval_counts, f"{tmp_path}/out")[-1].stateOperators
-    counts = rows_of(words.read_interval_counts(spark, f"{tmp_path}/out"))
-    assert [(start.second, word, count) for start, word, count in counts] == [(0, "a", 4), (5, "a", 2)]
-    assert capsys.readouterr().out.count("Word counts of batch") == 2
+        assert not lines.run(rows, words.start_interval_counts, f"{tmp_path}/out", **changes)[-1].stateOperators
+        return rows_of(spark.read.parquet(f"{tmp_path}/out").selectExpr("second(batch_start)", "word_count"))
+
+    assert stored_after(0) == []
+    assert stored_after(4.999, 5) == [(0, 4)]
+    assert stored_after(3, input_ends=True) == [(0, 4), (5, 4)]
+    assert capsys.readouterr().out.splitlines() == [f"Word counts from {clock(start)}: (a,4)" for start in (0, 5)]
+
+
+def test_a_new_checkpoint_is_refused_the_counts_of_another(spark, tmp_path, texts):
+    arguments = (words.start_running_counts, words.running_counts_table(spark, f"{tmp_path}/counts"), "msg_value")
+    texts.run([message(1, 0, "a a a b")], *arguments)
+    with pytest.raises(InputError, match="another checkpoint"):
+        texts.run([], *arguments, checkpoint="another")
 
 
 def test_a_new_checkpoint_never_writes_over_the_batches_of_another(spark, tmp_path):
@@ -163,7 +200,7 @@ def test_running_counts_follow_a_live_stream(spark, tmp_path, texts):
     try:
         for msg_id, text in enumerate(["a b a", "a  ! b. "]):
             texts.deliver([message(msg_id, 0, text)])
-            job.queries[0].processAllAvailable()
+            job.query.processAllAvailable()
     finally:
         job.stop()
     assert dict(rows_of(table.read())) == {"a": 3, "b": 1, "": 1, "b.": 1}
@@ -205,12 +242,27 @@ def test_leaders_are_replaced_after_each_batch(spark, tmp_path, visits):
     assert rows_of(table.read()) == [(1, 2, 1, 0, 1)]
 
 
+def test_users_are_read_once_per_start(spark, tmp_path, visits):
+    pq.write_table(arrow_table("user_info", [{"user_id": 1, "age": 30}]), tmp_path / "people.parquet")
+    table = categories.leaders_table(spark, f"{tmp_path}/leaders")
+    people = load_as_stored(spark, str(tmp_path), "people")
+    job = categories.start_leading_categories(visits.stream, visits.settings(interval_seconds=0.2), table, people)
+    try:
+        (tmp_path / "people.parquet").write_text("spoiled for the test")
+        visits.deliver([visit(click=1)])
+        job.query.processAllAvailable()
+    finally:
+        job.stop()
+    assert rows_of(table.read()) == [(1, 1, 1, 0, 0)]
+
+
 def test_mistimed_visits_are_set_aside_and_finished_hours_forgotten(spark, tmp_path, visits):
     arguments = (categories.hourly_counts_table(spark, f"{tmp_path}/counts"), f"{tmp_path}/aside")
     mistimed = [visit(click=1, delay=600.5), visit(10**8, click=1, delay=-(10**8)), visit(click=1, action_time="x")]
     visits.run([*mistimed, visit(click=1)], categories.start_hourly_counts, *arguments)
     progress = visits.run([visit(700, click=1), visit(9000, click=1)], categories.start_hourly_counts, *arguments)
-    assert rows_in_state(progress) == 1
+    assert [batch.numInputRows for batch in progress] == [2]
+    assert spark.read.parquet(str(max((tmp_path / "checkpoint" / "open_hours").iterdir()))).count() == 1
     assert rows_of(arguments[0].read()) == [("2017-10-16_00", 1, 2, 0, 0), ("2017-10-16_02", 1, 1, 0, 0)]
     assert rows_of(spark.read.parquet(arguments[1]).select("timing")) == [("early",), ("late",), ("unreadable",)]
 
@@ -262,8 +314,12 @@ def test_an_older_action_never_replaces_a_newer_one(spark, tmp_path, visits):
     assert rows_of(table.read().drop("received_at")) == [(1, clock(100), None, None)]
 
 
-def test_a_replay_delivers_every_row_once_in_order_and_never_parts_an_instant(spark, tmp_path):
-    seconds = [n // 7 for n in range(90)]
+@pytest.mark.parametrize(("period_rows", "periods"), [(1000, 3), (4, 35)])
+def test_a_replay_delivers_every_row_once_in_order_and_never_parts_an_instant(
+    spark, tmp_path, monkeypatch, period_rows, periods
+):
+    monkeypatch.setattr("shoptide.streaming.replay._PERIOD_ROWS_PER_STATE_PARTITION", period_rows)
+    seconds = [n // 7 for n in range(280)]
     table = frame(spark, "text_messages", [message(n, second, "") for n, second in enumerate(reversed(seconds))])
     batches = []
 
@@ -271,8 +327,8 @@ def test_a_replay_delivers_every_row_once_in_order_and_never_parts_an_instant(sp
         def record(batch, _batch_id):
             batches.append([time.second for (time,) in rows_of(batch.select("received_at"))])
 
-        return StreamJob(start_batches(stream, settings, "record", record))
+        return start_batches(stream, settings, "record", record)
 
     replay(table, str(tmp_path), start)
-    assert len(batches) == 3 and sum(batches, []) == seconds
+    assert len(batches) == periods and sum(batches, []) == seconds
     assert all(earlier[-1] < later[0] for earlier, later in zip(batches, batches[1:]))
