@@ -65,7 +65,7 @@ class Recommender:
             .select("known_id", "known_turn", F.inline("found").alias("category_id", "turn"))
             .where(F.col("turn") != F.col("known_turn"))
             .groupBy("known_id", "category_id")
-            .agg(F.sum(F.pow(F.col("turn") - F.col("known_turn"), -2)).alias("tie"))
+            .agg(F.sum(1 / F.abs(F.col("turn") - F.col("known_turn"))).alias("tie"))
         )
         affinity = F.col("tie") / F.sum("tie").over(Window.partitionBy("known_id"))
         return ties.select("known_id", "category_id", affinity.alias("affinity"))
