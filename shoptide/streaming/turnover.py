@@ -68,6 +68,7 @@ def start_running_turnover(
     """
     if not publishers:
         raise ValueError("running turnover needs at least one publisher")
+    quarantine = None if strict else quarantine
     running = CarryOver(messages.sparkSession, settings, "province_totals", TOTALS_SCHEMA)
     sums = [F.sum("order_count").alias("order_count"), F.sum("turnover").cast(TURNOVER).alias("turnover")]
 
