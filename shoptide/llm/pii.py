@@ -44,11 +44,14 @@ class Bootstrapping:
 
     Seeds have confidence 1. An instance found in generation ``g`` has that of its best pattern, times ``decay`` to the
     power of ``g``, so evidence fades with the distance from the seeds instead of drifting on.
+
+    Instances that match ``seed_shape`` are seeds too. By default those are long hexadecimal strings, as keys are.
     """
 
     min_support: int = 3
     min_confidence: float = 0.75
     decay: float = 0.9
+    seed_shape: str = r"\A(?=[0-9]*[a-f])[0-9a-f]{32,128}\z"
 
 
 def find_personal_data(
@@ -65,7 +68,7 @@ def find_personal_data(
     with Scratch(docs.sparkSession, "personal_data") as scratch:
         mentions = scratch.store(docs.select(document_key(), F.inline(per_text(_mentions, _MENTIONS))))
         formatted = F.col("kind").isNotNull()
-        known = mentions.where(formatted).select("instance")
+        known = mentions.where(formatted | F.col("instance").rlike(settings.seed_shape)).select("instance")
         if seeds is not None:
             known = known.union(seeds.select(F.col("instance").cast("string")))
         edges = scratch.store(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())

@@ -65,3 +65,9 @@ def test_given_seeds_start_patterns_and_overlapping_spans_are_masked_once(spark)
     results = by_id(redact(find_personal_data(numbered(spark, texts), seeds)))
     assert [results[number]["text"] for number in (7, 8, 9)] == ['secret = "[IDENTIFIER]"', "[PHONE] or", None]
     assert [span["kind"] for span in results[8]["spans"]] == ["phone", "card"]
+
+
+def test_hexadecimal_keys_lead_to_keys_of_other_shapes(spark):
+    texts = [*[f"api_key: {'ab' * 16}{number}" for number in range(9)], "API_KEY: Zx9-not-hex", "order Zx8-not-hex"]
+    results = by_id(redact(find_personal_data(numbered(spark, texts))))
+    assert [results[number]["text"] for number in (9, 10)] == ["API_KEY: [IDENTIFIER]", "order Zx8-not-hex"]
