@@ -120,14 +120,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity under a model that hasn't seen the labels of a held-out fifth of them."""
-    docs, held_out = _documents(spark, data_dir), _in_fold(0, of=5)
-    model = toxicity.train_toxicity_model(docs, toxicity_training_labels(spark, data_dir))
-    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    scored = toxicity.score_toxicity(_documents(spark, data_dir), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", _in_fold(0, of=5).alias("held_out"), "score", "predicted")
 
 
-def toxicity_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels without the fifth that is kept back to assess the toxicity model."""
-    return load_as_stored(spark, data_dir, "labels").where(~_in_fold(0, of=5))
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Train on the labelled documents, without the fifth that is kept back to assess the model."""
+    labels = load_as_stored(spark, data_dir, "labels").where(~_in_fold(0, of=5))
+    return toxicity.train_toxicity_model(_documents(spark, data_dir), labels)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
