@@ -15,8 +15,7 @@ from shoptide.workspace import run_folder, unique_name
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn what abuse looks like from the labelled documents, and drop all that look so. Without labels, none go."""
-    model = toxicity.train_toxicity_model(docs, reports.toxicity_training_labels(spark, sf_dir))
-    return toxicity.drop_toxic(docs, model)
+    return toxicity.drop_toxic(docs, reports.toxicity_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
