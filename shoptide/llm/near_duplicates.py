@@ -4,20 +4,22 @@ The groups are those that comparing every two documents of every bucket would gi
 
 1. Documents with equal sets become one *node*.
 2. The nodes of a bucket are compared with one of them, and confirmed links merge nodes into components.
-3. A bucket that still holds several components loses the nodes that provably link to no other component. Some of the
-   rest become pivots, which are compared with the bucket's nodes in other components. This repeats with ever more
-   pivots, until every node outside the bucket's largest component has been one.
+3. A bucket that still holds several components loses the nodes that provably link to no other component. The rest are
+   compared with the most promising of them, which in a family of copies is the one closest to the original.
+4. Where components still meet, some nodes become pivots, and are compared with those in other components. This
+   repeats with ever more pivots, until every node outside its bucket's largest component has been one.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.llm.documents import attach, document_key, id_of, per_text, with_fields
 from shoptide.llm.minhash import CirculantMinHash
 from shoptide.llm.scratch import Scratch
 from shoptide.operators.graphs import connected_components
+from shoptide.operators.skew import per_key
 from shoptide.workspace import materialize, unique_name
 
 THRESHOLD = Fraction(3, 4)
@@ -60,117 +62,135 @@ def _groups(docs: DataFrame, threshold: Fraction, minhash: CirculantMinHash) ->
     with Scratch(docs.sparkSession, "near_duplicates") as scratch:
         sketch = per_text(minhash.sketches, "n_shingles bigint, digest binary, buckets array<bigint>")
         sketched = with_fields(docs.select(document_key(), "text"), sketch).drop("text")
-        rows = scratch.store(sketched.withColumn("node", F.monotonically_increasing_id()))
-        first = F.min(F.struct("doc", "node", "n_shingles", "buckets")).alias("first")
+        sketches = scratch.store(sketched.withColumn("node", F.monotonically_increasing_id()))
+        rows = scratch.store(sketches.drop("buckets"))
+        first = F.min(F.struct("doc", "node")).alias("first")
         nodes = scratch.store(rows.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*"))
+        members = scratch.store(_in_shared_buckets(sketches.join(nodes.select("node"), "node")))
+        scratch.release(sketches)
 
-        components = _Linker(threshold, scratch).components(docs, nodes, minhash)
-        linked = scratch.store(nodes.select("digest", "doc", "node").join(components, "node"))
-        keepers = scratch.store(linked.groupBy("component").agg(F.min("doc").alias("keeper")))
-        merged = linked.join(keepers, "component").select("digest", "keeper")
-        by_digest = nodes.select("digest", F.col("doc").alias("keeper")).union(merged).groupBy("digest")
-        verdicts = scratch.store(by_digest.agg(F.min("keeper").alias("keeper")))
-        keeper = F.coalesce("keeper", "doc").alias("keeper")
-        return materialize(rows.join(verdicts, "digest", "left").select("doc", "n_shingles", keeper))
+        sets = scratch.store(_shingle_sets(docs, nodes.join(members.select("node").distinct(), "node"), minhash))
+        labels = _Linker(sets, threshold, scratch).components(members)
+        placed = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        keepers = placed.join(per_key(placed, "component", F.min("doc").alias("keeper")), "component")
+        judged = rows.join(keepers.select("digest", "keeper"), "digest", "left")
+        return materialize(judged.select("doc", "n_shingles", F.coalesce("keeper", "doc").alias("keeper")))
 
 
 class _Linker:
-    """Finds the components of the nodes. Both sides of a join are stored tables, so Spark can split its hot keys."""
+    """Finds the components of the nodes. Every join on a key that may be hot is one that Spark can split."""
 
-    def __init__(self, threshold: Fraction, scratch: Scratch) -> None:
+    def __init__(self, sets: DataFrame, threshold: Fraction, scratch: Scratch) -> None:
+        self._sets = sets
         self._threshold = threshold
         self._store = scratch.store
 
-    def components(self, docs: DataFrame, nodes: DataFrame, minhash: CirculantMinHash) -> DataFrame:
-        """Give the ``component`` of each ``node`` that shares a bucket with another."""
-        entries = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-        ends = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-        members = self._store(entries.join(self._store(ends.where("pivot < last").drop("last")), "bucket"))
-        sets = self._store(self._sets(docs, nodes.join(members.select("node").distinct(), "node"), minhash))
-
-        labels = sets.select("node", F.col("node").alias("component"))
-        pairs, quota = members.where("node != pivot").select("node", "pivot").distinct(), 1
-        while True:
-            labels = self._merge(labels, self._store(self._confirm(pairs, sets)))
-            contenders = self._contenders(members.select("bucket", "node"), labels, sets)
-            if contenders is None:
-                return labels
-            quota *= _PIVOT_GROWTH
-            pairs, members = self._pivot_pairs(contenders, quota), contenders.where(F.col("outsiders") > quota)
-
-    def _sets(self, docs: DataFrame, nodes: DataFrame, minhash: CirculantMinHash) -> DataFrame:
-        """Read the texts of the given nodes again, and give their full sets."""
-        wanted = self._store(nodes.select("doc", "node"))
-        texts = attach(docs.select("doc_id", "text"), document_key(), wanted, "wanted", "inner")
-        once = texts.select("wanted.node", "text").dropDuplicates(["node"])
-        return once.select("node", per_text(minhash.shingles, "array<bigint>").alias("shingles"))
-
-    def _reaches(self, common: Column, one: Column, other: Column) -> Column:
-        """Tell whether sets of two sizes are similar enough if they have ``common`` members in common."""
+    def components(self, members: DataFrame) -> DataFrame:
+        """Label each ``node`` with a node that names its ``component``. One without a label names its own."""
+        first_pairs = members.where("node != pivot").select("node", "pivot").distinct()
+        labels = connected_components(self._confirmed(first_pairs).toDF("a", "b"))
+        hopeful, pivots, quota = self._hopeful(members, labels), F.col("node") == F.col("champion"), 0
+        while not (contenders := self._store(self._contenders(hopeful))).isEmpty():
+            merged = connected_components(self._confirmed(self._pivot_pairs(contenders, pivots)))
+            labels = materialize(merged.union(_follow(labels.where("node != component"), merged)))
+            hopeful = _follow(contenders.where(F.col("outsiders") > quota).select(hopeful.columns), merged)
+            quota = max(quota, 1) * _PIVOT_GROWTH
+            drawn = F.pmod(F.xxhash64("node", F.lit(quota)), "outsiders") < quota
+            pivots = (F.col("component") != F.col("largest")) & drawn
+        return labels
+
+    def _surplus(self, common: Column, *sizes: Column) -> Column:
+        """Give a number that is 0 or more if sets of two sizes are similar enough with ``common`` members in common."""
         numerator, denominator = (F.lit(part).cast("bigint") for part in self._threshold.as_integer_ratio())
-        return (denominator + numerator) * common >= numerator * (one + other)
-
-    def _confirm(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        compared = pairs.join(sets, "node").join(sets.toDF("pivot", "pivot_shingles"), "pivot")
-        common = F.size(F.array_intersect("shingles", "pivot_shingles"))
-        similar = self._reaches(common, F.size("shingles"), F.size("pivot_shingles"))
-        return compared.where(similar).select("node", "pivot")
-
-    def _merge(self, labels: DataFrame, links: DataFrame) -> DataFrame:
-        if links.isEmpty():
-            return labels
-        bridges = links.join(labels.toDF("node", "a"), "node").join(labels.toDF("pivot", "b"), "pivot")
-        merged = self._store(connected_components(bridges.select("a", "b")).toDF("component", "merged"))
-        component = F.coalesce("merged", "component").alias("component")
-        return self._store(labels.join(merged, "component", "left").select("node", component))
-
-    def _contenders(self, members: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame | None:
-        """Give the members that might still link to another component of their bucket, or None if there are none.
-
-        Each has its bucket's ``largest`` component, and the number of ``outsiders``, the members that aren't in that.
+        return (denominator + numerator) * common - numerator * sum(sizes)
+
+    def _confirmed(self, pairs: DataFrame) -> DataFrame:
+        """Keep the pairs of ``node`` and ``pivot`` whose full sets are similar enough."""
+        compared = pairs.join(self._sets, "node").join(self._sets.toDF("pivot", "others"), "pivot")
+        common = F.size(F.array_intersect("shingles", "others"))
+        return compared.where(self._surplus(common, F.size("shingles"), F.size("others")) >= 0).select(pairs.columns)
+
+    def _hopeful(self, members: DataFrame, labels: DataFrame) -> DataFrame:
+        """Give the members that might still link to another component, with the shingles ``shared`` with all those.
+
+        No single node can have more in common with one, so a node with too few is left out. That settles documents
+        that merely quote the same passage, however many they are.
         """
-        if members.isEmpty():
-            return None
-        placed = self._store(members.join(labels, "node"))
-        mixed = self._store(placed.join(self._store(_in_several_components(placed, "bucket")), "bucket"))
-        hopeful = self._store(mixed.join(self._overlap_bounds(mixed.drop("bucket").distinct(), sets), "node"))
+        component = F.coalesce("component", "node").alias("component")
+        placed = members.join(labels, "node", "left").select("bucket", "node", component)
+        mixed = self._store(_where_several_components(placed, "bucket"))
+        nodes = mixed.groupBy("node").agg(F.first("component").alias("component")).join(self._sets, "node")
+        sized = nodes.withColumn("n_shingles", F.size("shingles"))
+        uses = sized.select("node", "component", "n_shingles", F.explode("shingles").alias("shingle"))
+        crossing = _where_several_components(uses, "shingle")
+        bounds = crossing.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.count("*").alias("shared"))
+        enough = self._surplus(F.col("shared"), F.col("n_shingles"), F.col("shared")) >= 0
+        return self._store(mixed.join(bounds.where(enough), "node"))
+
+    def _contenders(self, hopeful: DataFrame) -> DataFrame:
+        """Keep the buckets with several components, and describe its bucket to each member.
+
+        That is the ``largest`` component, the number of ``outsiders`` that aren't in it, the size of the
+        ``smallest_set``, and the ``champion``, whose shared shingles leave most room for a link.
+        """
+        promise = self._surplus(F.col("shared"), F.col("n_shingles"))
         crowds = hopeful.groupBy("bucket", "component").agg(
-            F.count("*").alias("size"), F.min("n_shingles").alias("least")
+            F.count("*").alias("size"),
+            F.min("n_shingles").alias("least"),
+            F.max(F.struct(promise, "node")).alias("best"),
         )
-        buckets = crowds.groupBy("bucket").agg(
+        buckets = per_key(
+            crowds,
+            "bucket",
             F.max_by("component", "size").alias("largest"),
             (F.sum("size") - F.max("size")).alias("outsiders"),
             F.min("least").alias("smallest_set"),
+            F.max("best")["node"].alias("champion"),
         )
-        contested = self._store(buckets.where("outsiders > 0"))
-        return None if contested.isEmpty() else self._store(hopeful.join(contested, "bucket"))
+        return hopeful.join(buckets.where("outsiders > 0"), "bucket")
 
-    def _overlap_bounds(self, nodes: DataFrame, sets: DataFrame) -> DataFrame:
-        """Count the shingles that each node has in common with all other components together, as ``shared``.
+    def _pivot_pairs(self, contenders: DataFrame, is_pivot: Column) -> DataFrame:
+        """Pair each ``pivot`` with every ``node`` of its bucket that it might link to.
 
-        No single one can have more in common with it, so a node with too few is left out. That settles documents that
-        merely quote the same passage, however many they are.
+        ``a`` and ``b`` are their components. Near copies share dozens of buckets, and meet in just the lowest.
         """
-        uses = nodes.join(sets, "node").select(
-            "node", "component", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle")
+        able = contenders.where(self._surplus(F.col("shared"), F.col("n_shingles"), F.col("smallest_set")) >= 0)
+        listed = able.withColumns({
+            "buckets": F.collect_list("bucket").over(Window.partitionBy("node")),
+            "pivot_in": F.collect_list(F.when(is_pivot, F.col("bucket"))).over(Window.partitionBy("node")),
+        })
+        at_most_common = F.least("one.shared", "other.shared")
+        met = (
+            listed.where(is_pivot).alias("one")
+            .join(listed.alias("other"), "bucket")
+            .where("one.component != other.component")
+            .where(self._surplus(at_most_common, F.col("one.n_shingles"), F.col("other.n_shingles")) >= 0)
+            .where(F.col("bucket") == F.array_min(F.array_intersect("one.pivot_in", "other.buckets")))
         )
-        crossing = self._store(_in_several_components(uses, "shingle"))
-        bounds = uses.join(crossing, "shingle").groupBy("node", "n_shingles").agg(F.count("*").alias("shared"))
-        return bounds.where(self._reaches(F.col("shared"), F.col("n_shingles"), F.col("shared")))
-
-    def _pivot_pairs(self, contenders: DataFrame, quota: int) -> DataFrame:
-        """Pair about ``quota`` outsiders per bucket, or all if there are no more, with those they might link to."""
-        drawn = F.pmod(F.xxhash64("node", F.lit(quota)), "outsiders") < quota
-        has_a_chance = self._reaches(F.col("shared"), F.col("n_shingles"), F.col("smallest_set"))
-        able = contenders.where(has_a_chance)
-        pivots = able.where((F.col("component") != F.col("largest")) & drawn).alias("pivot")
-        at_most_common = F.least("pivot.shared", "other.shared")
-        possible = self._reaches(at_most_common, F.col("pivot.n_shingles"), F.col("other.n_shingles"))
-        met = pivots.join(able.alias("other"), "bucket").where("pivot.component != other.component").where(possible)
-        ends = ("pivot.node", "other.node")
-        return met.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("pivot")).distinct()
-
-
-def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
+        nodes, components = ("one.node", "other.node"), ("one.component", "other.component")
+        ends = F.greatest(*nodes), F.least(*nodes), F.greatest(*components), F.least(*components)
+        return met.select(*ends).toDF("node", "pivot", "a", "b").distinct()
+
+
+def _in_shared_buckets(sketches: DataFrame) -> DataFrame:
+    """Give each ``node`` of every ``bucket`` that has several, with one of them as the bucket's ``pivot``."""
+    entries = sketches.select("node", F.explode("buckets").alias("bucket"))
+    ends = per_key(entries, "bucket", F.min("node").alias("pivot"), F.max("node").alias("last"))
+    return entries.join(ends.where("pivot < last").drop("last"), "bucket")
+
+
+def _shingle_sets(docs: DataFrame, nodes: DataFrame, minhash: CirculantMinHash) -> DataFrame:
+    """Read the texts of the given nodes again, and give their full sets."""
+    texts = docs.select(document_key(), "text").join(nodes.select("doc", "node").hint("shuffle_hash"), "doc")
+    return texts.dropDuplicates(["node"]).select("node", per_text(minhash.shingles, "array<bigint>").alias("shingles"))
+
+
+def _where_several_components(rows: DataFrame, key: str) -> DataFrame:
     several = (F.min("component") < F.max("component")).alias("several")
-    return rows.groupBy(key).agg(several).where("several").select(key)
+    return rows.join(per_key(rows, key, several).where("several").select(key), key)
+
+
+def _follow(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """Rename each row's ``component`` after a merger of components."""
+    renamed = rows.join(merged.toDF("component", "merged"), "component", "left")
+    return renamed.withColumn("component", F.coalesce("merged", "component")).select(rows.columns)
