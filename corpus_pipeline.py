@@ -4,11 +4,14 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 ``benchmark`` tables. All stages but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.llm import decontamination, mixing, near_duplicates, reports, sharding, toxicity
 from shoptide.llm.scratch import Scratch, write_step
+from shoptide.session import build_session
 from shoptide.sources.tables import load_as_stored
 from shoptide.workspace import run_folder, unique_name
 
@@ -58,3 +61,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous, docs = docs, scratch.store(stage(spark, docs, sf_dir))
             scratch.release(previous)
         return write_step(last(spark, docs, sf_dir), run_folder(spark, "corpus"))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("--data", required=True, help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    args = parser.parse_args()
+    sharding.write_shards(run(build_session("corpus-pipeline"), args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()
