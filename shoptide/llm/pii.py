@@ -118,8 +118,9 @@ def _bootstrap(edges: DataFrame, seeds: DataFrame, settings: Bootstrapping, scra
 
 
 def _mentions(texts: pa.Array) -> pa.Array:
-    worth_reading = pc.if_else(pc.match_substring_regex(texts, _TELLTALE), texts, None).to_pylist()
-    return pa.array([list(_mentions_in(text or "")) for text in worth_reading], pa.list_(pa.struct(_MENTION_FIELDS)))
+    worth_reading = pc.match_substring_regex(texts, _TELLTALE).to_pylist()
+    mentions = [list(_mentions_in(text.as_py())) if read else [] for text, read in zip(texts, worth_reading)]
+    return pa.array(mentions, pa.list_(pa.struct(_MENTION_FIELDS)))
 
 
 def _mentions_in(text: str) -> Iterator[tuple[int, int, str | None, str, list[str]]]:

@@ -38,6 +38,12 @@ def test_long_runs_that_nearly_match_are_no_trap(spark):
     assert all(row["spans"] == [] for row in by_id(find_personal_data(numbered(spark, texts))).values())
 
 
+def test_texts_in_later_stretches_of_a_large_batch_are_read_right(spark):
+    texts = [f"{'é' * (20_000 + number)} me@example.org" for number in range(120)]
+    results = by_id(find_personal_data(numbered(spark, texts)).drop("text"))
+    assert [[span["start"] for span in results[n]["spans"]] for n in range(120)] == [[20_001 + n] for n in range(120)]
+
+
 def test_patterns_lead_from_seeds_to_unseen_identifiers_over_two_generations(spark, no_broadcast):
     handles = [f"handle_{number}" for number in range(20)]
     texts = [
