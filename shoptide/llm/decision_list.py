@@ -54,8 +54,11 @@ class DecisionList:
         return cases
 
 
-def learn_decision_list(features: pd.DataFrame, targets: np.ndarray, min_support: int = 2) -> DecisionList:
-    """Learn rules that pick out the rows whose target is true. Each is right about ``min_support`` rows at least."""
+def learn_decision_list(features: pd.DataFrame, targets: np.ndarray, min_support: int = 3) -> DecisionList:
+    """Learn rules that pick out the rows whose target is true.
+
+    A rule must be right about ``min_support`` rows for each of its conditions, or it would only memorise them.
+    """
     rules = []
     while rule := _next_rule(features, targets, min_support):
         rules.append(rule)
@@ -75,7 +78,7 @@ def _next_rule(features: pd.DataFrame, targets: np.ndarray, min_support: int) ->
         worth = [np.where(targets[cover & held_out], 1, -1).sum() for cover in covers]
         if max(worth, default=0) > 0:
             best = int(np.argmax(worth))
-            if targets[covers[best]].sum() >= min_support and targets[covers[best]].mean() > 0.5:
+            if targets[covers[best]].sum() >= min_support * (best + 1) and targets[covers[best]].mean() > 0.5:
                 return shortened[best]
     return None
 

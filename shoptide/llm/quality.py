@@ -53,12 +53,12 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int =
     """Learn rules that reject the documents whose ``quality`` in ``labels`` is 0.
 
     They are fitted on the statistics of at most ``max_examples`` labelled documents (see ``labelled_sample``).
-    Unless there are examples of both kinds, the list is empty and rejects nothing.
+    Copies count once. Unless there are examples of both kinds, the list is empty and rejects nothing.
     """
     features = _features()
     examples = text_statistics(labelled_sample(docs, labels, "quality", max_examples))
     table = examples.select("doc_id", "label", *[value.alias(name) for name, value in features.items()]).toArrow()
-    sample = table.sort_by("doc_id").to_pandas()
+    sample = table.sort_by("doc_id").drop_columns("doc_id").to_pandas().drop_duplicates()
     return learn_decision_list(sample[list(features)], ~sample["label"].to_numpy(bool))
 
 
