@@ -68,26 +68,27 @@ def learn_decision_list(features: pd.DataFrame, targets: np.ndarray, min_support
 
 
 def _next_rule(features: pd.DataFrame, targets: np.ndarray, min_support: int) -> Rule | None:
-    """Hold out each third in turn, until a rule is more often right than wrong on rows that it wasn't grown on."""
+    """Grow and prune a rule from each feature, and take the most precise. If none holds up, hold out another third."""
     folds = np.where(targets, np.cumsum(targets), np.cumsum(~targets)) % _FOLDS
-    for fold in range(_FOLDS):
-        held_out = folds == fold
-        grown = _grow(features[~held_out], targets[~held_out])
-        shortened = [Rule(grown[:length]) for length in range(1, len(grown) + 1)]
-        covers = [rule.holds(features).to_numpy() for rule in shortened]
-        worth = [np.where(targets[cover & held_out], 1, -1).sum() for cover in covers]
-        if max(worth, default=0) > 0:
-            best = int(np.argmax(worth))
-            if targets[covers[best]].sum() >= min_support * (best + 1) and targets[covers[best]].mean() > 0.5:
-                return shortened[best]
+    for held_out in (folds == fold for fold in range(_FOLDS)):
+        precisions = {}
+        for opening in features:
+            grown = _grow(features[~held_out], targets[~held_out], opening)
+            if rule := _prune(grown, features[held_out], targets[held_out]):
+                covered = targets[rule.holds(features)]
+                if covered.sum() >= min_support * len(rule.conditions) and covered.mean() > 0.5:
+                    precisions[rule] = covered.sum() / (len(covered) + len(rule.conditions))
+        if precisions:
+            return max(precisions, key=precisions.get)
     return None
 
 
-def _grow(features: pd.DataFrame, targets: np.ndarray) -> tuple[Condition, ...]:
-    """Add the condition with the highest gain until no wrong row is covered, or none helps."""
+def _grow(features: pd.DataFrame, targets: np.ndarray, opening: str) -> tuple[Condition, ...]:
+    """Begin with a given feature, then add the best condition until no wrong row is covered, or none helps."""
     conditions = []
     while targets.any() and not targets.all():
-        offers = [offer for name in features for offer in _best_cuts(name, features[name].to_numpy(), targets)]
+        names = features if conditions else [opening]
+        offers = [offer for name in names for offer in _best_cuts(name, features[name].to_numpy(), targets)]
         gain, _, condition = max(offers, key=lambda offer: offer[:2], default=(0, 0, None))
         if gain <= 0:
             break
@@ -97,6 +98,13 @@ def _grow(features: pd.DataFrame, targets: np.ndarray) -> tuple[Condition, ...]:
     return tuple(conditions)
 
 
+def _prune(conditions: tuple[Condition, ...], features: pd.DataFrame, targets: np.ndarray) -> Rule | None:
+    """Drop last conditions so that right rows outnumber wrong ones the most. Give None if they never do."""
+    rules = [Rule(conditions[:length]) for length in range(1, len(conditions) + 1)]
+    leads = [np.where(targets[rule.holds(features)], 1, -1).sum() for rule in rules]
+    return rules[np.argmax(leads)] if max(leads, default=0) > 0 else None
+
+
 def _best_cuts(feature: str, values: np.ndarray, targets: np.ndarray) -> list[tuple[float, float, Condition]]:
     """Offer the best condition in each direction, with its FOIL gain and, for ties, the width of the gap it cuts."""
     levels, codes = np.unique(values, return_inverse=True)
