@@ -1,9 +1,10 @@
 """The report of the leading categories for a date range and an age cohort, and a look at its input."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.operators.categories import leading, with_record
+from shoptide.operators.categories import with_record
 from shoptide.operators.cohorts import AgeRange, ListedUsers, cohort
 from shoptide.operators.touches import pieces, popularity_order
 from shoptide.operators.visits import in_date_range
@@ -45,15 +46,14 @@ def report_top_categories(
 
     # All bad pieces are counted under the null category, which is fetched together with the leaders.
     counts = members.count_touches(pieces(visits, "user_id").select("user_id", "kind", "category_id"))
-    is_category = F.col("category_id").isNotNull()
-    head = counts.orderBy(is_category, *popularity_order()).limit(length + 1)
+    head = counts.orderBy(F.col("category_id").isNotNull(), *popularity_order()).limit(length + 1)
     rows = with_record(head).toArrow()
     _report_bad_pieces(rows.to_pylist(), strict)
 
-    print(f"Top {length} categories")
-    for record in rows.drop_null()["record"][:length]:
-        print(record)
-    return with_record(leading(spark.createDataFrame(rows.select(head.columns)).where(is_category), length))
+    leaders = rows.drop_null()[:length]
+    print(f"Top {length} categories", *leaders["record"], sep="\n")
+    ranks = pa.array(range(1, len(leaders) + 1), pa.int32())
+    return spark.createDataFrame(leaders.add_column(0, "category_rank", ranks))
 
 
 def _report_bad_pieces(counts: list[dict], strict: bool) -> None:
