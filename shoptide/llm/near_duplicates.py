@@ -4,26 +4,35 @@ The groups are those that comparing every two documents of every bucket would gi
 
 1. Documents with equal sets become one *node*.
 2. The nodes of a bucket are compared with one of them, and confirmed links merge nodes into components.
-3. A bucket that still holds several components loses the nodes that provably link to no other component. The rest are
-   compared with the most promising of them, which in a family of copies is the one closest to the original.
-4. Where components still meet, some nodes become pivots, and are compared with those in other components. This
-   repeats with ever more pivots, until every node outside its bucket's largest component has been one.
+3. A bucket that still holds several components loses the nodes that provably link to no other component.
+4. Some of the rest become pivots. Their sets meet the others in tiles of a fixed size, and a task gives out only the
+   links that merge components. This repeats with ever more pivots, until every node outside its bucket's largest
+   component has been one.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.llm.documents import attach, document_key, id_of, per_text, with_fields
 from shoptide.llm.minhash import CirculantMinHash
 from shoptide.llm.scratch import Scratch
+from shoptide.llm.texts import unroll
 from shoptide.operators.graphs import connected_components
 from shoptide.operators.skew import per_key
+from shoptide.session import shuffle_partitions
 from shoptide.workspace import materialize, unique_name
 
 THRESHOLD = Fraction(3, 4)
-_PIVOT_GROWTH = 64
+_FIRST_PIVOTS = 1024
+_PIVOT_GROWTH = 32
+# At this size, shuffling a cell of the grid and comparing its sets take about equally long.
+_SHINGLES_PER_TILE = 1 << 14
+_LINK = "a bigint, b bigint"
 
 
 def near_duplicate_groups(
@@ -89,14 +98,13 @@ class _Linker:
         """Label each ``node`` with a node that names its ``component``. One without a label names its own."""
         first_pairs = members.where("node != pivot").select("node", "pivot").distinct()
         labels = connected_components(self._confirmed(first_pairs).toDF("a", "b"))
-        hopeful, pivots, quota = self._hopeful(members, labels), F.col("node") == F.col("champion"), 0
-        while not (contenders := self._store(self._contenders(hopeful))).isEmpty():
-            merged = connected_components(self._confirmed(self._pivot_pairs(contenders, pivots)))
+        hopeful, quota = self._hopeful(members, labels), _FIRST_PIVOTS
+        while not hopeful.isEmpty():
+            contenders = self._store(self._contenders(hopeful))
+            merged = connected_components(self._links_of_pivots(contenders, quota))
             labels = materialize(merged.union(_follow(labels.where("node != component"), merged)))
             hopeful = _follow(contenders.where(F.col("outsiders") > quota).select(hopeful.columns), merged)
-            quota = max(quota, 1) * _PIVOT_GROWTH
-            drawn = F.pmod(F.xxhash64("node", F.lit(quota)), "outsiders") < quota
-            pivots = (F.col("component") != F.col("largest")) & drawn
+            quota *= _PIVOT_GROWTH
         return labels
 
     def _surplus(self, common: Column, *sizes: Column) -> Column:
@@ -149,27 +157,55 @@ class _Linker:
         )
         return hopeful.join(buckets.where("outsiders > 0"), "bucket")
 
-    def _pivot_pairs(self, contenders: DataFrame, is_pivot: Column) -> DataFrame:
-        """Pair each ``pivot`` with every ``node`` of its bucket that it might link to.
+    def _links_of_pivots(self, contenders: DataFrame, quota: int) -> DataFrame:
+        """Link components through each bucket's champion and about ``quota`` outsiders, or all if there are no more.
 
-        ``a`` and ``b`` are their components. Near copies share dozens of buckets, and meet in just the lowest.
+        Near copies share dozens of buckets, so all buckets with the same largest component are searched as one. Its
+        pivots are dealt to the rows of a grid and all its nodes to the columns, and each cell is compared by itself.
         """
+        ticket = F.shiftrightunsigned(F.xxhash64("node"), 11)
+        drawn = (F.col("component") != F.col("largest")) & (ticket / 2**53 * F.col("outsiders") <= quota)
         able = contenders.where(self._surplus(F.col("shared"), F.col("n_shingles"), F.col("smallest_set")) >= 0)
-        listed = able.withColumns({
-            "buckets": F.collect_list("bucket").over(Window.partitionBy("node")),
-            "pivot_in": F.collect_list(F.when(is_pivot, F.col("bucket"))).over(Window.partitionBy("node")),
-        })
-        at_most_common = F.least("one.shared", "other.shared")
-        met = (
-            listed.where(is_pivot).alias("one")
-            .join(listed.alias("other"), "bucket")
-            .where("one.component != other.component")
-            .where(self._surplus(at_most_common, F.col("one.n_shingles"), F.col("other.n_shingles")) >= 0)
-            .where(F.col("bucket") == F.array_min(F.array_intersect("one.pivot_in", "other.buckets")))
+        nodes = able.groupBy("largest", "node", "component", "n_shingles").agg(
+            F.bool_or(drawn | (F.col("node") == F.col("champion"))).alias("is_pivot")
         )
-        nodes, components = ("one.node", "other.node"), ("one.component", "other.component")
-        ends = F.greatest(*nodes), F.least(*nodes), F.greatest(*components), F.least(*components)
-        return met.select(*ends).toDF("node", "pivot", "a", "b").distinct()
+        tiles = F.least(F.col("n_shingles") / _SHINGLES_PER_TILE, F.lit(1))
+        grids = per_key(
+            nodes,
+            "largest",
+            F.ceil(F.sum(F.when(F.col("is_pivot"), tiles))).alias("rows"),
+            F.ceil(F.sum(tiles)).alias("columns"),
+        )
+        rows, columns, copy = F.col("rows"), F.col("columns"), F.col("copy")
+        copies = F.explode(F.sequence(F.when(F.col("is_pivot"), -columns).otherwise(0), rows - 1))
+        cell = F.when(copy < 0, ticket % rows * columns - copy - 1).otherwise(copy * columns + ticket % columns)
+        seated = nodes.join(grids.dropna(), "largest").join(self._sets, "node").withColumn("copy", copies)
+        cells = seated.select("largest", cell.alias("cell"), (copy < 0).alias("is_pivot"), "component", "shingles")
+
+        # Cells are few and heavy, so they go to the tasks in turn; hashing would pile several on one.
+        tasks, threshold = shuffle_partitions(cells.sparkSession), self._threshold
+        turn = F.pmod(F.hash("largest") + F.col("cell"), F.lit(tasks)).cast("int")
+        dealt = cells.withColumn("task", turn).repartitionById(tasks, "task").groupBy("task", "largest", "cell")
+        return dealt.applyInArrow(lambda sets: _spanning_links(sets, threshold), _LINK)
+
+
+def _spanning_links(cell: pa.Table, threshold: Fraction) -> pa.Table:
+    """Compare each pivot's set with all others of a cell. Give only links between components not yet joined."""
+    is_pivot, labels = cell["is_pivot"].to_numpy(), cell["component"].to_numpy().copy()
+    sets, sizes = cell["shingles"].to_numpy(), pc.list_value_length(cell["shingles"]).to_numpy().astype(np.int64)
+    owners, shingles = np.repeat(np.arange(len(cell)), sizes), np.concatenate(sets)
+    postings = np.flatnonzero(~is_pivot[owners])
+    postings = postings[np.argsort(shingles[postings])]
+    owners, shingles, links = owners[postings], shingles[postings], []
+    for pivot in np.flatnonzero(is_pivot):
+        firsts = np.searchsorted(shingles, sets[pivot])
+        which, offsets = unroll(np.searchsorted(shingles, sets[pivot], "right") - firsts)
+        common = np.bincount(owners[firsts[which] + offsets], minlength=len(cell))
+        similar = threshold.denominator * common >= threshold.numerator * (sizes + sizes[pivot] - common)
+        joined = np.setdiff1d(labels[similar], labels[pivot])
+        links += [(labels[pivot], label) for label in joined]
+        labels[np.isin(labels, joined)] = labels[pivot]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
 
 
 def _in_shared_buckets(sketches: DataFrame) -> DataFrame:

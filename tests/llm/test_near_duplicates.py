@@ -46,7 +46,8 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, no_broadcast):
 
 
 def test_a_crowded_bucket_is_searched_until_no_link_is_left(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_PIVOT_GROWTH", 6)
+    monkeypatch.setattr(near_duplicates, "_FIRST_PIVOTS", 2)
+    monkeypatch.setattr(near_duplicates, "_SHINGLES_PER_TILE", 200)
     everything_collides = type("Blind", (CirculantMinHash,), {"signature": lambda self, members: np.zeros(1)})
     texts = [prose(seed, length) for seed in range(15) for length in (50, 48)]
     found = near_duplicate_groups(numbered(spark, texts), minhash=everything_collides(bands=1, rows=1))
