@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from shoptide.llm.documents import BATCH_BYTES, valid_text
 from shoptide.llm.packed import TABLE_SCHEMA, Block, Columns, Lookup, Shape, ask, map_blocks, pack, sum_by_key, unpack
 from shoptide.llm.scratch import Scratch, write_step
-from shoptide.llm.texts import Texts, slices, unroll
+from shoptide.llm.texts import Texts, slices
 from shoptide.session import shuffle_partitions
 from shoptide.workspace import materialize
 
@@ -37,7 +37,7 @@ _TOKENS_PER_BLOCK = 1 << 20
 _TOKENS_PER_PART = 1 << 20
 # A prime above any number of tasks, so that block numbers are unique and fall evenly on any number of partitions.
 _BLOCK_NUMBER_STEP = (1 << 31) - 1
-_TEXT_BLOCK = "block bigint, doc_ids array<bigint>, lengths binary, tokens binary"
+_TEXT_BLOCK = "block bigint, doc_ids array<bigint>, lengths binary, tokens binary, words binary"
 
 
 @dataclass(frozen=True)
@@ -106,17 +106,21 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     ``score`` is the model's. ``base_score`` is that of single tokens with half a count added, to compare it with.
     A null or blank text has one token, its end. Other columns are not returned.
     """
-    spark, lookups = docs.sparkSession, {}
-    for n in range(1, model.order + 1):
-        lookups[f"ngrams_{n}"] = Lookup(lambda block, n=n: _ngrams(block, n), _ngram_shape(n, model.parts))
-    for n in range(2, model.order + 1):
-        lookups[f"contexts_{n}"] = Lookup(lambda block, n=n: _ngrams(block, n)[:-1], _context_shape(n, model.parts))
+    spark, orders = docs.sparkSession, range(1, model.order + 1)
+    tables = {f"ngrams_{n}": (_ngram_shape(n, model.parts), 0) for n in orders}
+    tables |= {f"contexts_{n}": (_context_shape(n, model.parts), 1) for n in orders[1:]}
+    lookups = {
+        name: Lookup(lambda block, window=(shape.keys, back): _windows(block, *window)[0], shape)
+        for name, (shape, back) in tables.items()
+    }
 
     def evaluate(block: Block) -> dict[str, Any]:
-        answers = dict(zip(lookups, block["answers"]))
+        answers = dict(zip(tables, block["answers"]))
 
         def stored(table: str) -> Columns:
-            return lookups[table].values(block, answers[table])
+            shape, back = tables[table]
+            keys, rows = _windows(block, shape.keys, back)
+            return [column[rows] for column in shape.line_up(keys, answers[table])]
 
         (seen,), (lengths,) = stored("ngrams_1"), unpack(block["lengths"])
 
@@ -224,7 +228,7 @@ def _tokenize(docs: DataFrame) -> DataFrame:
             })
 
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text())
-    return texts.mapInArrow(blocks, f"{_TEXT_BLOCK}, words binary, token_count bigint")
+    return texts.mapInArrow(blocks, f"{_TEXT_BLOCK}, token_count bigint")
 
 
 def _number_tokens(tokenized: DataFrame, parts: int) -> DataFrame:
@@ -241,35 +245,43 @@ def _number_tokens(tokenized: DataFrame, parts: int) -> DataFrame:
 
 
 def _encode(tokenized: DataFrame, vocabulary: DataFrame, parts: int, scratch: Scratch) -> DataFrame:
-    """Store the blocks anew with ids as their ``tokens``, 0 for unknown ones, and release the old ones."""
+    """Store the blocks anew with ids as their ``words``, 0 for unknown ones, and release the old ones."""
     lookup = Lookup(lambda block: unpack(block["words"]), _ngram_shape(1, parts))
 
     def with_ids(block: Block) -> dict[str, Any]:
-        (ids,), (tokens,) = lookup.values(block, *block["answers"]), unpack(block["tokens"])
         return {
             "block": [block["block"]],
             "doc_ids": pa.array([block["doc_ids"]], pa.list_(pa.int64())),
             "lengths": [block["lengths"]],
-            "tokens": [pack(ids[tokens])],
+            "tokens": [block["tokens"]],
+            "words": [pack(*lookup.values(block, *block["answers"]))],
         }
 
-    answer = ask(tokenized.select("block", "words"), vocabulary, lookup)
+    answer = scratch.store(ask(tokenized.select("block", "words"), vocabulary, lookup))
     blocks = scratch.store(map_blocks(tokenized, with_ids, _TEXT_BLOCK, [answer]))
-    scratch.release(tokenized)
+    scratch.release(tokenized, answer)
     return blocks
 
 
-def _ngrams(block: Block, n: int) -> Columns:
-    """Give the n-gram that ends at each token, with start marks before the beginning of a text."""
-    (tokens,), (lengths,) = unpack(block["tokens"]), unpack(block["lengths"])
-    _, positions = unroll(lengths)
-    return [np.where(positions >= back, np.roll(tokens, back), _START_ID) for back in range(n - 1, 0, -1)] + [tokens]
+def _windows(block: Block, width: int, back: int = 0) -> tuple[Columns, np.ndarray]:
+    """Give rows of ``width`` ids, and for each token the number of the row that ends ``back`` tokens before it.
+
+    Start marks stand before the beginning of a text. Rows of one id are just the block's distinct words.
+    """
+    (ids,), (lengths,), columns = unpack(block["words"]), unpack(block["lengths"]), list(unpack(block["tokens"]))
+    while len(columns) < width + back:
+        columns.insert(0, np.roll(columns[0], 1))
+        columns[0][np.cumsum(lengths) - lengths] = len(ids)
+    ids = np.append(ids, _START_ID)
+    if width == 1:
+        return [ids if back else ids[:-1]], columns[0]
+    return [ids[column] for column in columns[:width]], np.arange(len(columns[0]))
 
 
 def _count_ngrams(blocks: DataFrame, n: int, parts: int) -> DataFrame:
     def occurrences(block: Block) -> tuple[Columns, Columns]:
-        keys = _ngrams(block, n)
-        return keys, [np.ones_like(keys[0])]
+        keys, rows = _windows(block, n)
+        return keys, [np.bincount(rows)]
 
     return sum_by_key(blocks, occurrences, _ngram_shape(n, parts))
 

@@ -14,13 +14,12 @@ from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.llm.texts import combine, mix, slices
+from shoptide.llm.texts import cache_sized, combine, slices
 from shoptide.session import shuffle_partitions
 
 TABLE_SCHEMA = "block bigint, rows binary"
@@ -44,6 +43,11 @@ class Shape:
         columns = unpack(rows, (np.int64,) * self.keys + self.values)
         return columns[: self.keys], columns[self.keys :]
 
+    def line_up(self, keys: Columns, answer: bytes) -> Columns:
+        """Give the values of an answer in the order of the keys that were asked for. A missing key has zeros."""
+        places = _Route(keys, self.parts).places
+        return [column[places] for column in unpack(answer, self.values)]
+
 
 def pack(*columns: np.ndarray) -> bytes:
     return _varints(columns)[0].tobytes()
@@ -51,14 +55,16 @@ def pack(*columns: np.ndarray) -> bytes:
 
 def unpack(rows: bytes, types: Sequence[type] = (np.int64,)) -> Columns:
     data = np.frombuffer(rows, np.uint8)
-    places = np.append(0, np.flatnonzero(data < 0x80) + 1)[:-1]
-    digits = data[places]
-    numbers, unfinished = (digits & 0x7F).astype(np.uint64), np.flatnonzero(digits >= 0x80)
-    for digit in range(1, len(_VARINT_LIMITS) + 1):
-        digits = data[places[unfinished] + digit]
-        numbers[unfinished] |= (digits & 0x7F).astype(np.uint64) << np.uint64(7 * digit)
-        unfinished = unfinished[digits >= 0x80]
-    return [numbers[index :: len(types)].copy().view(kind) for index, kind in enumerate(types)]
+    lasts = np.flatnonzero(data < 0x80)
+    numbers = np.empty(len(lasts), np.uint64)
+    for stretch in cache_sized(len(lasts)):
+        # A number is read from its last digit back to the last digit of the one before; the first wraps around.
+        places, values = lasts[stretch], numbers[stretch]
+        values[:], unfinished = data[places], np.arange(len(places))
+        while len(going_on := np.flatnonzero(data[places - 1] >= 0x80)):
+            unfinished, places = unfinished[going_on], places[going_on] - 1
+            values[unfinished] = values[unfinished] << np.uint64(7) | data[places] & 0x7F
+    return [np.ascontiguousarray(numbers[index :: len(types)]).view(kind) for index, kind in enumerate(types)]
 
 
 def map_blocks(
@@ -128,18 +134,17 @@ class Lookup:
             first = next(arrivals)
             stored = first["sender"].null_count
             keys, values = self.shape.unpack(_joined([first["rows"][:stored]]))
-            index, values = pd.Index(combine(*keys)), [np.append(column, 0) for column in values]
+            order, index = _sorted(combine(*keys))
+            values = [np.append(column[order], 0) for column in values]
             for batch in itertools.chain([first[stored:]], arrivals):
                 for stretch in slices(batch["rows"], _REQUEST_BYTES_AT_ONCE):
                     asked = batch[stretch]
-                    places = index.get_indexer(combine(*unpack(_joined([asked["rows"]]), [np.int64] * len(keys))))
+                    places = _find(index, combine(*unpack(_joined([asked["rows"]]), [np.int64] * len(keys))))
                     found = [column[places] for column in values]
                     yield pa.record_batch(_packets(asked["sender"].to_numpy(), part, asked["size"].to_numpy(), found))
 
     def values(self, block: Block, answer: bytes) -> Columns:
-        """Line a block's answer up with its keys. A key that the table lacks has zeros."""
-        route = _Route(self.keys_of(block), self.shape.parts)
-        return [column[route.places] for column in unpack(answer, self.shape.values)]
+        return self.shape.line_up(self.keys_of(block), answer)
 
 
 def ask(blocks: DataFrame, table: DataFrame, lookup: Lookup) -> DataFrame:
@@ -153,15 +158,15 @@ class _Route:
     """The distinct rows of some key columns, ordered by the part that holds them, and each row's place among them."""
 
     def __init__(self, keys: Columns, part_count: int) -> None:
-        codes, hashes = pd.factorize(combine(*keys))
-        parts = (mix(hashes) % np.uint64(part_count)).astype(np.min_scalar_type(part_count))
-        order = np.argsort(parts, kind="stable")
-        ranks, examples = np.empty_like(order), np.empty_like(order)
-        ranks[order] = np.arange(len(order))
-        self.places = ranks[codes]
-        examples[self.places] = np.arange(len(codes))
+        order, hashes = _sorted(combine(*keys, seed=part_count))
+        is_first = np.diff(hashes, prepend=~hashes[:1]) != 0
+        firsts = np.flatnonzero(is_first)
+        self.places = np.empty_like(order)
+        self.places[order] = np.cumsum(is_first) - 1
+        examples = order[firsts]
         self.keys = [column[examples] for column in keys]
-        self._part_sizes = np.bincount(parts)
+        parts = (hashes[firsts] >> np.uint64(32)) * np.uint64(part_count) >> np.uint64(32)
+        self._part_sizes = np.bincount(parts.view(np.int64))
 
     def sums(self, values: Columns) -> Columns:
         return [np.bincount(self.places, column).astype(column.dtype) for column in values]
@@ -171,6 +176,27 @@ class _Route:
         return _packets(parts, sender, self._part_sizes[parts], columns)
 
 
+def _sorted(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give the order that sorts hashes, and the hashes in that order.
+
+    Sorting values is many times faster than sorting indices, so each index first rides in the low bits of its hash.
+    That leaves only a few neighbours out of order, which a stable sort mends in one pass.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    nearly = hashes[order]
+    mended = np.argsort(nearly, kind="stable") if (nearly[1:] < nearly[:-1]).any() else slice(None)
+    return order[mended], nearly[mended]
+
+
+def _find(index: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Give each hash its place in a sorted index, or the index's length. Searching in order spares cache misses."""
+    order, wanted = _sorted(hashes)
+    nearest, places = np.searchsorted(index, wanted), np.empty_like(order)
+    places[order] = np.where(np.append(index, np.uint64(0))[nearest] == wanted, nearest, len(index))
+    return places
+
+
 def _packets(receivers: np.ndarray, sender: int, sizes: np.ndarray, columns: Columns) -> dict[str, Any]:
     """Give each receiver its number of consecutive rows. There is no Python work per packet, however many they are."""
     data, row_starts = _varints(columns)
@@ -186,12 +212,14 @@ def _varints(columns: Columns) -> tuple[np.ndarray, np.ndarray]:
     for limit in _VARINT_LIMITS[_VARINT_LIMITS <= numbers.max(initial=0)]:
         lengths += numbers >= limit
     starts = np.append(0, np.cumsum(lengths, dtype=np.int64))
-    data, places = np.empty(starts[-1], np.uint8), starts[:-1]
-    while len(numbers):
-        more = numbers >= 0x80
-        data[places] = numbers.astype(np.uint8) & 0x7F | more.view(np.uint8) << 7
-        unfinished = np.flatnonzero(more)
-        numbers, places = numbers[unfinished] >> np.uint64(7), places[unfinished] + 1
+    data = np.empty(starts[-1], np.uint8)
+    for stretch in cache_sized(len(numbers)):
+        rests, places = numbers[stretch], starts[:-1][stretch]
+        while len(rests):
+            more = rests >= 0x80
+            data[places] = rests.astype(np.uint8) | more.view(np.uint8) << 7
+            unfinished = np.flatnonzero(more)
+            rests, places = rests[unfinished] >> np.uint64(7), places[unfinished] + 1
     return data, starts[:: len(columns)]
 
 

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 
 # Multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST_MIXER, _SECOND_MIXER = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+_CACHED_NUMBERS = 1 << 14
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -144,19 +145,28 @@ def code_points(data: bytes) -> np.ndarray:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers, one to one."""
-    values = (values ^ (values >> np.uint64(30))) * _FIRST_MIXER
-    values = (values ^ (values >> np.uint64(27))) * _SECOND_MIXER
-    return values ^ (values >> np.uint64(31))
+    mixed = values ^ (values >> np.uint64(30))
+    mixed *= _FIRST_MIXER
+    mixed ^= mixed >> np.uint64(27)
+    mixed *= _SECOND_MIXER
+    mixed ^= mixed >> np.uint64(31)
+    return mixed
 
 
-def combine(*columns: np.ndarray) -> np.ndarray:
+def combine(*columns: np.ndarray, seed: int = 0) -> np.ndarray:
     """Hash each row of some columns of 64-bit integers."""
-    hashes = _GOLDEN
-    for column in columns:
-        hashes = mix(hashes + column.view(np.uint64))
+    hashes = np.full(len(columns[0]), _GOLDEN + np.uint64(seed))
+    for stretch in cache_sized(len(hashes)):
+        for column in columns:
+            hashes[stretch] = mix(hashes[stretch] + column[stretch].view(np.uint64))
     return hashes
 
 
+def cache_sized(length: int) -> Iterator[slice]:
+    """Cut an array into stretches whose intermediate results stay in the processor's cache."""
+    return (slice(first, first + _CACHED_NUMBERS) for first in range(0, length, _CACHED_NUMBERS))
+
+
 def unroll(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """List every pair ``(i, j)`` with ``j < counts[i]``, in order."""
     which = np.repeat(np.arange(len(counts)), counts)
