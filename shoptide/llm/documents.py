@@ -55,13 +55,16 @@ def id_of(key: str) -> Column:
     return F.when(~F.col(key)["unnamed"], F.col(key)["id"])
 
 
-def attach(rows: DataFrame, key: Column, lookup: DataFrame, name: str, how: str = "left") -> DataFrame:
+def attach(rows: DataFrame, key: Column | str, lookup: DataFrame, name: str, how: str = "left") -> DataFrame:
     """Put the row of ``lookup`` whose first column equals ``key`` on each row, as a struct called ``name``.
 
     ``lookup`` should be stored and narrow. It is broadcast if its measured size allows. Otherwise both sides are
     shuffled and only the lookup is held, so texts are never sorted, and adaptive execution splits a hot key.
+    If ``key`` names a column, a later grouping by that column needs no shuffle of its own.
     """
-    joined_on = unique_name("key")
+    if isinstance(key, Column):
+        computed = unique_name("key")
+        return attach(rows.withColumn(computed, key), computed, lookup, name, how).drop(computed)
     strategy = "broadcast" if fits_broadcast(lookup) else "shuffle_hash"
-    packed = lookup.select(F.col(lookup.columns[0]).alias(joined_on), F.struct("*").alias(name)).hint(strategy)
-    return rows.withColumn(joined_on, key).join(packed, joined_on, how).drop(joined_on)
+    packed = lookup.select(F.col(lookup.columns[0]).alias(key), F.struct("*").alias(name)).hint(strategy)
+    return rows.join(packed, key, how)

@@ -92,7 +92,7 @@ def _with_shares(docs: DataFrame, recipe: Recipe, name: str) -> DataFrame:
     placed = keyed.withColumn(place, F.struct("source", F.shiftright(key, 64 - range_bits).alias("range")))
 
     ranges = materialize(placed.groupBy(F.col(place).alias("place")).agg(F.sum(size).alias("size")))
-    started = attach(placed, F.col(place), materialize(_range_starts(ranges, recipe)), start)
+    started = attach(placed, place, materialize(_range_starts(ranges, recipe)), start)
 
     in_range = Window.partitionBy(place).orderBy(key, "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     words_before = F.col(start)["words_before"] + F.sum(size).over(in_range) - F.col(size)

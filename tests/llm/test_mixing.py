@@ -49,7 +49,11 @@ def test_the_mix_holds_the_words_taken_whatever_the_layout(spark, no_broadcast):
             assert ROWS[row.doc_id][1].startswith(row.text)
             found[row.doc_id] += len(words_of(row.text))
     assert found == taken
-    assert "Python" not in plan_of(mixed)
+
+
+def test_texts_are_shuffled_once_and_never_reach_python(spark, no_broadcast):
+    plan = plan_of(mix(documents(spark, ROWS), RECIPE))
+    assert plan.count("- Exchange ") == 2 and "Python" not in plan
 
 
 def test_unweighted_and_wordless_sources_give_nothing(spark):
