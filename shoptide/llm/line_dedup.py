@@ -1,9 +1,11 @@
 """Deleting blocks of lines that an earlier document already has, by aligning pairs of overlapping documents.
 
-A shared line pairs a document with the first one that holds the line, never with all of them, so the pairs are
-no more than the lines. Only hashes of lines are grouped and aligned; the texts meet the result in one join.
+A document is paired with the first holders of its lines and of its *runs*: the fewest consecutive lines that make a
+block, from each line on and up to each line. Every block is a union of such runs, so none is missed, yet the pairs
+grow only with the lines. Only hashes are grouped and aligned; the texts meet the result in one join.
 """
 
+import bisect
 import itertools
 from collections.abc import Iterator
 
@@ -20,6 +22,7 @@ _OUTER_SPACE = " \t\v\f\r"
 _BLOCKS = "array<struct<first_line:int,last_line:int,kept_in:bigint>>"
 
 Line = dict[str, int]
+Run = dict[str, int]
 
 
 def remove_repeated_blocks(docs: DataFrame, min_block_chars: int = 100, rare_documents: int = 50) -> DataFrame:
@@ -33,7 +36,8 @@ def remove_repeated_blocks(docs: DataFrame, min_block_chars: int = 100, rare_doc
 
     A line is rare if at most ``rare_documents`` documents hold it, and one rare line is enough to have a document
     aligned with the line's first holder. More frequent lines do the same once they add up to the length of a
-    block, so that a passage or a document goes however often it was copied.
+    block. This only decides which documents ``kept_in`` names besides the first holders of the runs: a block goes
+    wherever it stands, however often it was copied and wherever its single lines first occurred.
 
     Earlier means a smaller id, with null last; texts under one id are ordered by their hash. Rows that are equal in
     id and text are one document, and get the same result. A null text stays null, and a full copy becomes empty.
@@ -45,7 +49,9 @@ def remove_repeated_blocks(docs: DataFrame, min_block_chars: int = 100, rare_doc
         evidence = shared.where(F.col("doc") != F.col("earlier")).groupBy("doc", "earlier").agg(
             ((F.min("holders") <= rare_documents) | (F.sum("chars") >= min_block_chars)).alias("overlaps")
         )
-        overlapping = evidence.where("overlaps").join(outlines, "doc")
+        runs = _repeated_runs(outlines, min_block_chars, scratch)
+        partners = scratch.store(evidence.where("overlaps").join(runs, ["doc", "earlier"], "full").drop("overlaps"))
+        overlapping = partners.join(outlines, "doc")
         pairs = overlapping.join(outlines.toDF("earlier", "earlier_lines"), "earlier")
         blocks = pairs.select("doc", id_of("earlier").alias("kept_in"), F.inline(_aligned_blocks(min_block_chars)))
         listed = F.sort_array(F.collect_set(F.struct("first_line", "last_line", "kept_in"))).alias("blocks")
@@ -73,15 +79,57 @@ def _shared_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.store(uses.join(repeated, "hash"))
 
 
+def _repeated_runs(outlines: DataFrame, min_chars: int, scratch: Scratch) -> DataFrame:
+    """List the ``runs`` of each document by their first holder, ``earlier``.
+
+    A run has ``length`` lines, and starts at ``here`` in the document's outline and at ``there`` in the holder's.
+    """
+    run_type = pa.list_(pa.struct([("here", pa.int32()), ("length", pa.int32())]))
+
+    @F.arrow_udf("array<struct<here:int,length:int>>")
+    def runs_of(outline: pa.Array) -> pa.Array:
+        return pa.array([sorted(set(_runs(lines.as_py(), min_chars))) for lines in outline], run_type)
+
+    def with_hash(run: Column) -> Column:
+        return run.withField("hash", F.xxhash64(F.slice("lines", run["here"] + 1, run["length"])["hash"]))
+
+    listed = outlines.withColumn("runs", runs_of("lines"))
+    runs = scratch.store(listed.select("doc", F.inline(F.transform("runs", with_hash))))
+    first_use = F.min(F.struct(F.col("doc").alias("earlier"), F.col("here").alias("there")))
+    firsts = scratch.store(runs.groupBy("hash").agg(first_use.alias("first")).select("hash", "first.*"))
+    repeats = runs.join(firsts, "hash").where(F.col("doc") != F.col("earlier"))
+    return repeats.groupBy("doc", "earlier").agg(
+        F.sort_array(F.collect_list(F.struct("here", "length", "there"))).alias("runs")
+    )
+
+
+def _runs(shared: list[Line], min_chars: int) -> Iterator[tuple[int, int]]:
+    """Give the start and length of the shortest block that begins at each line, and of the one that ends there."""
+    for _, members in itertools.groupby(enumerate(shared), lambda entry: entry[1]["rank"] - entry[0]):
+        places, lines = zip(*members)
+        chars_before = [0, *itertools.accumulate(line["chars"] for line in lines)]
+        for index, place in enumerate(places):
+            end = bisect.bisect_left(chars_before, chars_before[index] + min_chars, lo=index + 1)
+            start = bisect.bisect_right(chars_before, chars_before[index + 1] - min_chars, hi=index + 1) - 1
+            if end <= len(lines):
+                yield place, end - index
+            if start >= 0:
+                yield places[start], index + 1 - start
+
+
 def _aligned_blocks(min_chars: int) -> Column:
     block_type = pa.list_(pa.struct([("first_line", pa.int32()), ("last_line", pa.int32())]))
 
+    def blocks_of(later: list[Line], earlier: list[Line], runs: list[Run] | None) -> list[tuple[int, int]]:
+        aligned = list(_common_blocks(later, earlier, min_chars))
+        return [*aligned, *_unaligned_blocks(later, earlier, runs or [], aligned)]
+
     @F.arrow_udf("array<struct<first_line:int,last_line:int>>")
-    def aligned_blocks(later: pa.Array, earlier: pa.Array) -> pa.Array:
-        blocks = [list(_common_blocks(one.as_py(), other.as_py(), min_chars)) for one, other in zip(later, earlier)]
+    def aligned_blocks(later: pa.Array, earlier: pa.Array, runs: pa.Array) -> pa.Array:
+        blocks = [blocks_of(*(value.as_py() for value in pair)) for pair in zip(later, earlier, runs)]
         return pa.array(blocks, block_type)
 
-    return aligned_blocks("lines", "earlier_lines")
+    return aligned_blocks("lines", "earlier_lines", "runs")
 
 
 def _common_blocks(later: list[Line], earlier: list[Line], min_chars: int) -> Iterator[tuple[int, int]]:
@@ -100,6 +148,30 @@ def _common_blocks(later: list[Line], earlier: list[Line], min_chars: int) -> It
                     left[here], right[there] = object(), object()
 
 
+def _unaligned_blocks(
+    later: list[Line], earlier: list[Line], runs: list[Run], aligned: list[tuple[int, int]]
+) -> Iterator[tuple[int, int]]:
+    """Grow the runs that an alignment left into blocks. It uses each line once, and its anchors may cross a block."""
+
+    def goes_on(here: int, there: int, step: int) -> bool:
+        return all(
+            0 <= place + step < len(side) and side[place + step]["rank"] == side[place]["rank"] + step
+            for side, place in ((later, here), (earlier, there))
+        ) and later[here + step]["hash"] == earlier[there + step]["hash"]
+
+    gone = {line for first, last in aligned for line in range(first, last + 1)}
+    for run in runs:
+        first, last, shift = run["here"], run["here"] + run["length"] - 1, run["there"] - run["here"]
+        if gone.issuperset(range(later[first]["line"], later[last]["line"] + 1)):
+            continue
+        while goes_on(first, first + shift, -1):
+            first -= 1
+        while goes_on(last, last + shift, 1):
+            last += 1
+        gone.update(range(later[first]["line"], later[last]["line"] + 1))
+        yield later[first]["line"], later[last]["line"]
+
+
 def _with_gaps(shared: list[Line]) -> tuple[list[Line | None], list[object]]:
     """List shared lines and their hashes, with a mark that equals nothing for each run of unshared lines."""
     lines: list[Line | None] = []

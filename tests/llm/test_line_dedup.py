@@ -1,3 +1,6 @@
+import itertools
+import random
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -12,6 +15,26 @@ def lines(*seeds: int) -> str:
     return "\n".join(prose(seed, 9)[:40].strip() for seed in seeds)
 
 
+def by_brute_force(texts: list[str]) -> list[str]:
+    """Hold every stretch of every text against all stretches of the texts before it."""
+    seen, cleaned = set(), []
+    for text in texts:
+        filled = [(number, line.strip()) for number, line in enumerate(text.split("\n")) if line.strip()]
+        stretches = [tuple(zip(*filled[a:b])) for a, b in itertools.combinations(range(len(filled) + 1), 2)]
+        gone = set()
+        for numbers, content in stretches:
+            if content in seen and sum(map(len, content)) >= 100:
+                gone.update(range(numbers[0], numbers[-1] + 1))
+        seen.update(content for _, content in stretches)
+        cleaned.append("\n".join(line for number, line in enumerate(text.split("\n")) if number not in gone))
+    return cleaned
+
+
+def cleaned_texts(spark, texts: list[str], **options: int) -> list[str]:
+    results = by_id(remove_repeated_blocks(numbered(spark, texts), **options))
+    return [results[number]["text"] for number in range(len(texts))]
+
+
 @settings(deadline=None, database=None)
 @given(st.text("abcde", max_size=25), st.text("abcde", max_size=25))
 def test_an_alignment_ascends_and_leaves_nothing_common_between_its_pairs(left, right):
@@ -47,3 +70,18 @@ def test_a_passage_of_frequent_lines_stays_in_its_first_holder_alone(spark):
     rows = [(number, lines(100 + number, 1, 2, 3)) for number in range(200)]
     cleaned = remove_repeated_blocks(documents(spark, [*rows, rows[0], (None, lines(1, 2, 3))]), rare_documents=5)
     assert rows_of(cleaned.where("n_removed_lines != 3").select("doc_id", "text")) == [rows[0], rows[0]]
+
+
+def test_a_block_goes_although_its_lines_first_occurred_apart(spark):
+    long = prose(4, 30)
+    firsts = [lines(1), lines(2), lines(3), long, lines(10, 1, 2, 3)]
+    copies = [lines(1, 2, 3, 11), lines(1, 2, 3, 12, 1, 2, 3), f"{long}\n{lines(1)}", f"{long}\n{lines(1, 13)}"]
+    expected = [*firsts, lines(11), lines(12), lines(1), lines(13)]
+    assert cleaned_texts(spark, firsts + copies) == by_brute_force(firsts + copies) == expected
+
+
+def test_texts_of_shuffled_lines_are_cleaned_as_by_brute_force(spark):
+    chance = random.Random(0)
+    pool = ["", *(letter * size for letter, size in zip("abcdefgh", (1, 10, 30, 40, 50, 50, 99, 100)))]
+    texts = ["\n".join(chance.choices([*pool, f"own {number}"], k=chance.randrange(14))) for number in range(300)]
+    assert cleaned_texts(spark, texts) == by_brute_force(texts)
