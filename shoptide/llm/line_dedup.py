@@ -33,6 +33,7 @@ def remove_repeated_blocks(docs: DataFrame, min_block_chars: int = 100, rare_doc
 
     Lines end at line feeds and are compared without outer white space. Blank ones are skipped in the alignment, and
     go with a block that encloses them. A block counts from ``min_block_chars`` characters, so stock phrases stay.
+    A shorter one counts too if it has all lines of the later text that aren't blank.
 
     A line is rare if at most ``rare_documents`` documents hold it, and one rare line is enough to have a document
     aligned with the line's first holder. More frequent lines do the same once they add up to the length of a
@@ -40,11 +41,12 @@ def remove_repeated_blocks(docs: DataFrame, min_block_chars: int = 100, rare_doc
     wherever it stands, however often it was copied and wherever its single lines first occurred.
 
     Earlier means a smaller id, with null last; texts under one id are ordered by their hash. Rows that are equal in
-    id and text are one document, and get the same result. A null text stays null, and a full copy becomes empty.
+    id and text are one document, and get the same result. A null text stays null, and a full copy becomes empty
+    but for any blank lines around it.
     """
     with Scratch(docs.sparkSession, "line_dedup") as scratch:
         shared = _shared_lines(docs, scratch)
-        in_order = F.sort_array(F.collect_list(F.struct("rank", "line", "hash", "chars")))
+        in_order = F.sort_array(F.collect_list(F.struct("rank", "line", "hash", "chars", "is_last")))
         outlines = scratch.store(shared.groupBy("doc").agg(in_order.alias("lines")))
         evidence = shared.where(F.col("doc") != F.col("earlier")).groupBy("doc", "earlier").agg(
             ((F.min("holders") <= rare_documents) | (F.sum("chars") >= min_block_chars)).alias("overlaps")
@@ -62,7 +64,7 @@ def remove_repeated_blocks(docs: DataFrame, min_block_chars: int = 100, rare_doc
 def _shared_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """List each use of a line that several documents hold, with their number and the first of them, ``earlier``.
 
-    ``line`` counts all lines of a text, and ``rank`` those that aren't blank.
+    ``line`` counts all lines of a text, and ``rank`` those that aren't blank, the last of which ``is_last``.
     """
 
     def describe(content: Column, number: Column) -> Column:
@@ -75,7 +77,8 @@ def _shared_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
     holdings = hashed.select("doc", F.explode(F.array_distinct("lines.hash")).alias("hash"))
     holders = holdings.groupBy("hash").agg(F.min("doc").alias("earlier"), F.count("*").alias("holders"))
     repeated = scratch.store(holders.where(F.col("holders") > 1))
-    uses = hashed.select("doc", F.posexplode("lines").alias("rank", "use")).select("doc", "rank", "use.*")
+    ranked = hashed.select("doc", F.array_size("lines").alias("filled"), F.posexplode("lines").alias("rank", "use"))
+    uses = ranked.select("doc", "rank", "use.*", (F.col("rank") == F.col("filled") - 1).alias("is_last"))
     return scratch.store(uses.join(repeated, "hash"))
 
 
@@ -84,9 +87,9 @@ def _repeated_runs(outlines: DataFrame, min_chars: int, scratch: Scratch) -> Dat
 
     A run has ``length`` lines, and starts at ``here`` in the document's outline and at ``there`` in the holder's.
     """
-    run_type = pa.list_(pa.struct([("here", pa.int32()), ("length", pa.int32())]))
+    run_type = pa.list_(pa.struct([("here", pa.int32()), ("length", pa.int32()), ("is_block", pa.bool_())]))
 
-    @F.arrow_udf("array<struct<here:int,length:int>>")
+    @F.arrow_udf("array<struct<here:int,length:int,is_block:boolean>>")
     def runs_of(outline: pa.Array) -> pa.Array:
         return pa.array([sorted(set(_runs(lines.as_py(), min_chars))) for lines in outline], run_type)
 
@@ -97,24 +100,31 @@ def _repeated_runs(outlines: DataFrame, min_chars: int, scratch: Scratch) -> Dat
     runs = scratch.store(listed.select("doc", F.inline(F.transform("runs", with_hash))))
     first_use = F.min(F.struct(F.col("doc").alias("earlier"), F.col("here").alias("there")))
     firsts = scratch.store(runs.groupBy("hash").agg(first_use.alias("first")).select("hash", "first.*"))
-    repeats = runs.join(firsts, "hash").where(F.col("doc") != F.col("earlier"))
+    repeats = runs.where("is_block").join(firsts, "hash").where(F.col("doc") != F.col("earlier"))
     return repeats.groupBy("doc", "earlier").agg(
         F.sort_array(F.collect_list(F.struct("here", "length", "there"))).alias("runs")
     )
 
 
-def _runs(shared: list[Line], min_chars: int) -> Iterator[tuple[int, int]]:
-    """Give the start and length of the shortest block that begins at each line, and of the one that ends there."""
+def _runs(shared: list[Line], min_chars: int) -> Iterator[tuple[int, int, bool]]:
+    """Give the start and length of the shortest block that begins at each line, and of the one that ends there.
+
+    The shorter runs, fewer than ``min_chars`` for each line, are given too, as any may be the whole of a later text.
+    The third value tells whether the run is a block in this text.
+    """
     for _, members in itertools.groupby(enumerate(shared), lambda entry: entry[1]["rank"] - entry[0]):
         places, lines = zip(*members)
         chars_before = [0, *itertools.accumulate(line["chars"] for line in lines)]
+        is_whole_text = lines[0]["rank"] == 0 and lines[-1]["is_last"]
         for index, place in enumerate(places):
             end = bisect.bisect_left(chars_before, chars_before[index] + min_chars, lo=index + 1)
             start = bisect.bisect_right(chars_before, chars_before[index + 1] - min_chars, hi=index + 1) - 1
+            for length in range(1, end - index):
+                yield place, length, is_whole_text and length == len(lines)
             if end <= len(lines):
-                yield place, end - index
+                yield place, end - index, True
             if start >= 0:
-                yield places[start], index + 1 - start
+                yield places[start], index + 1 - start, True
 
 
 def _aligned_blocks(min_chars: int) -> Column:

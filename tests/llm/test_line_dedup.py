@@ -23,7 +23,7 @@ def by_brute_force(texts: list[str]) -> list[str]:
         stretches = [tuple(zip(*filled[a:b])) for a, b in itertools.combinations(range(len(filled) + 1), 2)]
         gone = set()
         for numbers, content in stretches:
-            if content in seen and sum(map(len, content)) >= 100:
+            if content in seen and (sum(map(len, content)) >= 100 or len(content) == len(filled)):
                 gone.update(range(numbers[0], numbers[-1] + 1))
         seen.update(content for _, content in stretches)
         cleaned.append("\n".join(line for number, line in enumerate(text.split("\n")) if number not in gone))
@@ -85,3 +85,9 @@ def test_texts_of_shuffled_lines_are_cleaned_as_by_brute_force(spark):
     pool = ["", *(letter * size for letter, size in zip("abcdefgh", (1, 10, 30, 40, 50, 50, 99, 100)))]
     texts = ["\n".join(chance.choices([*pool, f"own {number}"], k=chance.randrange(14))) for number in range(300)]
     assert cleaned_texts(spark, texts) == by_brute_force(texts)
+
+
+def test_a_short_block_goes_just_where_it_is_the_whole_text(spark):
+    staying = [lines(1), lines(2), lines(10, 1, 2, 11), lines(2, 1), lines(1, 2, 12), lines(13, 1), lines(1, 1)]
+    copies = [lines(1), lines(1, 2), lines(2, 1), f" {lines(2)}\n\n{lines(1)}\r"]
+    assert cleaned_texts(spark, [*staying, *copies], rare_documents=1) == [*staying, "", "", "", ""]
