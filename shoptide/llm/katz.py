@@ -1,16 +1,19 @@
 """An n-gram language model with Good-Turing discounts and Katz backoff (Katz, 1987), counted over a whole corpus.
 
 Tokens are the runs of anything but ASCII white space, with A-Z lower-cased, and one end mark per text. A model is a
-folder of tables that are partitioned by the hash of their keys. None is pruned, collected or broadcast.
+folder of Parquet tables, in which a token is its 64-bit hash. None is pruned or collected.
 
-- ``vocabulary``: a token's 64-bit hash to its id. Frequent tokens have small ids, which pack into few bytes.
-- ``ngrams_<n>``: the ids of an n-gram to its count.
-- ``contexts_<n>``: the first n - 1 ids to the total that divides the discounted counts, and the backoff weight.
+- ``ngrams_<n>``: the tokens ``w1`` to ``w<n>``, and their ``count``. ``ngrams_1`` is the vocabulary.
+- ``contexts_<n>``: the first n - 1 tokens, the ``total`` that divides the discounted counts, and their ``backoff``.
+
+Texts are gathered into blocks. A block names each of its n-grams once, so a frequent one is no hot key.
 """
 
+import functools
 import itertools
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -18,26 +21,25 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.llm.documents import BATCH_BYTES, valid_text
-from shoptide.llm.packed import TABLE_SCHEMA, Block, Columns, Lookup, Shape, ask, map_blocks, pack, sum_by_key, unpack
 from shoptide.llm.scratch import Scratch, write_step
 from shoptide.llm.texts import Texts, slices
-from shoptide.session import shuffle_partitions
+from shoptide.session import session_settings, shuffle_partitions
 from shoptide.workspace import materialize
 
 # Counts above this are taken as they are.
 _HIGHEST_DISCOUNTED = 5
-_END_HASH = 0
-_START_ID, _FIRST_WORD_ID = 1, 2
+_END_HASH, _START_HASH = 0, 1
 _TOKENS_PER_BLOCK = 1 << 20
 _TOKENS_PER_PART = 1 << 20
-# A prime above any number of tasks, so that block numbers are unique and fall evenly on any number of partitions.
-_BLOCK_NUMBER_STEP = (1 << 31) - 1
-_TEXT_BLOCK = "block bigint, doc_ids array<bigint>, lengths binary, tokens binary, words binary"
+# Shuffled n-grams take several times the room of their text. They go in passes, each of which frees its disk.
+_TOKENS_PER_PASS = 1 << 24
+_MOST_PASSES = 6
+
+Block = dict[str, Any]
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,6 @@ class KatzModel:
     """
 
     folder: str
-    parts: int
     train_tokens: int
     vocabulary_size: int
     unigram_total: int
@@ -74,20 +75,20 @@ def train_katz_model(docs: DataFrame, folder: str, order: int = 2) -> KatzModel:
         raise ValueError(f"the order must be at least 1, not {order}")
     spark = docs.sparkSession
     with Scratch(spark, "katz_training") as scratch:
-        tokenized = scratch.store(_tokenize(docs))
-        token_count = tokenized.agg(F.sum("token_count")).first()[0] or 0
-        parts = max(shuffle_partitions(spark), token_count // _TOKENS_PER_PART)
-        vocabulary = write_step(_number_tokens(tokenized, parts), f"{folder}/vocabulary")
-        blocks = _encode(tokenized, vocabulary, parts, scratch)
-        spectra = []
+        blocks, token_count = _stored_blocks(docs, scratch)
         for n in range(1, order + 1):
-            ngrams = write_step(_count_ngrams(blocks, n, parts), f"{folder}/ngrams_{n}")
-            spectra.append(_counts_of_counts(ngrams, _ngram_shape(n, parts)))
-
+            passes = _passes(token_count, n)
+            with _sized_for(spark, token_count // passes):
+                for turn in range(passes):
+                    listed = _distinct_ngrams(blocks, n, 0, turn, passes)
+                    counts = listed.groupBy(*_keys(n)).agg(F.sum("uses").alias("count"))
+                    write_step(counts, f"{folder}/ngrams_{n}/turn={turn}")
+
+    spectra = [_counts_of_counts(_table(spark, folder, f"ngrams_{n}")) for n in range(1, order + 1)]
     discounts = [good_turing_discounts(spectrum) for spectrum in spectra]
     freed = sum(count * (1 - discounts[0][count]) * types for count, types in spectra[0].items())
-    total, unknown = _reserve(np.array(token_count), np.array(freed))
-    model = KatzModel(folder, parts, token_count, sum(spectra[0].values()), int(total), float(unknown), discounts)
+    total, unknown = _reserve(token_count, freed, int(freed == 0))
+    model = KatzModel(folder, token_count, sum(spectra[0].values()), total, unknown, discounts)
     for n in range(2, order + 1):
         _write_contexts(spark, model, n)
     description = F.lit(json.dumps(asdict(model))).alias("json")
@@ -107,35 +108,33 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     A null or blank text has one token, its end. Other columns are not returned.
     """
     spark, orders = docs.sparkSession, range(1, model.order + 1)
-    tables = {f"ngrams_{n}": (_ngram_shape(n, model.parts), 0) for n in orders}
-    tables |= {f"contexts_{n}": (_context_shape(n, model.parts), 1) for n in orders[1:]}
-    lookups = {
-        name: Lookup(lambda block, window=(shape.keys, back): _windows(block, *window)[0], shape)
-        for name, (shape, back) in tables.items()
-    }
+    windows = {f"ngrams_{n}": (n, 0) for n in reversed(orders)} | {f"contexts_{n}": (n - 1, 1) for n in orders[1:]}
 
     def evaluate(block: Block) -> dict[str, Any]:
-        answers = dict(zip(tables, block["answers"]))
+        def stored(table: str, *values: str) -> Iterator[np.ndarray]:
+            """Give each token the values of its window, or zeros where the table doesn't have it."""
+            numbers = _number_rows(_windows(block, *windows[table]))
+            for value in values:
+                found = block[f"{table}_{value}"].to_numpy()
+                by_number = np.zeros(len(numbers), found.dtype)
+                by_number[numbers[block[f"{table}_place"].to_numpy()]] = found
+                yield by_number[numbers]
 
-        def stored(table: str) -> Columns:
-            shape, back = tables[table]
-            keys, rows = _windows(block, shape.keys, back)
-            return [column[rows] for column in shape.line_up(keys, answers[table])]
-
-        (seen,), (lengths,) = stored("ngrams_1"), unpack(block["lengths"])
+        (seen,), lengths = stored("ngrams_1", "count"), block["lengths"].to_numpy()
 
         def probabilities(n: int) -> np.ndarray:
             if n == 1:
                 return np.where(seen > 0, model.discounted(1, seen) / model.unigram_total, model.unknown_probability)
             lower = probabilities(n - 1)
-            (counts,), (totals, backoffs) = stored(f"ngrams_{n}"), stored(f"contexts_{n}")
+            (counts,) = stored(f"ngrams_{n}", "count")
+            totals, backoffs = stored(f"contexts_{n}", "total", "backoff")
             own = model.discounted(n, counts) / np.maximum(totals, 1)
             return np.where(counts > 0, own, np.where(totals > 0, backoffs, 1.0) * lower)
 
         firsts = np.cumsum(lengths) - lengths
         base = (seen + 0.5) / (model.train_tokens + 0.5 * (model.vocabulary_size + 1))
         return {
-            "doc_id": pa.array(block["doc_ids"], pa.int64()),
+            "doc_id": block["doc_ids"],
             "n_tokens": lengths,
             "n_known": np.add.reduceat(seen > 0, firsts, dtype=np.int64),
             "base_score": np.add.reduceat(np.log10(base), firsts),
@@ -143,10 +142,19 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
         }
 
     with Scratch(spark, "katz_scoring") as scratch:
-        blocks = _encode(scratch.store(_tokenize(docs)), _table(spark, model, "vocabulary"), model.parts, scratch)
-        answers = [scratch.store(ask(blocks, _table(spark, model, name), lookups[name])) for name in lookups]
+        blocks, token_count = _stored_blocks(docs, scratch)
+        size = max(token_count, model.train_tokens)
+        found = {name: _look_up(blocks, model, name, *window, size, scratch) for name, window in windows.items()}
         schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-        return materialize(map_blocks(blocks, evaluate, schema, answers))
+        scores, passes = [], _passes(token_count, model.order)
+        with _sized_for(spark, token_count // passes):
+            for turn in range(passes):
+                in_turn = F.pmod(F.xxhash64("block"), F.lit(passes)) == turn
+                joined = blocks.where(in_turn)
+                for name, rows in found.items():
+                    joined = _with_lists(joined, rows.where(in_turn), name)
+                scores.append(scratch.store(_map_blocks(joined, evaluate, schema)))
+        return materialize(_union(scores))
 
 
 def good_turing_discounts(spectrum: Mapping[int, int]) -> list[float]:
@@ -163,42 +171,47 @@ def good_turing_discounts(spectrum: Mapping[int, int]) -> list[float]:
     return [1.0, *ratios, 1.0, 1.0]
 
 
-def _reserve(counts: np.ndarray, freed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _reserve[Number: (float, Column)](counts: Number, freed: Number, unseen: Number) -> tuple[Number, Number]:
     """Give the totals of contexts and the probability left over in them.
 
-    Where discounting frees nothing, one unseen occurrence is added, so that no token is impossible.
+    Where discounting frees nothing, one ``unseen`` occurrence is to be added, so that no token is impossible.
     """
-    totals = counts + (freed == 0)
-    return totals, (freed + (freed == 0)) / totals
+    return counts + unseen, (freed + unseen) / (counts + unseen)
 
 
 def _write_contexts(spark: SparkSession, model: KatzModel, n: int) -> None:
-    """Weigh each context so that what it has left over is spread exactly over the tokens that never followed it."""
-    shape, ngrams = _ngram_shape(n, model.parts), _table(spark, model, f"ngrams_{n}")
-
-    def shortened(block: Block) -> Columns:
-        return shape.unpack(block["rows"])[0][1:]
-
-    lookups = {f"ngrams_{n - 1}": Lookup(shortened, _ngram_shape(n - 1, model.parts))}
-    if n > 2:
-        lookups[f"contexts_{n - 1}"] = Lookup(lambda block: shortened(block)[:-1], _context_shape(n - 1, model.parts))
+    """Weigh each context so that what it has left over is spread exactly over the tokens that never followed it.
 
-    def masses(block: Block) -> tuple[Columns, Columns]:
-        """An n-gram's end is a seen n-gram too, so its lower-order probability needs no backing off."""
-        keys, (counts,) = shape.unpack(block["rows"])
-        found = [lookup.values(block, answer)[0] for lookup, answer in zip(lookups.values(), block["answers"])]
-        lower = model.discounted(n - 1, found[0]) / (found[1] if n > 2 else model.unigram_total)
-        return keys[:-1], [counts, counts - model.discounted(n, counts), lower]
+    An n-gram's end is a seen n-gram too, so its lower-order probability needs no backing off.
+    """
 
-    def weights(_: int, keys: Columns, sums: Columns) -> Columns:
-        counts, freed, lower_mass = sums
-        totals, left_over = _reserve(counts, freed)
-        return [*keys, totals, left_over / (1 - lower_mass)]
+    def discounted(width: int, count: str) -> Column:
+        ratios = model.discounts[width - 1]
+        return F.col(count) * F.lit(ratios)[F.least(count, F.lit(len(ratios) - 1)).cast("int")]
 
-    with Scratch(spark, "katz_weights") as scratch:
-        answers = [scratch.store(ask(ngrams, _table(spark, model, name), lookups[name])) for name in lookups]
-        sums = Shape(n - 1, (np.int64, np.float64, np.float64), model.parts)
-        write_step(sum_by_key(ngrams, masses, sums, weights, answers), f"{model.folder}/contexts_{n}")
+    keys, ngrams = _keys(n), _table(spark, model.folder, f"ngrams_{n}")
+    lower = _table(spark, model.folder, f"ngrams_{n - 1}").toDF(*keys[1:], "lower_count")
+    lower_total = F.lit(model.unigram_total)
+    if n > 2:
+        totals = _table(spark, model.folder, f"contexts_{n - 1}").drop("backoff").toDF(*keys[1:-1], "lower_total")
+        lower, lower_total = lower.join(totals, keys[1:-1]), F.col("lower_total")
+    total, left_over = _reserve(F.col("count"), F.col("freed"), (F.col("freed") == 0).cast("bigint"))
+    weights = [total.alias("total"), (left_over / (1 - F.col("lower_mass"))).alias("backoff")]
+    passes = _passes(model.train_tokens, n)
+    with _sized_for(spark, model.train_tokens // passes):
+        for turn in range(passes):
+            sums = _share(ngrams, turn, passes).join(lower.hint("shuffle_hash"), keys[1:]).groupBy(*keys[:-1]).agg(
+                F.sum("count").alias("count"),
+                F.sum(F.col("count") - discounted(n, "count")).alias("freed"),
+                F.sum(discounted(n - 1, "lower_count") / lower_total).alias("lower_mass"),
+            )
+            write_step(sums.select(*keys[:-1], *weights), f"{model.folder}/contexts_{n}/turn={turn}")
+
+
+def _stored_blocks(docs: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """Give the blocks, each with a number of its own, and how many tokens they have in all."""
+    blocks = scratch.store(_tokenize(docs).withColumn("block", F.monotonically_increasing_id()))
+    return blocks, blocks.agg(F.sum("token_count")).first()[0] or 0
 
 
 def _tokenize(docs: DataFrame) -> DataFrame:
@@ -215,95 +228,130 @@ def _tokenize(docs: DataFrame) -> DataFrame:
                 tokens_before += len(hashes)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, members in itertools.groupby(pieces(batches), lambda piece: piece[0]):
+        for _, members in itertools.groupby(pieces(batches), lambda piece: piece[0]):
             _, doc_ids, lengths, hashes = zip(*members)
             tokens, words = pd.factorize(np.concatenate(hashes))
             yield pa.record_batch({
-                "block": [number * _BLOCK_NUMBER_STEP + TaskContext.get().partitionId()],
                 "doc_ids": pa.array([list(itertools.chain(*doc_ids))], pa.list_(pa.int64())),
-                "lengths": [pack(np.concatenate(lengths))],
-                "tokens": [pack(tokens)],
-                "words": [pack(words)],
+                "lengths": [np.concatenate(lengths)],
+                "tokens": [tokens.astype(np.int32)],
+                "words": [words.view(np.int64)],
                 "token_count": [len(tokens)],
             })
 
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text())
-    return texts.mapInArrow(blocks, f"{_TEXT_BLOCK}, token_count bigint")
+    schema = "doc_ids array<bigint>, lengths array<bigint>, tokens array<int>, words array<bigint>, token_count bigint"
+    return texts.mapInArrow(blocks, schema)
 
 
-def _number_tokens(tokenized: DataFrame, parts: int) -> DataFrame:
-    """Each part ranks its own tokens by frequency, and the parts take turns in handing out the ids."""
+def _map_blocks(blocks: DataFrame, compute: Callable[[Block], dict[str, Any]], schema: str) -> DataFrame:
+    """Turn each block into rows, which ``compute`` gives as columns by name. It gets lists as Arrow arrays."""
 
-    def uses(block: Block) -> tuple[Columns, Columns]:
-        return unpack(block["words"]), [np.bincount(*unpack(block["tokens"]))]
+    def opened(value: pa.Scalar) -> Any:
+        return value.values if isinstance(value, pa.ListScalar) else value.as_py()
 
-    def numbered(part: int, keys: Columns, sums: Columns) -> Columns:
-        by_frequency = keys[0][np.lexsort((keys[0], -sums[0]))]
-        return [by_frequency, _FIRST_WORD_ID + np.arange(len(by_frequency)) * parts + part]
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in zip(*batch.columns):
+                yield pa.record_batch(compute(dict(zip(batch.schema.names, map(opened, row)))))
 
-    return sum_by_key(tokenized.select("block", "words", "tokens"), uses, _ngram_shape(1, parts), numbered)
+    return blocks.mapInArrow(each, schema)
 
 
-def _encode(tokenized: DataFrame, vocabulary: DataFrame, parts: int, scratch: Scratch) -> DataFrame:
-    """Store the blocks anew with ids as their ``words``, 0 for unknown ones, and release the old ones."""
-    lookup = Lookup(lambda block: unpack(block["words"]), _ngram_shape(1, parts))
+def _windows(block: Block, width: int, back: int) -> list[np.ndarray]:
+    """Give each token the ``width`` tokens that end ``back`` before it, as indices of the block's words.
 
-    def with_ids(block: Block) -> dict[str, Any]:
+    Start marks stand before the beginning of a text. They have the index after that of the last word.
+    """
+    lengths, columns = block["lengths"].to_numpy(), [block["tokens"].to_numpy()]
+    while len(columns) < width + back:
+        columns.insert(0, np.roll(columns[0], 1))
+        columns[0][np.cumsum(lengths) - lengths] = len(block["words"])
+    return columns[:width]
+
+
+def _number_rows(columns: list[np.ndarray]) -> np.ndarray:
+    """Number the distinct rows of some columns of word indices, in the order of their first use."""
+    numbers = np.zeros(len(columns[0]), np.int64)
+    for column in columns:
+        numbers, _ = pd.factorize(numbers << 32 | column)
+    return numbers
+
+
+def _distinct_ngrams(blocks: DataFrame, width: int, back: int, turn: int, passes: int) -> DataFrame:
+    """List each block's distinct windows of one pass, with the ``place`` of the first of their ``uses``."""
+
+    def distinct(block: Block) -> dict[str, Any]:
+        words, columns = np.append(block["words"].to_numpy(), _START_HASH), _windows(block, width, back)
+        places = np.flatnonzero((words % passes == turn)[columns[0]])
+        numbers = _number_rows([column[places] for column in columns])
+        firsts = places[np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0]
         return {
-            "block": [block["block"]],
-            "doc_ids": pa.array([block["doc_ids"]], pa.list_(pa.int64())),
-            "lengths": [block["lengths"]],
-            "tokens": [block["tokens"]],
-            "words": [pack(*lookup.values(block, *block["answers"]))],
+            "block": np.full(len(firsts), block["block"]),
+            "place": firsts.astype(np.int32),
+            "uses": np.bincount(numbers),
+            **{key: words[column[firsts]] for key, column in zip(_keys(width), columns)},
         }
 
-    answer = scratch.store(ask(tokenized.select("block", "words"), vocabulary, lookup))
-    blocks = scratch.store(map_blocks(tokenized, with_ids, _TEXT_BLOCK, [answer]))
-    scratch.release(tokenized, answer)
-    return blocks
+    schema = ", ".join(["block bigint, place int, uses bigint", *(f"{key} bigint" for key in _keys(width))])
+    return _map_blocks(blocks.select("block", "lengths", "tokens", "words"), distinct, schema)
 
 
-def _windows(block: Block, width: int, back: int = 0) -> tuple[Columns, np.ndarray]:
-    """Give rows of ``width`` ids, and for each token the number of the row that ends ``back`` tokens before it.
+def _look_up(
+    blocks: DataFrame, model: KatzModel, name: str, width: int, back: int, tokens: int, scratch: Scratch
+) -> DataFrame:
+    """Join the blocks' distinct windows to a table, and store its values by ``block`` and ``place``."""
+    table, keys = _table(blocks.sparkSession, model.folder, name), _keys(width)
+    found, passes = [], _passes(tokens, width)
+    with _sized_for(blocks.sparkSession, tokens // passes):
+        for turn in range(passes):
+            wanted = _distinct_ngrams(blocks, width, back, turn, passes)
+            known = wanted.join(_share(table, turn, passes).hint("shuffle_hash"), keys)
+            found.append(scratch.store(known.drop("uses", *keys)))
+    return _union(found)
 
-    Start marks stand before the beginning of a text. Rows of one id are just the block's distinct words.
-    """
-    (ids,), (lengths,), columns = unpack(block["words"]), unpack(block["lengths"]), list(unpack(block["tokens"]))
-    while len(columns) < width + back:
-        columns.insert(0, np.roll(columns[0], 1))
-        columns[0][np.cumsum(lengths) - lengths] = len(ids)
-    ids = np.append(ids, _START_ID)
-    if width == 1:
-        return [ids if back else ids[:-1]], columns[0]
-    return [ids[column] for column in columns[:width]], np.arange(len(columns[0]))
 
+def _with_lists(blocks: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """Put its rows on each block, as one list ``<name>_<column>`` for each column."""
+    values = rows.drop("block").schema
+    gathered = rows.repartition("block").groupBy("block").agg(F.collect_list(F.struct(*values.names)).alias("rows"))
+    lists = gathered.select("block", *(F.col("rows")[value].alias(f"{name}_{value}") for value in values.names))
+    filled = {column: F.coalesce(column, F.array()) for column in lists.columns[1:]}
+    return blocks.join(lists.hint("merge"), "block", "left").withColumns(filled)
 
-def _count_ngrams(blocks: DataFrame, n: int, parts: int) -> DataFrame:
-    def occurrences(block: Block) -> tuple[Columns, Columns]:
-        keys, rows = _windows(block, n)
-        return keys, [np.bincount(rows)]
 
-    return sum_by_key(blocks, occurrences, _ngram_shape(n, parts))
+def _counts_of_counts(ngrams: DataFrame) -> dict[int, int]:
+    """Give the number of n-grams with each count that discounting looks at; all higher counts are lumped together."""
+    lumped = F.least("count", F.lit(_HIGHEST_DISCOUNTED + 2)).alias("lumped")
+    return dict(sorted(ngrams.groupBy(lumped).count().collect()))
 
 
-def _counts_of_counts(ngrams: DataFrame, shape: Shape) -> dict[int, int]:
-    """Give the number of n-grams with each count that discounting looks at; all higher counts are lumped together."""
+def _passes(tokens: int, width: int) -> int:
+    """Single tokens are few once they are distinct, and need only one pass."""
+    return 1 if width == 1 else min(tokens // _TOKENS_PER_PASS + 1, _MOST_PASSES)
 
-    def spectrum(block: Block) -> dict[str, Any]:
-        types = np.bincount(np.minimum(*shape.unpack(block["rows"])[1], _HIGHEST_DISCOUNTED + 2))
-        return {"count": np.arange(len(types)), "types": types}
 
-    by_part = map_blocks(ngrams, spectrum, "count bigint, types bigint")
-    return dict(sorted(by_part.groupBy("count").sum("types").collect()))
+def _share(table: DataFrame, turn: int, passes: int) -> DataFrame:
+    """Give the rows of one pass. Each n-gram is in just one, by its first token."""
+    return table.where(F.pmod("w1", F.lit(passes)) == turn)
+
+
+def _sized_for(spark: SparkSession, tokens: int) -> AbstractContextManager[None]:
+    """Let the partitions grow in number with the text, and keep batches of blocks, megabytes each, small."""
+    settings = {
+        "spark.sql.shuffle.partitions": str(max(shuffle_partitions(spark), tokens // _TOKENS_PER_PART)),
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
+    }
+    return session_settings(spark, settings)
 
 
-def _ngram_shape(n: int, parts: int) -> Shape:
-    return Shape(n, (np.int64,), parts)
+def _keys(width: int) -> list[str]:
+    return [f"w{place}" for place in range(1, width + 1)]
 
 
-def _context_shape(n: int, parts: int) -> Shape:
-    return Shape(n - 1, (np.int64, np.float64), parts)
+def _union(tables: list[DataFrame]) -> DataFrame:
+    return functools.reduce(DataFrame.unionByName, tables)
 
 
-def _table(spark: SparkSession, model: KatzModel, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMA).parquet(f"{model.folder}/{name}")
+def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{name}").drop("turn")

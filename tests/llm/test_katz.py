@@ -84,3 +84,18 @@ def test_scores_equal_the_plain_recursion(spark, tmp_path, monkeypatch, order):
             "score": sum(math.log10(plain.probability(ngram[:-1], ngram[-1])) for ngram in ngrams(text, order)),
         }
         assert results[doc_id] == pytest.approx(expected, rel=1e-9)
+
+
+def test_a_model_made_in_passes_is_whole_and_can_be_queried(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(katz, "_TOKENS_PER_PASS", 2000)
+    model = train_katz_model(numbered(spark, TRAINING), f"{tmp_path}/model")
+    bigrams, contexts = (spark.read.parquet(f"{model.folder}/{name}") for name in ("ngrams_2", "contexts_2"))
+    assert bigrams.drop("turn").dtypes == [("w1", "bigint"), ("w2", "bigint"), ("count", "bigint")]
+    assert contexts.drop("turn").dtypes == [("w1", "bigint"), ("total", "bigint"), ("backoff", "double")]
+    stored, counts = bigrams.collect(), Counter(ngram for text in TRAINING for ngram in ngrams(text, 2))
+    assert {row["turn"] for row in stored} == {0, 1}
+    assert sorted(row["count"] for row in stored) == sorted(counts.values())
+
+    plain, results = PlainKatz(TRAINING, 2), by_id(score_texts(numbered(spark, TRAINING), model))
+    expected = [sum(math.log10(plain.probability((a,), b)) for a, b in ngrams(text, 2)) for text in TRAINING]
+    assert [results[number]["score"] for number in range(len(TRAINING))] == pytest.approx(expected, rel=1e-9)

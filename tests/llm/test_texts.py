@@ -1,9 +1,7 @@
-import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shoptide.llm.packed import pack, unpack
 from shoptide.llm.texts import Spans, Texts, slices
 from tests.llm.corpus import words_of
 
@@ -38,10 +36,3 @@ def test_slices_cover_all_values_and_split_none():
     column = pa.array(["a" * 6, None, "b" * 6, "c" * 50, "", "d"])
     assert [(stretch.start, stretch.stop) for stretch in slices(column, 10)] == [(0, 3), (3, 4), (4, 6)]
     assert list(slices(column[:0], 10)) == []
-
-
-@quick
-@given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.floats(allow_nan=False))))
-def test_packed_rows_come_back_exactly(rows):
-    columns = np.array([row[0] for row in rows], np.int64), np.array([row[1] for row in rows], np.float64)
-    assert list(zip(*unpack(pack(*columns), (np.int64, np.float64)))) == rows
