@@ -7,12 +7,14 @@ votes, so it grows with the vocabulary across the cluster instead of as one matr
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptide.operators.blocks import leading_sums
 from shoptide.operators.ranking import heaviest
 from shoptide.operators.skew import lookup_join, materialize_measured
 from shoptide.sinks.tables import write_table
 
 # Every example has the empty term, so its votes tell the commonest category, which unseen texts go to.
 _ANY_SEARCH = ""
+_PREDICTION = "predicted_category_id"
 
 
 def train(examples: DataFrame, model_path: str) -> DataFrame:
@@ -30,16 +32,11 @@ def train(examples: DataFrame, model_path: str) -> DataFrame:
 def route(searches: DataFrame, votes: DataFrame) -> DataFrame:
     """Add ``predicted_category_id`` to searches. Each different ``keyword`` is scored once."""
     terms = searches.select("keyword").distinct().withColumn("term", F.explode(_terms()))
-    routes, size = materialize_measured(
-        lookup_join(terms, votes, ["term"])
-        .groupBy("keyword", "category_id")
-        .agg(F.sum("vote").alias("votes"))
-        .groupBy("keyword")
-        .agg(heaviest("category_id", "votes").alias("predicted_category_id"))
-    )
+    leaders = leading_sums(terms, votes.select("term", "category_id", "vote").dropna(), 1)
+    routes, size = materialize_measured(leaders.groupBy("keyword").agg(F.min("category_id").alias(_PREDICTION)))
     commonest = votes.where(F.col("term") == _ANY_SEARCH).agg(heaviest("category_id", "vote")).scalar()
     routed = lookup_join(searches, routes, ["keyword"], "left", size)
-    return routed.withColumn("predicted_category_id", F.coalesce("predicted_category_id", commonest))
+    return routed.withColumn(_PREDICTION, F.coalesce(_PREDICTION, commonest))
 
 
 def accuracy(routed: DataFrame) -> float | None:
