@@ -15,7 +15,7 @@ from shoptide.sources.topics import FolderTopic
 from shoptide.streaming import deduplication, turnover
 from shoptide.streaming.archive import read_archive, start_archive, subscribe_all
 from shoptide.streaming.replay import Replay, replay
-from shoptide.streaming.runtime import StreamJob, StreamSettings
+from shoptide.streaming.runtime import StreamJob, StreamSettings, tuned_for
 from shoptide.workspace import run_folder
 
 # When the turnover job is stopped and started again.
@@ -68,7 +68,8 @@ def stream_paced_catch_up(spark: SparkSession, data_dir: str, messages_per_batch
     settings, journal = StreamSettings(f"{folder}/checkpoint"), f"{folder}/journal"
     publishers = [turnover.hash_publisher(folder_hash_store(spark, f"{folder}/hashes"))]
     backlog = topic.subscribe(spark, "earliest", settings.checkpoint)
-    turnover.start_running_turnover(backlog, settings, publishers, journal=journal).wait()
+    with tuned_for(spark, settings):
+        turnover.start_running_turnover(backlog, settings, publishers, journal=journal, pace=messages_per_batch).wait()
     return turnover.read_journal(spark, journal)
 
 

@@ -2,15 +2,17 @@
 
 import threading
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptide.folders import Folder, PartFolder
-from shoptide.session import session_settings
+from shoptide.session import LOCAL_DISK_STREAM_SETTINGS, session_settings
 from shoptide.sinks.live_table import LiveTable
 from shoptide.sources.schemas import InputError
 from shoptide.sources.topics import folder_stream
@@ -104,6 +106,22 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, *actions: Callable[[], object]) -> Iterator[None]:
+    """Run actions beside a block, in the same job group. The block ends when all have, and fails if any does."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        yield
+        for outcome in outcomes:
+            outcome.result()
+
+
+def tuned_for(spark: SparkSession, settings: StreamSettings) -> AbstractContextManager[None]:
+    """Suit the writing of checkpoints to the file system that they are on, for jobs that run within a block."""
+    is_local = Folder(spark, settings.checkpoint).is_on_local_disk()
+    return session_settings(spark, LOCAL_DISK_STREAM_SETTINGS if is_local else {})
+
+
 def start_batches(
     stream: DataFrame,
     settings: StreamSettings,

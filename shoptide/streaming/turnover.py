@@ -12,16 +12,29 @@ from shoptide.functions.numbers import TURNOVER
 from shoptide.functions.times import format_time
 from shoptide.operators import orders, turnover
 from shoptide.operators.skew import lookup_join
+from shoptide.session import session_settings
 from shoptide.sinks.hash_store import HashStore
 from shoptide.sinks.live_table import LiveTable
 from shoptide.sinks.tables import replace_partition
 from shoptide.sources.tables import read_table
-from shoptide.streaming.runtime import CarryOver, StreamJob, StreamSettings, cached, start_batches, start_upserting
+from shoptide.streaming.runtime import (
+    CarryOver,
+    StreamJob,
+    StreamSettings,
+    cached,
+    meanwhile,
+    start_batches,
+    start_upserting,
+)
 
 Publisher = Callable[[DataFrame], None]
 
 TOTALS_SCHEMA = f"province_id int, order_count bigint, turnover {TURNOVER}"
 
+# Up to this size, a batch's time goes into starting its jobs rather than into their work.
+_SMALL_BATCH_MESSAGES = 20_000
+_SMALL_BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}
+
 
 def totals_table(spark: SparkSession, path: str) -> LiveTable:
     """Open the table of each province's all-time totals."""
@@ -59,12 +72,14 @@ def start_running_turnover(
     quarantine: str | None = None,
     strict: bool = False,
     journal: str | None = None,
+    pace: int | None = None,
 ) -> StreamJob:
     """Keep all-time totals, and after each batch hand all of them, with the ``batch_time``, to every publisher.
 
     Messages that are no orders land in the ``quarantine`` folder if there is one. With ``strict`` they fail the
     batch instead. A ``journal`` folder gets a row for every message; see ``read_journal``. Each message is read
-    and decoded once for all of these.
+    and decoded once for all of these. ``pace`` is the most messages that the source puts in a batch, if it has such a
+    limit; the outputs of small batches are then written side by side, by one job each.
     """
     if not publishers:
         raise ValueError("running turnover needs at least one publisher")
@@ -72,22 +87,44 @@ def start_running_turnover(
     running = CarryOver(messages.sparkSession, settings, "province_totals", TOTALS_SCHEMA)
     sums = [F.sum("order_count").alias("order_count"), F.sum("turnover").cast(TURNOVER).alias("turnover")]
 
-    def book(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            added = orders.accepted(batch).selectExpr("province_id", "1L AS order_count", "price AS turnover")
-            totals = running.leave(running.added_to(added, batch_id).groupBy("province_id").agg(*sums), batch_id)
-            if quarantine:
-                replace_partition(orders.rejected(batch), quarantine, "batch_id", batch_id)
-            if journal:
-                entries = lookup_join(batch.select("msg_id", "province_id"), totals, ["province_id"], "left")
-                replace_partition(entries.drop("order_count"), journal, "batch_no", batch_id + 1)
+    def add_up(batch: DataFrame, batch_id: int) -> DataFrame:
+        added = orders.accepted(batch).selectExpr("province_id", "1L AS order_count", "price AS turnover")
+        return running.added_to(added, batch_id).groupBy("province_id").agg(*sums)
+
+    def record(batch: DataFrame, batch_id: int, with_totals: Callable[[DataFrame], DataFrame]) -> None:
+        if quarantine:
+            replace_partition(orders.rejected(batch), quarantine, "batch_id", batch_id)
+        if journal:
+            entries = with_totals(batch.selectExpr("msg_id", "province_id"))
+            replace_partition(entries.drop("order_count"), journal, "batch_no", batch_id + 1)
+
+    def publish(totals: DataFrame) -> None:
         stamped = totals.withColumn("batch_time", F.lit(datetime.now(timezone.utc)))
         for publisher in publishers:
             publisher(stamped)
 
+    def book(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            totals = running.leave(add_up(batch, batch_id), batch_id)
+            record(batch, batch_id, lambda taken: lookup_join(taken, totals, ["province_id"], "left"))
+        publish(totals)
+
+    def book_small(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        with session_settings(spark, _SMALL_BATCH_SETTINGS), cached(batch):
+            totals = add_up(batch, batch_id)
+
+            def with_totals(taken: DataFrame) -> DataFrame:
+                return taken.join(totals.hint("shuffle_hash"), "province_id", "left")
+
+            writes = [lambda: record(batch, batch_id, with_totals), lambda: running.leave(totals, batch_id)]
+            with meanwhile(spark, *writes):
+                publish(totals)
+
+    handle = book_small if pace is not None and pace <= _SMALL_BATCH_MESSAGES else book
     raw_if_refused = F.when(F.col("status") != "ok", F.col("msg_value"))
     decoded = orders.decode(messages, strict).withColumn("msg_value", raw_if_refused)
-    return start_batches(decoded, settings, "turnover", book, outputs=filter(None, [quarantine, journal]))
+    return start_batches(decoded, settings, "turnover", handle, outputs=filter(None, [quarantine, journal]))
 
 
 def start_sliding_turnover(
