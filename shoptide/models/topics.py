@@ -2,19 +2,19 @@
 
 Messages are too short to hold several topics, so each is given one (Nigam et al., 2000). On such texts that finds
 far more coherent topics than MLlib's LDA. The model is a table with a row of weights for every word, however rare or
-common, and is only ever joined to the words of the messages.
+common. Messages are dealt into blocks, and a pass joins the model to each block's distinct words, not to every use.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.functions.evaluation import once
-from shoptide.operators.graphs import Links
+from shoptide.operators.blocks import block_of, by_block, number_values
 from shoptide.operators.ranking import top_per_group
 from shoptide.workspace import materialize
 
@@ -24,6 +24,8 @@ _STARTING_WORDS = 768
 _MESSAGES_AT_ONCE = 2048
 # Every word is taken to be used as often again in everyday talk, and this many times more.
 _EVERYDAY_USES = 5
+_USES_PER_BLOCK = 1 << 20
+_FITTED = "msg_id bigint, topic int, topic_probability double, node string, uses bigint, masses array<double>"
 
 
 def assign_topics(
@@ -36,52 +38,56 @@ def assign_topics(
     """
     terms = F.regexp_extract_all(F.lower("msg_value"), F.lit(_TERM), 0)
     texts = materialize(messages.select("msg_id", terms.alias("terms")))
-    uses = texts.select("msg_id", F.explode("terms").alias("term")).groupBy("msg_id", "term").count()
-    to_words = Links(uses.toDF("source", "target", "count"))
-    to_messages = Links(to_words.table.toDF("target", "source", "count"))
+    blocks = math.ceil(texts.agg(F.zeroifnull(F.sum(F.array_size("terms")))).first()[0] / _USES_PER_BLOCK)
+    uses = texts.dropna().select(block_of("msg_id", blocks), "msg_id", F.explode("terms").alias("node"))
+    postings = materialize(uses.groupBy("block", "node").agg(F.collect_list("msg_id").alias("msg_ids")))
 
-    model, placed = _first_guess(texts, to_words.table, topics), None
+    model, placed = _first_guess(texts, postings, topics), None
     for _ in range(max_passes):
-        before, placed = placed, materialize(_place_messages(to_messages, model, topics))
-        sizes = placed.agg(_weighted_sums("length", "shares", topics)).first()[0]
-        model = _weigh_words(to_words, placed, sizes)
+        weighted = postings.join(model.select("node", "weights").hint("merge"), "node")
+        fitted = materialize(by_block(weighted, blocks).applyInArrow(_fit_block, _FITTED))
+        before, placed = placed, fitted.where(F.col("node").isNull()).select("msg_id", "topic", "topic_probability")
+        model = _weigh_words(fitted.where(F.col("node").isNotNull()), topics)
         if before is not None and _unchanged_share(before, placed) >= settled_share:
             break
     else:
         raise RuntimeError(f"the topics did not settle in {max_passes} passes")
 
-    found = placed.select(F.col("node").alias("msg_id"), "topic", F.array_max("shares").alias("topic_probability"))
     topic_words = F.get(F.lit(_leading_words(model, topics, leading_words)), "topic")
-    return texts.select("msg_id").join(found, "msg_id", "left").withColumn("topic_words", topic_words)
+    return texts.select("msg_id").join(placed, "msg_id", "left").withColumn("topic_words", topic_words)
 
 
-def _weighted_sums(weight: str, array: str, length: int) -> Column:
-    return F.expr(f"array({', '.join(f'zeroifnull(sum({weight} * {array}[{n}]))' for n in range(length))})")
+def _fit_block(words: pa.Table) -> pa.Table:
+    """Share out a block's messages among the topics, by the ``weights`` of words that list their ``msg_ids``.
 
-
-def _place_messages(to_messages: Links, model: DataFrame, topics: int) -> DataFrame:
-    """Give each message, as a ``node``, its ``length``, its ``shares`` in the topics and its likeliest ``topic``."""
-    scored = to_messages.send(model.select("node", "weights")).agg(
-        F.sum("count").alias("length"), _weighted_sums("count", "weights", topics).alias("scores")
-    )
-    odds = once(F.transform("scores", lambda score: F.exp(score - F.array_max("scores")))).alias("odds")
-    total = once(F.aggregate("odds", F.lit(0.0), lambda so_far, value: so_far + value)).alias("total")
-    return scored.select("*", odds).select("*", total).select(
-        "node",
-        "length",
-        F.transform("odds", lambda value: value / F.col("total")).alias("shares"),
-        (F.array_position("odds", 1.0) - 1).cast("int").alias("topic"),
-    )
-
-
-def _weigh_words(to_words: Links, placed: DataFrame, sizes: list[float]) -> DataFrame:
+    The result has a row for each message with its likeliest ``topic``, and one for each word with its ``masses``.
+    """
+    postings = words["msg_ids"].combine_chunks()
+    msg_ids, message = number_values(None, postings.flatten().cast(pa.int64()))
+    word = pc.list_parent_indices(postings).to_numpy()
+    weights = pc.list_flatten(words["weights"]).to_numpy().reshape(len(words), -1)
+    scores = np.column_stack([np.bincount(message, in_topic[word]) for in_topic in weights.T])
+    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+    shares = odds / odds.sum(axis=1, keepdims=True)
+    masses = np.column_stack([np.bincount(word, in_topic[message]) for in_topic in shares.T])
+
+    placed = {"msg_id": msg_ids, "topic": odds.argmax(axis=1).astype(np.int32), "topic_probability": shares.max(axis=1)}
+    weighed = {
+        "node": words["node"],
+        "uses": np.bincount(word),
+        "masses": pa.FixedSizeListArray.from_arrays(masses.ravel(), masses.shape[1]).cast(pa.list_(pa.float64())),
+    }
+    return pa.concat_tables([pa.table(placed), pa.table(weighed)], promote_options="default")
+
+
+def _weigh_words(block_masses: DataFrame, topics: int) -> DataFrame:
     """Give each word, as a ``node``, its ``masses`` in the topics and the logarithms of its lifts, ``weights``.
 
     A word that all topics use alike has weights near 0 however common it is, and so has a very rare one.
     """
-    summed = to_words.send(placed.select("node", "shares")).agg(
-        F.sum("count").alias("uses"), _weighted_sums("count", "shares", len(sizes)).alias("masses")
-    )
+    masses = F.expr(f"array({', '.join(f'zeroifnull(sum(masses[{topic}]))' for topic in range(topics))})")
+    sizes = block_masses.agg(masses).first()[0]
+    summed = block_masses.groupBy("node").agg(F.sum("uses").alias("uses"), masses.alias("masses"))
     topic_shares = F.lit([(size + 1) / (sum(sizes) + len(sizes)) for size in sizes])
     everyday = F.col("uses") + _EVERYDAY_USES
     overall = F.col("uses") + everyday
@@ -90,7 +96,7 @@ def _weigh_words(to_words: Links, placed: DataFrame, sizes: list[float]) -> Data
 
 
 def _unchanged_share(before: DataFrame, after: DataFrame) -> float:
-    compared = after.join(before.select("node", F.col("topic").alias("earlier")), "node")
+    compared = after.join(before.select("msg_id", F.col("topic").alias("earlier")), "msg_id")
     return compared.agg(F.coalesce(F.avg((F.col("topic") == F.col("earlier")).cast("double")), F.lit(1.0))).first()[0]
 
 
@@ -100,12 +106,12 @@ def _leading_words(model: DataFrame, topics: int, length: int) -> list[str]:
     return [" ".join(row.node for row in leaders if row.pos == topic) for topic in range(topics)]
 
 
-def _first_guess(texts: DataFrame, uses: DataFrame, topics: int) -> DataFrame:
+def _first_guess(texts: DataFrame, postings: DataFrame, topics: int) -> DataFrame:
     """Give starting ``weights`` to every word: by spectral clustering for the most widespread, and 0 for the rest.
 
     A random start often ends with two subjects under one topic and another split in two.
     """
-    spread = uses.groupBy(F.col("target").alias("node")).count()
+    spread = postings.groupBy("node").agg(F.sum(F.size(F.array_distinct("msg_ids"))).alias("count"))
     words = spread.orderBy(F.desc("count"), "node").limit(_STARTING_WORDS).toArrow()["node"].combine_chunks()
     weights = pa.array(_spectral_clusters(_cooccurrences(texts, words), topics).tolist(), pa.list_(pa.float64()))
     guessed = texts.sparkSession.createDataFrame(pa.table({"node": words, "weights": weights}))
