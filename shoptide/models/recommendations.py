@@ -5,11 +5,14 @@ discovered between them. A user's categories vote for all that they are related
 popularity, so every list is full. The work for a user depends on their distinct categories, not on their actions.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptide.operators.blocks import leading_sums
 from shoptide.operators.ranking import number_rows, top_per_group
-from shoptide.operators.skew import each_with_its_list, fixed_width_bytes, lookup_join, spread
+from shoptide.operators.skew import each_with_its_list, lookup_join, spread
 from shoptide.operators.touches import touches
 from shoptide.operators.visits import of_known_users, timed
 from shoptide.workspace import materialize
@@ -46,13 +49,9 @@ class Recommender:
     def by_affinity(self) -> DataFrame:
         """Recommend the categories most related to the user's own, filled up with popular ones."""
         known = self._history.select("user_id", F.col("category_id").alias("known_id"))
-        offers = F.collect_list(F.struct("category_id", "affinity")).alias("offers")
-        gathered = self._affinities().groupBy("known_id").agg(offers)
-        lists = materialize(gathered.select("known_id", "offers.category_id", "offers.affinity"))
-        offer_count, list_count = lists.agg(F.zeroifnull(F.sum(F.size("affinity"))), F.count("*")).first()
-        size = fixed_width_bytes(offer_count, 1) + fixed_width_bytes(list_count, 8)
-        joined = lookup_join(known, lists, ["known_id"], lookup_bytes=size)
-        related = joined.select("user_id", F.inline(F.arrays_zip("category_id", "affinity")))
+        # A category vetoes itself, so that those a user knows take no place among the leaders.
+        vetoes = known.select("known_id", F.col("known_id").alias("category_id"), F.lit(-math.inf)).distinct()
+        related = spread(leading_sums(known, materialize(self._affinities().union(vetoes)), self._length), "user_id")
         return self._best_new(self._popular.unionByName(related, allowMissingColumns=True))
 
     def _affinities(self) -> DataFrame:
