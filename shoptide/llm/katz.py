@@ -300,22 +300,38 @@ def _distinct_ngrams(blocks: DataFrame, width: int, back: int, turn: int, passes
 def _look_up(
     blocks: DataFrame, model: KatzModel, name: str, width: int, back: int, tokens: int, scratch: Scratch
 ) -> DataFrame:
-    """Join the blocks' distinct windows to a table, and store its values by ``block`` and ``place``."""
+    """Join the blocks' distinct windows to a table, and store lists of its values and their ``place`` by ``block``."""
     table, keys = _table(blocks.sparkSession, model.folder, name), _keys(width)
     found, passes = [], _passes(tokens, width)
     with _sized_for(blocks.sparkSession, tokens // passes):
         for turn in range(passes):
             wanted = _distinct_ngrams(blocks, width, back, turn, passes)
             known = wanted.join(_share(table, turn, passes).hint("shuffle_hash"), keys)
-            found.append(scratch.store(known.drop("uses", *keys)))
+            found.append(scratch.store(_as_lists(known.drop("uses", *keys))))
     return _union(found)
 
 
+def _as_lists(rows: DataFrame) -> DataFrame:
+    """Gather the rows of each Arrow batch by ``block``, with every other column as a list.
+
+    Spark would hold an object for each row that it collects, at many times the size of the row's numbers.
+    """
+    values = rows.drop("block").dtypes
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            by_block = pa.table(batch).group_by("block", use_threads=False)
+            lists = by_block.aggregate([(value, "list") for value, _ in values])
+            yield from lists.rename_columns({f"{value}_list": value for value, _ in values}).to_batches()
+
+    return rows.mapInArrow(gather, ", ".join(["block bigint", *(f"{value} array<{kind}>" for value, kind in values)]))
+
+
 def _with_lists(blocks: DataFrame, rows: DataFrame, name: str) -> DataFrame:
-    """Put its rows on each block, as one list ``<name>_<column>`` for each column."""
-    values = rows.drop("block").schema
-    gathered = rows.repartition("block").groupBy("block").agg(F.collect_list(F.struct(*values.names)).alias("rows"))
-    lists = gathered.select("block", *(F.col("rows")[value].alias(f"{name}_{value}") for value in values.names))
+    """Put its lists on each block, joined into one list ``<name>_<column>`` for each column."""
+    values = rows.drop("block").columns
+    gathered = rows.repartition("block").groupBy("block").agg(F.collect_list(F.struct(*values)).alias("rows"))
+    lists = gathered.select("block", *(F.flatten(F.col("rows")[value]).alias(f"{name}_{value}") for value in values))
     filled = {column: F.coalesce(column, F.array()) for column in lists.columns[1:]}
     return blocks.join(lists.hint("merge"), "block", "left").withColumns(filled)
 

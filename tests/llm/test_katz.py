@@ -6,6 +6,7 @@ import pytest
 
 from shoptide.llm import katz
 from shoptide.llm.katz import good_turing_discounts, load_katz_model, score_texts, train_katz_model
+from tests.effort import measured
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, by_id, numbered, words_of
 
 START, END, UNKNOWN = "start mark", "end mark", "never seen"
@@ -99,3 +100,15 @@ def test_a_model_made_in_passes_is_whole_and_can_be_queried(spark, tmp_path, mon
     plain, results = PlainKatz(TRAINING, 2), by_id(score_texts(numbered(spark, TRAINING), model))
     expected = [sum(math.log10(plain.probability((a,), b)) for a, b in ngrams(text, 2)) for text in TRAINING]
     assert [results[number]["score"] for number in range(len(TRAINING))] == pytest.approx(expected, rel=1e-9)
+
+
+def test_counts_return_to_their_block_in_lists_instead_of_row_by_row(spark, tmp_path):
+    chance = random.Random(8)
+    texts = [" ".join(f"w{chance.randrange(200)}" for _ in range(200)) for _ in range(100)]
+    docs = numbered(spark, texts).coalesce(1)
+    model = train_katz_model(docs, f"{tmp_path}/model")
+    with measured(spark, tmp_path) as effort:
+        scores = score_texts(docs, model)
+    assert scores.where("n_known = 201").count() == len(texts)
+    # The two sides of the join have a row for each bigram. Their way back must not be a third.
+    assert 0 < effort.shuffled_rows < 2.5 * len({bigram for text in texts for bigram in ngrams(text, 2)})
