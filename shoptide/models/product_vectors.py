@@ -1,7 +1,8 @@
 """Product vectors from the order of clicks, and each product's nearest neighbours.
 
 The vectors are a table, built by joins. MLlib's Word2Vec holds all of them in one process and broadcasts
-them, which stops working as the catalogue grows.
+them, which stops working as the catalogue grows. A vector is far larger than an id, so links and groups are gathered
+into blocks, and a vector is sent once to each block that needs it.
 """
 
 import math
@@ -14,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.evaluation import once
-from shoptide.operators.graphs import Links
+from shoptide.operators.blocks import block_of, by_block, number_values
 from shoptide.operators.navigation import product_moves
 from shoptide.operators.ranking import number_rows
-from shoptide.operators.skew import HotKeys, deal_into_tiles, spread
+from shoptide.operators.skew import deal_into_tiles
 from shoptide.workspace import materialize
 
 BatchMapper = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -26,6 +27,10 @@ DIMENSIONS = 64
 
 _DIRECTIONS_PER_CODE = 3
 _GRID = 2.0**20
+_PRODUCTS_PER_BLOCK = 1 << 16
+_LINKS_PER_BLOCK = 1 << 22
+_NEIGHBOURHOODS_PER_BLOCK = 1 << 14
+_MEMBERS_AT_ONCE = 1 << 14
 # A distance is a cosine with its sign turned, so that matches sort from the best, and by id in a tie.
 _MATCHES = "array<struct<distance:double,id:bigint>>"
 
@@ -38,13 +43,18 @@ def learn_vectors(visits: DataFrame, steps: int = 4) -> DataFrame:
     """
     ends = F.stack(F.lit(3), "source", "target", "target", "source", "source", "source").alias("source", "target")
     weight = F.when(F.col("source") == F.col("target"), 1).otherwise(F.sum("weight")).alias("weight")
-    links = Links(product_moves(visits).select(ends, "weight").dropna().groupBy("source", "target").agg(weight))
+    links = materialize(product_moves(visits).select(ends, "weight").dropna().groupBy("source", "target").agg(weight))
+    link_count, products = links.agg(F.count("*"), F.count_if(F.col("source") == F.col("target"))).first()
+    blocks = math.ceil(max(products / _PRODUCTS_PER_BLOCK, link_count / _LINKS_PER_BLOCK))
+    onward = F.collect_list(F.struct("target", "weight")).alias("onward")
+    gathered = links.groupBy(block_of("target", blocks), F.col("source").alias("node")).agg(onward)
+    routes = materialize(gathered.select("block", "node", "onward.target", "onward.weight"))
 
     signs = f"transform(sequence(0, {DIMENSIONS - 1}), bit -> getbit(xxhash64(source), bit) - 0.5d) as vector"
-    vectors = _to_unit_length(links.table.where("source = target").selectExpr("source as node", signs))
-    sums = ", ".join(f"sum(weight * double(vector[{dimension}]))" for dimension in range(DIMENSIONS))
+    vectors = _to_unit_length(links.where("source = target").selectExpr("source as node", signs))
     for _ in range(steps):
-        vectors = _to_unit_length(links.send(vectors).agg(F.expr(f"array({sums})").alias("vector")))
+        sent = by_block(routes.join(vectors.hint("merge"), "node"), blocks)
+        vectors = _to_unit_length(sent.applyInArrow(_add_vectors, "node bigint, vector array<double>"))
     return vectors.withColumnRenamed("node", "product_id")
 
 
@@ -54,17 +64,20 @@ def nearest_products(
     """List each product's ``count`` nearest products by cosine ``similarity``. The smaller id wins a tie.
 
     Products are sorted several times, each time by their closest few of a new set of random directions, and compared
-    within blocks of that order. That only starts the lists. They are then refined by comparing each product's
+    within runs of that order. That only starts the lists. They are then refined by comparing each product's
     neighbours with one another (NN-descent; Dong, Charikar and Li, 2011), until a pass leaves ``settled_share`` of
     their entries in place. A larger catalogue takes more passes. Nothing depends on how the rows are laid out.
     """
     stored, length = materialize(vectors.select("product_id", "vector")), count + math.ceil(count / 2)
-    empty_lists = stored.withColumn("matches", F.array().cast(_MATCHES))
-    lists = _improve(empty_lists, _sorted_blocks(stored, orderings, block_rows), length)
+    products = max(stored.count(), 1)
+    places = _places(stored, orderings)
+    homes = places.where(F.col("ordering") == 0).select("product_id", F.col("place").alias("home"))
+    empty_lists = stored.join(homes, "product_id").withColumn("matches", F.array().cast(_MATCHES))
+    lists = _improve(empty_lists, *_sorted_runs(places, products, block_rows, orderings), length)
 
     is_new = ~F.array_contains("earlier_ids", F.col("similar_product_id"))
     while True:
-        lists = _improve(lists, materialize(_neighbourhoods(lists)), length)
+        lists = _improve(lists, *_neighbourhoods(lists), length)
         best = F.posexplode(F.slice("matches", 1, count)).alias("place", "match")
         ranked = lists.select("*", best).withColumn("similar_product_id", F.col("match.id"))
         if ranked.agg(F.zeroifnull(F.avg(is_new.cast("double")))).first()[0] <= 1 - settled_share:
@@ -73,6 +86,19 @@ def nearest_products(
             return ranked.select("product_id", rank, "similar_product_id", similarity)
 
 
+def _add_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each ``target`` of a block the weighted sum of the vectors that were sent to it."""
+    nodes, sums = None, np.zeros((DIMENSIONS, 0))
+    for batch in batches:
+        nodes, targets = number_values(nodes, batch["target"].flatten())
+        sums = np.pad(sums, [(0, 0), (0, len(nodes) - sums.shape[1])])
+        sources, weights = pc.list_parent_indices(batch["target"]).to_numpy(), batch["weight"].flatten().to_numpy()
+        for total, values in zip(sums, batch["vector"].flatten().to_numpy().reshape(-1, DIMENSIONS).T):
+            total += np.bincount(targets, values[sources] * weights, len(nodes))
+    vectors = pa.FixedSizeListArray.from_arrays(sums.T.ravel(), DIMENSIONS).cast(pa.list_(pa.float64()))
+    yield pa.record_batch({"node": nodes, "vector": vectors})
+
+
 def _to_unit_length(vectors: DataFrame) -> DataFrame:
     """Scale vectors, and round them to a grid on which sums and dot products are exact in any order of adding."""
     length = F.sqrt(F.aggregate("vector", F.lit(1e-24), lambda total, value: total + value * value))
@@ -81,28 +107,45 @@ def _to_unit_length(vectors: DataFrame) -> DataFrame:
     return measured.select("node", scaled.alias("vector"))
 
 
-def _sorted_blocks(vectors: DataFrame, orderings: int, block_rows: int) -> DataFrame:
-    """Put each product in one ``group`` per ordering, by its exact place in that order."""
+def _places(vectors: DataFrame, orderings: int) -> DataFrame:
+    """Give each product its exact ``place`` in each ``ordering``, counting on from one ordering to the next."""
     coded = materialize(vectors.mapInArrow(_encoder(orderings), "ordering int, code int, product_id bigint"))
-    products = max(vectors.count(), 1)
-    group = F.floor((F.col("place") - 0.5) / products * max(products // block_rows, 1))
-    return number_rows(coded, coded.columns, "place").select(group.alias("group"), "product_id")
+    return number_rows(coded, coded.columns, "place")
 
 
-def _neighbourhoods(lists: DataFrame) -> DataFrame:
-    """Put each product in a ``group`` with those that it lists and those that list it. A hub gets several groups."""
-    links = lists.select("product_id", F.explode("matches.id").alias("listed"))
-    own = lists.select("product_id", F.explode(F.array_append("matches.id", F.col("product_id"))))
-    listing, listed = deal_into_tiles(links, own.toDF("listed", "product_id"), ["listed"], "product_id", "tile")
-    return listing.unionByName(listed).select(F.xxhash64("listed", "tile").alias("group"), "product_id").distinct()
+def _sorted_runs(places: DataFrame, products: int, run_rows: int, orderings: int) -> tuple[DataFrame, int]:
+    """Cut each ordering into groups of ``members``. Give them with their ``block``, and the number of blocks."""
+    runs, runs_per_block = max(products // run_rows, 1), math.ceil(_PRODUCTS_PER_BLOCK / run_rows)
+    run = F.floor((F.col("place") - 0.5) / products * runs).alias("run")
+    groups = places.groupBy(run).agg(F.collect_list("product_id").alias("members"))
+    block = F.floor(F.col("run") / runs_per_block).alias("block")
+    return materialize(groups.select(block, "members")), math.ceil(runs * orderings / runs_per_block)
+
 
+def _neighbourhoods(lists: DataFrame) -> tuple[DataFrame, int]:
+    """Group each product with those that it lists and those that list it, in blocks as ``_sorted_runs`` does.
 
-def _improve(lists: DataFrame, groups: DataFrame, length: int) -> DataFrame:
+    A hub gets several groups. Groups whose products have their ``home`` close by share a block, and many members.
+    """
+    links = lists.select("product_id", F.explode("matches.id").alias("listed"))
+    own = lists.select("product_id", "home", F.array_append("matches.id", F.col("product_id")))
+    listing, listed = deal_into_tiles(links, own.toDF("listed", "home", "own"), ["listed"], "product_id", "tile")
+    gathered = listing.repartition("listed", "tile").groupBy("listed", "tile")
+    joined = listed.join(gathered.agg(F.collect_list("product_id").alias("listing")), ["listed", "tile"], "left")
+    members = F.array_union("own", F.coalesce("listing", F.array())).alias("members")
+    groups = number_rows(joined.select("home", "tile", members), ["home", "tile"], "place")
+    group_count = max(groups.count(), 1)
+    blocks = math.ceil(group_count / _NEIGHBOURHOODS_PER_BLOCK)
+    return groups.select(F.floor((F.col("place") - 0.5) / group_count * blocks).alias("block"), "members"), blocks
+
+
+def _improve(lists: DataFrame, groups: DataFrame, blocks: int, length: int) -> DataFrame:
     """Compare the products of each group. Store the lists with their best ``matches`` and their ``earlier_ids``."""
     bar = F.coalesce(F.get("matches", length - 1)["distance"], F.lit(math.inf)).alias("bar")
     profiles = lists.select("product_id", "vector", F.col("matches.id").alias("known"), bar)
-    members = spread(HotKeys.find(groups, ["product_id"]).join(groups, profiles), "group")
-    offers = members.sortWithinPartitions("group", "product_id").mapInArrow(
+    wanted = groups.select(F.col("block").alias("block"), F.explode("members").alias("product_id")).distinct()
+    sent = by_block(wanted.join(profiles.hint("merge"), "product_id"), blocks)
+    offers = by_block(groups, blocks).cogroup(sent).applyInArrow(
         _group_searcher(length), f"product_id bigint, matches {_MATCHES}"
     )
     offered = offers.groupBy("product_id").agg(F.flatten(F.collect_list("matches")).alias("offered"))
@@ -110,7 +153,7 @@ def _improve(lists: DataFrame, groups: DataFrame, length: int) -> DataFrame:
     distinct = F.filter("pool", lambda match, place: ~F.get("pool", place - 1)["id"].eqNullSafe(match["id"]))
     pooled = lists.join(offered, "product_id", "left").select("*", pool)
     merged = {"earlier_ids": F.col("matches.id"), "matches": F.slice(distinct, 1, length)}
-    return materialize(pooled.withColumns(merged).select("product_id", "vector", *merged))
+    return materialize(pooled.withColumns(merged).select("product_id", "vector", "home", *merged))
 
 
 def _encoder(orderings: int) -> BatchMapper:
@@ -133,37 +176,42 @@ def _encoder(orderings: int) -> BatchMapper:
     return encode
 
 
-def _group_searcher(length: int) -> BatchMapper:
-    """Make a mapper that gives each row those of its best matches in its group that are new and beat its ``bar``."""
-
-    def search_groups(rows: pa.RecordBatch) -> pa.RecordBatch:
-        ids = rows["product_id"].to_numpy()
-        matrix = rows["vector"].flatten().to_numpy().reshape(len(ids), -1).astype(np.float64)
-        distances, found = np.full((len(ids), length), np.inf), np.zeros((len(ids), length), np.int64)
-        _, firsts, sizes = np.unique(rows["group"].to_numpy(), return_index=True, return_counts=True)
-        for first, size in zip(firsts, sizes):
-            group, kept = slice(first, first + size), min(length, size - 1)
-            apart = -matrix[group] @ matrix[group].T
-            np.fill_diagonal(apart, np.inf)
-            best = np.argpartition(apart + np.arange(size) / size / _GRID**2, kept, axis=1)[:, :kept]
-            distances[group, :kept], found[group, :kept] = np.take_along_axis(apart, best, axis=1), ids[group][best]
-
-        useful = distances < rows["bar"].to_numpy()[:, None]
-        owners, known = pc.list_parent_indices(rows["known"]).to_numpy(), rows["known"].flatten().to_numpy()
-        repeats, places = np.nonzero(found[owners] == known[:, None])
-        useful[owners[repeats], places] = False
-        entries = pa.StructArray.from_arrays([distances[useful], found[useful]], ["distance", "id"])
-        matches = pa.ListArray.from_arrays(np.append(0, np.cumsum(useful.sum(axis=1))).astype(np.int32), entries)
-        return pa.record_batch({"product_id": ids, "matches": matches}).filter(useful.any(axis=1))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished: list[pa.RecordBatch] = []
-        for batch in batches:
-            rows = pa.concat_batches([*unfinished, batch])
-            groups = rows["group"].to_numpy()
-            if finished := np.searchsorted(groups, groups[-1]):
-                yield search_groups(rows[:finished])
-            unfinished = [rows[finished:]]
-        yield from map(search_groups, unfinished)
+def _group_searcher(length: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Make a function that gives a block's products their best matches in its groups, if new and under the ``bar``."""
+
+    def search(groups: pa.Table, profiles: pa.Table) -> pa.Table:
+        profiles = profiles.sort_by("product_id")
+        ids, bars = profiles["product_id"].to_numpy(), profiles["bar"].to_numpy()
+        matrix = pc.list_flatten(profiles["vector"]).to_numpy().reshape(len(ids), -1)
+        known = np.repeat(ids[:, None], length, axis=1)
+        is_filled = np.arange(length) < pc.list_value_length(profiles["known"]).to_numpy()[:, None]
+        known[is_filled] = pc.list_flatten(profiles["known"]).to_numpy()
+
+        def compare(members: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+            """Give the useful pairs of some groups, each as one number, and their distances."""
+            rows, sizes = np.searchsorted(ids, members.flatten().to_numpy()), members.value_lengths().to_numpy()
+            distances, found = np.full((len(rows), length), np.inf), np.zeros((len(rows), length), np.int64)
+            for end, size in zip(np.cumsum(sizes).tolist(), sizes.tolist()):
+                group, kept, places = slice(end - size, end), min(length, size - 1), np.arange(size)
+                rows[group].sort()
+                vectors = matrix[rows[group]].astype(np.float64)
+                apart = -vectors @ vectors.T
+                apart[places, places] = np.inf
+                best = np.argpartition(apart + places / size / _GRID**2, kept, axis=1)[:, :kept]
+                distances[group, :kept], found[group, :kept] = apart[places[:, None], best], rows[group][best]
+            close = np.nonzero(distances < bars[rows, None])
+            pairs, firsts = np.unique(rows[close[0]] * len(ids) + found[close], return_index=True)
+            is_new = (known[pairs // len(ids)] != ids[pairs % len(ids), None]).all(axis=1)
+            return pairs[is_new], distances[close][firsts[is_new]]
+
+        members = groups["members"].combine_chunks()
+        step = math.ceil(_MEMBERS_AT_ONCE * len(members) / len(members.flatten()))
+        compared = [compare(members[first : first + step]) for first in range(0, len(members), step)]
+        pairs, distances = map(np.concatenate, zip(*compared))
+        pairs, firsts = np.unique(pairs, return_index=True)
+        owners, starts = np.unique(pairs // len(ids), return_index=True)
+        entries = pa.StructArray.from_arrays([distances[firsts], ids[pairs % len(ids)]], ["distance", "id"])
+        matches = pa.ListArray.from_arrays(np.append(starts, len(pairs)).astype(np.int32), entries)
+        return pa.table({"product_id": ids[owners], "matches": matches})
 
     return search
