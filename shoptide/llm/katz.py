@@ -6,12 +6,15 @@ folder of Parquet tables, in which a token is its 64-bit hash. None is pruned or
 - ``ngrams_<n>``: the tokens ``w1`` to ``w<n>``, and their ``count``. ``ngrams_1`` is the vocabulary.
 - ``contexts_<n>``: the first n - 1 tokens, the ``total`` that divides the discounted counts, and their ``backoff``.
 
-Texts are gathered into blocks. A block names each of its n-grams once, so a frequent one is no hot key.
+Texts are gathered into blocks. A block names each of its n-grams once, so a frequent one is no hot key. Spark counts
+and joins those as rows. What it only carries along, such as a block's tokens, is a NumPy vector in a binary column:
+an array would be converted number by number on every way to or from Parquet and Arrow.
 """
 
 import functools
 import itertools
 import json
+import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
@@ -26,18 +29,42 @@ from pyspark.sql import functions as F
 
 from shoptide.llm.documents import BATCH_BYTES, valid_text
 from shoptide.llm.scratch import Scratch, write_step
-from shoptide.llm.texts import Texts, slices
+from shoptide.llm.texts import Texts, cache_sized, slices
 from shoptide.session import session_settings, shuffle_partitions
 from shoptide.workspace import materialize
 
 # Counts above this are taken as they are.
 _HIGHEST_DISCOUNTED = 5
 _END_HASH, _START_HASH = 0, 1
-_TOKENS_PER_BLOCK = 1 << 20
+_CONTEXT_VALUES = ["total", "backoff"]
+_TOKENS_PER_BLOCK = 1 << 22
 _TOKENS_PER_PART = 1 << 20
 # Shuffled n-grams take several times the room of their text. They go in passes, each of which frees its disk.
 _TOKENS_PER_PASS = 1 << 24
-_MOST_PASSES = 6
+_MOST_PASSES = 2
+# Looking up n-grams of several tokens shuffles over twice as much as any other step.
+_MOST_LOOKUP_PASSES = 4
+_BUCKETS_PER_PART = 8
+_VECTOR_TYPES = {
+    "tokens": "<i4",
+    "words": "<i8",
+    "word_uses": "<i4",
+    "number": "<i4",
+    "count": "<i8",
+    "total": "<i8",
+    "backoff": "<f8",
+}
+# Hashes and indices gain little from a slower compression.
+_FAST_COMPRESSION = {"parquet.compression.codec.zstd.level": "1"}
+
+# Spark measures an Arrow batch after every row unless its bytes are unlimited, which is slow for narrow rows. So those
+# are bounded by their number, and blocks by what one task reads: three files at most, with one block each.
+_BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": str(1 << 16),
+    "spark.sql.files.maxPartitionBytes": "24m",
+    "spark.sql.files.openCostInBytes": "8m",
+}
 
 Block = dict[str, Any]
 
@@ -48,6 +75,7 @@ class KatzModel:
 
     ``discounts[n - 1][r]`` is the share that an n-gram keeps of its count ``r``. ``unigram_total`` divides the
     discounted counts of tokens, and ``unknown_probability`` is all that this leaves, for a token never seen.
+    The counts were written in as many ``passes``, each of which has its ``turn`` in the tables.
     """
 
     folder: str
@@ -56,6 +84,7 @@ class KatzModel:
     unigram_total: int
     unknown_probability: float
     discounts: list[list[float]]
+    passes: int = 1
 
     @property
     def order(self) -> int:
@@ -76,21 +105,21 @@ def train_katz_model(docs: DataFrame, folder: str, order: int = 2) -> KatzModel:
     spark = docs.sparkSession
     with Scratch(spark, "katz_training") as scratch:
         blocks, token_count = _stored_blocks(docs, scratch)
-        for n in range(1, order + 1):
-            passes = _passes(token_count, n)
-            with _sized_for(spark, token_count // passes):
+        passes = _passes(token_count)
+        with _sized_for(spark, token_count // passes):
+            for n in range(1, order + 1):
                 for turn in range(passes):
-                    listed = _distinct_ngrams(blocks, n, 0, turn, passes)
-                    counts = listed.groupBy(*_keys(n)).agg(F.sum("uses").alias("count"))
-                    write_step(counts, f"{folder}/ngrams_{n}/turn={turn}")
+                    listed = _distinct_ngrams(blocks, n, turn, passes, "uses")
+                    counts = listed.groupBy("bucket", *_keys(n)).agg(F.sum("uses").alias("count"))
+                    write_step(counts.drop("bucket"), f"{folder}/ngrams_{n}/turn={turn}")
 
     spectra = [_counts_of_counts(_table(spark, folder, f"ngrams_{n}")) for n in range(1, order + 1)]
     discounts = [good_turing_discounts(spectrum) for spectrum in spectra]
     freed = sum(count * (1 - discounts[0][count]) * types for count, types in spectra[0].items())
     total, unknown = _reserve(token_count, freed, int(freed == 0))
-    model = KatzModel(folder, token_count, sum(spectra[0].values()), total, unknown, discounts)
+    model = KatzModel(folder, token_count, sum(spectra[0].values()), total, unknown, discounts, passes)
     for n in range(2, order + 1):
-        _write_contexts(spark, model, n)
+        _write_contexts(spark, model, n, sum(spectra[n - 1].values()))
     description = F.lit(json.dumps(asdict(model))).alias("json")
     write_step(spark.range(1, numPartitions=1).select(description), f"{folder}/model")
     return model
@@ -108,52 +137,53 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     A null or blank text has one token, its end. Other columns are not returned.
     """
     spark, orders = docs.sparkSession, range(1, model.order + 1)
-    windows = {f"ngrams_{n}": (n, 0) for n in reversed(orders)} | {f"contexts_{n}": (n - 1, 1) for n in orders[1:]}
+    openings = {n: _opening_context(spark, model, n) for n in orders[1:]}
+
+    def evaluate(row: pa.Table, found: pa.Table) -> pa.Table:
+        (block,), vectors = _opened(row), list(_opened(found))
+        values = {n: _window_values(block, vectors, n, _lookup_passes(size, n)) for n in orders}
+        tokens, lengths = block["tokens"], block["lengths"].to_numpy()
+        seen, firsts = values[1]["count"].take(tokens), np.cumsum(lengths) - lengths
+        contexts, weights = {}, {}
+        for n, opening in openings.items():
+            contexts[n] = _preceding(block, tokens if n == 2 else np.arange(len(tokens)), -1)
+            weights[n] = [np.append(values[n - 1].pop(name), opening[name]) for name in _CONTEXT_VALUES]
+
+        def probabilities(stretch: slice, n: int = model.order) -> np.ndarray:
+            counts = (seen if n == 1 else values[n]["count"])[stretch]
+            kept = model.discounted(n, counts)
+            if n == 1:
+                return np.where(counts > 0, kept / model.unigram_total, model.unknown_probability)
+            totals, backoffs = (column.take(contexts[n][stretch]) for column in weights[n])
+            lower = probabilities(stretch, n - 1)
+            return np.where(counts > 0, kept / np.maximum(totals, 1), np.where(totals > 0, backoffs, 1.0) * lower)
 
-    def evaluate(block: Block) -> dict[str, Any]:
-        def stored(table: str, *values: str) -> Iterator[np.ndarray]:
-            """Give each token the values of its window, or zeros where the table doesn't have it."""
-            numbers = _number_rows(_windows(block, *windows[table]))
-            for value in values:
-                found = block[f"{table}_{value}"].to_numpy()
-                by_number = np.zeros(len(numbers), found.dtype)
-                by_number[numbers[block[f"{table}_place"].to_numpy()]] = found
-                yield by_number[numbers]
+        def base(stretch: slice) -> np.ndarray:
+            return (seen[stretch] + 0.5) / (model.train_tokens + 0.5 * (model.vocabulary_size + 1))
 
-        (seen,), lengths = stored("ngrams_1", "count"), block["lengths"].to_numpy()
+        def log_sums(compute: Callable[[slice], np.ndarray]) -> np.ndarray:
+            logs = np.concatenate([np.log10(compute(stretch)) for stretch in cache_sized(len(seen))])
+            return np.add.reduceat(logs, firsts)
 
-        def probabilities(n: int) -> np.ndarray:
-            if n == 1:
-                return np.where(seen > 0, model.discounted(1, seen) / model.unigram_total, model.unknown_probability)
-            lower = probabilities(n - 1)
-            (counts,) = stored(f"ngrams_{n}", "count")
-            totals, backoffs = stored(f"contexts_{n}", "total", "backoff")
-            own = model.discounted(n, counts) / np.maximum(totals, 1)
-            return np.where(counts > 0, own, np.where(totals > 0, backoffs, 1.0) * lower)
-
-        firsts = np.cumsum(lengths) - lengths
-        base = (seen + 0.5) / (model.train_tokens + 0.5 * (model.vocabulary_size + 1))
-        return {
+        return pa.table({
             "doc_id": block["doc_ids"],
             "n_tokens": lengths,
             "n_known": np.add.reduceat(seen > 0, firsts, dtype=np.int64),
-            "base_score": np.add.reduceat(np.log10(base), firsts),
-            "score": np.add.reduceat(np.log10(probabilities(model.order)), firsts),
-        }
+            "base_score": log_sums(base),
+            "score": log_sums(probabilities),
+        })
 
     with Scratch(spark, "katz_scoring") as scratch:
         blocks, token_count = _stored_blocks(docs, scratch)
         size = max(token_count, model.train_tokens)
-        found = {name: _look_up(blocks, model, name, *window, size, scratch) for name, window in windows.items()}
+        found = _union([_look_up(blocks, model, n, size, scratch) for n in reversed(orders)])
         schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-        scores, passes = [], _passes(token_count, model.order)
+        scores, passes = [], _passes(token_count)
         with _sized_for(spark, token_count // passes):
             for turn in range(passes):
                 in_turn = F.pmod(F.xxhash64("block"), F.lit(passes)) == turn
-                joined = blocks.where(in_turn)
-                for name, rows in found.items():
-                    joined = _with_lists(joined, rows.where(in_turn), name)
-                scores.append(scratch.store(_map_blocks(joined, evaluate, schema)))
+                together = blocks.where(in_turn).groupBy("block").cogroup(found.where(in_turn).groupBy("block"))
+                scores.append(scratch.store(together.applyInArrow(evaluate, schema)))
         return materialize(_union(scores))
 
 
@@ -179,7 +209,7 @@ def _reserve[Number: (float, Column)](counts: Number, freed: Number, unseen: Num
     return counts + unseen, (freed + unseen) / (counts + unseen)
 
 
-def _write_contexts(spark: SparkSession, model: KatzModel, n: int) -> None:
+def _write_contexts(spark: SparkSession, model: KatzModel, n: int, ngram_count: int) -> None:
     """Weigh each context so that what it has left over is spread exactly over the tokens that never followed it.
 
     An n-gram's end is a seen n-gram too, so its lower-order probability needs no backing off.
@@ -189,7 +219,7 @@ def _write_contexts(spark: SparkSession, model: KatzModel, n: int) -> None:
         ratios = model.discounts[width - 1]
         return F.col(count) * F.lit(ratios)[F.least(count, F.lit(len(ratios) - 1)).cast("int")]
 
-    keys, ngrams = _keys(n), _table(spark, model.folder, f"ngrams_{n}")
+    keys = _keys(n)
     lower = _table(spark, model.folder, f"ngrams_{n - 1}").toDF(*keys[1:], "lower_count")
     lower_total = F.lit(model.unigram_total)
     if n > 2:
@@ -197,10 +227,11 @@ def _write_contexts(spark: SparkSession, model: KatzModel, n: int) -> None:
         lower, lower_total = lower.join(totals, keys[1:-1]), F.col("lower_total")
     total, left_over = _reserve(F.col("count"), F.col("freed"), (F.col("freed") == 0).cast("bigint"))
     weights = [total.alias("total"), (left_over / (1 - F.col("lower_mass"))).alias("backoff")]
-    passes = _passes(model.train_tokens, n)
-    with _sized_for(spark, model.train_tokens // passes):
+    passes = _passes(ngram_count)
+    with _sized_for(spark, ngram_count // passes):
         for turn in range(passes):
-            sums = _share(ngrams, turn, passes).join(lower.hint("shuffle_hash"), keys[1:]).groupBy(*keys[:-1]).agg(
+            ngrams = _ngrams_of_pass(spark, model, n, turn, passes)
+            sums = ngrams.join(lower.hint("shuffle_hash"), keys[1:]).groupBy(*keys[:-1]).agg(
                 F.sum("count").alias("count"),
                 F.sum(F.col("count") - discounted(n, "count")).alias("freed"),
                 F.sum(discounted(n - 1, "lower_count") / lower_total).alias("lower_mass"),
@@ -208,9 +239,18 @@ def _write_contexts(spark: SparkSession, model: KatzModel, n: int) -> None:
             write_step(sums.select(*keys[:-1], *weights), f"{model.folder}/contexts_{n}/turn={turn}")
 
 
+def _opening_context(spark: SparkSession, model: KatzModel, n: int) -> dict[str, float]:
+    """Give the values of the context of a text's first token. All others are n-grams, but this is only start marks."""
+    contexts = _table(spark, model.folder, f"contexts_{n}")
+    for key in _keys(n - 1):
+        contexts = contexts.where(F.col(key) == _START_HASH)
+    return contexts.agg(*(F.zeroifnull(F.first(name)).alias(name) for name in _CONTEXT_VALUES)).first().asDict()
+
+
 def _stored_blocks(docs: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
     """Give the blocks, each with a number of its own, and how many tokens they have in all."""
-    blocks = scratch.store(_tokenize(docs).withColumn("block", F.monotonically_increasing_id()))
+    with session_settings(docs.sparkSession, {"spark.sql.files.maxRecordsPerFile": "1"} | _FAST_COMPRESSION):
+        blocks = scratch.store(_tokenize(docs).withColumn("block", F.monotonically_increasing_id()))
     return blocks, blocks.agg(F.sum("token_count")).first()[0] or 0
 
 
@@ -234,106 +274,176 @@ def _tokenize(docs: DataFrame) -> DataFrame:
             yield pa.record_batch({
                 "doc_ids": pa.array([list(itertools.chain(*doc_ids))], pa.list_(pa.int64())),
                 "lengths": [np.concatenate(lengths)],
-                "tokens": [tokens.astype(np.int32)],
-                "words": [words.view(np.int64)],
+                "tokens": [_vector("tokens", tokens)],
+                "words": [_vector("words", words.view(np.int64))],
+                "word_uses": [_vector("word_uses", np.bincount(tokens))],
                 "token_count": [len(tokens)],
             })
 
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text())
-    schema = "doc_ids array<bigint>, lengths array<bigint>, tokens array<int>, words array<bigint>, token_count bigint"
-    return texts.mapInArrow(blocks, schema)
+    vectors = "tokens binary, words binary, word_uses binary"
+    return texts.mapInArrow(blocks, f"doc_ids array<bigint>, lengths array<bigint>, {vectors}, token_count bigint")
+
 
+def _vector(name: str, values: np.ndarray) -> bytes:
+    return values.astype(_VECTOR_TYPES[name], copy=False).tobytes()
 
-def _map_blocks(blocks: DataFrame, compute: Callable[[Block], dict[str, Any]], schema: str) -> DataFrame:
-    """Turn each block into rows, which ``compute`` gives as columns by name. It gets lists as Arrow arrays."""
 
-    def opened(value: pa.Scalar) -> Any:
+def _opened(rows: pa.RecordBatch | pa.Table) -> Iterator[Block]:
+    """Give each row's values by name, without the nulls. Vectors come as NumPy arrays, and lists as Arrow arrays."""
+
+    def opened(name: str, value: pa.Scalar) -> Any:
+        if name in _VECTOR_TYPES:
+            return np.frombuffer(value.as_buffer(), _VECTOR_TYPES[name])
         return value.values if isinstance(value, pa.ListScalar) else value.as_py()
 
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in zip(*batch.columns):
-                yield pa.record_batch(compute(dict(zip(batch.schema.names, map(opened, row)))))
+    names = rows.schema.names
+    for row in zip(*rows.columns):
+        yield {name: opened(name, value) for name, value in zip(names, row) if value.is_valid}
 
-    return blocks.mapInArrow(each, schema)
 
+def _preceding(block: Block, values: np.ndarray, at_start: float) -> np.ndarray:
+    """Give each token the value of the token before it, or ``at_start`` if it is the first of its text."""
+    lengths, shifted = block["lengths"].to_numpy(), np.roll(values, 1)
+    shifted[np.cumsum(lengths) - lengths] = at_start
+    return shifted
 
-def _windows(block: Block, width: int, back: int) -> list[np.ndarray]:
-    """Give each token the ``width`` tokens that end ``back`` before it, as indices of the block's words.
+
+def _windows(block: Block, width: int) -> list[np.ndarray]:
+    """Give each token the ``width`` tokens that end with it, as indices of the block's words.
 
     Start marks stand before the beginning of a text. They have the index after that of the last word.
     """
-    lengths, columns = block["lengths"].to_numpy(), [block["tokens"].to_numpy()]
-    while len(columns) < width + back:
-        columns.insert(0, np.roll(columns[0], 1))
-        columns[0][np.cumsum(lengths) - lengths] = len(block["words"])
-    return columns[:width]
-
-
-def _number_rows(columns: list[np.ndarray]) -> np.ndarray:
-    """Number the distinct rows of some columns of word indices, in the order of their first use."""
-    numbers = np.zeros(len(columns[0]), np.int64)
-    for column in columns:
-        numbers, _ = pd.factorize(numbers << 32 | column)
-    return numbers
-
-
-def _distinct_ngrams(blocks: DataFrame, width: int, back: int, turn: int, passes: int) -> DataFrame:
-    """List each block's distinct windows of one pass, with the ``place`` of the first of their ``uses``."""
-
-    def distinct(block: Block) -> dict[str, Any]:
-        words, columns = np.append(block["words"].to_numpy(), _START_HASH), _windows(block, width, back)
-        places = np.flatnonzero((words % passes == turn)[columns[0]])
-        numbers = _number_rows([column[places] for column in columns])
-        firsts = places[np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0]
-        return {
-            "block": np.full(len(firsts), block["block"]),
-            "place": firsts.astype(np.int32),
-            "uses": np.bincount(numbers),
-            **{key: words[column[firsts]] for key, column in zip(_keys(width), columns)},
-        }
-
-    schema = ", ".join(["block bigint, place int, uses bigint", *(f"{key} bigint" for key in _keys(width))])
-    return _map_blocks(blocks.select("block", "lengths", "tokens", "words"), distinct, schema)
-
-
-def _look_up(
-    blocks: DataFrame, model: KatzModel, name: str, width: int, back: int, tokens: int, scratch: Scratch
-) -> DataFrame:
-    """Join the blocks' distinct windows to a table, and store lists of its values and their ``place`` by ``block``."""
-    table, keys = _table(blocks.sparkSession, model.folder, name), _keys(width)
-    found, passes = [], _passes(tokens, width)
-    with _sized_for(blocks.sparkSession, tokens // passes):
+    columns = [block["tokens"]]
+    while len(columns) < width:
+        columns.insert(0, _preceding(block, columns[0], len(block["words"])))
+    return columns
+
+
+def _number_windows(block: Block, columns: list[np.ndarray], turn: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Give the places of the windows of one pass, and the number of each among the distinct ones."""
+    in_turn = np.append(block["words"], _START_HASH) % passes == turn
+    places = np.flatnonzero(in_turn.take(columns[0]))
+    numbers = (np.cumsum(in_turn) - 1).take(columns[0][places])
+    for column in columns[1:]:
+        _, numbers = np.unique(numbers << 32 | column[places], return_inverse=True)
+    return places, numbers
+
+
+def _distinct_windows(block: Block, width: int, turn: int, passes: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Give the distinct windows of one pass in the order of their numbers, and how often each is used."""
+    if width == 1:
+        words = np.flatnonzero(block["words"] % passes == turn)
+        return [words], block["word_uses"][words]
+    *context, last = _windows(block, width)
+    places, numbers = _number_windows(block, context, turn, passes)
+    examples = np.zeros(numbers.max(initial=0) + 1, np.int64)
+    examples[numbers] = places
+    pairs, uses = np.unique(numbers << 32 | last[places], return_counts=True)
+    return [*(column[examples][pairs >> 32] for column in context), pairs & 0xFFFFFFFF], uses
+
+
+def _distinct_ngrams(blocks: DataFrame, n: int, turn: int, passes: int, value: str) -> DataFrame:
+    """List each block's distinct n-grams of one pass, with a ``value``: their ``number`` or how many ``uses``.
+
+    They are shuffled by ``bucket`` in arrays and only then become rows, which can be grouped or joined where they are.
+    """
+    keys, bucket_count = _keys(n), _bucket_count(blocks.sparkSession)
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in itertools.chain.from_iterable(map(_opened, batches)):
+            columns, uses = _distinct_windows(block, n, turn, passes)
+            hashes = [np.append(block["words"], _START_HASH).take(column) for column in columns]
+            buckets = functools.reduce(lambda mixed, token: (mixed ^ token) >> 8, hashes, 0) % bucket_count
+            order = np.argsort(buckets.astype(np.min_scalar_type(bucket_count)), kind="stable")
+            values = uses[order] if value == "uses" else order
+            bounds = np.flatnonzero(np.diff(buckets[order], prepend=-1, append=bucket_count)).astype(np.int32)
+            yield pa.record_batch({
+                "block": np.full(len(bounds) - 1, block["block"]),
+                "bucket": buckets[order[bounds[:-1]]],
+                value: pa.ListArray.from_arrays(bounds, values.astype(np.int32)),
+                **{key: pa.ListArray.from_arrays(bounds, column[order]) for key, column in zip(keys, hashes)},
+            })
+
+    schema = ", ".join([f"block bigint, bucket bigint, {value} array<int>", *(f"{key} array<bigint>" for key in keys)])
+    needed = ["word_uses"] if n == 1 else ["lengths", "tokens"]
+    lists = blocks.select("block", "words", *needed).mapInArrow(distinct, schema)
+    return lists.repartition("bucket").select("block", "bucket", F.inline(F.arrays_zip(value, *keys)))
+
+
+def _in_buckets(table: DataFrame, n: int) -> DataFrame:
+    """Partition a table by the same ``bucket`` that ``_distinct_ngrams`` gives each n-gram."""
+    mixed = functools.reduce(lambda mixed, key: F.shiftright(mixed.bitwiseXOR(F.col(key)), 8), _keys(n), F.lit(0))
+    return table.withColumn("bucket", F.pmod(mixed, F.lit(_bucket_count(table.sparkSession)))).repartition("bucket")
+
+
+def _bucket_count(spark: SparkSession) -> int:
+    return _BUCKETS_PER_PART * shuffle_partitions(spark)
+
+
+def _look_up(blocks: DataFrame, model: KatzModel, n: int, tokens: int, scratch: Scratch) -> DataFrame:
+    """Join the blocks' distinct n-grams to their counts and, below the highest order, to their values as contexts.
+
+    The result has a row for each ``block`` and ``turn``, with vectors that the n-grams' numbers index.
+    """
+    spark, keys = blocks.sparkSession, ["bucket", *_keys(n)]
+    found, passes = [], _lookup_passes(tokens, n)
+    with _sized_for(spark, tokens // passes):
         for turn in range(passes):
-            wanted = _distinct_ngrams(blocks, width, back, turn, passes)
-            known = wanted.join(_share(table, turn, passes).hint("shuffle_hash"), keys)
-            found.append(scratch.store(_as_lists(known.drop("uses", *keys))))
+            table = _in_buckets(_ngrams_of_pass(spark, model, n, turn, passes), n)
+            if n < model.order:
+                contexts = _in_buckets(_share(_table(spark, model.folder, f"contexts_{n + 1}"), turn, passes), n)
+                table = table.join(contexts.hint("shuffle_hash"), keys, "left").fillna(0, _CONTEXT_VALUES)
+            known = _distinct_ngrams(blocks, n, turn, passes, "number").join(table.hint("shuffle_hash"), keys)
+            vectors = _by_block(known.drop(*keys))
+            found.append(scratch.store(vectors.withColumns({"n": F.lit(n), "turn": F.lit(turn)})))
     return _union(found)
 
 
-def _as_lists(rows: DataFrame) -> DataFrame:
-    """Gather the rows of each Arrow batch by ``block``, with every other column as a list.
+def _by_block(rows: DataFrame) -> DataFrame:
+    """Turn the other columns into one vector per ``block``, indexed by ``number``, with zeros where rows are missing.
 
-    Spark would hold an object for each row that it collects, at many times the size of the row's numbers.
+    Each Arrow batch is gathered first, so that the shuffle moves pieces of vectors and not a row for each n-gram.
     """
-    values = rows.drop("block").dtypes
+    names = rows.drop("block", "number").columns
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            by_block = pa.table(batch).group_by("block", use_threads=False)
-            lists = by_block.aggregate([(value, "list") for value, _ in values])
-            yield from lists.rename_columns({f"{value}_list": value for value, _ in values}).to_batches()
+            order = np.argsort(batch["block"].to_numpy(), kind="stable")
+            columns = {name: batch[name].to_numpy()[order] for name in ["block", *names, "number"]}
+            owners = columns.pop("block")
+            firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+            cut = {name: [_vector(name, part) for part in np.split(columns[name], firsts)[1:]] for name in columns}
+            yield pa.record_batch({"block": owners[firsts], **cut})
+
+    def whole(group: pa.Table) -> pa.Table:
+        def joined(name: str) -> np.ndarray:
+            return np.frombuffer(b"".join(group[name].to_pylist()), _VECTOR_TYPES[name])
 
-    return rows.mapInArrow(gather, ", ".join(["block bigint", *(f"{value} array<{kind}>" for value, kind in values)]))
+        numbers, row = joined("number"), {"block": group["block"][:1]}
+        for name in names:
+            values = np.zeros(numbers.max() + 1, _VECTOR_TYPES[name])
+            values[numbers] = joined(name)
+            row[name] = [_vector(name, values)]
+        return pa.table(row)
 
+    schema = ", ".join(["block bigint", *(f"{name} binary" for name in names)])
+    return rows.mapInArrow(pieces, f"{schema}, number binary").groupBy("block").applyInArrow(whole, schema)
 
-def _with_lists(blocks: DataFrame, rows: DataFrame, name: str) -> DataFrame:
-    """Put its lists on each block, joined into one list ``<name>_<column>`` for each column."""
-    values = rows.drop("block").columns
-    gathered = rows.repartition("block").groupBy("block").agg(F.collect_list(F.struct(*values)).alias("rows"))
-    lists = gathered.select("block", *(F.flatten(F.col("rows")[value]).alias(f"{name}_{value}") for value in values))
-    filled = {column: F.coalesce(column, F.array()) for column in lists.columns[1:]}
-    return blocks.join(lists.hint("merge"), "block", "left").withColumns(filled)
+
+def _window_values(block: Block, found: list[Block], n: int, passes: int) -> dict[str, np.ndarray]:
+    """Give each token what was looked up for the n-gram that ends with it, or zeros if the model doesn't have that.
+
+    For single tokens it is given just once to each of the block's words.
+    """
+    columns = [np.arange(len(block["words"]))] if n == 1 else _windows(block, n)
+    values = {name: np.zeros(len(columns[0]), _VECTOR_TYPES[name]) for name in ["count", *_CONTEXT_VALUES]}
+    for vectors in found:
+        if vectors["n"] == n:
+            places, numbers = _number_windows(block, columns, vectors["turn"], passes)
+            for name in values.keys() & vectors.keys():
+                values[name][places] = np.append(vectors[name], 0).take(numbers, mode="clip")
+    return values
 
 
 def _counts_of_counts(ngrams: DataFrame) -> dict[int, int]:
@@ -342,9 +452,12 @@ def _counts_of_counts(ngrams: DataFrame) -> dict[int, int]:
     return dict(sorted(ngrams.groupBy(lumped).count().collect()))
 
 
-def _passes(tokens: int, width: int) -> int:
-    """Single tokens are few once they are distinct, and need only one pass."""
-    return 1 if width == 1 else min(tokens // _TOKENS_PER_PASS + 1, _MOST_PASSES)
+def _passes(rows: int, most: int = _MOST_PASSES) -> int:
+    return min(rows // _TOKENS_PER_PASS + 1, most)
+
+
+def _lookup_passes(tokens: int, n: int) -> int:
+    return _passes(tokens, _MOST_PASSES if n == 1 else _MOST_LOOKUP_PASSES)
 
 
 def _share(table: DataFrame, turn: int, passes: int) -> DataFrame:
@@ -352,13 +465,22 @@ def _share(table: DataFrame, turn: int, passes: int) -> DataFrame:
     return table.where(F.pmod("w1", F.lit(passes)) == turn)
 
 
+def _ngrams_of_pass(spark: SparkSession, model: KatzModel, n: int, turn: int, passes: int) -> DataFrame:
+    """Read the counts of one pass, from just those of the training's passes that can hold any of them."""
+    common = math.gcd(passes, model.passes)
+    stored = spark.read.parquet(f"{model.folder}/ngrams_{n}").where(F.col("turn") % common == turn % common)
+    return _share(stored.drop("turn"), turn, passes)
+
+
 def _sized_for(spark: SparkSession, tokens: int) -> AbstractContextManager[None]:
-    """Let the partitions grow in number with the text, and keep batches of blocks, megabytes each, small."""
+    """Let the partitions grow in number with the text, keep batches bounded, and join without leaving the buckets."""
     settings = {
         "spark.sql.shuffle.partitions": str(max(shuffle_partitions(spark), tokens // _TOKENS_PER_PART)),
-        "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
+        "spark.sql.requireAllClusterKeysForCoPartition": "false",
+        # Most n-grams are rare, so they would miss the small map that Spark tries first.
+        "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     }
-    return session_settings(spark, settings)
+    return session_settings(spark, settings | _BATCH_SETTINGS | _FAST_COMPRESSION)
 
 
 def _keys(width: int) -> list[str]:
@@ -366,7 +488,7 @@ def _keys(width: int) -> list[str]:
 
 
 def _union(tables: list[DataFrame]) -> DataFrame:
-    return functools.reduce(DataFrame.unionByName, tables)
+    return functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -112,3 +112,29 @@ def test_counts_return_to_their_block_in_lists_instead_of_row_by_row(spark, tmp_
     assert scores.where("n_known = 201").count() == len(texts)
     # The two sides of the join have a row for each bigram. Their way back must not be a third.
     assert 0 < effort.shuffled_rows < 2.5 * len({bigram for text in texts for bigram in ngrams(text, 2)})
+
+
+def test_the_ngrams_of_texts_are_not_shuffled_row_by_row(spark, tmp_path):
+    chance = random.Random(9)
+    texts = [" ".join(f"w{chance.randrange(200)}" for _ in range(200)) for _ in range(100)]
+    docs, bigrams = numbered(spark, texts).coalesce(1), {bigram for text in texts for bigram in ngrams(text, 2)}
+    with measured(spark, tmp_path) as effort:
+        scores = score_texts(docs, train_katz_model(docs, f"{tmp_path}/model"))
+    assert scores.where("n_known = 201").count() == len(texts)
+    # Only the model's own rows move: once to weigh the contexts, and once to be looked up.
+    assert 0 < effort.shuffled_rows < 2.5 * len(bigrams)
+
+
+def test_texts_may_take_other_passes_than_their_model(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(katz, "BATCH_BYTES", 500)
+    monkeypatch.setattr(katz, "_TOKENS_PER_BLOCK", 400)
+    monkeypatch.setattr(katz, "_TOKENS_PER_PASS", 2000)
+    model = train_katz_model(numbered(spark, TRAINING), f"{tmp_path}/model")
+    # The long texts fill blocks in which the model knows no bigram.
+    texts = [" ".join(f"new{number}" for number in range(900))] * 2 + TRAINING
+    results = by_id(score_texts(numbered(spark, texts), model))
+    assert (model.passes, katz._lookup_passes(sum(row["n_tokens"] for row in results.values()), 2)) == (2, 3)
+
+    plain = PlainKatz(TRAINING, 2)
+    expected = [sum(math.log10(plain.probability((a,), b)) for a, b in ngrams(text, 2)) for text in texts]
+    assert [results[number]["score"] for number in range(len(texts))] == pytest.approx(expected, rel=1e-9)
